@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillrank.functions.money import total, total_or_zero
-from tillrank.operators.scoring import apply_cuts, quartile_cuts, score_populations, score_totals
+from tillrank.operators.scoring import (
+    Cuts,
+    apply_cuts,
+    find_cuts,
+    score_metrics,
+    score_populations,
+    score_totals,
+)
 from tillrank.operators.totals import customer_totals, known_customers, with_metrics
 from tillrank.rules import DEFAULT_RULES, HORIZON_DAYS, ScoringRules
 from tillrank.storage import materialize
@@ -63,9 +70,7 @@ def migration_matrix(
     totals = _period_totals(lines, {"before": day <= start, "after": day <= rules.as_of})
 
     after = score_totals(_in_period(totals, "after"), rules)
-    earlier_cuts = quartile_cuts(
-        with_metrics(_in_period(totals, "before"), start), rank_error=rules.rank_error
-    )
+    earlier_cuts = find_cuts(with_metrics(_in_period(totals, "before"), start), rules.rank_error)
     growth = F.zeroifnull("after.spend") - F.zeroifnull("before.spend")
     before = after.select(F.col("rfm_score").alias("to_score"), growth.alias("growth"), "before.*")
     both = apply_cuts(with_metrics(before, start), earlier_cuts, rules.null_score)
@@ -118,17 +123,16 @@ def trailing_metrics(lines: DataFrame, as_of: date, days: int = 365) -> DataFram
     return with_metrics(materialize(customer_totals(lines.where(recent)), "totals"), as_of)
 
 
-def frozen_and_fresh_scores(metrics: DataFrame, frozen_cuts: DataFrame) -> DataFrame:
+def frozen_and_fresh_scores(metrics: DataFrame, frozen_cuts: Cuts) -> DataFrame:
     """Each customer's code under cuts saved from an earlier run, beside that under today's."""
-    frozen = apply_cuts(known_customers(metrics), frozen_cuts)
-    both = apply_cuts(frozen.withColumnRenamed("rfm_score", "frozen_score"), quartile_cuts(metrics))
-    return both.select(
+    fresh = score_metrics(metrics).withColumnRenamed("rfm_score", "fresh_score")
+    return apply_cuts(fresh, frozen_cuts).select(
         "customer_id",
         "days_diff",
         "frequency",
         "total_price",
-        "frozen_score",
-        F.col("rfm_score").alias("fresh_score"),
+        F.col("rfm_score").alias("frozen_score"),
+        "fresh_score",
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillrank.operators.cooccurrence import top_companions
 from tillrank.operators.joins import look_up
 from tillrank.operators.lines import with_row_ids
-from tillrank.operators.quantiles import exact_quantiles
+from tillrank.operators.quantiles import group_quantiles
 from tillrank.storage import materialize
 
 
@@ -17,7 +17,7 @@ def price_outliers(lines: DataFrame, factor: float = 10.0) -> DataFrame:
     """The lines priced over ``factor`` times above or below their product's exact median price."""
     price, median = F.col("price"), F.col("median_price")
     priced = lines.where(F.col("name").isNotNull() & (price > 0) & (price < math.inf))
-    medians = exact_quantiles(priced, ["name"], "price", {"median_price": 0.5}, step=1e-4)
+    medians = group_quantiles(priced, ["name"], "price", {"median_price": 0.5}, step=1e-4)
     return look_up(priced, medians.select("name", median), ["name"]).where(
         (price > median * factor) | (price * factor < median)
     )

@@ -14,7 +14,7 @@ from tillrank.functions.ranks import ceil_share
 from tillrank.functions.scores import SCORE_DIGITS
 from tillrank.operators.joins import look_up
 from tillrank.operators.ordered import accumulate, top_k
-from tillrank.operators.quantiles import exact_quantiles
+from tillrank.operators.quantiles import group_quantiles
 from tillrank.storage import materialize
 
 
@@ -33,7 +33,7 @@ def segment_cube(scored: DataFrame) -> DataFrame:
     in_every_cell = scored.select(*SCORE_DIGITS, "total_price")
     for digit in SCORE_DIGITS:
         in_every_cell = in_every_cell.withColumn(digit, F.explode(F.array(digit, F.lit(0))))
-    medians = exact_quantiles(
+    medians = group_quantiles(
         in_every_cell, SCORE_DIGITS, "total_price", {"median_spend": 0.5}, few_groups=True
     )
 

@@ -11,9 +11,14 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def as_fraction(share: float) -> Fraction:
+    """The fraction that a share stands for. Rounded up in doubles, 7% of 100 would be 8."""
+    return Fraction(share).limit_denominator(1_000_000)
+
+
 def ceil_share(count: Column, share: float) -> Column:
-    """``ceil(count * share)`` for the share as written. In doubles, 7% of 100 would give 8."""
-    fraction = Fraction(share).limit_denominator(1_000_000)
+    """``ceil(count * share)``, exactly."""
+    fraction = as_fraction(share)
     return whole_quotient(
         count * fraction.numerator + (fraction.denominator - 1), fraction.denominator
     )

@@ -10,16 +10,16 @@ SCORE_DIGITS = ("recency_score", "frequency_score", "monetary_score")
 
 def quartile_score(
     value: Column,
-    cuts: Sequence[Column],
+    cuts: Sequence[float | Column] | None,
     higher_is_better: bool = True,
     null_score: int | None = None,
 ) -> Column:
     """Score a value by the first of three cuts that it doesn't exceed.
 
-    Equal values get equal scores, which ``ntile`` wouldn't give them. A null value or null cuts
-    fall in the last bucket, unless ``null_score`` says what a null value gets.
+    Equal values get equal scores, which ``ntile`` wouldn't give them. Without a value or without
+    cuts the last bucket applies, unless ``null_score`` says what a null value gets.
     """
-    q1, q2, q3 = cuts
+    q1, q2, q3 = cuts or (None, None, None)
     bucket = F.when(value <= q1, 1).when(value <= q2, 2).when(value <= q3, 3).otherwise(4)
     score = bucket if higher_is_better else 5 - bucket
     return score if null_score is None else F.when(value.isNull(), null_score).otherwise(score)

@@ -5,26 +5,27 @@ from tillrank.operators.scoring import score_lines
 from tillrank.rules import DEFAULT_RULES, ScoringRules
 from tillrank.sinks.score_table import ScoreTable, store_scores
 from tillrank.sources.topics import Topic
-from tillrank.storage import Folder
+from tillrank.storage import Folder, scratch_folder
 from tillrank.streaming.job import Batch, drain
 
 
 def score_topic(
     topic: Topic,
-    checkpoint: Folder,
+    checkpoint: Folder | None,
     table: ScoreTable,
     set_aside: Folder,
     rules: ScoringRules = DEFAULT_RULES,
 ) -> None:
     """Score the messages that are new since the checkpoint as one population, and stop.
 
-    The scores are appended to ``table``, or to ``set_aside`` if they don't fit it. With a new
-    checkpoint the whole topic is scored; a second run with the same one and no new messages appends
-    nothing.
+    The scores are appended to ``table``, or to ``set_aside`` if they don't fit it. A second run
+    with the same checkpoint and no new messages appends nothing. With a new checkpoint, or none, all
+    that the topic retains is scored.
     """
 
     def store(batch: Batch) -> None:
         scores = score_lines(message_lines(batch.rows, rules.date_format), rules)
         store_scores(scores, table, set_aside, batch.write_id)
 
+    checkpoint = checkpoint or scratch_folder(topic.spark, "checkpoint")
     drain(topic.stream(), checkpoint.path, store)

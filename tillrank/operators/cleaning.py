@@ -34,6 +34,6 @@ def purchase_totals(screened: DataFrame) -> DataFrame:
         .agg(
             F.max("purchase_day").alias("last_day"),
             F.sum("copies").alias("frequency"),
-            F.sum("basket_total").alias("spend"),
+            F.sum(F.col("basket_total") * F.col("copies")).alias("spend"),
         )
     )

@@ -1,21 +1,99 @@
-"""Exact quantiles that never bring a group's values together in one place.
+"""Exact quantiles that never bring the values together in one place.
+
+The quantile for a share p is the value at ascending rank ceil(p * n) among the n non-null values.
 
 Spark's own exact quantiles (``percentile_disc``, ``approxQuantile`` with no error) keep every
-distinct value of a group in one buffer. Here a first pass counts the rows in each block of the
-number line, which shows in which blocks the wanted ranks lie, and a second pass orders the distinct
-values of those few blocks only.
+distinct value in one buffer. Here a first pass only counts the values in each stretch of the number
+line. That shows in which stretches the wanted ranks lie, and only those are looked at again.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillrank.functions.ranks import block_of, ceil_share
+from tillrank.functions.ranks import as_fraction, block_of, ceil_share
 from tillrank.storage import materialize
 
+# The first histogram has bins about 3% wide: under 50,000 for all doubles, and under a thousand for
+# any real metric. Each later one splits a single bin evenly.
+_BINS_PER_E_FOLD = 32
+_BINS_PER_SPLIT = 8192
+
+
+class _Bin(NamedTuple):
+    """The values of a column from ``low`` to ``high``, which take the ranks after ``below``."""
+
+    column: str
+    low: float = -math.inf
+    high: float = math.inf
+    below: int = 0
+    size: int = 0
+
+    def holds(self, rank: int) -> bool:
+        return self.below < rank <= self.below + self.size
+
+
+def column_quantiles(
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[float]
+) -> dict[str, list[float]]:
+    """The quantiles of whole columns, as plain numbers. Columns without a value are left out.
+
+    Every pass over ``rows``, which should be materialized, narrows all wanted ranks down to one bin
+    of a histogram, until that bin holds a single value. Two passes are usual, and the size of the
+    histograms doesn't depend on the number of rows.
+    """
+    searches = []
+    for bins in _split(rows, [_Bin(column) for column in columns]).values():
+        count = sum(part.size for part in bins)
+        ranks = (math.ceil(as_fraction(share) * count) for share in shares)
+        searches += [(rank, part) for rank in ranks for part in bins if part.holds(rank)]
+
+    while mixed := sorted({found for _, found in searches if found.low < found.high}):
+        parts = _split(rows, mixed)
+        searches = [
+            (rank, part)
+            for rank, found in searches
+            for part in parts.get(found, [found])
+            if part.holds(rank)
+        ]
 
-def exact_quantiles(
+    quantiles: dict[str, list[float]] = {}
+    for _, found in searches:
+        quantiles.setdefault(found.column, []).append(found.low)
+    return quantiles
+
+
+def _split(rows: DataFrame, bins: Sequence[_Bin]) -> dict[_Bin, list[_Bin]]:
+    """Each bin's non-empty parts in ascending order, from one pass over the rows."""
+    placings = []
+    for number, (column, low, high, _, _) in enumerate(bins):
+        value = f"double(`{column}`)"
+        if math.isinf(low):
+            place = f"signum({value}) * log1p(abs({value})) * {_BINS_PER_E_FOLD}"
+        else:
+            across = f"({value} - {low!r}D) / {high - low!r}D * {_BINS_PER_SPLIT}"
+            place = f"if({value} BETWEEN {low!r}D AND {high!r}D, {across}, NULL)"
+        placings.append(f"{number}, floor({place}), {value}")
+
+    histogram = (
+        rows.selectExpr(f"stack({len(bins)}, {', '.join(placings)}) AS (bin, part, value)")
+        .where("part IS NOT NULL")
+        .groupBy("bin", "part")
+        .agg(F.min("value"), F.max("value"), F.count("*"))
+    )
+    parts: dict[_Bin, list[_Bin]] = {whole: [] for whole in bins}
+    for number, _, low, high, size in sorted(histogram.collect()):
+        whole = bins[number]
+        earlier = parts[whole]
+        below = earlier[-1].below + earlier[-1].size if earlier else whole.below
+        earlier.append(_Bin(whole.column, low, high, below, size))
+    return parts
+
+
+def group_quantiles(
     rows: DataFrame,
     by: Sequence[str],
     value: str,
@@ -24,7 +102,7 @@ def exact_quantiles(
     few_groups: bool = False,
     step: float = 0.01,
 ) -> DataFrame:
-    """For each group and share p, the value at ascending rank ceil(p * n) of its n non-null values.
+    """The quantiles of any number of groups of any size, as a table.
 
     Args:
         rows: The values. With ``few_groups`` they are read twice and should be materialized.
@@ -39,27 +117,25 @@ def exact_quantiles(
     Returns:
         One row per group that has a value: ``by``, ``value_count`` and a column per share.
     """
+    ranks = {name: ceil_share(F.col("value_count"), share) for name, share in shares.items()}
     values = rows.where(F.col(value).isNotNull()).select(
         *by, value, block_of(F.col(value), step).alias("block"), F.lit(1).alias("weight")
     )
     if few_groups:
-        wanted = F.broadcast(_wanted_blocks(values, by, shares))
+        wanted = F.broadcast(_wanted_blocks(values, by, list(ranks.values())))
         inside = _count_equal_rows(values.join(wanted, [*by, "block"]))
     else:
         counts = materialize(_count_equal_rows(values), "value-counts")
-        inside = counts.join(_wanted_blocks(counts, by, shares), [*by, "block"])
+        inside = counts.join(_wanted_blocks(counts, by, list(ranks.values())), [*by, "block"])
 
+    # A group is now down to the distinct values of a few blocks, so one shuffle can serve both the
+    # window and the aggregation.
     in_block = Window.partitionBy(*by, "block").orderBy(value)
-    rank = F.col("rows_before") + F.sum("weight").over(in_block)
-    quantiles = (
-        F.min(F.when(F.col("rank") >= _rank_of(share), F.col(value))).alias(name)
-        for name, share in shares.items()
+    ranked = inside.repartition(*by).withColumn(
+        "rank", F.col("rows_before") + F.sum("weight").over(in_block)
     )
-    return (
-        inside.repartition(*by)
-        .withColumn("rank", rank)
-        .groupBy(*by, "value_count")
-        .agg(*quantiles)
+    return ranked.groupBy(*by, "value_count").agg(
+        *(F.min(F.when(F.col("rank") >= rank, F.col(value))).alias(n) for n, rank in ranks.items())
     )
 
 
@@ -68,11 +144,10 @@ def _count_equal_rows(values: DataFrame) -> DataFrame:
     return values.groupBy(*keys).agg(F.sum("weight").alias("weight"))
 
 
-def _wanted_blocks(values: DataFrame, by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+def _wanted_blocks(values: DataFrame, by: Sequence[str], ranks: Sequence[Column]) -> DataFrame:
     """The blocks that hold a wanted rank, with the group's size and its rows in earlier blocks."""
     group = Window.partitionBy(*by)
     before, size = F.col("rows_before"), F.col("weight")
-    ranks = F.array(*(_rank_of(share) for share in shares.values()))
     return (
         _count_equal_rows(values.select(*by, "block", "weight"))
         .withColumns(
@@ -81,10 +156,6 @@ def _wanted_blocks(values: DataFrame, by: Sequence[str], shares: Mapping[str, fl
                 "value_count": F.sum(size).over(group),
             }
         )
-        .where(F.exists(ranks, lambda rank: rank.between(before + 1, before + size)))
+        .where(F.exists(F.array(*ranks), lambda rank: rank.between(before + 1, before + size)))
         .drop("weight")
     )
-
-
-def _rank_of(share: float) -> Column:
-    return ceil_share(F.col("value_count"), share)

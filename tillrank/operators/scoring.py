@@ -1,7 +1,8 @@
 """Scoring customers from 1 to 4 on recency, frequency and spend.
 
 A *population* is a set of customers who are ranked against one another: everyone, or those who
-share the values of some columns ``by``. Its *cuts* are the three quartiles of each metric.
+share the values of some columns ``by``. Its *cuts* are the three quartiles of each metric. They are
+observed values, never interpolated.
 """
 
 import math
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tillrank.functions.scores import quartile_score, rfm_code
 from tillrank.operators.joins import look_up
 from tillrank.operators.lines import line_items
-from tillrank.operators.quantiles import exact_quantiles
+from tillrank.operators.quantiles import column_quantiles, group_quantiles
 from tillrank.operators.totals import customer_totals, known_customers, with_metrics
 from tillrank.rules import DEFAULT_RULES, ScoringRules
 from tillrank.schemas import SCORE_COLUMNS
@@ -26,7 +27,10 @@ METRICS = {
     "total_price": ("monetary_score", True),
 }
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
-CUTS = "metric string, value_count bigint, q1 double, q2 double, q3 double"
+CUT_TABLE = "metric string, value_count bigint, q1 double, q2 double, q3 double"
+
+# The three cuts of each metric that has any value.
+Cuts = Mapping[str, Sequence[float | Column]]
 
 
 def score_purchases(purchases: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
@@ -49,21 +53,18 @@ def score_lines(lines: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFr
 
 
 def score_totals(totals: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
-    """Add metrics and scores to the customer totals of one population.
+    """Add metrics and scores to the customer totals of one population."""
+    return score_metrics(with_metrics(totals, rules.as_of), rules)
 
-    The totals are read three times, so they should come from a stored table. Those of purchases
-    without a customer count in the cuts, but aren't returned.
-    """
-    metrics = with_metrics(totals, rules.as_of)
-    cuts = quartile_cuts(metrics, rank_error=rules.rank_error)
-    return apply_cuts(known_customers(metrics), cuts, rules.null_score)
 
+def score_metrics(metrics: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """Score one population on whichever of the :data:`METRICS` it has.
 
-def score_metric(metrics: DataFrame, metric: str, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
-    """One of the :data:`METRICS` with its score, for when the others aren't at hand."""
-    alone = metrics.select("customer_id", metric)
-    cuts = quartile_cuts(alone, rank_error=rules.rank_error)
-    return apply_cuts(known_customers(alone), cuts, rules.null_score)
+    The rows are read a few times, so they should come from a stored table. The one for purchases
+    without a customer counts in the cuts, but isn't returned.
+    """
+    cuts = find_cuts(metrics, rules.rank_error)
+    return apply_cuts(known_customers(metrics), cuts, rules.null_score)
 
 
 def score_populations(
@@ -73,77 +74,60 @@ def score_populations(
     *,
     few_groups: bool = False,
 ) -> DataFrame:
-    """Like :func:`score_totals`, but each population ``by`` is scored with cuts of its own.
+    """Like :func:`score_totals`, but each population ``by`` is scored with its own exact cuts.
 
     ``few_groups`` promises that the number of populations doesn't grow with the data.
     """
     metrics = with_metrics(totals, rules.as_of)
-    cuts = quartile_cuts(metrics, by, rank_error=rules.rank_error, few_groups=few_groups)
     side_by_side = (
-        cuts.groupBy(*by).pivot("metric", list(METRICS)).agg(*(F.max(q).alias(q) for q in QUARTILES))
+        cut_table(metrics, by, few_groups=few_groups)
+        .groupBy(*by)
+        .pivot("metric", list(METRICS))
+        .agg(*(F.max(cut).alias(cut) for cut in QUARTILES))
     )
-    cut_columns = {metric: [F.col(f"{metric}_{q}") for q in QUARTILES] for metric in METRICS}
-    joined = look_up(known_customers(metrics), side_by_side, by)
-    return _with_scores(joined, cut_columns, rules.null_score).drop(
-        *(f"{metric}_{q}" for metric in METRICS for q in QUARTILES)
-    )
-
+    cuts = {metric: [F.col(f"{metric}_{cut}") for cut in QUARTILES] for metric in METRICS}
+    scored = apply_cuts(look_up(known_customers(metrics), side_by_side, by), cuts, rules.null_score)
+    return scored.drop(*side_by_side.columns[len(by) :])
 
-def quartile_cuts(
-    metrics: DataFrame,
-    by: Sequence[str] = (),
-    *,
-    rank_error: float = 0.0,
-    few_groups: bool = False,
-) -> DataFrame:
-    """The cuts ``q1``, ``q2`` and ``q3`` of each population and ``metric`` that has a value.
 
-    Cuts are observed values, never interpolated. With a ``rank_error`` they come from a sketch in
-    one pass over the metrics; without, they are exact and take two.
-    """
-    present = [metric for metric in METRICS if metric in metrics.columns]
-    doubles = metrics.select(*by, *(F.col(metric).cast("double") for metric in present))
-    values = doubles.unpivot(list(by), present, "metric", "value")
-    groups = [*by, "metric"]
+def find_cuts(metrics: DataFrame, rank_error: float = 0.0) -> Cuts:
+    """The cuts of one population: exact, or from a sketch in one pass given a ``rank_error``."""
+    names, shares = _metrics_in(metrics), list(QUARTILES.values())
     if not rank_error:
-        return exact_quantiles(values, groups, "value", QUARTILES, few_groups=few_groups or not by)
-
+        return column_quantiles(metrics, names, shares)
     # Half the allowed error leaves room for the rounding of ranks in merged sketches.
-    sketch = F.percentile_approx("value", list(QUARTILES.values()), math.ceil(2 / rank_error))
-    return (
-        values.dropna(subset="value")
-        .groupBy(*groups)
-        .agg(F.count("*").alias("value_count"), sketch.alias("cuts"))
-        .select(*groups, "value_count", *(F.col("cuts")[i].alias(q) for i, q in enumerate(QUARTILES)))
-    )
+    accuracy = math.ceil(2 / rank_error)
+    sketched = metrics.agg(*(F.percentile_approx(name, shares, accuracy) for name in names)).first()
+    return {name: cuts for name, cuts in zip(names, sketched, strict=True) if cuts}
 
 
-def apply_cuts(metrics: DataFrame, cuts: DataFrame, null_score: int | None = None) -> DataFrame:
-    """Score whichever metrics are present with the cuts of one population, fresh or saved.
+def cut_table(metrics: DataFrame, by: Sequence[str] = (), *, few_groups: bool = False) -> DataFrame:
+    """The exact cuts as rows of :data:`CUT_TABLE`, per population and metric that has a value."""
+    names = _metrics_in(metrics)
+    doubles = metrics.select(*by, *(F.col(name).cast("double") for name in names))
+    values = doubles.unpivot(list(by), names, "metric", "value")
+    few_groups = few_groups or not by
+    return group_quantiles(values, [*by, "metric"], "value", QUARTILES, few_groups=few_groups)
 
-    The nine cuts become literals, so scoring is a projection with no join or shuffle.
-    """
-    rows = cuts.collect()
-    found = {row.metric: [row[q] for q in QUARTILES] for row in rows}
-    if len(found) != len(rows):
-        raise ValueError("the cuts hold a metric twice, so they aren't those of one population")
-    literals = {
-        metric: [F.lit(cut).cast("double") for cut in found.get(metric, [None] * len(QUARTILES))]
-        for metric in METRICS
-        if metric in metrics.columns
-    }
-    return _with_scores(metrics, literals, null_score)
-
-
-def _with_scores(
-    metrics: DataFrame, cuts: Mapping[str, Sequence[Column]], null_score: int | None
-) -> DataFrame:
-    """Add the score of each metric in ``cuts``, and the code if that makes all three."""
-    scored = metrics.withColumns(
-        {
-            score: quartile_score(F.col(metric), cuts[metric], higher_is_better, null_score)
-            for metric, (score, higher_is_better) in METRICS.items()
-            if metric in cuts
-        }
-    )
-    return scored.withColumn("rfm_score", rfm_code()) if len(cuts) == len(METRICS) else scored
+
+def read_cuts(table: DataFrame) -> Cuts:
+    """The cuts in a saved :func:`cut_table` of one population."""
+    rows = table.take(len(METRICS) + 1)
+    cuts = {row.metric: [row[cut] for cut in QUARTILES] for row in rows}
+    if len(cuts) < len(rows):
+        raise ValueError("the table holds a metric twice, so its cuts aren't of one population")
+    return cuts
+
+
+def apply_cuts(metrics: DataFrame, cuts: Cuts, null_score: int | None = None) -> DataFrame:
+    """Add the score of every metric that is present, and the code if that is all three."""
+    scores = {}
+    for name in _metrics_in(metrics):
+        score, higher_is_better = METRICS[name]
+        scores[score] = quartile_score(F.col(name), cuts.get(name), higher_is_better, null_score)
+    scored = metrics.withColumns(scores)
+    return scored.withColumn("rfm_score", rfm_code()) if len(scores) == len(METRICS) else scored
+
+
+def _metrics_in(rows: DataFrame) -> list[str]:
+    return [name for name in METRICS if name in rows.columns]

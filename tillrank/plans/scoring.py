@@ -10,9 +10,10 @@ from tillrank.jobs.batch_scoring import score_cleaned, write_snapshots
 from tillrank.operators.archive import archived_purchases
 from tillrank.operators.lines import order_lines
 from tillrank.operators.scoring import (
-    CUTS,
+    CUT_TABLE,
     METRICS,
-    quartile_cuts,
+    cut_table,
+    read_cuts,
     score_lines,
     score_populations,
     score_purchases,
@@ -46,7 +47,7 @@ def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact cuts of the three metrics; null for a metric that nobody has."""
     metrics = spark.range(1).select(F.explode(F.lit(list(METRICS))).alias("metric"))
-    cuts = quartile_cuts(purchase_metrics(spark, data_dir))
+    cuts = cut_table(purchase_metrics(spark, data_dir))
     return metrics.join(cuts, "metric", "left").fillna({"value_count": 0})
 
 
@@ -86,9 +87,10 @@ def rfm_monthly_snapshots(spark: SparkSession, data_dir: str, months: int = 12)
 def score_with_frozen_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing year scored with cuts saved ninety days earlier, and with its own."""
     lines = purchase_lines(spark, data_dir)
-    saved = SnapshotTable(scratch_folder(spark, "cuts"), CUTS)
-    saved.replace(quartile_cuts(periods.trailing_metrics(lines, AS_OF - timedelta(HORIZON_DAYS))))
-    return periods.frozen_and_fresh_scores(periods.trailing_metrics(lines, AS_OF), saved.read())
+    saved = SnapshotTable(scratch_folder(spark, "cuts"), CUT_TABLE)
+    saved.replace(cut_table(periods.trailing_metrics(lines, AS_OF - timedelta(HORIZON_DAYS))))
+    frozen_cuts = read_cuts(saved.read())
+    return periods.frozen_and_fresh_scores(periods.trailing_metrics(lines, AS_OF), frozen_cuts)
 
 
 def score_migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

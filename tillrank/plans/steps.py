@@ -7,7 +7,7 @@ from tillrank.functions.dates import midnight_utc
 from tillrank.functions.scores import SCORE_DIGITS, rfm_code
 from tillrank.operators.joins import join_per_customer
 from tillrank.operators.lines import with_row_ids, without_rounding
-from tillrank.operators.scoring import METRICS, score_metric
+from tillrank.operators.scoring import METRICS, score_metrics
 from tillrank.operators.totals import customer_totals, known_customers, with_metrics
 from tillrank.plans.inputs import purchase_lines, purchase_metrics
 from tillrank.sources.tables import read_table
@@ -53,21 +53,22 @@ def customer_frequency_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's days since their last purchase, scored from 4 for the fewest down to 1."""
-    return score_metric(purchase_metrics(spark, data_dir), "days_diff")
+    return score_metrics(purchase_metrics(spark, data_dir).select("customer_id", "days_diff"))
 
 
 def score_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's number of line items, scored from 1 for the fewest up to 4."""
-    return score_metric(purchase_metrics(spark, data_dir), "frequency")
+    return score_metrics(purchase_metrics(spark, data_dir).select("customer_id", "frequency"))
 
 
 def score_monetary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spend, scored from 1 for the least up to 4."""
-    return score_metric(purchase_metrics(spark, data_dir), "total_price")
+    return score_metrics(purchase_metrics(spark, data_dir).select("customer_id", "total_price"))
 
 
 def join_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three separately scored metrics side by side, with the code that they make."""
     metrics = purchase_metrics(spark, data_dir)
-    joined = join_per_customer([score_metric(metrics, metric) for metric in METRICS])
-    return joined.select("customer_id", *METRICS, *SCORE_DIGITS, rfm_code().alias("rfm_score"))
+    scored = [score_metrics(metrics.select("customer_id", metric)) for metric in METRICS]
+    code = rfm_code().alias("rfm_score")
+    return join_per_customer(scored).select("customer_id", *METRICS, *SCORE_DIGITS, code)

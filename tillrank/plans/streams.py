@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillrank.functions.money import to_cents, total
 from tillrank.operators.lines import with_basket_figures
 from tillrank.operators.messages import parse_messages
-from tillrank.operators.scoring import quartile_cuts
+from tillrank.operators.scoring import find_cuts
 from tillrank.plans.inputs import (
     daily_replay,
     empty_topic,
@@ -204,9 +204,10 @@ def stream_enrich_with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_top_spender_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message at which each customer's streamed spend enters the history's top quartile."""
-    cuts = quartile_cuts(purchase_metrics(spark, data_dir).select("total_price")).first()
+    cuts = find_cuts(purchase_metrics(spark, data_dir).select("total_price"))
+    threshold = cuts["total_price"][-1] if cuts else None
     replay = ordered_replay(spark, data_dir)
-    job = SpendAlerts(replay.topic, scratch_folder(spark, "job"), cuts.q3 if cuts else None)
+    job = SpendAlerts(replay.topic, scratch_folder(spark, "job"), threshold)
     replay.play(job.run)
     return job.alerts.read()
 

@@ -40,21 +40,20 @@ def store_scores(
 
 
 class _Dialect(NamedTuple):
-    identity: str
-    restart_identity: str
-    text_cast: str
-    quote: str
+    """The SQL that differs between databases. The defaults are the standard's."""
 
+    identity: str = "GENERATED BY DEFAULT AS IDENTITY"
+    restart_identity: str = f"ALTER COLUMN {ROW_NUMBER} RESTART WITH"
+    text_cast: str = "VARCHAR"
+    width: int = STORED_WIDTH
+    quote: str = '"'
 
-_STANDARD_SQL = _Dialect(
-    identity="GENERATED BY DEFAULT AS IDENTITY",
-    restart_identity=f"ALTER COLUMN {ROW_NUMBER} RESTART WITH",
-    text_cast="VARCHAR",
-    quote='"',
-)
-_MYSQL = _Dialect(
-    identity="AUTO_INCREMENT", restart_identity="AUTO_INCREMENT =", text_cast="CHAR", quote="`"
-)
+
+_DIALECTS = {
+    "mysql": _Dialect("AUTO_INCREMENT", "AUTO_INCREMENT =", text_cast="CHAR", quote="`"),
+    # Derby measures text in UTF-16 units, of which a character may take two.
+    "derby": _Dialect(width=2 * STORED_WIDTH),
+}
 
 
 @dataclass(frozen=True)
@@ -105,7 +104,7 @@ class JdbcScoreTable:
 
     def definitions(self) -> dict[str, str]:
         """The column definitions of the score table and of its record of finished writes."""
-        texts = ", ".join(f"{column} VARCHAR({STORED_WIDTH})" for column in SCORE_COLUMNS)
+        texts = ", ".join(f"{column} VARCHAR({self._dialect.width})" for column in SCORE_COLUMNS)
         return {
             self.name: f"{ROW_NUMBER} BIGINT {self._dialect.identity} PRIMARY KEY, {texts}",
             self._writes: "write_id VARCHAR(128) PRIMARY KEY",
@@ -113,7 +112,7 @@ class JdbcScoreTable:
 
     @property
     def _dialect(self) -> _Dialect:
-        return _MYSQL if self.url.startswith("jdbc:mysql") else _STANDARD_SQL
+        return _DIALECTS.get(self.url.removeprefix("jdbc:").partition(":")[0], _Dialect())
 
     @property
     def _writes(self) -> str:
@@ -144,7 +143,7 @@ class JdbcScoreTable:
         def staged(column: str) -> str:
             value = f"{self._dialect.quote}{column}{self._dialect.quote}"
             if column in SCORE_COLUMNS:
-                value = f"CAST({value} AS {self._dialect.text_cast}({STORED_WIDTH}))"
+                value = f"CAST({value} AS {self._dialect.text_cast}({self._dialect.width}))"
             return f"{value} AS {column}"
 
         names = ", ".join(columns)

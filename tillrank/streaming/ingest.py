@@ -127,7 +127,7 @@ class Archiver(TopicJob):
         return AppendTable(self.folder / "archive", schema)
 
     def take_over(self, rows: DataFrame) -> None:
-        """Start from the rows of an existing archive, which are distinct."""
+        """Start from the rows of an existing archive."""
         if not self.archive.holds("take-over") and self.archive.parts():
             raise RuntimeError("an archive must be taken over before any message is added")
         self.archive.append(self._keyed(rows, from_topic=False), "take-over")
@@ -136,14 +136,14 @@ class Archiver(TopicJob):
         return as_archive_rows(parse_messages(messages))
 
     def store(self, batch: Batch) -> None:
-        rows = materialize(self._keyed(batch.rows.distinct(), from_topic=True), "records")
+        rows = materialize(self._keyed(batch.rows, from_topic=True), "records")
         self.archive.append(unseen(rows, self.archive.read(), "fingerprint"), batch.write_id)
 
     @staticmethod
     def _keyed(rows: DataFrame, from_topic: bool) -> DataFrame:
         # Merging then reads 32 bytes of each archived row instead of its basket.
-        fingerprint = _fingerprint(*MESSAGE_FIELDS)
-        return rows.withColumns({"from_topic": F.lit(from_topic), "fingerprint": fingerprint})
+        added = {"from_topic": F.lit(from_topic), "fingerprint": _fingerprint(*MESSAGE_FIELDS)}
+        return rows.distinct().withColumns(added)
 
 
 class PurchaseUpserts(TopicJob):
