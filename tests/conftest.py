@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_data import write_awkward_tables, write_tables
 from tests.support import start_session
+from tillrank.sources.topics import FolderTopic
 from tillrank.storage import Folder
 
 
@@ -13,10 +15,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dirs(spark, tmp_path_factory) -> dict[str, Path]:
+    """The folders of tables on which plans are tested."""
+    given = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+        "small": given / "sf0.001",
+        "medium": given / "sf0.01",
+    }
 
 
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
+
+
+@pytest.fixture
+def topic(spark, folder) -> FolderTopic:
+    return FolderTopic(spark, (folder / "topic").path)

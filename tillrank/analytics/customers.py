@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillrank.functions.money import total
+from tillrank.functions.money import sum_of_amounts, total
 from tillrank.functions.ranks import block_of, whole_quotient
 from tillrank.operators.ordered import accumulate
 from tillrank.operators.totals import known_customers
@@ -88,7 +88,7 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     monthly = (
         lines.dropna(subset=["customer_id", "purchase_day"])
         .groupBy("customer_id", F.trunc("purchase_day", "month").alias("month"))
-        .agg(F.sum("amount").alias("spend"))
+        .agg(sum_of_amounts(F.col("gross")).alias("spend"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     )
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")

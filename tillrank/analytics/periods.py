@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillrank.functions.money import total, total_or_zero
+from tillrank.functions.money import sum_of_amounts, total, total_or_zero
 from tillrank.operators.scoring import (
     Cuts,
     apply_cuts,
@@ -53,7 +53,7 @@ def score_snapshots(
     )
     valid = F.filter(F.array(*snapshots), lambda day: (since <= day) & (until.isNull() | (day < until)))
     totals = materialize(carried.withColumn("as_of", F.explode(valid)).drop("since", "until"), "totals")
-    scored = score_populations(totals, ["as_of"], rules, few_groups=True)
+    scored = score_populations(totals, "as_of", rules, few_groups=True)
     return with_metrics(scored, F.col("as_of"))
 
 
@@ -143,7 +143,7 @@ def _period_totals(lines: DataFrame, periods: Mapping[str, Column]) -> DataFrame
         return F.struct(
             F.max(F.when(within, F.col("purchase_day"))).alias("last_day"),
             F.count(F.when(within, F.col("customer_id"))).alias("frequency"),
-            F.sum(F.when(within, F.col("amount"))).alias("spend"),
+            sum_of_amounts(F.when(within, F.col("gross"))).alias("spend"),
         )
 
     columns = (totals(within).alias(name) for name, within in periods.items())

@@ -1,14 +1,17 @@
-"""Reports on products: their prices, and which sell together."""
+"""Reports on products: their prices, and which sell together.
+
+``baskets`` is the result of :func:`tillrank.operators.baskets.name_sets`.
+"""
 
 import math
+from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillrank.operators.baskets import frequent_sets
 from tillrank.operators.cooccurrence import top_companions
 from tillrank.operators.joins import look_up
-from tillrank.operators.lines import with_row_ids
 from tillrank.operators.quantiles import group_quantiles
 from tillrank.storage import materialize
 
@@ -18,20 +21,13 @@ def price_outliers(lines: DataFrame, factor: float = 10.0) -> DataFrame:
     price, median = F.col("price"), F.col("median_price")
     priced = lines.where(F.col("name").isNotNull() & (price > 0) & (price < math.inf))
     medians = group_quantiles(priced, ["name"], "price", {"median_price": 0.5}, step=1e-4)
-    return look_up(priced, medians.select("name", median), ["name"]).where(
+    return look_up(priced, materialize(medians.select("name", median), "medians"), "name").where(
         (price > median * factor) | (price * factor < median)
     )
 
 
-def name_sets(purchases: DataFrame) -> DataFrame:
-    """A stored table of baskets as sets: a ``basket_id`` and the distinct ``names``, if any."""
-    names = F.array_except("product.name", F.array(F.lit(None).cast("string")))
-    baskets = with_row_ids(purchases.select(names.alias("names")), "basket_id")
-    return materialize(baskets.where(F.array_size("names") > 0), "baskets")
-
-
 def product_companions(baskets: DataFrame, k: int = 5, min_baskets: int = 2) -> DataFrame:
-    """For every product of :func:`name_sets`, the ``k`` that share the most baskets with it.
+    """For every product, the ``k`` that share the most baskets with it.
 
     ``confidence`` is the share of the product's baskets that hold the companion, and ``lift``
     compares that with the companion's share of all baskets.
@@ -56,20 +52,17 @@ def product_companions(baskets: DataFrame, k: int = 5, min_baskets: int = 2) ->
 
 
 def frequent_itemsets(baskets: DataFrame, min_baskets: int = 5, one_in: int = 1000) -> DataFrame:
-    """All sets of two or more products that many baskets of :func:`name_sets` hold.
+    """All sets of two or more products that many baskets hold.
 
     A set is frequent if it is in at least ``min_baskets`` baskets and in one of every ``one_in``.
-    The second bar bounds the number of frequent products, which FP-growth shares among all tasks,
-    by ``one_in`` times the mean size of a basket.
+    The second bar keeps the number of frequent products below ``one_in`` times the mean size of a
+    basket, however many baskets there are and however long some get.
     """
     count = max(baskets.count(), 1)
-    needed = max(min_baskets, -(-count // one_in))
-    # Half a basket less, so that rounding the support up gives exactly the number needed.
-    miner = FPGrowth(itemsCol="names", minSupport=min((needed - 0.5) / count, 1.0))
-    frequent = miner.fit(baskets).freqItemsets
-    return frequent.where((F.array_size("items") >= 2) & (F.col("freq") >= needed)).select(
-        F.array_join(F.array_sort("items"), " | ").alias("itemset"),
+    needed = max(min_baskets, math.ceil(Fraction(count, one_in)))
+    return frequent_sets(baskets, needed).where(F.array_size("items") >= 2).select(
+        F.array_join("items", " | ").alias("itemset"),
         F.array_size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / count).alias("support"),
+        "baskets",
+        (F.col("baskets") / count).alias("support"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillrank.functions.dates import month_name
-from tillrank.functions.money import total
+from tillrank.functions.money import sum_of_amounts, total
 from tillrank.operators.lines import with_basket_figures, with_purchase_day
 from tillrank.rules import DATE_FORMAT
 
@@ -24,7 +24,7 @@ def revenue_by_period(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("item_no") == 1).alias("purchase_count"),
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("units"),
-        F.sum("amount").alias("spend"),
+        sum_of_amounts(F.col("gross")).alias("spend"),
     )
     day = F.col("purchase_day").cast("string")
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillrank.functions.money import total
+from tillrank.functions.money import sum_of_amounts, total
 from tillrank.functions.ranks import ceil_share
 from tillrank.functions.scores import SCORE_DIGITS
 from tillrank.operators.joins import look_up
@@ -66,7 +66,8 @@ def top_products(scored: DataFrame, lines: DataFrame, k: int = 5) -> DataFrame:
     """
     codes = scored.select("customer_id", "rfm_score")
     per_segment = materialize(
-        look_up(_spend_per_product(lines), codes, ["customer_id"])
+        _spend_per_product(lines)
+        .join(codes, "customer_id")
         .groupBy("rfm_score", "name")
         .agg(F.count("*").alias("buyers"), total("product_spend").alias("revenue")),
         "segment-products",
@@ -96,9 +97,11 @@ def lapsed_top_spenders(
     audience = scored.dropna(subset=["total_price", "purchase_date"]).where(
         F.col("monetary_score").isin(*monetary_scores) & F.col("recency_score").isin(*recency_scores)
     )
-    priced = _spend_per_product(lines).dropna(subset="product_spend")
-    theirs = look_up(priced, audience.select("customer_id"), ["customer_id"], "left_semi")
-    favourites = top_k(theirs, ["customer_id"], [F.desc("product_spend"), "name"], 1, "rank")
+    audience = materialize(audience, "audience")
+    named = lines.select("customer_id", "name", "gross")
+    their_lines = look_up(named, audience.select("customer_id"), "customer_id", "left_semi")
+    priced = _spend_per_product(their_lines).dropna(subset="product_spend")
+    favourites = top_k(priced, ["customer_id"], [F.desc("product_spend"), "name"], 1, "rank")
     return audience.join(favourites, "customer_id", "left").select(
         "customer_id",
         "rfm_score",
@@ -136,8 +139,9 @@ def _segment_sizes(scored: DataFrame) -> DataFrame:
 
 
 def _spend_per_product(lines: DataFrame) -> DataFrame:
+    """One row per customer and product, so no customer has more rows than the catalogue."""
     return (
         lines.dropna(subset=["customer_id", "name"])
         .groupBy("customer_id", "name")
-        .agg(F.sum("amount").alias("product_spend"))
+        .agg(sum_of_amounts(F.col("gross")).alias("product_spend"))
     )

@@ -1,10 +1,12 @@
 """Reading and writing JSON text. No content makes these expressions fail."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillrank.schemas import BASKET
+from tillrank.schemas import BASKET, MESSAGE, MESSAGE_TEXT
 
 # By default Spark also takes single quotes, and reads a price of "NaN" as a number.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -31,6 +33,30 @@ def parse_basket(text: Column) -> Column:
     return parse_json(text, BASKET)
 
 
+def parse_purchase(text: Column) -> Column:
+    """Parse a message's value into :data:`tillrank.schemas.MESSAGE`; null if it is no JSON object.
+
+    Nearly all messages fit the declared types and are parsed once. The others are read again with
+    every field as text, which tells broken JSON from a mistyped item, and finds baskets that are a
+    single object or lie inside a string.
+    """
+
+    def read(source: Column, schema: str, then: Callable[[Column], Column]) -> Column:
+        # "misfit" holds the text if it doesn't fit. As a lambda's argument, it is parsed just once.
+        record = parse_json(source, f"{schema}, misfit string", columnNameOfCorruptRecord="misfit")
+        return F.transform(F.array(record), then)[0]
+
+    def from_texts(texts: Column) -> Column:
+        purchase = texts.dropFields("misfit").withField("product", parse_basket(texts["product"]))
+        return F.when(texts["misfit"].isNull(), purchase)
+
+    def from_typed(typed: Column) -> Column:
+        second_reading = read(typed["misfit"], MESSAGE_TEXT, from_texts)
+        return F.when(typed["misfit"].isNull(), typed.dropFields("misfit")).otherwise(second_reading)
+
+    return read(text, MESSAGE, from_typed)
+
+
 def compact_json(value: Column | str) -> Column:
     """A value as JSON without spaces, with nulls written at every level."""
     return F.to_json(value, {"ignoreNullFields": "false"})

@@ -1,7 +1,8 @@
 """Amounts of money.
 
-Amounts are decimals, so that their sums are exact. A sum of doubles depends on the order of the
-rows and would give customers with the same spend different scores.
+A line's *gross* is the double product of its quantity and price, and its *amount* is that rounded
+to cents. Sums of amounts are exact: a sum of doubles depends on the order of the rows, and would
+give customers with the same spend different scores.
 """
 
 from decimal import Decimal
@@ -11,41 +12,53 @@ from pyspark.sql import functions as F
 
 from tillrank.schemas import AMOUNT, SPEND
 
-# Below this size a half cent has at most 15 digits, which a double always tells apart.
+# Below this size a half cent has at most 15 digits, which doubles always tell apart.
 _HALF_CENTS_EXACT_BELOW = 1e12
 
+# Amounts are summed in lots of this many cents, plus a remainder.
+_LOT = 1_000_000
 
-def to_cents(value: Column) -> Column:
-    """Round a double as it prints to cents, halves away from zero: 1.005 gives 1.01.
 
-    The result is null for values that aren't finite or have more than 26 digits before the point.
+def to_cents(gross: Column) -> Column:
+    """Round a double as it prints to a decimal of cents, halves away from zero: 1.005 gives 1.01.
 
-    A cast gives the same, but prints every value to do so. A double prints as at least some half
-    cent exactly when it is at least the double nearest to that half cent, so comparing will do.
+    The result is null for values that aren't finite or have more than 26 digits before the point.
     """
-    size = F.abs(value)
-    whole_cents = F.floor(size * 100)
-    cents = whole_cents + (size >= (whole_cents + 0.5) / 100).cast("bigint")
-    rounded = cents * F.signum(value).cast("bigint") * F.lit(Decimal("0.01"))
-    return F.when(size < _HALF_CENTS_EXACT_BELOW, rounded).otherwise(value.try_cast(AMOUNT))
+    return gross.try_cast(AMOUNT)
+
 
+def sum_of_amounts(gross: Column) -> Column:
+    """Aggregate: ``sum(to_cents(gross))`` on primitive numbers, for sums over all line items.
 
-def line_amount(quantity: Column, price: Column) -> Column:
-    """Quantity times price, rounded to cents."""
-    return to_cents(quantity * price)
+    Printing each double and adding decimals would take longer than reading the line does. But a
+    double prints as at least some half cent exactly when it is at least the double nearest to that,
+    so a comparison rounds it. Lots and remainders are then summed apart, which is exact for totals
+    of up to 19 digits and for trillions of lines.
+    """
+    size = F.abs(gross)
+    below = F.floor(size * 100)
+    rounded = below + (size >= (below + 0.5) / 100).cast("bigint")
+    quickly, slowly = rounded * F.signum(gross).cast("bigint"), to_cents(gross) * 100
+    is_usual = size < _HALF_CENTS_EXACT_BELOW
+    remainder = F.when(is_usual, quickly % _LOT).otherwise((slowly % _LOT).cast("bigint"))
+    lots = F.when(is_usual, (quickly - quickly % _LOT) / _LOT).otherwise(
+        ((slowly - slowly % _LOT) / _LOT).cast("double")
+    )
+    cents = F.sum(lots).cast("decimal(30, 0)") * _LOT + F.sum(remainder)
+    return (cents * Decimal("0.01")).cast(SPEND)
 
 
-def unrounded_amount(quantity: Column, price: Column) -> Column:
-    """Quantity times price exactly, with the price taken to six decimals."""
-    return quantity * price.try_cast("decimal(22, 6)")
+def unrounded_sum(quantity: Column, price: Column) -> Column:
+    """Aggregate: the exact sum of quantity times price, with prices taken to six decimals."""
+    return F.sum(quantity * price.try_cast("decimal(22, 6)"))
 
 
-def item_amounts(basket: Column | str) -> Column:
-    """The amount of every element of a basket."""
-    return F.transform(basket, lambda item: line_amount(item["quantity"], item["price"]))
+def item_amounts(basket: Column) -> Column:
+    """The amount of every element of a basket. The items' names aren't read."""
+    return F.zip_with(basket["quantity"], basket["price"], lambda count, price: to_cents(count * price))
 
 
-def basket_total(basket: Column | str) -> Column:
+def basket_total(basket: Column) -> Column:
     """The exact sum of a basket's amounts; null if it has none."""
     return F.aggregate(
         item_amounts(basket),
@@ -55,7 +68,7 @@ def basket_total(basket: Column | str) -> Column:
 
 
 def total(amount: Column | str) -> Column:
-    """Aggregate: the exact sum of amounts, shown as a double; null if there is none."""
+    """Aggregate: the exact sum of decimal amounts, shown as a double; null if there is none."""
     return F.sum(amount).cast("double")
 
 

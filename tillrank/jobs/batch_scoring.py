@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillrank.analytics.periods import score_snapshots
 from tillrank.operators.cleaning import purchase_totals, screen_purchases
-from tillrank.operators.lines import line_items, without_rounding
+from tillrank.operators.lines import line_items
 from tillrank.operators.scoring import score_totals
 from tillrank.operators.stored_scores import current_scores
 from tillrank.operators.totals import customer_totals
@@ -31,7 +31,7 @@ def score_json_files(
     its purchase has a transaction id.
     """
     lines = line_items(read_purchase_files(spark, folder, layout), rules.date_format)
-    totals = customer_totals(without_rounding(lines), counted="transaction_id")
+    totals = customer_totals(lines, counted="transaction_id", rounded=False)
     return score_totals(materialize(totals, "totals"), rules).select(*SCORE_COLUMNS)
 
 

@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillrank.functions.money import sum_of_amounts
+
 # Features look back over these numbers of days.
 RECENT_DAYS = (30, 90, 180, 365)
 
@@ -16,7 +18,7 @@ def purchase_days(lines: DataFrame) -> DataFrame:
     return (
         lines.dropna(subset=["customer_id", "purchase_day"])
         .groupBy("customer_id", "purchase_day")
-        .agg(F.count("*").alias("lines"), F.sum("amount").alias("spend"))
+        .agg(F.count("*").alias("lines"), sum_of_amounts(F.col("gross")).alias("spend"))
     )
 
 

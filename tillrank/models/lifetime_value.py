@@ -19,6 +19,9 @@ from tillrank.models.likelihood import log_gamma, maximize_likelihood
 from tillrank.rules import AS_OF
 from tillrank.storage import materialize
 
+# What some tills write for an unknown date. As a first visit it would make a regular look idle.
+PLACEHOLDER_DAY = date(1970, 1, 1)
+
 
 def lifetime_values(
     lines: DataFrame, as_of: date = AS_OF, annual_discount: float = 0.1
@@ -54,8 +57,9 @@ def visit_summaries(lines: DataFrame, as_of: date) -> DataFrame:
     ``paid_visits`` counts the visits with a positive spend, and ``paid_spend`` sums them.
     """
     paid = F.when(F.col("spend") > 0, F.col("spend"))
+    day = F.col("purchase_day")
     return (
-        purchase_days(lines.where(F.col("purchase_day") <= as_of))
+        purchase_days(lines.where((day > PLACEHOLDER_DAY) & (day <= as_of)))
         .groupBy("customer_id")
         .agg(
             (F.count("*") - 1).alias("repeat_visits"),

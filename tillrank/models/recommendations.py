@@ -1,60 +1,94 @@
 """Product suggestions by item-to-item collaborative filtering.
 
-A customer's candidates are the companions of the products they have bought. No customer is ever
-scored against the whole catalogue, so the work grows with the purchases and not with customers
-times products.
+A customer's candidates are the companions of the products they buy most. No customer is ever scored
+against the whole catalogue, so the work grows with the purchases, not with customers times products.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillrank.analytics.products import name_sets, product_companions
+from tillrank.operators.baskets import name_sets
+from tillrank.operators.cooccurrence import top_companions
 from tillrank.operators.joins import look_up
 from tillrank.operators.ordered import accumulate, top_k
 from tillrank.operators.totals import known_customers
 from tillrank.storage import materialize
 
+# Added to a product's sales when its companions are weighed, so that rare products have less say.
+_DOUBT = 10
 
-def recommend(purchases: DataFrame, suggestions: int = 10, companions: int = 10) -> DataFrame:
+
+def recommend(
+    purchases: DataFrame, suggestions: int = 10, favourites: int = 5, companions: int = 20
+) -> DataFrame:
     """For each customer, the ``suggestions`` best products that they haven't bought.
 
-    Every product bought votes for its most frequent ``companions``, by how often it was bought and
-    how often it comes with each. Products with the most buyers fill any places left, so a customer
-    gets fewer suggestions only if they have bought nearly everything.
+    A customer's ``favourites`` each put forward their most frequent ``companions``, weighed by how
+    often the customer bought the favourite and how often it comes with the companion. The products
+    with the most buyers fill any places left, so only a customer who has bought nearly everything
+    gets fewer suggestions.
     """
     purchases = known_customers(purchases)
     names = purchases.select("customer_id", F.explode("product.name").alias("name")).dropna()
     bought = materialize(names.groupBy("customer_id", "name").count(), "bought")
+    catalogue = _catalogue(bought)
+    numbers = catalogue.select("name", "product_no")
+
+    # A customer's list has a product's number at most once, so the catalogue bounds its length.
+    entry = F.struct((-F.col("count")).alias("order"), "product_no", "count")
+    customers = look_up(bought, numbers, "name").groupBy("customer_id")
+    customers = materialize(customers.agg(F.sort_array(F.collect_list(entry)).alias("owned")), "owned")
 
-    related = product_companions(name_sets(purchases), companions, min_baskets=1)
-    votes = look_up(bought, related.select("name", "companion", "confidence"), ["name"]).select(
-        "customer_id",
-        F.col("companion").alias("name"),
-        # Whole numbers, so that sums and ties don't depend on the order of the rows.
-        F.ceil(F.col("count") * F.col("confidence") * 1e6).alias("vote"),
+    related = _companion_lists(top_companions(name_sets(purchases), companions), catalogue)
+    owned = F.col("owned.product_no")
+    popular = F.sequence(F.lit(1), F.array_size(owned) + suggestions)
+    ranking = F.concat(F.coalesce("proposed", F.array()), popular)
+    best = F.posexplode(F.slice(F.array_except(ranking, owned), 1, suggestions))
+    chosen = customers.join(_proposals(customers, related, favourites), "customer_id", "left").select(
+        "customer_id", best.alias("position", "product_no")
     )
-    candidates = (
-        votes.unionByName(_bestsellers(bought, suggestions), allowMissingColumns=True)
-        .unionByName(bought, allowMissingColumns=True)
-        .groupBy("customer_id", "name")
-        .agg(*(F.sum(column).alias(column) for column in ("vote", "popularity_rank", "count")))
-        .where(F.isnull("count"))
+    return look_up(chosen, numbers, "product_no").select(
+        "customer_id", (F.col("position") + 1).alias("suggestion_rank"), "name"
     )
-    order = [F.desc("vote"), F.asc_nulls_last("popularity_rank"), "name"]
-    best = top_k(candidates, ["customer_id"], order, suggestions, "suggestion_rank")
-    return best.select("customer_id", "suggestion_rank", "name")
 
 
-def _bestsellers(bought: DataFrame, spare: int) -> DataFrame:
-    """For each customer, so many of the most popular products that ``spare`` are new to them."""
-    fewest_last = -F.col("count")
-    ranking = accumulate(
-        bought.groupBy("name").count(),
+def _catalogue(bought: DataFrame) -> DataFrame:
+    """Every product with its ``sales`` and its ``product_no``, from 1 for the most buyers."""
+    products = bought.groupBy("name").agg(
+        F.count("*").alias("buyers"), F.sum("count").alias("sales")
+    )
+    numbered = accumulate(
+        products,
         [],
-        F.struct(fewest_last, "name"),
-        {"popularity_rank": (F.sum, F.lit(1))},
-        block=F.struct(fewest_last, F.substring("name", 1, 1)),
+        F.struct(-F.col("buyers"), "name"),
+        {"product_no": (F.sum, F.lit(1))},
+        block=F.struct(-F.col("buyers"), F.substring("name", 1, 1)),
+    )
+    return materialize(numbered, "catalogue")
+
+
+def _companion_lists(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per ``product_no``, its ``sales`` and its few ``companions`` with their shared baskets."""
+    numbers = catalogue.select(F.col("name").alias("companion"), "product_no")
+    lists = (
+        look_up(pairs, numbers, "companion")
+        .groupBy("name")
+        .agg(F.collect_list(F.struct("product_no", "baskets")).alias("companions"))
+    )
+    return materialize(lists.join(catalogue, "name").drop("name", "buyers"), "companions")
+
+
+def _proposals(customers: DataFrame, related: DataFrame, favourites: int) -> DataFrame:
+    """Per customer, the numbers of the products that their favourites have ``proposed``, best first."""
+
+    def weighed(companion: Column) -> Column:
+        weight = F.col("count") * companion["baskets"] / (F.col("sales") + _DOUBT)
+        return F.struct((-weight).alias("order"), companion["product_no"].alias("product_no"))
+
+    liked = customers.select("customer_id", F.inline(F.slice("owned", 1, favourites)))
+    best_first = F.sort_array(F.flatten(F.collect_list(F.transform("companions", weighed))))
+    return (
+        look_up(liked, related, "product_no")
+        .groupBy("customer_id")
+        .agg(best_first["product_no"].alias("proposed"))
     )
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + spare)).alias("popularity_rank")
-    wanted = bought.groupBy("customer_id").count().select("customer_id", places)
-    return look_up(wanted, ranking.select("popularity_rank", "name"), ["popularity_rank"])

@@ -85,9 +85,8 @@ def _count_known_pairs(
         .select(*PAIR)
     )
     holds_companion = members.select("basket_id", F.col("name").alias("companion"))
-    return _count(
-        look_up(members, contenders, ["name"]).join(holds_companion, ["basket_id", "companion"])
-    )
+    questions = look_up(members, materialize(contenders, "contenders"), "name")
+    return _count(questions.join(holds_companion, ["basket_id", "companion"]))
 
 
 def _count_new_pairs(members: DataFrame, products: DataFrame, k: int, min_baskets: int) -> DataFrame:
@@ -103,7 +102,7 @@ def _count_new_pairs(members: DataFrame, products: DataFrame, k: int, min_basket
     left = members.join(seekers, "name", "left_semi").select(
         "basket_id", F.pmod(F.hash("name"), "slices").alias("slice"), "name"
     )
-    right = look_up(members, eligible.select("name"), ["name"], "left_semi").select(
+    right = members.join(eligible, "name", "left_semi").select(
         "basket_id",
         F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
         F.col("name").alias("companion"),

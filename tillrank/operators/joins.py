@@ -4,30 +4,57 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillrank.storage import materialize
 
+# Keys with this share of the rows are hot, so there are at most 200. Milder skew is left to Spark's
+# adaptive execution.
+HOT_SHARE = 0.005
 
-def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, which may have hot keys, to a computed ``table`` with one row per key.
 
-    The table is written out first, for two reasons. The planner then knows its size, and broadcasts
-    it only if that is below ``spark.sql.autoBroadcastJoinThreshold``. And if it is larger, both
-    sides arrive through a shuffle of their own, which adaptive execution needs in order to split a
-    hot key; it can't when one side comes straight from an aggregation on that key.
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, which may have hot keys, to a stored ``table`` with few rows per key.
+
+    The table is broadcast if its files are within ``spark.sql.autoBroadcastJoinThreshold``. If they
+    aren't, one more pass over ``rows`` finds the hot keys. Their rows are dealt out over all shuffle
+    partitions, each of which gets a copy of the table's rows for those keys.
+
+    Args:
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    return rows.join(materialize(table, "lookup"), list(on), how)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+
+    frequent = rows.select(F.hash(key).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+    is_hot = F.hash(key).isin(frequent)
+    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Unlike a random number, this is the same when a lost task is run again.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return (
+        rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+        .join(table.withColumn("_salt", F.explode(every_salt)), [key, "_salt"], how)
+        .drop("_salt")
+    )
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's size for a stored table is within the session's broadcast limit."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def unseen(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` isn't in a much larger ``history`` with one row per key.
+    """The stored ``rows`` whose ``key`` isn't in a much larger ``history`` with one row per key.
 
     An anti join would shuffle the whole history for every batch. Asking the history for the keys
     of the batch instead lets Spark merely scan it whenever the batch is small enough to broadcast.
-    ``rows`` is read twice and should be materialized.
     """
-    seen = history.select(key).join(rows.select(key).distinct(), key, "left_semi")
-    return look_up(rows, seen, [key], "left_anti")
+    seen = history.select(key)
+    if not fits_broadcast(seen):
+        seen = materialize(seen.join(rows.select(key).distinct(), key, "left_semi"), "seen")
+    return look_up(rows, seen, key, "left_anti")
 
 
 def join_per_customer(tables: Sequence[DataFrame]) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillrank.functions.dates import parse_day, utc_day
+from tillrank.functions.dates import parse_day
 from tillrank.functions.json_text import evaluated_once, parse_basket
-from tillrank.functions.money import basket_total, line_amount, unrounded_amount
+from tillrank.functions.money import basket_total, to_cents
 from tillrank.rules import DATE_FORMAT
 
 
@@ -29,7 +29,7 @@ def with_purchase_day(purchases: DataFrame, date_format: str = DATE_FORMAT) -> D
 def with_basket_figures(purchases: DataFrame) -> DataFrame:
     """Add ``item_count`` and the exact ``basket_total``; both are null without a basket."""
     return purchases.withColumns(
-        {"item_count": F.array_size("product"), "basket_total": basket_total("product")}
+        {"item_count": F.array_size("product"), "basket_total": basket_total(F.col("product"))}
     )
 
 
@@ -43,8 +43,9 @@ def line_items(
 ) -> DataFrame:
     """One row per basket element, even a null one. An empty or null basket gives no row.
 
-    The basket ``product`` is replaced by ``item_no`` (from 1), ``price``, ``quantity`` and the
-    rounded ``amount``. The other columns stay, and ``purchase_day`` is added.
+    The basket ``product`` is replaced by ``item_no`` (from 1), ``price``, ``quantity``, their
+    product ``gross`` and the rounded ``amount``. The other columns stay, and ``purchase_day`` is
+    added.
 
     Item names are most of a basket's bytes and Spark can't prune them from an exploded array, so
     they are read, as ``name``, only if ``names`` asks for them.
@@ -53,19 +54,16 @@ def line_items(
     items = F.arrays_zip(*(F.col("product")[field].alias(field) for field in fields))
     dated = with_purchase_day(purchases, date_format)
     kept = [column for column in dated.columns if column != "product"]
+    gross = F.col("item.quantity") * F.col("item.price")
     return dated.select(*kept, F.posexplode(items).alias("position", "item")).select(
         *kept,
         (F.col("position") + 1).alias("item_no"),
         "item.*",
-        line_amount(F.col("item.quantity"), F.col("item.price")).alias("amount"),
+        gross.alias("gross"),
+        to_cents(gross).alias("amount"),
     )
 
 
-def without_rounding(lines: DataFrame) -> DataFrame:
-    """Replace each line's ``amount`` by the exact product of its quantity and price."""
-    return lines.withColumn("amount", unrounded_amount(F.col("quantity"), F.col("price")))
-
-
 def dated_visits(purchases: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     """``customer_id`` and ``purchase_day`` of every purchase that has both, and an item."""
     return (
@@ -73,19 +71,3 @@ def dated_visits(purchases: DataFrame, date_format: str = DATE_FORMAT) -> DataFr
         .select("customer_id", "purchase_day")
         .dropna()
     )
-
-
-def order_lines(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
-    """Line items from normalized order, line and product tables.
-
-    Both joins look up a unique key, so adaptive execution can split a hot product or order.
-    """
-    return (
-        lineitem.join(part, F.col("l_partkey") == F.col("p_partkey"))
-        .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-        .select(
-            F.col("o_custkey").cast("string").alias("customer_id"),
-            utc_day("o_orderdate").alias("purchase_day"),
-            line_amount(F.col("l_quantity"), F.col("p_retailprice")).alias("amount"),
-        )
-    )

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.functions.dates import midnight_utc
-from tillrank.functions.json_text import compact_json, evaluated_once, parse_json, utf8_text
+from tillrank.functions.json_text import compact_json, evaluated_once, parse_purchase, utf8_text
 from tillrank.functions.money import item_amounts
-from tillrank.operators.lines import line_items, with_purchase_day, with_typed_basket
+from tillrank.operators.lines import line_items, with_purchase_day
 from tillrank.rules import DATE_FORMAT
-from tillrank.schemas import MESSAGE_FIELDS, MESSAGE_TEXT
 
 # What senders that turn every value into text write for a missing one.
 MISSING_TEXT = "None"
@@ -39,35 +38,22 @@ def transaction_key() -> Column:
     return F.nullif(utf8_text(F.col("msg_key")), F.lit(MISSING_TEXT))
 
 
-def parse_envelopes(messages: DataFrame) -> DataFrame:
-    """Add each message's fields as text.
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Add the purchase that each message carries.
 
-    The new columns are ``transaction_key``, ``readable`` (whether the value is a JSON object), and
-    ``customer_id``, ``purchase_date`` and ``product``, which are null in an unreadable message.
+    The new columns are ``transaction_key``, ``readable`` (whether the value is a JSON object),
+    ``customer_id`` and ``purchase_date`` as unparsed text, and the typed basket ``product``. The
+    last three are null in an unreadable message.
     """
-    record = parse_json(
-        utf8_text(F.col("msg_value")),
-        f"{MESSAGE_TEXT}, malformed string",
-        columnNameOfCorruptRecord="malformed",
-    )
-    fields = F.col("record")
-    readable = fields.isNotNull() & fields["malformed"].isNull()
-    return messages.select("*", evaluated_once(record).alias("record")).select(
+    purchase = evaluated_once(parse_purchase(utf8_text(F.col("msg_value"))))
+    return messages.withColumn("purchase", purchase).select(
         *messages.columns,
         transaction_key().alias("transaction_key"),
-        readable.alias("readable"),
-        *(F.when(readable, fields[name]).alias(name) for name in MESSAGE_FIELDS),
+        F.isnotnull("purchase").alias("readable"),
+        "purchase.*",
     )
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Like :func:`parse_envelopes`, but with ``product`` as a typed basket.
-
-    The basket is parsed in a second step because some senders put its JSON inside a string.
-    """
-    return with_typed_basket(parse_envelopes(messages))
-
-
 def message_lines(
     messages: DataFrame, date_format: str = DATE_FORMAT, *, names: bool = False
 ) -> DataFrame:
@@ -101,6 +87,6 @@ def with_fault(parsed: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
         .when(F.col("purchase_day").isNull(), "bad_date")
         .when(F.col("product").isNull(), "no_basket")
         .when(F.array_size("product") == 0, "empty_basket")
-        .when(F.exists(item_amounts("product"), F.isnull), "bad_item")
+        .when(F.exists(item_amounts(F.col("product")), F.isnull), "bad_item")
     )
     return with_purchase_day(parsed, date_format).withColumn("reason", reason)

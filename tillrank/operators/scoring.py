@@ -1,7 +1,7 @@
 """Scoring customers from 1 to 4 on recency, frequency and spend.
 
 A *population* is a set of customers who are ranked against one another: everyone, or those who
-share the values of some columns ``by``. Its *cuts* are the three quartiles of each metric. They are
+share a value of the column ``by``. Its *cuts* are the three quartiles of each metric. They are
 observed values, never interpolated.
 """
 
@@ -68,11 +68,7 @@ def score_metrics(metrics: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> Da
 
 
 def score_populations(
-    totals: DataFrame,
-    by: Sequence[str],
-    rules: ScoringRules = DEFAULT_RULES,
-    *,
-    few_groups: bool = False,
+    totals: DataFrame, by: str, rules: ScoringRules = DEFAULT_RULES, *, few_groups: bool = False
 ) -> DataFrame:
     """Like :func:`score_totals`, but each population ``by`` is scored with its own exact cuts.
 
@@ -80,14 +76,14 @@ def score_populations(
     """
     metrics = with_metrics(totals, rules.as_of)
     side_by_side = (
-        cut_table(metrics, by, few_groups=few_groups)
-        .groupBy(*by)
+        cut_table(metrics, [by], few_groups=few_groups)
+        .groupBy(by)
         .pivot("metric", list(METRICS))
         .agg(*(F.max(cut).alias(cut) for cut in QUARTILES))
     )
     cuts = {metric: [F.col(f"{metric}_{cut}") for cut in QUARTILES] for metric in METRICS}
-    scored = apply_cuts(look_up(known_customers(metrics), side_by_side, by), cuts, rules.null_score)
-    return scored.drop(*side_by_side.columns[len(by) :])
+    joined = look_up(known_customers(metrics), materialize(side_by_side, "cuts"), by)
+    return apply_cuts(joined, cuts, rules.null_score).drop(*side_by_side.columns[1:])
 
 
 def find_cuts(metrics: DataFrame, rank_error: float = 0.0) -> Cuts:

@@ -1,10 +1,14 @@
 """The all-text layout of the SQL score table."""
 
+import math
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.functions.dates import utc_day
-from tillrank.functions.scores import SCORE_DIGITS, rfm_code
+from tillrank.functions.scores import SCORE_DIGITS
 from tillrank.schemas import SCORE_COLUMNS, STORED_WIDTH
 
 # The forms that stored text must have. Some databases put ".0" after a time.
@@ -36,16 +40,18 @@ def parse_stored_scores(stored: DataFrame) -> DataFrame:
     time, price, code = F.col("purchase_date"), F.col("total_price"), F.col("rfm_score")
     instant = F.concat(F.substring(time, 1, 19), F.lit("Z")).try_cast("timestamp")
     number = price.try_cast("double")
-    typed = stored.withColumns(
+    is_code = code.rlike(_CODE)
+    joins_digits = (F.col(name) == F.substring(code, i, 1) for i, name in enumerate(SCORE_DIGITS, 1))
+    is_valid = reduce(and_, joins_digits, F.col("customer_id").isNotNull() & is_code)
+    return stored.withColumns(
         {
             "purchase_date": F.when(time.rlike(_TIME), instant),
-            "total_price": F.when(price.rlike(_NUMBER) & (F.abs(number) < float("inf")), number),
+            "total_price": F.when(price.rlike(_NUMBER) & (F.abs(number) < math.inf), number),
             **{n: F.when(F.col(n).isin(*_DIGITS), F.col(n).try_cast("int")) for n in SCORE_DIGITS},
-            "rfm_score": F.when(code.rlike(_CODE), code),
+            "rfm_score": F.when(is_code, code),
+            "is_valid": is_valid.eqNullSafe(True),
         }
     )
-    is_valid = F.col("customer_id").isNotNull() & (code == rfm_code())
-    return typed.withColumn("is_valid", F.coalesce(is_valid, F.lit(False)))
 
 
 def valid_scores(stored: DataFrame) -> DataFrame:

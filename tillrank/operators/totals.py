@@ -11,22 +11,50 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillrank.functions.dates import midnight_utc
+from tillrank.functions.dates import midnight_utc, utc_day
+from tillrank.functions.money import sum_of_amounts, unrounded_sum
+from tillrank.operators.joins import look_up
 from tillrank.rules import AS_OF
 
 
 def customer_totals(
-    lines: DataFrame, by: Sequence[str] = (), counted: str = "customer_id"
+    lines: DataFrame, by: Sequence[str] = (), *, counted: str = "customer_id", rounded: bool = True
 ) -> DataFrame:
     """Sum up line items per customer, within each population ``by``.
 
-    ``frequency`` counts the lines in which the column ``counted`` isn't null. Lines without a
-    customer form one group, whose frequency is therefore 0 by default.
+    Args:
+        counted: ``frequency`` counts the lines in which this column isn't null. Lines without a
+            customer form one group, whose frequency is therefore 0 by default.
+        rounded: Whether each line is rounded to cents before it is added to ``spend``.
     """
+    if rounded:
+        spend = sum_of_amounts(F.col("gross"))
+    else:
+        spend = unrounded_sum(F.col("quantity"), F.col("price"))
     return lines.groupBy(*by, "customer_id").agg(
         F.max("purchase_day").alias("last_day"),
         F.count(counted).alias("frequency"),
-        F.sum("amount").alias("spend"),
+        spend.alias("spend"),
+    )
+
+
+def order_totals(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
+    """Customer totals from normalized order, line and product tables.
+
+    Lines are summed per order before they meet their order, so a huge one is a single row by then.
+    """
+    priced = look_up(lineitem, part.withColumnRenamed("p_partkey", "l_partkey"), "l_partkey")
+    per_order = priced.groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(
+        F.count("*").alias("lines"),
+        sum_of_amounts(F.col("l_quantity") * F.col("p_retailprice")).alias("spend"),
+    )
+    return merge_totals(
+        per_order.join(orders, "o_orderkey").select(
+            F.col("o_custkey").cast("string").alias("customer_id"),
+            utc_day("o_orderdate").alias("last_day"),
+            F.when(F.isnull("o_custkey"), 0).otherwise(F.col("lines")).alias("frequency"),
+            "spend",
+        )
     )
 
 

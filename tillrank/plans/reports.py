@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillrank.analytics import customers, products, revenue, segments
+from tillrank.operators.baskets import name_sets
 from tillrank.operators.lines import dated_visits
 from tillrank.plans.inputs import purchase_lines, purchase_metrics, scored_customers
 from tillrank.sinks.exports import replace_export
@@ -86,10 +87,10 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_companions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every product, the five products most often in the same basket."""
-    return products.product_companions(products.name_sets(read_table(spark, data_dir, "purchases")))
+    return products.product_companions(name_sets(read_table(spark, data_dir, "purchases")))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of products that are often bought together, counting repeated rows once."""
     purchases = read_table(spark, data_dir, "purchases").distinct()
-    return products.frequent_itemsets(products.name_sets(purchases))
+    return products.frequent_itemsets(name_sets(purchases))

@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from tillrank.analytics import periods
 from tillrank.jobs.batch_scoring import score_cleaned, write_snapshots
 from tillrank.operators.archive import archived_purchases
-from tillrank.operators.lines import order_lines
 from tillrank.operators.scoring import (
     CUT_TABLE,
     METRICS,
     cut_table,
     read_cuts,
-    score_lines,
     score_populations,
     score_purchases,
+    score_totals,
 )
-from tillrank.operators.totals import customer_totals, known_customers, with_metrics
+from tillrank.operators.totals import customer_totals, known_customers, order_totals, with_metrics
 from tillrank.plans.inputs import purchase_lines, purchase_metrics
 from tillrank.rules import AS_OF, HORIZON_DAYS, ScoringRules
 from tillrank.schemas import SCORE_COLUMNS
@@ -54,7 +53,7 @@ def metric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_from_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of customers whose purchases lie in normalized order, line and product tables."""
     tables = (read_table(spark, data_dir, name) for name in ("orders", "lineitem", "part"))
-    return score_lines(order_lines(*tables)).select(*SCORE_COLUMNS)
+    return score_totals(materialize(order_totals(*tables), "totals")).select(*SCORE_COLUMNS)
 
 
 def rfm_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +73,7 @@ def rfm_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's buyers scored against one another."""
     lines = purchase_lines(spark, data_dir, names=True).dropna(subset="name")
     totals = materialize(customer_totals(lines, ["name"]), "totals")
-    return score_populations(totals, ["name"]).select("name", *SCORE_COLUMNS)
+    return score_populations(totals, "name").select("name", *SCORE_COLUMNS)
 
 
 def rfm_monthly_snapshots(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:

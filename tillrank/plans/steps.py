@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillrank.functions.dates import midnight_utc
 from tillrank.functions.scores import SCORE_DIGITS, rfm_code
 from tillrank.operators.joins import join_per_customer
-from tillrank.operators.lines import with_row_ids, without_rounding
+from tillrank.operators.lines import with_row_ids
 from tillrank.operators.scoring import METRICS, score_metrics
 from tillrank.operators.totals import customer_totals, known_customers, with_metrics
 from tillrank.plans.inputs import purchase_lines, purchase_metrics
@@ -41,8 +41,8 @@ def line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_monetary_unrounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spend if no line is rounded to cents."""
-    lines = without_rounding(known_customers(purchase_lines(spark, data_dir)))
-    return with_metrics(customer_totals(lines)).select("customer_id", "total_price")
+    lines = known_customers(purchase_lines(spark, data_dir))
+    return with_metrics(customer_totals(lines, rounded=False)).select("customer_id", "total_price")
 
 
 def customer_frequency_by_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 BASKET = "array<struct<name: string, price: double, quantity: int>>"
 
-PURCHASES = f"transaction_id bigint, customer_id string, purchase_date string, product {BASKET}"
+MESSAGE = f"customer_id string, purchase_date string, product {BASKET}"
+PURCHASES = f"transaction_id bigint, {MESSAGE}"
 
-# A purchase as JSON. Every field is first read as text, because senders write ids as numbers or
-# strings, and baskets as arrays, single objects or strings that hold either.
+# The same with every field as text, for JSON whose types can't be relied on: senders write ids as
+# numbers or strings, and baskets as arrays, single objects or strings that hold either.
 MESSAGE_FIELDS = ("customer_id", "purchase_date", "product")
 MESSAGE_TEXT = ", ".join(f"{name} string" for name in MESSAGE_FIELDS)
 RECORD_TEXT = f"transaction_id string, {MESSAGE_TEXT}"

@@ -7,13 +7,8 @@ from pyspark.sql import functions as F
 
 from tillrank.functions.dates import month_name
 from tillrank.operators.archive import as_archive_rows
-from tillrank.operators.joins import unseen
-from tillrank.operators.messages import (
-    message_line_table,
-    parse_envelopes,
-    parse_messages,
-    with_fault,
-)
+from tillrank.operators.joins import look_up, unseen
+from tillrank.operators.messages import message_line_table, parse_messages, with_fault
 from tillrank.rules import DATE_FORMAT
 from tillrank.schemas import BASKET, MESSAGE_FIELDS, RAW_ARCHIVE, TOPIC_MESSAGES
 from tillrank.sinks.tables import AppendTable, Part, SnapshotTable
@@ -100,7 +95,7 @@ class Deduplicator(TopicJob):
         identity = F.when(has_key, _fingerprint("msg_key", "msg_value")).otherwise(
             F.col("msg_offset").cast("string").cast("binary")
         )
-        readable = parse_envelopes(messages).where("readable")
+        readable = parse_messages(messages).where("readable")
         return readable.select(
             F.struct(*messages.columns).alias("message"),
             identity.alias("fingerprint"),
@@ -200,7 +195,7 @@ class PurchaseUpserts(TopicJob):
             changes = materialize(_last_change(changes), "changes")
         touched = history.select("transaction_key").join(changes, "transaction_key", "left_semi")
         touched = materialize(touched.distinct(), "keys")
-        kept = history.join(touched, "transaction_key", "left_anti")
+        kept = look_up(history, touched, "transaction_key", "left_anti")
         written = (
             changes.where(~F.col("deleted"))
             .join(touched.withColumn("origin", F.lit("updated")), "transaction_key", "left")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.functions.dates import utc_day
+from tillrank.operators.joins import look_up
 from tillrank.operators.lines import with_basket_figures, with_purchase_day
 from tillrank.operators.messages import parse_messages
 from tillrank.operators.ordered import accumulate
@@ -33,7 +34,7 @@ class ScoreTagger(TopicJob):
 
     Args:
         stored: The content of the SQL score table. It is condensed to one row per customer once,
-            and Spark broadcasts that only if it turns out small.
+            and that is broadcast only if it turns out small.
     """
 
     def __init__(
@@ -56,7 +57,7 @@ class ScoreTagger(TopicJob):
     def store(self, batch: Batch) -> None:
         days_away = F.datediff("purchase_day", "last_day")
         is_comeback = (F.col("rfm_score").startswith("1") & (days_away > 0)).eqNullSafe(True)
-        tagged = batch.rows.join(self.codes, "customer_id", "left").withColumns(
+        tagged = look_up(batch.rows, self.codes, "customer_id", "left").withColumns(
             {"days_away": days_away, "is_comeback": is_comeback}
         )
         self.tagged.append(tagged, batch.write_id)
