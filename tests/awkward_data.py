@@ -141,11 +141,11 @@ class Shop:
         rows, number = [], 2**31 - 50
         for _ in range(250):
             number += self.mostly(1, [2, 10**7], 0.1)
-            digits = self.random.choices("124", k=3)
+            digits, customer = self.random.choices("124", k=3), self.customer()
             rows.append(
                 (
                     number,
-                    (lambda name: name and name[:255])(self.customer()),
+                    customer and customer[:255],
                     self.mostly(f"2024-0{self.random.randrange(1, 8)}-17 00:00:00", odd_times),
                     self.mostly("1225.5300000000002", odd_totals, 0.3),
                     *(self.mostly(digit, [None, "", "5", "01", "1 "], 0.03) for digit in digits),

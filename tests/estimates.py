@@ -73,7 +73,8 @@ def check_basket_quantiles(result: DataFrame, data_dir: Path) -> None:
 
 
 def check_active_customers(result: DataFrame, data_dir: Path) -> None:
-    exact, rows = sorted(tuples(query_sql(data_dir, reports_sql.EXACT_ACTIVE_CUSTOMERS))), rows_of(result)
+    exact = sorted(tuples(query_sql(data_dir, reports_sql.EXACT_ACTIVE_CUSTOMERS)))
+    rows = rows_of(result)
     assert [row[:2] for row in rows] == [row[:2] for row in exact]
     truth = np.array([row[2:] for row in exact])
     error = np.abs(np.array([row[2:] for row in rows]) - truth)
@@ -107,7 +108,8 @@ def check_clusters(result: DataFrame, data_dir: Path) -> None:
     rows = assert_columns_match(result, data_dir, exact)
     if rows.empty:
         return
-    rows = rows.merge(query_sql(data_dir, f"SELECT customer_id, monetary_score {complete}").to_pandas())
+    quartiles = query_sql(data_dir, f"SELECT customer_id, monetary_score {complete}")
+    rows = rows.merge(quartiles.to_pandas())
     logs = np.log1p(rows[["days_diff", "frequency", "total_price"]].clip(lower=0))
     points = ((logs - logs.mean()) / logs.std(ddof=0)).fillna(0)
     means = points.groupby(rows.cluster_no).mean()
@@ -143,7 +145,8 @@ def check_future_spend(result: DataFrame, data_dir: Path) -> None:
     assert rows.predicted_spend.between(0, math.inf, inclusive="left").all()
     if len(rows) >= 1000:
         logs = np.log1p(rows.drop(columns="customer_id"))
-        assert ((logs.predicted_spend - logs.actual_spend) ** 2).mean() < logs.actual_spend.var(ddof=0)
+        error = logs.predicted_spend - logs.actual_spend
+        assert (error**2).mean() < logs.actual_spend.var(ddof=0)
         agreement = logs.rank().corr().actual_spend
         assert agreement.predicted_spend > agreement.past_spend
 

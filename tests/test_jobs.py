@@ -65,7 +65,7 @@ def fail_after(function, times: int):
     return unreliable
 
 
-def test_the_consumer_resumes_from_its_checkpoint_or_replays_without_one(spark, topic, folder, table):
+def test_the_consumer_resumes_from_a_checkpoint_or_replays_without(spark, topic, folder, table):
     def run(checkpoint, *messages) -> list[str]:
         if messages:
             topic.publish(frame(spark, messages, TOPIC_MESSAGES))

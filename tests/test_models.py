@@ -92,7 +92,8 @@ def test_predictions_are_defined_on_too_little_data(spark, days):
 def test_there_are_no_more_clusters_than_distinct_customers(spark):
     rows = [(f"c{n}", 5, 1, 10.0) for n in range(50)] + [("big", 5, 1, 900.0), ("?", None, 1, 1.0)]
     rows += [("refunded", 5, 1, -3.0), ("free", 5, 1, 0.0)]
-    clusters = dict(rows_of(cluster_customers(frame(spark, rows, METRICS)), "customer_id", "cluster_no"))
+    clustered = cluster_customers(frame(spark, rows, METRICS))
+    clusters = dict(rows_of(clustered, "customer_id", "cluster_no"))
     assert clusters == {"refunded": 1, "free": 1, **{f"c{n}": 2 for n in range(50)}, "big": 3}
 
 
@@ -106,7 +107,9 @@ def test_customers_who_barely_differ_still_fill_all_clusters(spark):
 def test_suggestions_are_companions_first_then_bestsellers_and_never_owned(spark):
     baskets = [("a", "tea pot"), ("b", "tea pot"), ("c", "tea"), *((who, "soap") for who in "defg")]
     baskets += [("all", "tea"), ("all", "pot"), ("all", "soap"), ("all", "rug")]
-    purchases = [(1, who, None, [item(1.0, name=n) for n in names.split()]) for who, names in baskets]
+    purchases = [
+        (1, who, None, [item(1.0, name=name) for name in names.split()]) for who, names in baskets
+    ]
     suggestions = recommend(frame(spark, purchases, PURCHASES), suggestions=5)
     assert rows_of(suggestions.where("customer_id IN ('c', 'all')")) == [
         ("c", 1, "pot"),
@@ -116,7 +119,8 @@ def test_suggestions_are_companions_first_then_bestsellers_and_never_owned(spark
 
 
 def test_the_control_group_depends_on_the_seed_and_not_on_the_partitioning(spark):
-    scored = frame(spark, [(f"c{n}", "111") for n in range(100)], "customer_id string, rfm_score string")
+    customers = [(f"c{n}", "111") for n in range(100)]
+    scored = frame(spark, customers, "customer_id string, rfm_score string")
 
     def chosen(rows, seed):
         return rows_of(with_control_group(rows, 0.07, seed).where("in_control"))

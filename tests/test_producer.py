@@ -15,7 +15,8 @@ from tillrank.sources.topics import FolderTopic, KafkaTopic, from_kafka_records,
 
 
 def responses(spark, *bodies):
-    rows = [(n, datetime(2024, 8, 20), "https://feed.example", 200, b) for n, b in enumerate(bodies)]
+    request = (datetime(2024, 8, 20), "https://feed.example", 200)
+    rows = [(number, *request, body) for number, body in enumerate(bodies)]
     return frame(spark, rows, FEED_RESPONSES)
 
 

@@ -94,8 +94,8 @@ def test_no_line_items_give_an_empty_typed_result(spark):
 def test_doubling_and_reshuffling_the_purchases_changes_no_code(spark, data_dirs):
     purchases = read_table(spark, data_dirs["awkward"], "purchases")
     doubled = purchases.union(purchases).repartition(5)
-    columns = ("customer_id", "purchase_date", "rfm_score")
-    assert rows_of(score_purchases(doubled), *columns) == rows_of(score_purchases(purchases), *columns)
+    once, twice = (score_purchases(rows).drop("total_price") for rows in (purchases, doubled))
+    assert rows_of(twice) == rows_of(once)
 
 
 def test_cuts_of_several_populations_are_refused(spark):

@@ -64,6 +64,13 @@ def test_a_failed_write_leaves_no_rows_and_can_be_repeated(spark, folder):
     assert table.read().count() == 3
 
 
+def test_only_a_new_table_can_be_given_its_first_content(spark, folder):
+    table = SnapshotTable(folder, "id bigint")
+    table.replace(spark.range(1))
+    with pytest.raises(RuntimeError, match="already"):
+        table.start_from(spark.range(5))
+
+
 def test_a_write_id_cannot_name_another_path(spark, folder):
     with pytest.raises(ValueError, match="write id"):
         AppendTable(folder, "id bigint").append(spark.range(1), "../elsewhere")
@@ -184,6 +191,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(file.startswith(shared) for file in files)
 
 
+def test_a_temporary_block_removes_its_own_scratch_tables_only(spark):
+    lasting = storage.materialize(spark.range(3), "lasting")
+    with storage.temporary_scratch(spark):
+        passing = storage.scratch_folder(spark, "passing")
+        passing.create()
+    assert not passing.exists()
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(storage, "SHARED_FOLDER_SETTING", "spark.never.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

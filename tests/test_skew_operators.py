@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, permutations
+from itertools import combinations, permutations, zip_longest
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ def either_join(request, spark):
 
 def test_column_quantiles_are_exact(spark):
     columns = {**DISTRIBUTIONS, "nothing": []}
-    rows = zip(*(values + [None] * (1100 - len(values)) for values in columns.values()), strict=True)
+    rows = zip_longest(*columns.values())
     table = frame(spark, rows, ", ".join(f"{name} double" for name in columns))
     expected = {name: quantiles_by_hand(values) for name, values in DISTRIBUTIONS.items()}
     assert column_quantiles(table, list(columns), list(SHARES.values())) == expected
@@ -62,7 +62,8 @@ def test_column_quantiles_stay_exact_where_sketches_do_not(spark):
 def test_group_quantiles_are_exact(spark, few_groups):
     rows = [(name, value) for name, values in DISTRIBUTIONS.items() for value in [*values, None]]
     table = frame(spark, [*rows, ("nothing", None)], "name string, value double")
-    assert rows_of(group_quantiles(table, ["name"], "value", SHARES, few_groups=few_groups)) == sorted(
+    result = group_quantiles(table, ["name"], "value", SHARES, few_groups=few_groups)
+    assert rows_of(result) == sorted(
         (name, len(values), *quantiles_by_hand(values)) for name, values in DISTRIBUTIONS.items()
     )
 
@@ -134,13 +135,15 @@ def test_unseen_rows_include_those_without_a_key(spark, either_join):
 def random_baskets(seed: int) -> list[list[str]]:
     """Many short baskets, a few long ones, and a long one that comes three times."""
     draw = random.Random(seed)
-    short = [[f"p{int(draw.expovariate(0.2))}" for _ in range(draw.randrange(5))] for _ in range(150)]
+    short = [
+        [f"p{int(draw.expovariate(0.2))}" for _ in range(draw.randrange(5))] for _ in range(150)
+    ]
     long = [[f"p{n}" for n in draw.sample(range(60), draw.randrange(6, 14))] for _ in range(12)]
     return short + long + [[f"p{n}" for n in range(15, 70)]] * 3
 
 
 def as_name_sets(spark, baskets):
-    rows = [([None, item(1.0, name=None), *(item(1.0, name=name) for name in names)],) for names in baskets]
+    rows = [([None, *(item(1.0, name=name) for name in [None, *names])],) for names in baskets]
     return name_sets(frame(spark, [*rows, (None,)], f"product {BASKET}"))
 
 

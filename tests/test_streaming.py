@@ -95,7 +95,8 @@ def test_totals_snapshot_and_change_log_stay_in_step(topic, folder, run_with_cra
 def test_every_message_is_in_exactly_one_of_the_two_tables(topic, folder, run_with_crashes):
     job = run_with_crashes(lambda: Quarantine(topic, folder))
     assert rows_of(job.sound.read(), "msg_offset") == [(1,), (2,), (4,), (5,)]
-    assert rows_of(job.sound.read(), "purchase_day", "product")[-1] == (date(2024, 8, 20), [item(500.0)])
+    typed = rows_of(job.sound.read(), "purchase_day", "product")
+    assert typed[-1] == (date(2024, 8, 20), [item(500.0)])
     assert rows_of(job.faulty.read(), "msg_offset", "msg_value", "reason") == [
         (3, b"{cut", "unreadable"),
         (6, None, "no_value"),
@@ -131,7 +132,7 @@ def test_a_message_counts_in_its_four_windows_however_late_it_is(topic, folder):
     assert figures == [(3, 1, 80.0)] * 4 + [(3, 1, 560.0)] * 4
 
 
-def test_purchases_are_tagged_once_with_the_newest_valid_code(spark, topic, folder, run_with_crashes):
+def test_purchases_are_tagged_with_the_newest_valid_code(spark, topic, folder, run_with_crashes):
     stored = [
         (1, "a", "2024-07-01 00:00:00", "5.0", "4", "4", "4", "444"),
         (2, "a", "2024-07-22 00:00:00", "5.0", "1", "2", "3", "123"),
@@ -146,7 +147,7 @@ def test_purchases_are_tagged_once_with_the_newest_valid_code(spark, topic, fold
     ]
 
 
-def test_an_alert_comes_with_the_message_that_crosses_the_threshold(topic, folder, run_with_crashes):
+def test_the_message_that_first_crosses_the_threshold_alerts(topic, folder, run_with_crashes):
     job = run_with_crashes(lambda: SpendAlerts(topic, folder, 100.0))
     refund_then_more = [message(7, "a", item(-90.0)), message(8, "a", item(200.0))]
     over_and_back = [message(9, "b", item(80.0)), message(10, "b", item(0.01))]
@@ -177,7 +178,7 @@ def test_a_thinly_spread_heavy_customer_is_found_in_bounded_space(topic, folder)
 
 
 def test_upserts_read_the_same_before_and_after_compaction(spark, topic, folder, run_with_crashes):
-    history = [(1, "old", None, []), (1, "old", None, []), (2, "old", None, []), (None, "x", None, [])]
+    history = [(number, "old", None, []) for number in (1, 1, 2)] + [(None, "x", None, [])]
     PurchaseUpserts(topic, folder).take_over(frame(spark, history, PURCHASES))
     job = run_with_crashes(lambda: PurchaseUpserts(topic, folder))
     columns = ("transaction_key", "customer_id", "origin")
@@ -188,7 +189,8 @@ def test_upserts_read_the_same_before_and_after_compaction(spark, topic, folder,
     job.compact()
     assert rows_of(job.history.read()) == before
 
-    send(topic, [raw_message(7, None, key=5), message(8, "back", key=2), raw_message(9, b"{", key=1)])
+    deletion, unreadable = raw_message(7, None, key=5), raw_message(9, b"{", key=1)
+    send(topic, [deletion, message(8, "back", key=2), unreadable])
     job.run()
     expected = [(None, "x", "kept"), ("1", "a", "kept"), ("2", "back", "inserted")]
     assert rows_of(job.purchases(), *columns) == expected

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillrank.functions.money import sum_of_amounts, total
 from tillrank.functions.ranks import block_of, whole_quotient
+from tillrank.operators.joins import look_up
+from tillrank.operators.lines import dated
 from tillrank.operators.ordered import accumulate
 from tillrank.operators.totals import known_customers
 from tillrank.rules import AS_OF
@@ -25,26 +27,24 @@ def percentile_ranks(metrics: DataFrame) -> DataFrame:
         F.col("total_price").alias("monetary"),
     )
     names = merits.columns[1:]
-    counts = merits.unpivot([], names, "metric", "merit").dropna().groupBy("metric", "merit").count()
-    merit = F.col("merit")
+    values = merits.unpivot("customer_id", names, "metric", "merit")
     ranked = accumulate(
-        counts,
+        values.dropna(subset="merit").groupBy("metric", "merit").count(),
         ["metric"],
-        merit,
+        F.col("merit"),
         {"rank": (F.sum, F.col("count"))},
-        block=block_of(merit, 0.01),
+        block=block_of(F.col("merit"), 0.01),
         overall=True,
     )
-    share = F.col("rank") / F.col("rank_overall")
-    shares = materialize(ranked.select("metric", merit, share.alias("share")), "shares")
-
-    placed = merits
-    for name in names:
-        of_metric = shares.where(F.col("metric") == name)
-        placed = placed.join(
-            of_metric.select(merit.alias(name), F.col("share").alias(f"{name}_pct")), name, "left"
-        )
-    return placed.select("customer_id", *(f"{name}_pct" for name in names))
+    key = F.struct("metric", "merit").alias("key")
+    shares = ranked.select(key, (F.col("rank") / F.col("rank_overall")).alias("share"))
+    return (
+        look_up(values.select("customer_id", key), materialize(shares, "shares"), "key", "left")
+        .groupBy("customer_id")
+        .pivot("key.metric", names)
+        .max("share")
+        .withColumnsRenamed({name: f"{name}_pct" for name in names})
+    )
 
 
 def spend_concentration(totals: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     The windows run over one row per customer and month, so the calendar bounds their size.
     """
     monthly = (
-        lines.dropna(subset=["customer_id", "purchase_day"])
+        dated(known_customers(lines))
         .groupBy("customer_id", F.trunc("purchase_day", "month").alias("month"))
         .agg(sum_of_amounts(F.col("gross")).alias("spend"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))

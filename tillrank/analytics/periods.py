@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillrank.functions.money import sum_of_amounts, total, total_or_zero
+from tillrank.operators.lines import dated
 from tillrank.operators.scoring import (
     Cuts,
     apply_cuts,
@@ -16,7 +17,7 @@ from tillrank.operators.scoring import (
     score_populations,
     score_totals,
 )
-from tillrank.operators.totals import customer_totals, known_customers, with_metrics
+from tillrank.operators.totals import customer_totals, with_metrics
 from tillrank.rules import DEFAULT_RULES, HORIZON_DAYS, ScoringRules
 from tillrank.storage import materialize
 
@@ -51,9 +52,11 @@ def score_snapshots(
         F.sum("frequency").over(history).alias("frequency"),
         F.sum("spend").over(history).alias("spend"),
     )
-    valid = F.filter(F.array(*snapshots), lambda day: (since <= day) & (until.isNull() | (day < until)))
-    totals = materialize(carried.withColumn("as_of", F.explode(valid)).drop("since", "until"), "totals")
-    scored = score_populations(totals, "as_of", rules, few_groups=True)
+    valid = F.filter(
+        F.array(*snapshots), lambda day: (since <= day) & (until.isNull() | (day < until))
+    )
+    totals = carried.withColumn("as_of", F.explode(valid)).drop("since", "until")
+    scored = score_populations(materialize(totals, "totals"), "as_of", rules, few_groups=True)
     return with_metrics(scored, F.col("as_of"))
 
 
@@ -119,8 +122,8 @@ def backtest(
 
 def trailing_metrics(lines: DataFrame, as_of: date, days: int = 365) -> DataFrame:
     """Customer metrics from the ``days`` that end on ``as_of``, ready to be cut and scored."""
-    recent = F.col("purchase_day").between(as_of - timedelta(days - 1), as_of)
-    return with_metrics(materialize(customer_totals(lines.where(recent)), "totals"), as_of)
+    recent = dated(lines, as_of - timedelta(days - 1), as_of)
+    return with_metrics(materialize(customer_totals(recent), "totals"), as_of)
 
 
 def frozen_and_fresh_scores(metrics: DataFrame, frozen_cuts: Cuts) -> DataFrame:

@@ -36,18 +36,14 @@ def product_companions(baskets: DataFrame, k: int = 5, min_baskets: int = 2) ->
     holding = materialize(holding, "products")
     confidence = F.col("baskets") / F.col("with_name")
     companion_share = F.col("with_companion") / baskets.select(F.count("*")).scalar()
-    return (
-        top_companions(baskets, k, min_baskets)
-        .join(holding.toDF("name", "with_name"), "name")
-        .join(holding.toDF("companion", "with_companion"), "companion")
-        .select(
-            "name",
-            "companion_rank",
-            "companion",
-            "baskets",
-            confidence.alias("confidence"),
-            (confidence / companion_share).alias("lift"),
-        )
+    pairs = top_companions(baskets, k, min_baskets).join(holding.toDF("name", "with_name"), "name")
+    return look_up(pairs, holding.toDF("companion", "with_companion"), "companion").select(
+        "name",
+        "companion_rank",
+        "companion",
+        "baskets",
+        confidence.alias("confidence"),
+        (confidence / companion_share).alias("lift"),
     )
 
 
@@ -60,7 +56,8 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int = 5, one_in: int = 10
     """
     count = max(baskets.count(), 1)
     needed = max(min_baskets, math.ceil(Fraction(count, one_in)))
-    return frequent_sets(baskets, needed).where(F.array_size("items") >= 2).select(
+    bundles = frequent_sets(baskets, needed).where(F.array_size("items") >= 2)
+    return bundles.select(
         F.array_join("items", " | ").alias("itemset"),
         F.array_size("items").alias("set_size"),
         "baskets",

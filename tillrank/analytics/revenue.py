@@ -72,7 +72,7 @@ def basket_quantiles(
 
 
 def daily_sketches(visits: DataFrame, precision: int = 14) -> DataFrame:
-    """Each day's purchases, and its buyers as a HyperLogLog sketch of 2**``precision`` registers."""
+    """Each day's purchases, and its buyers as a HyperLogLog sketch of size 2**``precision``."""
     # Hashed first, because the sketch would ignore the empty text.
     return visits.groupBy("purchase_day").agg(
         F.count("*").alias("purchase_count"),

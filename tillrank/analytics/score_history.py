@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillrank.functions.ranks import block_of
+from tillrank.operators.joins import look_up
 from tillrank.operators.ordered import accumulate, top_k, with_previous
 from tillrank.operators.stored_scores import valid_scores
 from tillrank.storage import materialize
@@ -46,7 +47,7 @@ def score_intervals(stored: DataFrame) -> DataFrame:
 
     # A row counts in its own stretch, and one that starts a stretch also ends the one before.
     version = F.col("version").cast("int")
-    roles = F.when(changed & (version > 1), F.array(version, version - 1)).otherwise(F.array(version))
+    roles = F.sequence(version - (changed & (version > 1)).cast("int"), version)
     is_own = F.col("version_no") == version
     return (
         versions.withColumn("version_no", F.explode(roles))
@@ -70,7 +71,7 @@ def forecast_segments(stored: DataFrame, steps: int = 12) -> DataFrame:
     """
     counts = _moves(stored).groupBy(F.col("previous_score").alias("source"), "rfm_score").count()
     counts = materialize(counts, "moves")
-    departures = counts.groupBy(F.col("source").alias("rfm_score")).agg(F.sum("count").alias("left"))
+    departures = counts.groupBy("source").sum("count").toDF("rfm_score", "left")
     arrivals = counts.groupBy("rfm_score").agg(
         F.sum("count").alias("came"),
         F.collect_list(F.when(F.isnotnull("source"), F.struct("source", "count"))).alias("moves"),
@@ -155,7 +156,9 @@ def _next_starts(linked: DataFrame) -> DataFrame:
     """
     row_number, previous = F.col("transaction_id"), F.col("previous")
     repeats = linked.where(previous.isNotNull()).select(row_number, previous)
-    ahead = accumulate(repeats, [], row_number, {"latest": (F.max, previous)}, include_current=False)
+    ahead = accumulate(
+        repeats, [], row_number, {"latest": (F.max, previous)}, include_current=False
+    )
     breaks = materialize(ahead.where(F.isnull("latest") | (previous > F.col("latest"))), "breaks")
 
     starts = breaks.select(row_number).union(linked.agg(F.min(row_number)).dropna()).toDF("start")
@@ -181,8 +184,8 @@ def _follow(first: DataFrame, jumps: DataFrame) -> DataFrame:
     """Every ``start`` that a chain of jumps from ``first`` reaches, in log2(length) joins."""
     levels = [materialize(jumps, "jumps")]
     while not levels[-1].isEmpty():
-        halves = levels[-1].toDF("start", "middle").join(levels[-1].toDF("middle", "target"), "middle")
-        levels.append(materialize(halves.select("start", "target"), "jumps"))
+        halves = levels[-1].toDF("start", "middle"), levels[-1].toDF("middle", "target")
+        levels.append(materialize(look_up(*halves, "middle").select("start", "target"), "jumps"))
 
     reached = first
     for level in reversed(levels[:-1]):

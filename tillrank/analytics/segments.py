@@ -55,7 +55,12 @@ def top_spenders(scored: DataFrame, k: int = 10) -> DataFrame:
     spenders = scored.where(F.col("total_price").isNotNull())
     top = top_k(spenders, ["rfm_score"], [F.desc("total_price"), "customer_id"], k, "spend_rank")
     return top.join(_segment_sizes(spenders), "rfm_score").select(
-        "rfm_score", "spend_rank", "customer_id", "purchase_date", "total_price", "segment_customers"
+        "rfm_score",
+        "spend_rank",
+        "customer_id",
+        "purchase_date",
+        "total_price",
+        "segment_customers",
     )
 
 
@@ -94,10 +99,12 @@ def lapsed_top_spenders(
 
     Customers without a total or a date are left out: their scores only reflect missing data.
     """
-    audience = scored.dropna(subset=["total_price", "purchase_date"]).where(
-        F.col("monetary_score").isin(*monetary_scores) & F.col("recency_score").isin(*recency_scores)
+    audience = materialize(
+        scored.dropna(subset=["total_price", "purchase_date"])
+        .where(F.col("monetary_score").isin(*monetary_scores))
+        .where(F.col("recency_score").isin(*recency_scores)),
+        "audience",
     )
-    audience = materialize(audience, "audience")
     named = lines.select("customer_id", "name", "gross")
     their_lines = look_up(named, audience.select("customer_id"), "customer_id", "left_semi")
     priced = _spend_per_product(their_lines).dropna(subset="product_spend")

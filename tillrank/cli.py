@@ -19,7 +19,7 @@ from tillrank.schemas import FEED_RESPONSES
 from tillrank.session import build_session
 from tillrank.sinks.score_table import FolderScoreTable, JdbcScoreTable, ScoreTable
 from tillrank.sources.topics import open_topic
-from tillrank.storage import Folder
+from tillrank.storage import Folder, temporary_scratch
 
 # Credentials come from the environment, since a command line is visible to other users.
 CREDENTIALS = {"user": "TILLRANK_DB_USER", "password": "TILLRANK_DB_PASSWORD"}
@@ -29,7 +29,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that the arguments name."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     args = _parser().parse_args(argv)
-    args.command(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    with temporary_scratch(spark):
+        args.command(spark, args)
 
 
 def named_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -51,8 +51,8 @@ def parse_purchase(text: Column) -> Column:
         return F.when(texts["misfit"].isNull(), purchase)
 
     def from_typed(typed: Column) -> Column:
-        second_reading = read(typed["misfit"], MESSAGE_TEXT, from_texts)
-        return F.when(typed["misfit"].isNull(), typed.dropFields("misfit")).otherwise(second_reading)
+        read_again = read(typed["misfit"], MESSAGE_TEXT, from_texts)
+        return F.when(typed["misfit"].isNull(), typed.dropFields("misfit")).otherwise(read_again)
 
     return read(text, MESSAGE, from_typed)
 

@@ -55,7 +55,9 @@ def unrounded_sum(quantity: Column, price: Column) -> Column:
 
 def item_amounts(basket: Column) -> Column:
     """The amount of every element of a basket. The items' names aren't read."""
-    return F.zip_with(basket["quantity"], basket["price"], lambda count, price: to_cents(count * price))
+    return F.zip_with(
+        basket["quantity"], basket["price"], lambda quantity, price: to_cents(quantity * price)
+    )
 
 
 def basket_total(basket: Column) -> Column:

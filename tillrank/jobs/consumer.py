@@ -19,8 +19,8 @@ def score_topic(
     """Score the messages that are new since the checkpoint as one population, and stop.
 
     The scores are appended to ``table``, or to ``set_aside`` if they don't fit it. A second run
-    with the same checkpoint and no new messages appends nothing. With a new checkpoint, or none, all
-    that the topic retains is scored.
+    with the same checkpoint and no new messages appends nothing. With a new checkpoint, or none,
+    all that the topic retains is scored.
     """
 
     def store(batch: Batch) -> None:

@@ -39,7 +39,7 @@ def daily_run(
             starts the whole run again.
     """
     write_id = checked_write_id(run_id)
-    checkpoint = scratch_folder(topic.spark, "checkpoint") if full_history else folder / "checkpoint"
+    checkpoint = (scratch_folder(topic.spark, "run") if full_history else folder) / "checkpoint"
     stages = {
         "publishing": lambda: publish_feed(feed, topic, folder / "rejected", write_id),
         "scoring": lambda: score_topic(topic, checkpoint, table, folder / "set_aside", rules),

@@ -23,7 +23,7 @@ Feed = Sequence[str] | DataFrame
 def publish_feed(feed: Feed, topic: Topic, rejected: Folder, write_id: str | None = None) -> None:
     """Publish every record of the feed's good responses as a message keyed by its transaction id.
 
-    A response is judged as a whole before any of its records is written. Bad ones publish nothing,
+    A response is checked as a whole before any of its records is written. Bad ones publish nothing,
     and are appended with their verdict to the table in ``rejected``.
     """
     responses = feed if isinstance(feed, DataFrame) else fetch_responses(topic.spark, feed)

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.functions.money import sum_of_amounts
+from tillrank.operators.lines import dated
+from tillrank.operators.totals import known_customers
 
 # Features look back over these numbers of days.
 RECENT_DAYS = (30, 90, 180, 365)
@@ -16,7 +18,7 @@ RECENT_DAYS = (30, 90, 180, 365)
 def purchase_days(lines: DataFrame) -> DataFrame:
     """One row per customer and day on which they bought, with its ``lines`` and ``spend``."""
     return (
-        lines.dropna(subset=["customer_id", "purchase_day"])
+        dated(known_customers(lines))
         .groupBy("customer_id", "purchase_day")
         .agg(F.count("*").alias("lines"), sum_of_amounts(F.col("gross")).alias("spend"))
     )

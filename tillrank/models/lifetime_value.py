@@ -35,16 +35,12 @@ def lifetime_values(
     """
     summaries = materialize(visit_summaries(lines, as_of), "summaries")
     fitted = {**fit_visits(summaries), **fit_spend(summaries)}
-    daily_discount = math.log1p(annual_discount) / 365
+    visits_if_active = _visits_if_active(daily_discount=math.log1p(annual_discount) / 365)
     return (
         summaries.withColumns({name: F.lit(value) for name, value in fitted.items()})
         .withColumn("active_probability", 1 / (1 + F.exp(_log_odds_of_having_left())))
-        .withColumns(
-            {
-                "discounted_visits": F.col("active_probability") * _visits_if_active(daily_discount),
-                "visit_value": _visit_value(),
-            }
-        )
+        .withColumn("discounted_visits", F.col("active_probability") * visits_if_active)
+        .withColumn("visit_value", _visit_value())
         .withColumn("lifetime_value", F.col("discounted_visits") * F.col("visit_value"))
         .drop(*fitted)
     )
@@ -59,7 +55,8 @@ def visit_summaries(lines: DataFrame, as_of: date) -> DataFrame:
     paid = F.when(F.col("spend") > 0, F.col("spend"))
     day = F.col("purchase_day")
     return (
-        purchase_days(lines.where((day > PLACEHOLDER_DAY) & (day <= as_of)))
+        purchase_days(lines)
+        .where((day > PLACEHOLDER_DAY) & (day <= as_of))
         .groupBy("customer_id")
         .agg(
             (F.count("*") - 1).alias("repeat_visits"),
@@ -73,7 +70,7 @@ def visit_summaries(lines: DataFrame, as_of: date) -> DataFrame:
 
 def fit_visits(summaries: DataFrame) -> dict[str, float]:
     """Fit ``r``, ``alpha``, ``a`` and ``b``, on one weighted row per distinct history."""
-    alike = materialize(summaries.groupBy("repeat_visits", "days_known", "days_diff").count(), "alike")
+    alike = summaries.groupBy("repeat_visits", "days_known", "days_diff").count()
     r, alpha, a, b, x = map(F.col, ("r", "alpha", "a", "b", "repeat_visits"))
     buying = log_gamma(r + x) - log_gamma(r) + r * F.log(alpha)
     waiting = -(r + x) * F.log(alpha + F.col("days_known"))
@@ -81,11 +78,12 @@ def fit_visits(summaries: DataFrame) -> dict[str, float]:
     odds = _log_odds_of_having_left()
     or_having_left = F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds)))
     log_likelihood = F.col("count") * (buying + waiting + staying + or_having_left)
-    return maximize_likelihood(alike, log_likelihood, {"r": 1.0, "alpha": 50.0, "a": 0.5, "b": 3.0})
+    start = {"r": 1.0, "alpha": 50.0, "a": 0.5, "b": 3.0}
+    return maximize_likelihood(materialize(alike, "histories"), log_likelihood, start)
 
 
 def fit_spend(summaries: DataFrame) -> dict[str, float]:
-    """Fit ``p``, ``scale`` and ``q_excess``, which is q - 1: only a q above 1 gives a finite mean."""
+    """Fit ``p``, ``scale`` and ``q_excess``, which is q - 1: a finite mean needs q above 1."""
     payers = summaries.where(F.col("paid_visits") > 0)
     p, scale, visits, spend = map(F.col, ("p", "scale", "paid_visits", "paid_spend"))
     q, shape = F.col("q_excess") + 1, p * visits
@@ -98,7 +96,8 @@ def fit_spend(summaries: DataFrame) -> dict[str, float]:
         - (shape + q) * F.log(scale + spend)
     )
     typical = payers.agg(F.exp(F.avg(F.log(spend / visits)))).first()[0] or 1.0
-    return maximize_likelihood(payers, log_likelihood, {"p": 2.0, "q_excess": 2.0, "scale": typical})
+    start = {"p": 2.0, "q_excess": 2.0, "scale": typical}
+    return maximize_likelihood(payers, log_likelihood, start)
 
 
 def _log_odds_of_having_left() -> Column:
@@ -109,8 +108,8 @@ def _log_odds_of_having_left() -> Column:
 
 def _visit_value() -> Column:
     """The customer's mean spend, drawn towards that of all customers if they have few visits."""
-    p = F.col("p")
-    return p * (F.col("scale") + F.col("paid_spend")) / (p * F.col("paid_visits") + F.col("q_excess"))
+    p, scale, visits, spend = map(F.col, ("p", "scale", "paid_visits", "paid_spend"))
+    return p * (scale + spend) / (p * visits + F.col("q_excess"))
 
 
 def _visits_if_active(daily_discount: float) -> Column:

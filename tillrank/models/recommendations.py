@@ -1,16 +1,16 @@
 """Product suggestions by item-to-item collaborative filtering.
 
 A customer's candidates are the companions of the products they buy most. No customer is ever scored
-against the whole catalogue, so the work grows with the purchases, not with customers times products.
+against the whole catalogue, so the work grows only with the purchases.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.operators.baskets import name_sets
 from tillrank.operators.cooccurrence import top_companions
 from tillrank.operators.joins import look_up
-from tillrank.operators.ordered import accumulate, top_k
+from tillrank.operators.ordered import accumulate
 from tillrank.operators.totals import known_customers
 from tillrank.storage import materialize
 
@@ -36,15 +36,20 @@ def recommend(
 
     # A customer's list has a product's number at most once, so the catalogue bounds its length.
     entry = F.struct((-F.col("count")).alias("order"), "product_no", "count")
-    customers = look_up(bought, numbers, "name").groupBy("customer_id")
-    customers = materialize(customers.agg(F.sort_array(F.collect_list(entry)).alias("owned")), "owned")
+    customers = materialize(
+        look_up(bought, numbers, "name")
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("owned")),
+        "customers",
+    )
 
     related = _companion_lists(top_companions(name_sets(purchases), companions), catalogue)
     owned = F.col("owned.product_no")
     popular = F.sequence(F.lit(1), F.array_size(owned) + suggestions)
     ranking = F.concat(F.coalesce("proposed", F.array()), popular)
     best = F.posexplode(F.slice(F.array_except(ranking, owned), 1, suggestions))
-    chosen = customers.join(_proposals(customers, related, favourites), "customer_id", "left").select(
+    proposals = _proposals(customers, related, favourites)
+    chosen = customers.join(proposals, "customer_id", "left").select(
         "customer_id", best.alias("position", "product_no")
     )
     return look_up(chosen, numbers, "product_no").select(
@@ -79,7 +84,7 @@ def _companion_lists(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def _proposals(customers: DataFrame, related: DataFrame, favourites: int) -> DataFrame:
-    """Per customer, the numbers of the products that their favourites have ``proposed``, best first."""
+    """Per customer, the product numbers that their favourites have ``proposed``, best first."""
 
     def weighed(companion: Column) -> Column:
         weight = F.col("count") * companion["baskets"] / (F.col("sales") + _DOUBT)

@@ -28,7 +28,8 @@ def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
     the baskets that held a frequent set in the pass before. MLlib's FP-growth would instead build
     one tree in memory from all baskets that hold a product.
     """
-    holders = baskets.select(F.array().cast("array<string>").alias("items"), F.col("names").alias("rest"))
+    # One row per basket and frequent set in it, with the basket's names that sort after the set.
+    holders = baskets.select(F.array().cast("array<string>"), "names").toDF("items", "rest")
     levels: list[DataFrame] = []
     while True:
         grown = holders.select("*", F.posexplode("rest").alias("position", "name"))
@@ -43,6 +44,6 @@ def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
             return reduce(DataFrame.union, levels)
 
         left_over = F.array_size("rest") - F.col("position") - 1
-        holders = look_up(grown.where(left_over > 0), levels[-1].select("items"), "items", "left_semi")
-        holders = holders.select("items", F.slice("rest", F.col("position") + 2, left_over).alias("rest"))
-        holders = materialize(holders, "holders")
+        kept = look_up(grown.where(left_over > 0), levels[-1], "items", "left_semi")
+        rest = F.slice("rest", -left_over, left_over)
+        holders = materialize(kept.select("items", rest.alias("rest")), "holders")

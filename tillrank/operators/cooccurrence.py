@@ -68,7 +68,8 @@ def _long_basket_products(
         members.groupBy("name")
         .agg(F.count("*").alias("long_baskets"), F.array(*halves).alias("signature"))
         .join(kth, "name", "left")
-        .select("name", "long_baskets", "signature", F.greatest("baskets", F.lit(min_baskets)).alias("bar"))
+        .withColumn("bar", F.greatest("baskets", F.lit(min_baskets)))
+        .drop("baskets")
     )
 
 
@@ -89,16 +90,19 @@ def _count_known_pairs(
     return _count(questions.join(holds_companion, ["basket_id", "companion"]))
 
 
-def _count_new_pairs(members: DataFrame, products: DataFrame, k: int, min_baskets: int) -> DataFrame:
+def _count_new_pairs(
+    members: DataFrame, products: DataFrame, k: int, min_baskets: int
+) -> DataFrame:
     """Long baskets per pair, for the pairs that could make the top on long baskets alone.
 
     That takes a product with at least as many long baskets as its bar. And companions that lie in
-    the very same long baskets tie, so only the first ``k`` of them can win, and one more in case the
-    product itself is among them. Each basket's work is sliced, to be shared by many tasks.
+    the very same long baskets tie, so only the first ``k`` of them can win, and one more in case
+    the product itself is among them. Each basket's work is sliced, to be shared by many tasks.
     """
     long_baskets = F.col("long_baskets")
     seekers = products.where(long_baskets >= F.col("bar"))
-    eligible = top_k(products.where(long_baskets >= min_baskets), ["signature"], ["name"], k + 1, "n")
+    recurring = products.where(long_baskets >= min_baskets)
+    eligible = top_k(recurring, ["signature"], ["name"], k + 1, "place")
     left = members.join(seekers, "name", "left_semi").select(
         "basket_id", F.pmod(F.hash("name"), "slices").alias("slice"), "name"
     )

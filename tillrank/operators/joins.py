@@ -17,8 +17,8 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     """Join ``rows``, which may have hot keys, to a stored ``table`` with few rows per key.
 
     The table is broadcast if its files are within ``spark.sql.autoBroadcastJoinThreshold``. If they
-    aren't, one more pass over ``rows`` finds the hot keys. Their rows are dealt out over all shuffle
-    partitions, each of which gets a copy of the table's rows for those keys.
+    aren't, one more pass over ``rows`` finds the hot keys. Their rows are dealt out over all
+    shuffle partitions, each of which gets a copy of the table's rows for those keys.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.

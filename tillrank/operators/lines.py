@@ -1,5 +1,7 @@
 """From purchases to line items."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,10 +54,10 @@ def line_items(
     """
     fields = ["name", "price", "quantity"] if names else ["price", "quantity"]
     items = F.arrays_zip(*(F.col("product")[field].alias(field) for field in fields))
-    dated = with_purchase_day(purchases, date_format)
-    kept = [column for column in dated.columns if column != "product"]
+    purchases = with_purchase_day(purchases, date_format)
+    kept = [column for column in purchases.columns if column != "product"]
     gross = F.col("item.quantity") * F.col("item.price")
-    return dated.select(*kept, F.posexplode(items).alias("position", "item")).select(
+    return purchases.select(*kept, F.posexplode(items).alias("position", "item")).select(
         *kept,
         (F.col("position") + 1).alias("item_no"),
         "item.*",
@@ -64,10 +66,15 @@ def line_items(
     )
 
 
+def dated(rows: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
+    """The rows that have a ``purchase_day``, from ``first`` to ``last`` if those are given."""
+    day = F.col("purchase_day")
+    rows = rows.withColumn("purchase_day", evaluated_once(day)).where(day.isNotNull())
+    rows = rows.where(day >= first) if first else rows
+    return rows.where(day <= last) if last else rows
+
+
 def dated_visits(purchases: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     """``customer_id`` and ``purchase_day`` of every purchase that has both, and an item."""
-    return (
-        with_purchase_day(purchases.where(F.array_size("product.quantity") > 0), date_format)
-        .select("customer_id", "purchase_day")
-        .dropna()
-    )
+    visits = purchases.where(F.isnotnull("customer_id") & (F.array_size("product.quantity") > 0))
+    return dated(with_purchase_day(visits, date_format).select("customer_id", "purchase_day"))

@@ -41,8 +41,8 @@ def parse_stored_scores(stored: DataFrame) -> DataFrame:
     instant = F.concat(F.substring(time, 1, 19), F.lit("Z")).try_cast("timestamp")
     number = price.try_cast("double")
     is_code = code.rlike(_CODE)
-    joins_digits = (F.col(name) == F.substring(code, i, 1) for i, name in enumerate(SCORE_DIGITS, 1))
-    is_valid = reduce(and_, joins_digits, F.col("customer_id").isNotNull() & is_code)
+    agreements = (F.col(name) == F.substring(code, i, 1) for i, name in enumerate(SCORE_DIGITS, 1))
+    is_valid = reduce(and_, agreements, F.col("customer_id").isNotNull() & is_code)
     return stored.withColumns(
         {
             "purchase_date": F.when(time.rlike(_TIME), instant),

@@ -1,5 +1,6 @@
 """Reading and scoring a folder of JSON purchase files."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillrank.jobs.batch_scoring import score_json_files
@@ -32,4 +33,6 @@ def rfm_from_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path that occurs in the files, with its inferred type."""
     schema = infer_schema(json_texts(spark, export_folder(spark, data_dir)))
-    return spark.createDataFrame(list(field_paths(schema)), "field_path string, field_type string")
+    columns = pa.schema({"field_path": pa.string(), "field_type": pa.string()})
+    paths = pa.array(field_paths(schema), pa.struct(columns))
+    return spark.createDataFrame(pa.Table.from_struct_array(paths))

@@ -6,14 +6,13 @@ The forecasts are made as of ninety days ago, so that what really happened can s
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillrank.models.clusters import cluster_customers
 from tillrank.models.history import at_least_zero
 from tillrank.models.lifetime_value import lifetime_values
 from tillrank.models.outlook import future_spend, repeat_probability
 from tillrank.models.recommendations import recommend
-from tillrank.operators.lines import with_purchase_day
+from tillrank.operators.lines import dated, with_purchase_day
 from tillrank.operators.scoring import METRICS
 from tillrank.plans.inputs import purchase_lines, purchase_metrics
 from tillrank.rules import AS_OF, HORIZON_DAYS
@@ -47,7 +46,7 @@ def future_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each customer that they hadn't bought ninety days ago."""
     purchases = with_purchase_day(read_table(spark, data_dir, "purchases"))
-    return recommend(purchases.where(F.col("purchase_day") <= CUTOFF))
+    return recommend(dated(purchases, last=CUTOFF))
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The results of :mod:`tillrank.plans.reports` in DuckDB SQL, and the truth behind the estimates."""
+"""The results of :mod:`tillrank.plans.reports` in DuckDB SQL, and the truth behind estimates."""
 
 from tillrank.plans.inputs_sql import (
     AS_OF,

@@ -80,7 +80,8 @@ def retry_failed_run(spark: SparkSession, data_dir: str, failing_batch: int = 2)
         if number == min(failing_batch, len(days)):
             run_until_crash(job)
         job.run()
-    return job.scores.read().groupBy("batch_day", "rfm_score").agg(
+    stored = job.scores.read()
+    return stored.groupBy("batch_day", "rfm_score").agg(
         F.count("*").alias("stored_rows"),
         F.count_distinct("customer_id").alias("customers"),
         total(to_cents(F.col("total_price"))).alias("total_price"),
@@ -162,7 +163,8 @@ def stream_line_items_to_folder(spark: SparkSession, data_dir: str) -> DataFrame
     replay, folder = ordered_replay(spark, data_dir, deliveries=2), scratch_folder(spark, "job")
     table = folder / "line_items"
     replay.play(lambda: land_line_items(replay.topic, folder / "checkpoint", table))
-    return landed_line_items(table).groupBy("purchase_month").agg(
+    lines = landed_line_items(table)
+    return lines.groupBy("purchase_month").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("msg_offset").alias("messages"),
         F.count_distinct("customer_id").alias("customers"),

@@ -17,7 +17,8 @@ from tillrank.plans.inputs_sql import (
 _WITH_FREQUENCY = f"customer_id, purchase_date, frequency, total_price, {DIGITS}, rfm_score"
 _BASKETS = f"""(
     SELECT *, {valid_day("purchase_date")} AS purchase_day, len(product)::INTEGER AS item_count,
-           {basket_total("product")} AS basket_total, octet_length(msg_value)::INTEGER AS value_bytes
+           {basket_total("product")} AS basket_total,
+           octet_length(msg_value)::INTEGER AS value_bytes
     FROM {MESSAGES}
 )"""
 _DAILY_SCORES = scores_of(MESSAGE_LINES, "publish_day")

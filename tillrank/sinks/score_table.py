@@ -127,7 +127,7 @@ class JdbcScoreTable:
         staging = f"{self.name}_staging_{uuid.uuid4().hex[:12]}"
         options = {"numPartitions": str(self.connections), "batchsize": str(self.batch_rows)}
         try:
-            # Databases compare text without regard to padding or case; the hash keeps such ids apart.
+            # Databases may ignore padding or case in text; the hash keeps such ids apart.
             rows.withColumn("row_hash", F.xxhash64(*rows.columns)).write.jdbc(
                 self.url, staging, properties={**self.properties, **options}
             )

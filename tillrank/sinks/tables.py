@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from tillrank.storage import Folder
 
+FIRST_WRITE = "start"
+
 _WRITE_ID = re.compile(r"[\w.-]{1,128}", re.ASCII)
 
 
@@ -62,6 +64,12 @@ class _Table:
         paths = [(self.folder / part.name).path for part in parts]
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Make ``rows`` the first content of a new table. Doing so again changes nothing."""
+        if self.parts() and not self.holds(FIRST_WRITE):
+            raise RuntimeError(f"{self.folder.path} has been written to already")
+        self._add(rows, FIRST_WRITE)
+
     def adopt(self, files: Folder, write_id: str | None = None) -> None:
         """Move a folder of finished Parquet files into the table as its next write."""
         number = max((part.number for part in self.parts()), default=0) + 1

@@ -71,7 +71,8 @@ def infer_schema(texts: DataFrame) -> StructType:
     and ``double`` where they mix with other numbers.
     """
     text = F.col("value")
-    as_array = F.when(text.rlike(r"\A\s*\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    bracketed = F.concat(F.lit("["), text, F.lit("]"))
+    as_array = F.when(text.rlike(r"\A\s*\["), text).otherwise(bracketed)
     records = _records(texts, parse_json(as_array, "array<map<string, variant>>"))
     shape = F.schema_of_variant_agg(F.to_variant_object("record"))
     settings = {**ALLOW_REPEATED_FIELDS, "spark.sql.caseSensitive": "true"}
@@ -110,13 +111,18 @@ def _files_that_look_like_arrays(lines: DataFrame) -> list[str]:
 
     The list is a part of the folder's listing, which Spark holds in memory anyway.
     """
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    filled = lines.where(F.col("value").rlike(r"\S")).select(
-        "_metadata.file_path", "value", position.alias("position")
+    line = F.btrim("value", F.lit(" \t"))
+    marks = lines.where(line != "").select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        (line.startswith("[") & ~is_json(line)).alias("opens"),
+        (line.endswith("]") & ~is_json(line)).alias("closes"),
     )
-    ends = filled.groupBy("file_path").agg(
-        F.min_by("value", "position").alias("first"), F.max_by("value", "position").alias("last")
-    )
-    first, last = F.col("first"), F.col("last")
-    spans_lines = first.rlike(r"\A\s*\[") & ~is_json(first) & last.rlike(r"\]\s*\z") & ~is_json(last)
-    return [row.file_path for row in ends.where(spans_lines).select("file_path").collect()]
+
+    def at_the_ends(order: str) -> list[Column]:
+        return [F.min_by("opens", order).alias("opens"), F.max_by("closes", order).alias("closes")]
+
+    splits = marks.groupBy("file_path", "split").agg(*at_the_ends("line"))
+    files = splits.groupBy("file_path").agg(*at_the_ends("split"))
+    return [row.file_path for row in files.where("opens AND closes").collect()]

@@ -50,7 +50,7 @@ class Replay:
             self.topic.adopt(source)
 
     def play(self, consume: Callable[[], None]) -> None:
-        """Make all pending deliveries in the order of their names, calling ``consume`` after each."""
+        """Make the pending deliveries in order of name, calling ``consume`` after each."""
         for name in self.pending():
             self.deliver(name)
             consume()

@@ -5,6 +5,9 @@ import functools
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +65,30 @@ class Folder:
         return self / "_staging" / uuid.uuid4().hex
 
 
+_temporary_root: ContextVar[Folder | None] = ContextVar("temporary_root", default=None)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new, unused path in the shared folder that ``spark.checkpoint.dir`` names."""
-    root = Folder(spark, _shared_root(spark))
-    return root / f"tillrank-{spark.sparkContext.applicationId}" / f"{purpose}-{uuid.uuid4().hex}"
+    root = _temporary_root.get()
+    if root is None:
+        root = Folder(spark, _shared_root(spark)) / f"tillrank-{spark.sparkContext.applicationId}"
+    return root / f"{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's scratch tables in a new folder, and remove that folder at its end.
+
+    No DataFrame made inside the block may be used after it.
+    """
+    own = scratch_folder(spark, "temporary")
+    token = _temporary_root.set(own)
+    try:
+        yield
+    finally:
+        _temporary_root.reset(token)
+        own._file_system.delete(own._location, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

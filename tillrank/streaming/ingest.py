@@ -38,16 +38,16 @@ class Quarantine(TopicJob):
         return AppendTable(self.folder / "faulty", f"{TOPIC_MESSAGES}, reason string")
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        judged = with_fault(parse_messages(messages), self.rules.date_format)
-        return judged.withColumn("msg_value", F.when(F.isnotnull("reason"), F.col("msg_value")))
+        checked = with_fault(parse_messages(messages), self.rules.date_format)
+        return checked.withColumn("msg_value", F.when(F.isnotnull("reason"), F.col("msg_value")))
 
     def store(self, batch: Batch) -> None:
-        judged = batch.rows.persist()
+        checked = batch.rows.persist()
         try:
-            self.sound.append(judged.where(F.isnull("reason")), batch.write_id)
-            self.faulty.append(judged.where(F.isnotnull("reason")), batch.write_id)
+            self.sound.append(checked.where(F.isnull("reason")), batch.write_id)
+            self.faulty.append(checked.where(F.isnotnull("reason")), batch.write_id)
         finally:
-            judged.unpersist()
+            checked.unpersist()
 
 
 def land_line_items(
@@ -123,9 +123,7 @@ class Archiver(TopicJob):
 
     def take_over(self, rows: DataFrame) -> None:
         """Start from the rows of an existing archive."""
-        if not self.archive.holds("take-over") and self.archive.parts():
-            raise RuntimeError("an archive must be taken over before any message is added")
-        self.archive.append(self._keyed(rows, from_topic=False), "take-over")
+        self.archive.start_from(self._keyed(rows, from_topic=False))
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return as_archive_rows(parse_messages(messages))
@@ -161,7 +159,7 @@ class PurchaseUpserts(TopicJob):
     def take_over(self, purchases: DataFrame) -> None:
         """Start from a typed purchase history."""
         key = F.col("transaction_id").cast("string")
-        self.history.replace(purchases.withColumn("transaction_key", key), "through-0")
+        self.history.start_from(purchases.withColumn("transaction_key", key))
 
     def transform(self, messages: DataFrame) -> DataFrame:
         deleted = F.col("msg_value").isNull()
@@ -181,13 +179,14 @@ class PurchaseUpserts(TopicJob):
     def compact(self) -> None:
         """Rewrite the history with the changes so far. All its rows then count as kept."""
         if pending := self._pending():
-            self.history.replace(self._merged(pending), f"through-{pending[-1].number}")
+            self.history.replace(self._merged(pending), pending[-1].write_id)
 
     def _pending(self) -> list[Part]:
-        """The batches of changes that came after the one named in the history's last write."""
-        versions = self.history.parts()
-        folded = int(versions[-1].write_id.removeprefix("through-")) if versions else 0
-        return [part for part in self.changes.parts() if part.number > folded]
+        """The batches not folded in yet. A compaction has the write id of its last batch."""
+        compactions = {part.write_id for part in self.history.parts()}
+        batches = self.changes.parts()
+        folded = max((part.number for part in batches if part.write_id in compactions), default=0)
+        return [part for part in batches if part.number > folded]
 
     def _merged(self, pending: list[Part]) -> DataFrame:
         history, changes = self.history.read(), self.changes.read_parts(pending)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillrank.rules import DEFAULT_RULES, ScoringRules
 from tillrank.sources.topics import Topic
-from tillrank.storage import Folder
+from tillrank.storage import Folder, temporary_scratch
 
 
 class Batch(NamedTuple):
@@ -31,7 +31,8 @@ def drain(
     stream_id: Future[str] = Future()
 
     def hand_over(rows: DataFrame, number: int) -> None:
-        store(Batch(rows, f"{stream_id.result()}-{number}"))
+        with temporary_scratch(rows.sparkSession):
+            store(Batch(rows, f"{stream_id.result()}-{number}"))
 
     query = (
         stream.writeStream.foreachBatch(hand_over)

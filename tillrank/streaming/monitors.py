@@ -11,11 +11,14 @@ from tillrank.functions.money import total, total_or_zero
 from tillrank.operators.lines import with_basket_figures, with_purchase_day
 from tillrank.operators.messages import parse_messages
 from tillrank.operators.totals import known_customers
+from tillrank.session import session_settings
 from tillrank.sinks.tables import SnapshotTable
 from tillrank.sources.topics import Topic
 from tillrank.storage import Folder, materialize
 from tillrank.streaming.job import Batch, TopicJob
 
+MOST_STATE_PARTITIONS = 64
+
 
 class UpsertedAggregate(TopicJob):
     """A streaming aggregation whose changed rows are upserted into ``figures`` after each batch.
@@ -33,6 +36,13 @@ class UpsertedAggregate(TopicJob):
     def figures(self) -> SnapshotTable:
         return SnapshotTable(self.folder / "figures", self.schema)
 
+    def run(self, checkpoint: Folder | None = None) -> None:
+        # Each partition of the state writes a file per batch, however few rows it has.
+        spark = self.topic.spark
+        partitions = min(spark.sparkContext.defaultParallelism, MOST_STATE_PARTITIONS)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            super().run(checkpoint)
+
     def store(self, batch: Batch) -> None:
         if self.figures.holds(batch.write_id):
             # Spark advances an aggregation's state only while its batch is being computed.
@@ -117,8 +127,9 @@ class HeavyCustomers(TopicJob):
         self.summary = SnapshotTable(folder / "summary", "customer_id string, lines bigint")
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        sizes = parse_messages(messages).select("customer_id", F.array_size("product").alias("lines"))
-        return known_customers(sizes).where(F.col("lines") > 0)
+        lines = F.array_size("product")
+        purchases = known_customers(parse_messages(messages)).where(lines > 0)
+        return purchases.select("customer_id", lines.alias("lines"))
 
     def store(self, batch: Batch) -> None:
         lines = F.sum("lines").alias("lines")
@@ -140,8 +151,7 @@ class HeavyCustomers(TopicJob):
         all_lines = summary.where(F.isnull("customer_id")).select("lines").scalar()
         return (
             known_customers(summary)
-            .select(
-                "customer_id", F.col("lines").alias("estimated_lines"), all_lines.alias("total_lines")
-            )
+            .withColumnRenamed("lines", "estimated_lines")
+            .withColumn("total_lines", all_lines)
             .where(F.col("estimated_lines") > F.col("total_lines") * self.ignore_share)
         )

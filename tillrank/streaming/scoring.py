@@ -103,7 +103,9 @@ class ScoreChanges(CumulativeScores):
     def store(self, batch: Batch) -> None:
         super().store(batch)
         before = self.snapshot.read_previous().select(
-            "customer_id", F.col("rfm_score").alias("old_score"), F.col("frequency").alias("old_lines")
+            "customer_id",
+            F.col("rfm_score").alias("old_score"),
+            F.col("frequency").alias("old_lines"),
         )
         changes = (
             self.snapshot.read()
@@ -124,13 +126,10 @@ class BackfilledTotals(RunningTotals):
         return AppendTable(self.folder / "history_keys", "transaction_key string")
 
     def backfill(self, purchases: DataFrame) -> None:
-        """Add the history to the totals. Call it before the first run; calling again does nothing."""
+        """Sum up the history, before the first run. Calling it again does nothing."""
         keys = purchases.select(F.col("transaction_id").cast("string").alias("transaction_key"))
-        self.history_keys.append(keys.dropna().distinct(), "backfill")
-        history = customer_totals(line_items(purchases, self.rules.date_format))
-        if not self.totals.holds("backfill") and self.totals.parts():
-            raise RuntimeError("the history must be added before any message")
-        self.totals.replace(history, "backfill")
+        self.totals.start_from(customer_totals(line_items(purchases, self.rules.date_format)))
+        self.history_keys.start_from(keys.dropna().distinct())
 
     def batch_totals(self, messages: DataFrame) -> DataFrame:
         lines = message_lines(messages, self.rules.date_format)

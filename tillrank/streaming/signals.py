@@ -86,7 +86,7 @@ class SpendAlerts(TopicJob):
         )
 
     def store(self, batch: Batch) -> None:
-        # The balances are written last, so that a batch which failed midway starts from the old ones.
+        # The balances are written last, so a batch that failed midway starts from the old ones.
         if self.balances.holds(batch.write_id):
             return
         balances = self.balances.read()
