@@ -1,6 +1,8 @@
 """Every plan against its DuckDB SQL or, where the result is an estimate, against its laws."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 
@@ -40,33 +42,48 @@ EXACT = [name for name in PLANS if name not in {*LAWS, *NUMBERED, *PUBLISHED}]
 on_all_data = pytest.mark.parametrize("data", ["awkward", "small", "empty"])
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dirs):
+    """Runs the selected tests' plans a few at a time, as one alone leaves most cores idle."""
+    cases = [test.callspec.params for test in request.session.items if "runs" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, data): pool.submit(PLANS[name], spark.newSession(), data_dirs[data])
+        for name, data in map(itemgetter("name", "data"), cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(runs, name, data):
+    return runs[name, data].result()
+
+
 @on_all_data
 @pytest.mark.parametrize("name", EXACT)
-def test_plan_equals_its_sql(spark, data_dirs, name, data):
-    plan = PLANS[name]
-    sql = getattr(importlib.import_module(f"{plan.__module__}_sql"), name.upper())
+def test_plan_equals_its_sql(result, data_dirs, name, data):
+    sql = getattr(importlib.import_module(f"{PLANS[name].__module__}_sql"), name.upper())
     expected = query_sql(data_dirs[data], sql)
     assert expected.num_rows or data != "awkward"
-    assert_same_table(plan(spark, data_dirs[data]), expected)
+    assert_same_table(result, expected)
 
 
 @on_all_data
 @pytest.mark.parametrize("name", NUMBERED)
-def test_numbered_rows_are_unique_and_equal_their_sql(spark, data_dirs, name, data):
+def test_numbered_rows_are_unique_and_equal_their_sql(result, data_dirs, name, data):
     number, sql = NUMBERED[name]
-    result, expected = PLANS[name](spark, data_dirs[data]), query_sql(data_dirs[data], sql)
+    expected = query_sql(data_dirs[data], sql)
     assert_same_table(result.drop(number), expected)
     assert result.where(f"{number} >= 0").select(number).distinct().count() == expected.num_rows
 
 
 @on_all_data
 @pytest.mark.parametrize("name", PUBLISHED)
-def test_published_messages_read_back_as_their_source(spark, data_dirs, name, data):
-    result = PLANS[name](spark, data_dirs[data]).drop("msg_value")
-    assert_same_table(result, query_sql(data_dirs[data], PUBLISHED[name]))
+def test_published_messages_read_back_as_their_source(result, data_dirs, name, data):
+    assert_same_table(result.drop("msg_value"), query_sql(data_dirs[data], PUBLISHED[name]))
 
 
 @pytest.mark.parametrize("data", ["awkward", "medium", "empty"])
 @pytest.mark.parametrize("name", LAWS)
-def test_estimate_keeps_its_laws(spark, data_dirs, name, data):
-    LAWS[name](PLANS[name](spark, data_dirs[data]), data_dirs[data])
+def test_estimate_keeps_its_laws(result, data_dirs, name, data):
+    LAWS[name](result, data_dirs[data])
