@@ -34,6 +34,7 @@ BROKEN_BODIES = [
     '[{"transaction_id": "a\\"b"}, {"transaction_id": null, "x": {"transaction_id": 2}}]',
 ]
 BROKEN_LINES = ["", "  ", "{", "[", "null", "3", "[1]", "[]", '[{"channel": 1}, null]', "oops"]
+BROKEN_LINES += ['{"product": [{}]},', '{"product": [{}]}, {}', '[{"product": [{}]}] and more']
 
 
 class Shop:

@@ -32,5 +32,5 @@ def folder(spark, tmp_path) -> Folder:
 
 
 @pytest.fixture
-def topic(spark, folder) -> FolderTopic:
-    return FolderTopic(spark, (folder / "topic").path)
+def topic(folder) -> FolderTopic:
+    return FolderTopic(folder / "topic")

@@ -82,13 +82,14 @@ def test_only_objects_and_arrays_of_objects_are_baskets(spark):
 
 
 def test_json_is_one_complete_value(spark):
-    texts = ["null", "7", '{"a": [1]}', "", "1, 2", '{"a": ', None]
-    assert apply(spark, is_json, texts) == [True] * 3 + [False] * 4
+    texts = ["null", "7", '{"a": [1]}', "", "1, 2", '{"a": ', '"line\nbreak"', "'a'", None]
+    assert apply(spark, is_json, texts) == [True] * 3 + [False] * 6
 
 
 def test_json_kinds(spark):
     kinds = {'"[]"': "string", "1": "number", "2.0": "number", "1e400": "number", "null": "null"}
-    kinds |= {"true": "boolean", "[1]": "array", "{}": "object"}
+    kinds |= {"true": "boolean", "[1]": "array", "[]": "array"}
+    kinds |= {"{}": "object", r'{"a": 1, "\ud83c": 2}': "object"}
     assert apply(spark, lambda text: json_kind(F.parse_json(text)), kinds) == list(kinds.values())
 
 

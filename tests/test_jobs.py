@@ -17,6 +17,7 @@ from tillrank.jobs.batch_scoring import (
 )
 from tillrank.jobs.consumer import score_topic
 from tillrank.jobs.daily_run import daily_run
+from tillrank.jobs.producer import REJECTED_RESPONSES
 from tillrank.plans.inputs import embedded_database, new_score_table
 from tillrank.schemas import FEED_RESPONSES, PURCHASES, SCORES, TOPIC_MESSAGES
 from tillrank.sinks.score_table import FolderScoreTable, JdbcScoreTable
@@ -73,6 +74,9 @@ def test_the_consumer_resumes_from_a_checkpoint_or_replays_without(spark, topic,
         return [total for _, total, _ in stored(table)]
 
     checkpoint = folder / "checkpoint"
+    with pytest.raises(FileNotFoundError, match="no topic"):
+        run(checkpoint)
+    topic.folder.create()
     assert run(checkpoint) == []
     assert run(checkpoint, message(1, "a", item(1.0))) == ["1.0"]
     assert run(checkpoint) == ["1.0"]
@@ -87,6 +91,17 @@ def test_each_stage_is_retried_without_doubling_its_rows(feed, topic, folder, ta
     assert stored(table) == STORED
 
 
+def test_a_feed_that_is_down_is_fetched_again(feed_file, topic, folder, table, monkeypatch):
+    page = feed_file.read_text()
+    # The error page is made up for the test.
+    feed_file.write_text("<html>try later</html>")
+    monkeypatch.setattr("tillrank.jobs.daily_run.sleep", lambda _: feed_file.write_text(page))
+    daily_run([feed_file.as_uri()], topic, table, folder)
+    assert stored(table) == STORED
+    rejected = AppendTable(folder / "rejected", REJECTED_RESPONSES).read()
+    assert rows_of(rejected, "verdict") == [("not_json",)]
+
+
 def test_nothing_is_scored_if_publishing_fails_twice(feed, topic, folder, table, monkeypatch):
     monkeypatch.setattr(topic, "publish", fail_after(topic.publish, 2))
     with pytest.raises(ConnectionError):

@@ -103,8 +103,8 @@ def test_every_message_is_in_exactly_one_of_the_two_tables(topic, folder, run_wi
     ]
 
 
-def test_a_redelivery_in_a_later_run_is_not_forwarded(spark, topic, folder, run_with_crashes):
-    target = FolderTopic(spark, (folder / "target").path)
+def test_a_redelivery_in_a_later_run_is_not_forwarded(topic, folder, run_with_crashes):
+    target = FolderTopic(folder / "target")
     run_with_crashes(lambda: Deduplicator(topic, folder, target))
     assert rows_of(target.read()) == [MONDAY[0], MONDAY[1], TUESDAY[1]]
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillrank.functions.money import sum_of_amounts, total
-from tillrank.functions.ranks import block_of, whole_quotient
+from tillrank.functions.ranks import whole_quotient
 from tillrank.operators.joins import look_up
 from tillrank.operators.lines import dated
 from tillrank.operators.ordered import accumulate
@@ -28,13 +28,9 @@ def percentile_ranks(metrics: DataFrame) -> DataFrame:
     )
     names = merits.columns[1:]
     values = merits.unpivot("customer_id", names, "metric", "merit")
+    counts = values.dropna(subset="merit").groupBy("metric", "merit").count()
     ranked = accumulate(
-        values.dropna(subset="merit").groupBy("metric", "merit").count(),
-        ["metric"],
-        F.col("merit"),
-        {"rank": (F.sum, F.col("count"))},
-        block=block_of(F.col("merit"), 0.01),
-        overall=True,
+        counts, ["metric"], F.col("merit"), {"rank": (F.sum, F.col("count"))}, overall=True
     )
     key = F.struct("metric", "merit").alias("key")
     shares = ranked.select(key, (F.col("rank") / F.col("rank_overall")).alias("share"))
@@ -59,7 +55,6 @@ def spend_concentration(totals: DataFrame) -> DataFrame:
         [],
         -spend,
         {"rank": (F.sum, tied), "running": (F.sum, spend * tied)},
-        block=block_of(-spend, 0.01),
         overall=True,
     )
     rank, everyone = F.col("rank"), F.col("rank_overall")

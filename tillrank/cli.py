@@ -28,6 +28,7 @@ CREDENTIALS = {"user": "TILLRANK_DB_USER", "password": "TILLRANK_DB_PASSWORD"}
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that the arguments name."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillrank").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
     with temporary_scratch(spark):

@@ -62,17 +62,31 @@ def compact_json(value: Column | str) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
+def array_length(text: Column) -> Column:
+    """The length of a JSON array; null for other text. Unlike Spark's own, this one is strict."""
+    return F.array_size(parse_json(text, "array<string>"))
+
+
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any kind."""
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+    return array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+
+
+def is_json_string(value: Column) -> Column:
+    """Whether a variant is a string, the only JSON kind that casts to binary."""
+    return value.try_cast("binary").isNotNull()
 
 
 def json_kind(value: Column) -> Column:
     """The JSON kind of a variant: string, number, boolean, array, object or null."""
-    kinds = {"STR": "string", "BOO": "boolean", "ARR": "array", "OBJ": "object", "VOI": "null"}
-    by_type_prefix = F.create_map(*(F.lit(text) for entry in kinds.items() for text in entry))
-    prefix = F.substring(F.schema_of_variant(value), 1, 3)
-    return F.coalesce(F.try_element_at(by_type_prefix, prefix), F.lit("number"))
+    return (
+        F.when(is_json_string(value), "string")
+        .when(F.is_variant_null(value), "null")
+        .when(value.try_cast("array<variant>").isNotNull(), "array")
+        .when(value.try_cast("struct<>").isNotNull(), "object")
+        .when(value.cast("string").isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
 
 
 def evaluated_once(expression: Column) -> Column:

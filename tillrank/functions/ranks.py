@@ -24,11 +24,12 @@ def ceil_share(count: Column, share: float) -> Column:
     )
 
 
-def block_of(value: Column, step: float = 1.0) -> Column:
+def block_of(value: Column, step: float = 0.01) -> Column:
     """Number the stretch of the number line that holds ``value``, keeping the order.
 
     Blocks let many tasks share one sort order. They widen with the square root of the value, so if
-    values lie ``step`` apart and reach up to n steps, there are about sqrt(n) blocks of at most
-    2 sqrt(n) distinct values, however many rows there are and however they are distributed.
+    values lie at least ``step`` apart and reach up to n steps, there are about sqrt(n) blocks of at
+    most 2 sqrt(n) distinct values, however many rows there are and however they are distributed.
+    The default suits money, counts and row numbers.
     """
     return F.floor(F.signum(value) * F.sqrt(F.abs(value / step)))

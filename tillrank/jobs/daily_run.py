@@ -1,8 +1,8 @@
 """The daily run: the producer and then the consumer, in one Spark application."""
 
 import logging
-import time
 from collections.abc import Callable
+from time import sleep
 
 from tillrank.jobs.consumer import score_topic
 from tillrank.jobs.producer import Feed, publish_feed
@@ -14,6 +14,7 @@ from tillrank.storage import Folder, scratch_folder
 
 logger = logging.getLogger(__name__)
 
+# How long a failed stage waits before its second attempt.
 RETRY_DELAY_SECONDS = 80.0
 
 
@@ -53,5 +54,5 @@ def _try_twice(name: str, stage: Callable[[], None], delay: float) -> None:
         stage()
     except Exception:
         logger.exception("%s failed; trying once more in %g seconds", name, delay)
-        time.sleep(delay)
+        sleep(delay)
         stage()

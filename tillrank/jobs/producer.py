@@ -20,15 +20,26 @@ REJECTED_RESPONSES = f"{FEED_RESPONSES}, verdict string"
 Feed = Sequence[str] | DataFrame
 
 
+class FeedUnavailable(Exception):
+    """None of the feed's URLs gave a usable response."""
+
+
 def publish_feed(feed: Feed, topic: Topic, rejected: Folder, write_id: str | None = None) -> None:
     """Publish every record of the feed's good responses as a message keyed by its transaction id.
 
     A response is checked as a whole before any of its records is written. Bad ones publish nothing,
     and are appended with their verdict to the table in ``rejected``.
+
+    Raises:
+        FeedUnavailable: If URLs were fetched and all failed, so that it is worth trying again.
     """
-    responses = feed if isinstance(feed, DataFrame) else fetch_responses(topic.spark, feed)
+    recorded = isinstance(feed, DataFrame)
+    responses = feed if recorded else fetch_responses(topic.spark, feed)
     good, bad = split_responses(responses)
-    AppendTable(rejected, REJECTED_RESPONSES).append(bad, write_id)
+    # Fetching again brings new responses, which are kept too.
+    AppendTable(rejected, REJECTED_RESPONSES).append(bad, write_id if recorded else None)
+    if not recorded and good.isEmpty():
+        raise FeedUnavailable(f"no usable response; see {rejected.path}")
     with session_settings(responses.sparkSession, ALLOW_REPEATED_FIELDS):
         topic.publish(feed_messages(good), write_id)
 

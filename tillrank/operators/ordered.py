@@ -45,7 +45,7 @@ def accumulate(
         by: The grouping columns.
         order: An ascending sort key that is never null and is unique within a group.
         measures: The columns to add.
-        block: A block number that never falls as ``order`` rises. The default suits integers.
+        block: A block number that never falls as ``order`` rises. The default suits numbers.
         include_current: Whether a row counts in its own result, or only the rows before it.
         overall: Also add each measure over its whole group, as ``<name>_overall``.
     """

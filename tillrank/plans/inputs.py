@@ -42,12 +42,14 @@ def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recorded_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     """``topic_messages`` as a topic to read, in place."""
-    return FolderTopic(spark, table_folder(spark, data_dir, "topic_messages").path)
+    return FolderTopic(table_folder(spark, data_dir, "topic_messages"))
 
 
 def empty_topic(spark: SparkSession) -> FolderTopic:
-    """A topic that doesn't exist yet."""
-    return FolderTopic(spark, scratch_folder(spark, "topic").path)
+    """A new topic without messages."""
+    folder = scratch_folder(spark, "topic")
+    folder.create()
+    return FolderTopic(folder)
 
 
 def daily_replay(spark: SparkSession, data_dir: str) -> Replay:

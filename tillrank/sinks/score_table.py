@@ -1,5 +1,6 @@
 """The append-only score table: an automatic row number and the seven score columns as text."""
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from tillrank.sinks.jdbc import Transaction, transaction
 from tillrank.sinks.tables import AppendTable, checked_write_id
 from tillrank.storage import Folder
 
+logger = logging.getLogger(__name__)
+
 ROW_NUMBER = "transaction_id"
 
 
@@ -122,6 +125,7 @@ class JdbcScoreTable:
         with self._database() as database:
             finished = f"SELECT COUNT(*) FROM {self._writes} WHERE write_id = '{write_id}'"
             if database.number(finished):
+                logger.info("table %s already holds write %s", self.name, write_id)
                 return
 
         staging = f"{self.name}_staging_{uuid.uuid4().hex[:12]}"
@@ -134,6 +138,7 @@ class JdbcScoreTable:
             with self._database() as database:
                 database.run(f"INSERT INTO {self._writes} VALUES ('{write_id}')")
                 database.run(self._copy_statement(staging, rows.columns))
+            logger.info("table %s took write %s", self.name, write_id)
         finally:
             with self._database() as database:
                 if database.has_table(staging):

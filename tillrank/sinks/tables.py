@@ -9,6 +9,7 @@ A table takes one writer at a time and needs a file system that renames folders
 is ever deleted: expiring old versions is left to the retention rules of the storage.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from tillrank.storage import Folder
 
+logger = logging.getLogger(__name__)
+
 FIRST_WRITE = "start"
 
 _WRITE_ID = re.compile(r"[\w.-]{1,128}", re.ASCII)
@@ -77,10 +80,13 @@ class _Table:
 
     def _add(self, rows: DataFrame, write_id: str | None) -> None:
         write_id = checked_write_id(write_id)
-        if not self.holds(write_id):
-            staging = self.folder.staging()
-            rows.select(*self.schema.names).to(self.schema).write.parquet(staging.path)
-            self.adopt(staging, write_id)
+        if self.holds(write_id):
+            logger.info("%s already holds write %s", self.folder.path, write_id)
+            return
+        staging = self.folder.staging()
+        rows.select(*self.schema.names).to(self.schema).write.parquet(staging.path)
+        self.adopt(staging, write_id)
+        logger.info("%s took write %s", self.folder.path, write_id)
 
 
 class AppendTable(_Table):

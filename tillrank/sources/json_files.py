@@ -10,7 +10,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 from tillrank.functions.json_text import ALLOW_REPEATED_FIELDS, evaluated_once, is_json, parse_json
 from tillrank.operators.lines import typed_purchases
@@ -44,7 +44,7 @@ def read_records(
         schema = infer_schema(texts)
     elif isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    return _records(texts, parse_json(F.col("value"), ArrayType(schema))).select("record.*")
+    return _records(texts, schema).select("record.*")
 
 
 def json_texts(spark: SparkSession, folder: str, layout: Layout = "mixed") -> DataFrame:
@@ -70,10 +70,7 @@ def infer_schema(texts: DataFrame) -> StructType:
     A field is a string wherever its values are of mixed kinds or all null. Integers are ``bigint``,
     and ``double`` where they mix with other numbers.
     """
-    text = F.col("value")
-    bracketed = F.concat(F.lit("["), text, F.lit("]"))
-    as_array = F.when(text.rlike(r"\A\s*\["), text).otherwise(bracketed)
-    records = _records(texts, parse_json(as_array, "array<map<string, variant>>"))
+    records = _records(texts, MapType(StringType(), VariantType()))
     shape = F.schema_of_variant_agg(F.to_variant_object("record"))
     settings = {**ALLOW_REPEATED_FIELDS, "spark.sql.caseSensitive": "true"}
     with session_settings(texts.sparkSession, settings):
@@ -97,10 +94,17 @@ def field_paths(data_type: DataType, path: str | None = None) -> Iterator[tuple[
             yield from field_paths(field.dataType, prefix + field.name)
 
 
-def _records(texts: DataFrame, parsed: Column) -> DataFrame:
-    """One row per ``record`` of the parsed arrays that hold nothing but records."""
+def _records(texts: DataFrame, record_type: DataType) -> DataFrame:
+    """One row per ``record`` of the texts that are one record, or an array of nothing else."""
+    # Spark's parser stops after the first value. Inside brackets it notices text that follows.
+    text = F.col("value")
+    is_array = text.rlike(r"\A\s*\[")
+    bracketed = F.concat(F.lit("["), text, F.lit("]"))
+    as_array = F.when(~is_array, bracketed).when(is_json(text), text)
+    records = evaluated_once(parse_json(as_array, ArrayType(record_type)))
     return (
-        texts.select(evaluated_once(parsed).alias("records"))
+        texts.select(is_array.alias("is_array"), records.alias("records"))
+        .where(F.col("is_array") | (F.array_size("records") == 1))
         .where(F.forall("records", F.isnotnull))
         .select(F.explode("records").alias("record"))
     )

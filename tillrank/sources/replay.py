@@ -21,7 +21,8 @@ class Replay:
 
     def __init__(self, messages: DataFrame, delivery: Column) -> None:
         folder = scratch_folder(messages.sparkSession, "replay")
-        self.topic = FolderTopic(folder.spark, (folder / "topic").path)
+        self.topic = FolderTopic(folder / "topic")
+        self.topic.folder.create()
         self._pending = folder / "pending"
         writer = messages.withColumn("delivery", delivery).write.partitionBy("delivery")
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._pending.path)

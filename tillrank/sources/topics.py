@@ -38,10 +38,10 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as Parquet files, with one subfolder per publication."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self._log = AppendTable(self.folder, TOPIC_MESSAGES)
+    def __init__(self, folder: Folder) -> None:
+        self.spark = folder.spark
+        self.folder = folder
+        self._log = AppendTable(folder, TOPIC_MESSAGES)
 
     def publish(self, messages: DataFrame, write_id: str | None = None) -> None:
         """Append all messages or none, creating the topic if it is absent.
@@ -68,7 +68,7 @@ class FolderTopic:
 
     def _load(self, reader) -> DataFrame:
         if not self.folder.exists():
-            self.folder.create()
+            raise FileNotFoundError(f"there is no topic at {self.folder.path}")
         reader = reader.schema(TOPIC_MESSAGES).option("recursiveFileLookup", True)
         return spread_for_parsing(reader.parquet(self.folder.path), self.folder)
 
@@ -140,7 +140,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def open_topic(spark: SparkSession, location: str) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or in the folder ``location``."""
     if not location.startswith("kafka://"):
-        return FolderTopic(spark, location)
+        return FolderTopic(Folder(spark, location))
     servers, _, name = location.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://host:port/topic, not {location!r}")

@@ -192,12 +192,13 @@ class PurchaseUpserts(TopicJob):
         history, changes = self.history.read(), self.changes.read_parts(pending)
         if len(pending) > 1:
             changes = materialize(_last_change(changes), "changes")
-        touched = history.select("transaction_key").join(changes, "transaction_key", "left_semi")
+        key = "transaction_key"
+        touched = look_up(history.select(key), changes.select(key), key, "left_semi")
         touched = materialize(touched.distinct(), "keys")
-        kept = look_up(history, touched, "transaction_key", "left_anti")
+        kept = look_up(history, touched, key, "left_anti")
         written = (
             changes.where(~F.col("deleted"))
-            .join(touched.withColumn("origin", F.lit("updated")), "transaction_key", "left")
+            .join(touched.withColumn("origin", F.lit("updated")), key, "left")
             .fillna({"origin": "inserted"})
             .select(*history.columns, "origin")
         )
