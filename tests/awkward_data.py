@@ -89,8 +89,8 @@ class Shop:
 
     def purchases(self) -> list[tuple]:
         rows = [tuple(self.purchase().values()) for _ in range(500)]
-        for number in range(4):
-            names = self.random.sample(range(90), 60)
+        for number in range(3):
+            names = self.random.sample(range(400), 300)
             basket = [{"name": f"p{n}", "price": 1.0, "quantity": 1} for n in names]
             rows += [(1000 + number, "bulk", "03/03/2024", basket)] * (1 + number % 2)
         for price in (math.nan, math.inf, -math.inf):

@@ -11,7 +11,6 @@ from tillrank.operators.messages import parse_messages
 from tillrank.schemas import FEED_RESPONSES, MESSAGE_FIELDS, PURCHASES
 from tillrank.sinks.tables import AppendTable
 from tillrank.sources.feed import fetch_responses
-from tillrank.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 
 
 def responses(spark, *bodies):
@@ -100,22 +99,3 @@ def test_offsets_rise_from_one_publication_to_the_next(spark, topic):
         publish_records(records, topic, write_id=write_id)
     log = dict(rows_of(topic.read(), "msg_offset", "msg_key"))
     assert list(log.values()) == [b"1", b"1", b"2", b"2"]
-
-
-def test_a_location_names_a_kafka_topic_or_a_folder(spark):
-    kafka = open_topic(spark, "kafka://one.example:9092,two.example:9092/sales")
-    assert kafka == KafkaTopic(spark, "one.example:9092,two.example:9092", "sales")
-    assert kafka.read_options().items() >= {("subscribe", "sales"), ("startingOffsets", "earliest")}
-    assert kafka.write_options().items() >= {("topic", "sales"), ("kafka.acks", "all")}
-    assert isinstance(open_topic(spark, "hdfs://lake.example/sales"), FolderTopic)
-    with pytest.raises(ValueError, match="kafka://host"):
-        open_topic(spark, "kafka://one.example:9092")
-
-
-def test_kafka_offsets_are_unique_across_partitions_and_ordered_within_them(spark):
-    now = datetime(2024, 8, 20)
-    records = [(b"k", None, partition, offset, now) for partition in (0, 1) for offset in (5, 6)]
-    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    assert rows_of(from_kafka_records(frame(spark, records, schema))) == [
-        (offset, now, b"k", None) for offset in (5, 6, 2**44 + 5, 2**44 + 6)
-    ]

@@ -7,8 +7,6 @@ here spans all of a customer's rows.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillrank.functions.ranks import block_of
-from tillrank.operators.joins import look_up
 from tillrank.operators.ordered import accumulate, top_k, with_previous
 from tillrank.operators.stored_scores import valid_scores
 from tillrank.storage import materialize
@@ -71,29 +69,34 @@ def forecast_segments(stored: DataFrame, steps: int = 12) -> DataFrame:
     """
     counts = _moves(stored).groupBy(F.col("previous_score").alias("source"), "rfm_score").count()
     counts = materialize(counts, "moves")
-    departures = counts.groupBy("source").sum("count").toDF("rfm_score", "left")
+    departures = counts.groupBy("source").sum("count").toDF("rfm_score", "departed")
     arrivals = counts.groupBy("rfm_score").agg(
-        F.sum("count").alias("came"),
+        F.sum("count").alias("arrived"),
         F.collect_list(F.when(F.isnotnull("source"), F.struct("source", "count"))).alias("moves"),
     )
-    code = F.struct("rfm_score", F.struct("came", F.zeroifnull("left").alias("left"), "moves"))
-    chain = arrivals.join(departures, "rfm_score", "left").agg(
-        F.map_from_entries(F.collect_list(code)).alias("codes")
+    entry = F.struct("rfm_score", F.struct("arrived", "departed", "moves"))
+    chain = (
+        arrivals.join(departures, "rfm_score", "left")
+        .fillna({"departed": 0})
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("codes"))
     )
     codes = F.col("codes")
 
     def advance(customers: Column) -> Column:
         def add_inflow(inflow: Column, move: Column) -> Column:
-            chance = move["count"] / codes[move["source"]]["left"]
+            chance = move["count"] / codes[move["source"]]["departed"]
             return inflow + customers[move["source"]] * chance
 
         def expected(name: Column, seen: Column) -> Column:
-            staying = F.when(seen["left"] == 0, customers[name]).otherwise(0.0)
+            staying = F.when(seen["departed"] == 0, customers[name]).otherwise(0.0)
             return F.aggregate(F.sort_array(seen["moves"]), staying, add_inflow)
 
         return F.transform_values(codes, expected)
 
-    today = F.transform_values(codes, lambda _, seen: (seen["came"] - seen["left"]).cast("double"))
+    # Whoever arrived at a code and hasn't departed holds it today.
+    today = F.transform_values(
+        codes, lambda _, seen: (seen["arrived"] - seen["departed"]).cast("double")
+    )
     forecast = F.aggregate(
         F.array_repeat(F.lit(0), steps),
         F.array(today),
@@ -104,91 +107,7 @@ def forecast_segments(stored: DataFrame, steps: int = 12) -> DataFrame:
     )
 
 
-def recover_runs(stored: DataFrame) -> DataFrame:
-    """Split the table back into runs, each the longest stretch of rows with no customer twice.
-
-    Where a run starts depends on where the one before did, which suggests a scan by one task.
-    Instead every row that could start a run finds, in parallel, where the next run would then
-    start, and the chain from the first row is followed in jumps of doubling length.
-    """
-    row_number = F.col("transaction_id")
-    rows = stored.select(row_number, "customer_id")
-    linked = accumulate(
-        rows, CUSTOMER, row_number, {"previous": (F.max, row_number)}, include_current=False
-    )
-    known, previous = F.col("customer_id").isNotNull(), F.col("previous")
-    linked = materialize(
-        linked.select(
-            row_number,
-            F.when(known, previous).alias("previous"),
-            (known & previous.isNull()).alias("is_new"),
-        ),
-        "rows",
-    )
-    first = linked.agg(F.min(row_number).alias("start"))
-    starts = materialize(_follow(first, _next_starts(linked)), "starts")
-
-    marked = linked.join(starts, row_number == F.col("start"), "left")
-    run_no = (F.sum, F.col("start").isNotNull().cast("int"))
-    return (
-        accumulate(marked, [], row_number, {"run_no": run_no})
-        .groupBy(F.col("run_no").cast("int").alias("run_no"))
-        .agg(
-            F.min(row_number).alias("first_id"),
-            F.max(row_number).alias("last_id"),
-            F.count("*").alias("row_count"),
-            F.count_if("is_new").alias("new_customers"),
-        )
-    )
-
-
 def _moves(stored: DataFrame) -> DataFrame:
     """Every valid row's code, with the customer's ``previous_score``."""
     codes = valid_scores(stored).select("customer_id", "transaction_id", "rfm_score")
     return with_previous(codes, CUSTOMER, F.col("transaction_id"), "rfm_score", "previous_score")
-
-
-def _next_starts(linked: DataFrame) -> DataFrame:
-    """For each row that could be the ``start`` of a run, the start of the run after it.
-
-    That ``target`` is the first row whose customer's previous row isn't before the start. Only a
-    row whose previous row is later than that of all rows before it can be such a first.
-    """
-    row_number, previous = F.col("transaction_id"), F.col("previous")
-    repeats = linked.where(previous.isNotNull()).select(row_number, previous)
-    ahead = accumulate(
-        repeats, [], row_number, {"latest": (F.max, previous)}, include_current=False
-    )
-    breaks = materialize(ahead.where(F.isnull("latest") | (previous > F.col("latest"))), "breaks")
-
-    starts = breaks.select(row_number).union(linked.agg(F.min(row_number)).dropna()).toDF("start")
-    offers = breaks.select(previous.alias("position"), row_number.alias("offer"))
-    events = starts.withColumn("position", F.col("start")).unionByName(
-        offers, allowMissingColumns=True
-    )
-    backwards = F.struct(F.bitwise_not("position"), F.col("offer").isNull())
-    return (
-        accumulate(
-            events,
-            [],
-            backwards,
-            {"target": (F.min, F.col("offer"))},
-            block=-block_of(F.col("position")),
-        )
-        .select("start", "target")
-        .dropna()
-    )
-
-
-def _follow(first: DataFrame, jumps: DataFrame) -> DataFrame:
-    """Every ``start`` that a chain of jumps from ``first`` reaches, in log2(length) joins."""
-    levels = [materialize(jumps, "jumps")]
-    while not levels[-1].isEmpty():
-        halves = levels[-1].toDF("start", "middle"), levels[-1].toDF("middle", "target")
-        levels.append(materialize(look_up(*halves, "middle").select("start", "target"), "jumps"))
-
-    reached = first
-    for level in reversed(levels[:-1]):
-        both = F.explode(F.array("start", "target")).alias("start")
-        reached = reached.join(level, "start", "left").select(both).dropna()
-    return reached

@@ -28,22 +28,43 @@ def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
     the baskets that held a frequent set in the pass before. MLlib's FP-growth would instead build
     one tree in memory from all baskets that hold a product.
     """
-    # One row per basket and frequent set in it, with the basket's names that sort after the set.
-    holders = baskets.select(F.array().cast("array<string>"), "names").toDF("items", "rest")
-    levels: list[DataFrame] = []
-    while True:
-        grown = holders.select("*", F.posexplode("rest").alias("position", "name"))
-        if levels:
-            frequent_names = levels[0].select(F.col("items")[0].alias("name"))
-            grown = look_up(grown, frequent_names, "name", "left_semi")
-        grown = grown.withColumn("items", F.concat("items", F.array("name")))
-
-        counts = grown.groupBy("items").agg(F.count("*").alias("baskets"))
-        levels.append(materialize(counts.where(F.col("baskets") >= needed), "frequent-sets"))
-        if levels[-1].isEmpty():
-            return reduce(DataFrame.union, levels)
-
-        left_over = F.array_size("rest") - F.col("position") - 1
-        kept = look_up(grown.where(left_over > 0), levels[-1], "items", "left_semi")
-        rest = F.slice("rest", -left_over, left_over)
-        holders = materialize(kept.select("items", rest.alias("rest")), "holders")
+
+    def frequent(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy("items").agg(F.sum("copies").alias("baskets"))
+        return materialize(counts.where(F.col("baskets") >= needed), "frequent-sets")
+
+    members = baskets.select("basket_id", F.explode("names").alias("name"))
+    levels = [frequent(members.withColumns({"items": F.array("name"), "copies": F.lit(1)}))]
+    names = levels[0].select(F.col("items")[0].alias("name"))
+
+    # A holder is a frequent set in some equal baskets, with the rest of their frequent names.
+    trimmed = (
+        look_up(members, names, "name", "left_semi")
+        .groupBy("basket_id")
+        .agg(F.sort_array(F.collect_list("name")).alias("rest"))
+        .where(F.array_size("rest") >= 2)
+        .withColumns({"items": F.array().cast("array<string>"), "copies": F.lit(1)})
+    )
+    holders = _grow(_collapse(trimmed))
+    while not holders.isEmpty():
+        candidates = _grow(holders)
+        levels.append(frequent(candidates))
+        extendable = candidates.where(F.col("left_over") > 0)
+        holders = _collapse(look_up(extendable, levels[-1], "items", "left_semi"))
+    return reduce(DataFrame.union, levels)
+
+
+def _grow(holders: DataFrame) -> DataFrame:
+    """Add each name of ``rest`` to ``items`` in turn, leaving the names after it as the rest."""
+    left_over = F.array_size("rest") - F.col("position") - 1
+    return holders.select("*", F.posexplode("rest").alias("position", "name")).select(
+        F.concat("items", F.array("name")).alias("items"),
+        F.slice("rest", F.col("position") + 2, left_over).alias("rest"),
+        left_over.alias("left_over"),
+        "copies",
+    )
+
+
+def _collapse(holders: DataFrame) -> DataFrame:
+    equal = holders.groupBy("items", "rest").agg(F.sum("copies").alias("copies"))
+    return materialize(equal, "holders")

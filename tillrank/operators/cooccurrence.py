@@ -8,20 +8,21 @@ about the pairs that could still reach it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillrank.operators.joins import look_up
+from tillrank.operators.joins import fits_broadcast, look_up
 from tillrank.operators.ordered import top_k
+from tillrank.session import shuffle_partitions
 from tillrank.storage import materialize
 
 PAIR = ["name", "companion"]
 
 
 def top_companions(
-    baskets: DataFrame, k: int, min_baskets: int = 2, short_basket: int = 32
+    baskets: DataFrame, k: int, min_baskets: int = 2, short_basket: int = 256
 ) -> DataFrame:
     """Each ``name``'s first ``k`` companions by shared ``baskets``, ties by ``companion``.
 
     Args:
-        baskets: A stored table with a unique ``basket_id`` and an array of distinct ``names``.
+        baskets: The result of :func:`tillrank.operators.baskets.name_sets`.
         min_baskets: The fewest baskets that a pair must share.
         short_basket: The longest basket that is counted pair by pair. It affects speed only.
     """
@@ -34,11 +35,14 @@ def top_companions(
     members = long_baskets.select("basket_id", slices, F.explode("names").alias("name"))
     members = materialize(members, "members")
     if not members.isEmpty():
+        # Few rows that give much work: naming the number keeps Spark from merging the partitions.
+        members = members.repartition(shuffle_partitions(members.sparkSession), "name")
         products = materialize(_long_basket_products(members, counts, k, min_baskets), "products")
         known = _count_known_pairs(members, products, counts)
         new = _count_new_pairs(members, products, k, min_baskets)
-        together = counts.unionByName(known.unionByName(new).distinct())
-        counts = together.groupBy(*PAIR).agg(F.sum("baskets").alias("baskets"))
+        # Only a product's best new pairs can win, unless they are known, and so counted anyway.
+        in_long_baskets = known.union(_best(new, k).drop("companion_rank")).distinct()
+        counts = counts.union(in_long_baskets).groupBy(*PAIR).agg(F.sum("baskets").alias("baskets"))
     return _best(counts.where(F.col("baskets") >= min_baskets), k)
 
 
@@ -52,10 +56,9 @@ def _count(pairs: DataFrame) -> DataFrame:
 
 def _count_pairs(short_baskets: DataFrame) -> DataFrame:
     """Each pair once, with the smaller name first."""
-    pairs = short_baskets.withColumn("name", F.explode("names")).withColumn(
-        "companion", F.explode("names")
-    )
-    return _count(pairs.where(F.col("name") < F.col("companion")))
+    firsts = short_baskets.select("names", F.posexplode("names").alias("position", "name"))
+    later_names = F.slice("names", F.col("position") + 2, F.array_size("names"))
+    return _count(firsts.withColumn("companion", F.explode(later_names)))
 
 
 def _long_basket_products(
@@ -97,19 +100,24 @@ def _count_new_pairs(
 
     That takes a product with at least as many long baskets as its bar. And companions that lie in
     the very same long baskets tie, so only the first ``k`` of them can win, and one more in case
-    the product itself is among them. Each basket's work is sliced, to be shared by many tasks.
+    the product itself is among them.
     """
     long_baskets = F.col("long_baskets")
     seekers = products.where(long_baskets >= F.col("bar"))
     recurring = products.where(long_baskets >= min_baskets)
     eligible = top_k(recurring, ["signature"], ["name"], k + 1, "place")
-    left = members.join(seekers, "name", "left_semi").select(
-        "basket_id", F.pmod(F.hash("name"), "slices").alias("slice"), "name"
-    )
-    right = members.join(eligible, "name", "left_semi").select(
-        "basket_id",
-        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
-        F.col("name").alias("companion"),
-    )
-    pairs = left.join(right, ["basket_id", "slice"])
+    left = members.join(seekers, "name", "left_semi")
+    right = members.join(eligible, "name", "left_semi").withColumnRenamed("name", "companion")
+    pairs = _join_on_basket(left, materialize(right, "eligible"))
     return _count(pairs.where(F.col("name") != F.col("companion")))
+
+
+def _join_on_basket(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join members of the same basket, without bringing all of a basket's work to one task."""
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), "basket_id")
+    own_slice = F.pmod(F.hash("name"), "slices")
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    return left.withColumn("slice", own_slice).join(
+        right.withColumn("slice", every_slice), ["basket_id", "slice"]
+    )

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillrank.session import shuffle_partitions
 from tillrank.storage import materialize
 
 # Keys with this share of the rows are hot, so there are at most 200. Milder skew is left to Spark's
@@ -28,7 +29,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
 
     frequent = rows.select(F.hash(key).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
     is_hot = F.hash(key).isin(frequent)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * shuffle_partitions(rows.sparkSession)
     # Unlike a random number, this is the same when a lost task is run again.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

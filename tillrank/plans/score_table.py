@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillrank.analytics import score_history
+from tillrank.analytics.stored_runs import recover_runs
 from tillrank.jobs.batch_scoring import CurrentScores
 from tillrank.jobs.consumer import score_topic
 from tillrank.jobs.daily_run import daily_run
@@ -76,7 +77,7 @@ def score_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs behind the score table, which doesn't mark them."""
-    return score_history.recover_runs(read_table(spark, data_dir, "stored_scores"))
+    return recover_runs(read_table(spark, data_dir, "stored_scores"))
 
 
 def segment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,17 +43,25 @@ def store_scores(
 
 
 class _Dialect(NamedTuple):
-    """The SQL that differs between databases. The defaults are the standard's."""
+    """What differs between databases. The defaults are the standard's."""
 
     identity: str = "GENERATED BY DEFAULT AS IDENTITY"
     restart_identity: str = f"ALTER COLUMN {ROW_NUMBER} RESTART WITH"
     text_cast: str = "VARCHAR"
     width: int = STORED_WIDTH
     quote: str = '"'
+    properties: Mapping[str, str] = {}
 
 
 _DIALECTS = {
-    "mysql": _Dialect("AUTO_INCREMENT", "AUTO_INCREMENT =", text_cast="CHAR", quote="`"),
+    "mysql": _Dialect(
+        identity="AUTO_INCREMENT",
+        restart_identity="AUTO_INCREMENT =",
+        text_cast="CHAR",
+        quote="`",
+        # Otherwise the connector sends a batch row by row, and holds a whole result in memory.
+        properties={"rewriteBatchedStatements": "true", "useCursorFetch": "true"},
+    ),
     # Derby measures text in UTF-16 units, of which a character may take two.
     "derby": _Dialect(width=2 * STORED_WIDTH),
 }
@@ -102,7 +110,7 @@ class JdbcScoreTable:
             lowerBound=first,
             upperBound=last + 1,
             numPartitions=self.connections,
-            properties={**self.properties, "fetchsize": str(self.batch_rows)},
+            properties=self._spark_options,
         ).select(F.col(ROW_NUMBER).cast("bigint").alias(ROW_NUMBER), *SCORE_COLUMNS)
 
     def definitions(self) -> dict[str, str]:
@@ -117,6 +125,16 @@ class JdbcScoreTable:
     def _dialect(self) -> _Dialect:
         return _DIALECTS.get(self.url.removeprefix("jdbc:").partition(":")[0], _Dialect())
 
+    @property
+    def _spark_options(self) -> dict[str, str]:
+        return {
+            "numPartitions": str(self.connections),
+            "batchsize": str(self.batch_rows),
+            "fetchsize": str(self.batch_rows),
+            **self._dialect.properties,
+            **self.properties,
+        }
+
     @property
     def _writes(self) -> str:
         return f"{self.name}_writes"
@@ -129,11 +147,10 @@ class JdbcScoreTable:
                 return
 
         staging = f"{self.name}_staging_{uuid.uuid4().hex[:12]}"
-        options = {"numPartitions": str(self.connections), "batchsize": str(self.batch_rows)}
         try:
             # Databases may ignore padding or case in text; the hash keeps such ids apart.
             rows.withColumn("row_hash", F.xxhash64(*rows.columns)).write.jdbc(
-                self.url, staging, properties={**self.properties, **options}
+                self.url, staging, properties=self._spark_options
             )
             with self._database() as database:
                 database.run(f"INSERT INTO {self._writes} VALUES ('{write_id}')")

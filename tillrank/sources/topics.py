@@ -6,7 +6,7 @@ and, among messages with the same key, rises in the order of arrival.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +88,8 @@ class KafkaTopic:
         options: Further options of Spark's Kafka connector, such as those for authentication.
     """
 
+    connector: ClassVar[str] = "kafka"
+
     spark: SparkSession
     servers: str
     name: str
@@ -96,7 +98,7 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, write_id: str | None = None) -> None:
         """Send messages at least once: Kafka can't recognise a ``write_id`` that comes again."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").options(**self.write_options()).save()
+        records.write.format(self.connector).options(**self.write_options()).mode("append").save()
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
@@ -123,7 +125,7 @@ class KafkaTopic:
         }
 
     def _load(self, reader) -> DataFrame:
-        return from_kafka_records(reader.format("kafka").options(**self.read_options()).load())
+        return from_kafka_records(reader.load(format=self.connector, **self.read_options()))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ ALERTS = (
     "customer_id string, msg_offset bigint, published_at timestamp, running_spend double, "
     "purchase_count bigint"
 )
-BALANCES = f"customer_id string, spend {SPEND}, purchases bigint, alerted boolean"
+BALANCES = f"customer_id string, spend {SPEND}, purchases bigint"
 
 _BEFORE_ANY_OFFSET = -(2**63)
 
@@ -82,7 +82,6 @@ class SpendAlerts(TopicJob):
             "published_at",
             F.col("basket_total").alias("spend"),
             F.lit(1).alias("purchases"),
-            F.lit(False).alias("alerted"),
         )
 
     def store(self, batch: Batch) -> None:
@@ -91,23 +90,16 @@ class SpendAlerts(TopicJob):
             return
         balances = self.balances.read()
         purchases = materialize(batch.rows, "purchases").dropna(subset=["customer_id", "spend"])
-        alerts = materialize(self._first_crossings(balances, purchases), "alerts")
-        self.alerts.append(alerts, batch.write_id)
+        crossings = self._first_crossings(balances, purchases)
+        first_time = crossings.join(self.alerts.read(), "customer_id", "left_anti")
+        self.alerts.append(first_time, batch.write_id)
 
-        flags = alerts.select("customer_id", F.lit(True).alias("alerted"))
         entries = balances.unionByName(purchases.select(*balances.columns))
-        updated = (
-            entries.unionByName(flags, allowMissingColumns=True)
-            .groupBy("customer_id")
-            .agg(
-                F.sum("spend").alias("spend"),
-                F.sum("purchases").alias("purchases"),
-                F.max("alerted").alias("alerted"),
-            )
-        )
-        self.balances.replace(updated, batch.write_id)
+        sums = (F.sum(name).alias(name) for name in ("spend", "purchases"))
+        self.balances.replace(entries.groupBy("customer_id").agg(*sums), batch.write_id)
 
     def _first_crossings(self, balances: DataFrame, purchases: DataFrame) -> DataFrame:
+        """Per customer, the batch's first purchase that leaves them over the threshold."""
         buyers = purchases.select("customer_id").distinct()
         opening = balances.join(buyers, "customer_id", "left_semi")
         ledger = purchases.unionByName(
@@ -120,12 +112,11 @@ class SpendAlerts(TopicJob):
             {
                 "running_spend": (F.sum, F.col("spend")),
                 "purchase_count": (F.sum, F.col("purchases")),
-                "alerted_before": (F.max, F.col("alerted")),
             },
         ).withColumn("running_spend", F.col("running_spend").cast("double"))
         crossing = F.struct("msg_offset", "published_at", "running_spend", "purchase_count")
         return (
-            running.where(F.col("published_at").isNotNull() & ~F.col("alerted_before"))
+            running.where(F.col("published_at").isNotNull())
             .where(F.col("running_spend") > F.lit(self.threshold))
             .groupBy("customer_id")
             .agg(F.min_by(crossing, "msg_offset").alias("first"))
