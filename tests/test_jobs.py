@@ -103,6 +103,7 @@ def test_a_feed_that_is_down_is_fetched_again(feed_file, topic, folder, table, m
 
 
 def test_nothing_is_scored_if_publishing_fails_twice(feed, topic, folder, table, monkeypatch):
+    table.create()
     monkeypatch.setattr(topic, "publish", fail_after(topic.publish, 2))
     with pytest.raises(ConnectionError):
         daily_run(feed, topic, table, folder, retry_delay=0)

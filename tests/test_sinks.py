@@ -125,6 +125,15 @@ def test_each_run_is_appended_once_and_numbered_above_earlier_rows(spark, score_
     assert len(appended) == len({row[0] for row in appended}) == 2 * len(SCORE_ROWS)
 
 
+def test_a_table_with_gaps_in_its_numbers_is_read_in_even_parts(spark, database):
+    numbers = [1, *range(10**10, 10**10 + 97), 2**62]
+    table = JdbcScoreTable(spark, database, connections=4)
+    table.restore(frame(spark, [(number, *[None] * 7) for number in numbers], STORED_SCORES))
+    assert rows_of(table.read(), "transaction_id") == [(number,) for number in numbers]
+    per_task = table.read().groupBy(F.spark_partition_id().alias("task")).count()
+    assert rows_of(per_task) == [(0, 25), (1, 25), (2, 25), (3, 24)]
+
+
 def test_rows_that_a_repeated_task_sends_again_reach_the_database_once(spark, database):
     table, rows = JdbcScoreTable(spark, database), as_stored_text(frame(spark, SCORE_ROWS, SCORES))
     table.append(rows.union(rows))

@@ -18,30 +18,51 @@ BASKET_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 def revenue_by_period(lines: DataFrame) -> DataFrame:
     """Purchases, items, revenue and exact distinct buyers by day, month and year, and in all.
 
-    Purchases without a valid date form the period ``undated``.
+    Purchases without a valid date form the period ``undated``. A buyer is counted on their first
+    day in each period, which makes distinct buyers a sum over days like the other figures. The
+    window that finds those days has one row per day, so the calendar bounds its size.
     """
-    daily = lines.groupBy("customer_id", "purchase_day").agg(
+    counts = [F.sum(name).alias(name) for name in ("purchase_count", "line_count", "units")]
+    per_customer = lines.groupBy("customer_id", "purchase_day").agg(
         F.count_if(F.col("item_no") == 1).alias("purchase_count"),
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("units"),
         sum_of_amounts(F.col("gross")).alias("spend"),
     )
-    day = F.col("purchase_day").cast("string")
 
-    def period(grain: str, name: Column | str) -> Column:
-        return F.struct(F.lit(grain).alias("grain"), F.lit(name).alias("period_name"))
+    # Each grain and the name of a day's period in it; null if the day has none.
+    day = F.col("purchase_day").cast("string")
+    periods = {
+        "day": day,
+        "month": F.substring(day, 1, 7),
+        "year": F.substring(day, 1, 4),
+        "undated": F.when(day.isNull(), "undated"),
+        "all": F.lit("all"),
+    }
+    history = Window.partitionBy("customer_id").orderBy("purchase_day")
+    opens = {
+        f"buyers_{grain}": F.isnotnull("customer_id") & ~name.eqNullSafe(F.lag(name).over(history))
+        for grain, name in periods.items()
+    }
+    per_day = (
+        per_customer.withColumns(opens)
+        .groupBy("purchase_day")
+        .agg(*counts, F.sum("spend").alias("spend"), *(F.count_if(c).alias(c) for c in opens))
+    )
 
-    name_lengths = {"day": 10, "month": 7, "year": 4}
-    dated = [period(grain, F.substring(day, 1, length)) for grain, length in name_lengths.items()]
-    periods = F.when(day.isNull(), F.array(period("undated", "undated"))).otherwise(F.array(*dated))
+    shares = (
+        F.struct(
+            F.lit(grain).alias("grain"),
+            name.alias("period_name"),
+            F.col(f"buyers_{grain}").alias("buyers"),
+        )
+        for grain, name in periods.items()
+    )
     return (
-        daily.select("*", F.inline(F.array_append(periods, period("all", "all"))))
+        per_day.select("*", F.inline(F.array(*shares)))
+        .dropna(subset="period_name")
         .groupBy("grain", "period_name")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("purchase_count", "line_count", "units")),
-            total("spend").alias("revenue"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
+        .agg(*counts, total("spend").alias("revenue"), F.sum("buyers").alias("customers"))
     )
 
 

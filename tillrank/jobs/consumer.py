@@ -27,5 +27,6 @@ def score_topic(
         scores = score_lines(message_lines(batch.rows, rules.date_format), rules)
         store_scores(scores, table, set_aside, batch.write_id)
 
+    table.create()
     checkpoint = checkpoint or scratch_folder(topic.spark, "checkpoint")
     drain(topic.stream(), checkpoint.path, store)

@@ -33,7 +33,7 @@ def future_spend(lines: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) ->
     today = _predict(training, F.col("bought_again"), "binomial", today, "probability")
     log_spend = F.log1p(at_least_zero("later_spend"))
     today = _predict(training.where("bought_again"), log_spend, "gaussian", today, "log_spend")
-    expected = F.col("probability") * at_least_zero("log_spend")
+    expected = F.col("probability") * F.col("log_spend")
     return today.withColumn("predicted_spend", F.expm1(expected)).drop("log_spend")
 
 
@@ -48,7 +48,7 @@ def _training_and_today(
 def _predict(
     training: DataFrame, label: Column, family: str, rows: DataFrame, name: str
 ) -> DataFrame:
-    """Fit a generalized linear model and add its prediction to ``rows``."""
+    """Fit a generalized linear model, and add its prediction, kept within the labels' range."""
     examples = training.select(features().alias("features"), label.cast("double").alias("label"))
     count, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if lowest == highest:
@@ -58,4 +58,5 @@ def _predict(
     model = GeneralizedLinearRegression(
         family=family, regParam=1 / count, tol=1e-3, predictionCol=name
     ).fit(examples)
-    return model.transform(rows.withColumn("features", features())).drop("features")
+    predicted = model.transform(rows.withColumn("features", features())).drop("features")
+    return predicted.withColumn(name, F.greatest(F.lit(lowest), F.least(F.lit(highest), name)))

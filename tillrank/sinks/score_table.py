@@ -2,9 +2,10 @@
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,10 @@ ROW_NUMBER = "transaction_id"
 
 
 class ScoreTable(Protocol):
-    """A table of :data:`tillrank.schemas.STORED_SCORES`, created on first use."""
+    """A table of :data:`tillrank.schemas.STORED_SCORES`."""
+
+    def create(self) -> None:
+        """Create the table if it is absent. Writing to it does so too."""
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Add text rows, numbered above all earlier ones, unless this write has finished before."""
@@ -48,6 +52,7 @@ class _Dialect(NamedTuple):
     identity: str = "GENERATED BY DEFAULT AS IDENTITY"
     restart_identity: str = f"ALTER COLUMN {ROW_NUMBER} RESTART WITH"
     text_cast: str = "VARCHAR"
+    row_after: str = "OFFSET {} ROWS FETCH FIRST ROW ONLY"
     width: int = STORED_WIDTH
     quote: str = '"'
     properties: Mapping[str, str] = {}
@@ -58,6 +63,7 @@ _DIALECTS = {
         identity="AUTO_INCREMENT",
         restart_identity="AUTO_INCREMENT =",
         text_cast="CHAR",
+        row_after="LIMIT 1 OFFSET {}",
         quote="`",
         # Otherwise the connector sends a batch row by row, and holds a whole result in memory.
         properties={"rewriteBatchedStatements": "true", "useCursorFetch": "true"},
@@ -91,27 +97,26 @@ class JdbcScoreTable:
         if not (self.name.isascii() and self.name.isidentifier()):
             raise ValueError(f"not a plain table name: {self.name!r}")
 
+    def create(self) -> None:
+        with self._database() as database:
+            for name, columns in self.definitions().items():
+                if not database.has_table(name):
+                    database.run(f"CREATE TABLE {name} ({columns})")
+
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         self._insert(rows.select(*SCORE_COLUMNS), checked_write_id(write_id))
 
     def restore(self, stored: DataFrame) -> None:
         self._insert(stored.select(ROW_NUMBER, *SCORE_COLUMNS), "restore")
         with self._database() as database:
-            _, last = self._row_number_range(database)
+            last = database.number(f"SELECT MAX({ROW_NUMBER}) FROM {self.name}")
             database.run(f"ALTER TABLE {self.name} {self._dialect.restart_identity} {last + 1}")
 
     def read(self) -> DataFrame:
-        with self._database() as database:
-            first, last = self._row_number_range(database)
-        return self.spark.read.jdbc(
-            self.url,
-            self.name,
-            column=ROW_NUMBER,
-            lowerBound=first,
-            upperBound=last + 1,
-            numPartitions=self.connections,
-            properties=self._spark_options,
-        ).select(F.col(ROW_NUMBER).cast("bigint").alias(ROW_NUMBER), *SCORE_COLUMNS)
+        rows = self.spark.read.jdbc(
+            self.url, self.name, predicates=self._even_ranges(), properties=self._spark_options
+        )
+        return rows.select(F.col(ROW_NUMBER).cast("bigint").alias(ROW_NUMBER), *SCORE_COLUMNS)
 
     def definitions(self) -> dict[str, str]:
         """The column definitions of the score table and of its record of finished writes."""
@@ -140,6 +145,7 @@ class JdbcScoreTable:
         return f"{self.name}_writes"
 
     def _insert(self, rows: DataFrame, write_id: str) -> None:
+        self.create()
         with self._database() as database:
             finished = f"SELECT COUNT(*) FROM {self._writes} WHERE write_id = '{write_id}'"
             if database.number(finished):
@@ -175,18 +181,27 @@ class JdbcScoreTable:
             f"SELECT {names} FROM (SELECT DISTINCT {values} FROM {staging}) AS staged"
         )
 
-    def _row_number_range(self, database: Transaction) -> tuple[int, int]:
-        first = database.number(f"SELECT MIN({ROW_NUMBER}) FROM {self.name}")
-        return first, database.number(f"SELECT MAX({ROW_NUMBER}) FROM {self.name}")
+    def _even_ranges(self) -> list[str]:
+        """Conditions that share the present rows evenly among the connections.
 
-    @contextmanager
-    def _database(self) -> Iterator[Transaction]:
-        """One transaction on a database that has the tables."""
-        with transaction(self.spark, self.url, self.properties) as database:
-            for name, columns in self.definitions().items():
-                if not database.has_table(name):
-                    database.run(f"CREATE TABLE {name} ({columns})")
-            yield database
+        Row numbers have gaps, so Spark's ranges of equal width could leave one task with nearly all
+        rows. The borders are counted off along the key's index instead.
+        """
+        with self._database() as database:
+            count, first, last = (
+                database.number(f"SELECT {function}({ROW_NUMBER}) FROM {self.name}")
+                for function in ("COUNT", "MIN", "MAX")
+            )
+            share, borders = count // self.connections + 1, [first]
+            while len(borders) * share < count:
+                onwards = f"FROM {self.name} WHERE {ROW_NUMBER} >= {borders[-1]}"
+                skipping = f"ORDER BY {ROW_NUMBER} {self._dialect.row_after.format(share)}"
+                borders.append(database.number(f"SELECT {ROW_NUMBER} {onwards} {skipping}"))
+        ranges = pairwise([*borders, last + 1])
+        return [f"{ROW_NUMBER} BETWEEN {start} AND {end - 1}" for start, end in ranges]
+
+    def _database(self) -> AbstractContextManager[Transaction]:
+        return transaction(self.spark, self.url, self.properties)
 
 
 class FolderScoreTable:
@@ -195,13 +210,16 @@ class FolderScoreTable:
     def __init__(self, folder: Folder) -> None:
         self._table = AppendTable(folder, STORED_SCORES)
 
+    def create(self) -> None:
+        self._table.folder.create()
+
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         last = self.read().agg(F.max(ROW_NUMBER)).first()[0] or 0
         numbered = rows.withColumn(ROW_NUMBER, F.monotonically_increasing_id() + (last + 1))
         self._table.append(numbered, write_id)
 
     def restore(self, stored: DataFrame) -> None:
-        self._table.append(stored, "restore")
+        self._table.start_from(stored)
 
     def read(self) -> DataFrame:
         return self._table.read()
