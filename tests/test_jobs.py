@@ -22,6 +22,7 @@ from tillrank.plans.inputs import embedded_database, new_score_table
 from tillrank.schemas import FEED_RESPONSES, PURCHASES, SCORES, TOPIC_MESSAGES
 from tillrank.sinks.score_table import FolderScoreTable, JdbcScoreTable
 from tillrank.sinks.tables import AppendTable
+from tillrank.streaming.ingest import Archiver, Quarantine
 
 RECORDS = [
     {"transaction_id": 1, "customer_id": "a", "purchase_date": "08/25/2024", "product": [item(9)]},
@@ -132,6 +133,16 @@ def test_publishing_and_scoring_are_commands_of_their_own(feed_file, folder):
     assert stored(table) == [("7", "0.13", "411"), ("a", "9.0", "213")]
 
 
+def test_streaming_jobs_that_share_a_folder_keep_their_progress_apart(feed_file, topic, folder):
+    places = ["--topic", topic.folder.path, "--folder", folder.path]
+    main(["publish", "--url", feed_file.as_uri(), *places])
+    for job in ("archive", "quarantine"):
+        main(["stream", job, *places])
+    assert Archiver(topic, folder / "archive").archive.read().count() == len(RECORDS)
+    faulty = Quarantine(topic, folder / "quarantine").faulty.read()
+    assert rows_of(faulty, "msg_key", "reason") == [(b"2", "bad_date")]
+
+
 def test_files_are_scored_without_rounding(spark, feed_file, tmp_path):
     main(["score-files", str(feed_file.parent), "--output", str(tmp_path / "scores")])
     scores = spark.read.parquet(str(tmp_path / "scores"))

@@ -20,10 +20,25 @@ from tillrank.session import build_session
 from tillrank.sinks.score_table import FolderScoreTable, JdbcScoreTable, ScoreTable
 from tillrank.sources.topics import open_topic
 from tillrank.storage import Folder, temporary_scratch
+from tillrank.streaming.ingest import Archiver, PurchaseUpserts, Quarantine
+from tillrank.streaming.monitors import DailyRevenue, IngestWindows
+from tillrank.streaming.scoring import BatchScores, CumulativeScores, ScoreChanges
 
 # Credentials come from the environment, since a command line is visible to other users.
 CREDENTIALS = {"user": "TILLRANK_DB_USER", "password": "TILLRANK_DB_PASSWORD"}
 
+# The streaming jobs that need nothing but a topic, a folder and the rules.
+STREAM_JOBS = {
+    "batch-scores": BatchScores,
+    "cumulative-scores": CumulativeScores,
+    "score-changes": ScoreChanges,
+    "archive": Archiver,
+    "quarantine": Quarantine,
+    "upserts": PurchaseUpserts,
+    "daily-revenue": DailyRevenue,
+    "ingest-windows": IngestWindows,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that the arguments name."""
@@ -73,6 +88,12 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on the topic's new messages, keeping its tables in the folder."""
+    job = STREAM_JOBS[args.job]
+    job(open_topic(spark, args.topic), Folder(spark, args.folder) / args.job, _rules(args)).run()
+
+
 def _score_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the purchases in a folder of JSON files."""
     _deliver(score_json_files(spark, args.json_folder, _rules(args), args.layout), args.output)
@@ -110,7 +131,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 def _parser() -> argparse.ArgumentParser:
     topic = argparse.ArgumentParser(add_help=False)
     topic.add_argument("--topic", required=True, help="kafka://host:port/name, or a folder")
-    topic.add_argument("--folder", required=True, help="keeps the checkpoint and rejected rows")
+    topic.add_argument("--folder", required=True, help="keeps checkpoints and side tables")
 
     feed = argparse.ArgumentParser(add_help=False)
     source = feed.add_mutually_exclusive_group(required=True)
@@ -120,14 +141,14 @@ def _parser() -> argparse.ArgumentParser:
 
     table = argparse.ArgumentParser(add_help=False)
     table.add_argument("--database", required=True, help="a JDBC URL, or a folder")
-    table.add_argument("--table", default=JdbcScoreTable.name)
+    table.add_argument("--table", default=JdbcScoreTable.name, help="default: %(default)s")
     table.add_argument("--jdbc-class", help="needed if its jar comes from --jars or --packages")
     table.add_argument("--connections", type=int, default=JdbcScoreTable.connections)
     table.add_argument("--full-history", action="store_true", help="score the whole topic")
 
     rules = argparse.ArgumentParser(add_help=False)
-    rules.add_argument("--as-of", type=date.fromisoformat, default=AS_OF)
-    rules.add_argument("--date-format", default=DATE_FORMAT)
+    rules.add_argument("--as-of", type=date.fromisoformat, default=AS_OF, help="as yyyy-mm-dd")
+    rules.add_argument("--date-format", default=DATE_FORMAT, help="default: %(default)s")
     rules.add_argument("--null-score", type=int, help="the score of a missing metric")
     rules.add_argument("--rank-error", type=float, default=0.0, help="for approximate quartiles")
 
@@ -148,6 +169,9 @@ def _parser() -> argparse.ArgumentParser:
     daily = add("daily", _daily, feed, topic, table, rules)
     daily.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="in seconds")
 
+    stream = add("stream", _stream, topic, rules)
+    stream.add_argument("job", choices=STREAM_JOBS)
+
     score_files = add("score-files", _score_files, rules, output)
     score_files.add_argument("json_folder")
     score_files.add_argument("--layout", choices=["lines", "arrays", "mixed"], default="mixed")

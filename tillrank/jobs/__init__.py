@@ -1 +1 @@
-"""Batch jobs that read from one place and write to another, with every location a parameter."""
+"""The daily run, its two stages and the batch jobs, with every location a parameter."""

@@ -79,7 +79,8 @@ class CurrentScores:
 
     def take_over(self, stored: DataFrame) -> None:
         """Start from each customer's newest valid row in the append-only score table."""
-        self.merge(current_scores(stored), "take-over")
+        marks = {"previous_score": F.lit(None).cast("string"), "outcome": F.lit("inserted")}
+        self._table.start_from(current_scores(stored).withColumns(marks))
 
     def merge(self, scores: DataFrame, run_id: str | None = None) -> None:
         """Replace the rows of the scored customers whole. Nobody is removed."""

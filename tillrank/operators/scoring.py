@@ -7,6 +7,7 @@ observed values, never interpolated.
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,8 +76,9 @@ def score_populations(
     ``few_groups`` promises that the number of populations doesn't grow with the data.
     """
     metrics = with_metrics(totals, rules.as_of)
+    values = metrics.unpivot(by, list(METRICS), "metric", "value")
     side_by_side = (
-        cut_table(metrics, [by], few_groups=few_groups)
+        group_quantiles(values, [by, "metric"], "value", QUARTILES, few_groups=few_groups)
         .groupBy(by)
         .pivot("metric", list(METRICS))
         .agg(*(F.max(cut).alias(cut) for cut in QUARTILES))
@@ -97,17 +99,24 @@ def find_cuts(metrics: DataFrame, rank_error: float = 0.0) -> Cuts:
     return {name: cuts for name, cuts in zip(names, sketched, strict=True) if cuts}
 
 
-def cut_table(metrics: DataFrame, by: Sequence[str] = (), *, few_groups: bool = False) -> DataFrame:
-    """The exact cuts as rows of :data:`CUT_TABLE`, per population and metric that has a value."""
-    names = _metrics_in(metrics)
-    doubles = metrics.select(*by, *(F.col(name).cast("double") for name in names))
-    values = doubles.unpivot(list(by), names, "metric", "value")
-    few_groups = few_groups or not by
-    return group_quantiles(values, [*by, "metric"], "value", QUARTILES, few_groups=few_groups)
+def cut_table(metrics: DataFrame) -> DataFrame:
+    """One population's exact cuts as a row of :data:`CUT_TABLE` per metric, to show or to save."""
+    cuts = find_cuts(metrics)
+
+    def row(name: str) -> Column:
+        values = zip_longest(QUARTILES, cuts.get(name, ()))
+        return F.struct(
+            F.lit(name).alias("metric"),
+            F.count(name).alias("value_count"),
+            *(F.lit(value).cast("double").alias(cut) for cut, value in values),
+        )
+
+    rows = F.array(*map(row, _metrics_in(metrics)))
+    return metrics.agg(rows.alias("rows")).select(F.inline("rows"))
 
 
 def read_cuts(table: DataFrame) -> Cuts:
-    """The cuts in a saved :func:`cut_table` of one population."""
+    """The cuts in a saved :func:`cut_table`."""
     rows = table.take(len(METRICS) + 1)
     cuts = {row.metric: [row[cut] for cut in QUARTILES] for row in rows}
     if len(cuts) < len(rows):

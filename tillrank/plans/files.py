@@ -19,7 +19,7 @@ def json_files_to_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_from_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files' customers scored with unrounded spend and frequency counted by transaction id."""
-    return score_json_files(spark, export_folder(spark, data_dir)).select(
+    return score_json_files(spark, export_folder(spark, data_dir), layout="lines").select(
         "customer_id",
         "purchase_date",
         "total_price",
@@ -32,7 +32,7 @@ def rfm_from_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path that occurs in the files, with its inferred type."""
-    schema = infer_schema(json_texts(spark, export_folder(spark, data_dir)))
+    schema = infer_schema(json_texts(spark, export_folder(spark, data_dir), "lines"))
     columns = pa.schema({"field_path": pa.string(), "field_type": pa.string()})
     paths = pa.array(field_paths(schema), pa.struct(columns))
     return spark.createDataFrame(pa.Table.from_struct_array(paths))

@@ -93,7 +93,7 @@ def new_score_table(spark: SparkSession) -> Iterator[ScoreTable]:
 def embedded_database(spark: SparkSession, name: str) -> Iterator[str]:
     """The JDBC URL of a new Derby database in the memory of this session's JVM."""
     # Derby would otherwise write a log file to the working directory.
-    spark._jvm.java.lang.System.getProperties().setdefault("derby.stream.error.file", os.devnull)
+    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
     url = f"jdbc:derby:memory:{name}"
     connect(spark, f"{url};create=true", {}).close()
     try:

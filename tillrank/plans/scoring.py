@@ -45,9 +45,7 @@ def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact cuts of the three metrics; null for a metric that nobody has."""
-    metrics = spark.range(1).select(F.explode(F.lit(list(METRICS))).alias("metric"))
-    cuts = cut_table(purchase_metrics(spark, data_dir))
-    return metrics.join(cuts, "metric", "left").fillna({"value_count": 0})
+    return cut_table(purchase_metrics(spark, data_dir))
 
 
 def rfm_from_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,7 +116,8 @@ class JdbcScoreTable:
         rows = self.spark.read.jdbc(
             self.url, self.name, predicates=self._even_ranges(), properties=self._spark_options
         )
-        return rows.select(F.col(ROW_NUMBER).cast("bigint").alias(ROW_NUMBER), *SCORE_COLUMNS)
+        rows = rows.toDF(*map(str.lower, rows.columns))
+        return rows.select(F.col(ROW_NUMBER).cast("bigint"), *SCORE_COLUMNS)
 
     def definitions(self) -> dict[str, str]:
         """The column definitions of the score table and of its record of finished writes."""

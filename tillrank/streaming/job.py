@@ -42,7 +42,10 @@ def drain(
         .start()
     )
     stream_id.set_result(query.id)
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 class TopicJob(ABC):
