@@ -22,6 +22,8 @@ def start_session(shared_folder: Path) -> SparkSession:
         "spark.checkpoint.dir": str(shared_folder),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        # Makes any join that has lost its condition fail.
+        "spark.sql.crossJoin.enabled": "false",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",

@@ -2,7 +2,6 @@
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
-from operator import itemgetter
 
 import pytest
 
@@ -46,11 +45,16 @@ on_all_data = pytest.mark.parametrize("data", ["awkward", "small", "empty"])
 def runs(request, spark, data_dirs):
     """Runs the selected tests' plans a few at a time, as one alone leaves most cores idle."""
     cases = [test.callspec.params for test in request.session.items if "runs" in test.fixturenames]
+
+    def run(name: str, data: str):
+        session = spark.newSession()
+        if data == "awkward":
+            # Take the paths that are meant for tables too large to broadcast.
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        return PLANS[name](session, data_dirs[data])
+
     pool = ThreadPoolExecutor(4)
-    yield {
-        (name, data): pool.submit(PLANS[name], spark.newSession(), data_dirs[data])
-        for name, data in map(itemgetter("name", "data"), cases)
-    }
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 

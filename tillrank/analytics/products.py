@@ -37,7 +37,8 @@ def product_companions(baskets: DataFrame, k: int = 5, min_baskets: int = 2) ->
     confidence = F.col("baskets") / F.col("with_name")
     companion_share = F.col("with_companion") / baskets.select(F.count("*")).scalar()
     pairs = top_companions(baskets, k, min_baskets).join(holding.toDF("name", "with_name"), "name")
-    return look_up(pairs, holding.toDF("companion", "with_companion"), "companion").select(
+    companions = holding.toDF("companion", "with_companion")
+    return look_up(pairs, companions, "companion", costly_rows=True).select(
         "name",
         "companion_rank",
         "companion",

@@ -1,5 +1,6 @@
 """Scores from 1 to 4, and the three-digit code that joins them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -19,7 +20,8 @@ def quartile_score(
     Equal values get equal scores, which ``ntile`` wouldn't give them. Without a value or without
     cuts the last bucket applies, unless ``null_score`` says what a null value gets.
     """
-    q1, q2, q3 = cuts or (None, None, None)
+    # Null cuts would fold the score to a constant, and a join on the code into a cross join.
+    q1, q2, q3 = cuts or [-math.inf] * 3
     bucket = F.when(value <= q1, 1).when(value <= q2, 2).when(value <= q3, 3).otherwise(4)
     score = bucket if higher_is_better else 5 - bucket
     return score if null_score is None else F.when(value.isNull(), null_score).otherwise(score)

@@ -2,7 +2,8 @@
 
 The models learn from the latest stretch whose outcome is known: customers as they were one horizon
 before the cutoff, and what they did up to it. Nothing after the cutoff has any influence, so later
-purchases can be used to assess the predictions, which come with them side by side.
+purchases can be used to assess the predictions, which come with them side by side. A stretch that
+is unlike the next, say because of a big sale, misleads them.
 """
 
 from datetime import date, timedelta

@@ -52,7 +52,7 @@ def recommend(
     chosen = customers.join(proposals, "customer_id", "left").select(
         "customer_id", best.alias("position", "product_no")
     )
-    return look_up(chosen, numbers, "product_no").select(
+    return look_up(chosen, numbers, "product_no", costly_rows=True).select(
         "customer_id", (F.col("position") + 1).alias("suggestion_rank"), "name"
     )
 
@@ -76,7 +76,7 @@ def _companion_lists(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per ``product_no``, its ``sales`` and its few ``companions`` with their shared baskets."""
     numbers = catalogue.select(F.col("name").alias("companion"), "product_no")
     lists = (
-        look_up(pairs, numbers, "companion")
+        look_up(pairs, numbers, "companion", costly_rows=True)
         .groupBy("name")
         .agg(F.collect_list(F.struct("product_no", "baskets")).alias("companions"))
     )

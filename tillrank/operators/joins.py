@@ -14,7 +14,9 @@ from tillrank.storage import materialize
 HOT_SHARE = 0.005
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, costly_rows: bool = False
+) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a stored ``table`` with few rows per key.
 
     The table is broadcast if its files are within ``spark.sql.autoBroadcastJoinThreshold``. If they
@@ -23,10 +25,13 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        costly_rows: Whether it is cheaper to store ``rows`` than to compute them a second time.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
+    if costly_rows:
+        rows = materialize(rows, "rows")
     frequent = rows.select(F.hash(key).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
     is_hot = F.hash(key).isin(frequent)
     salts = 4 * shuffle_partitions(rows.sparkSession)

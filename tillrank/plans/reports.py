@@ -80,9 +80,9 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line items priced far from their product's usual price."""
-    return products.price_outliers(purchase_lines(spark, data_dir, names=True)).select(
-        "transaction_id", "item_no", "customer_id", "name", "price", "quantity", "median_price"
-    )
+    shown = ("transaction_id", "item_no", "customer_id", "name", "price", "quantity")
+    lines = purchase_lines(spark, data_dir, names=True).select(*shown)
+    return products.price_outliers(lines).select(*shown, "median_price")
 
 
 def product_companions(spark: SparkSession, data_dir: str) -> DataFrame:

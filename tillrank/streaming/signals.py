@@ -57,9 +57,8 @@ class ScoreTagger(TopicJob):
     def store(self, batch: Batch) -> None:
         days_away = F.datediff("purchase_day", "last_day")
         is_comeback = (F.col("rfm_score").startswith("1") & (days_away > 0)).eqNullSafe(True)
-        tagged = look_up(batch.rows, self.codes, "customer_id", "left").withColumns(
-            {"days_away": days_away, "is_comeback": is_comeback}
-        )
+        coded = look_up(batch.rows, self.codes, "customer_id", "left", costly_rows=True)
+        tagged = coded.withColumns({"days_away": days_away, "is_comeback": is_comeback})
         self.tagged.append(tagged, batch.write_id)
 
 
