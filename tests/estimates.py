@@ -181,8 +181,10 @@ def check_lifetime_values(result: DataFrame, data_dir: Path) -> None:
         SELECT customer_id, count(DISTINCT purchase_day) - 1 AS repeat_visits,
                ({AS_OF} - min(purchase_day))::INTEGER AS days_known,
                ({AS_OF} - max(purchase_day))::INTEGER AS days_diff
-        FROM {PURCHASE_LINES}
-        WHERE customer_id IS NOT NULL AND purchase_day BETWEEN DATE '1970-01-02' AND {AS_OF}
+        FROM (
+            FROM {PURCHASE_LINES} WHERE customer_id IS NOT NULL AND purchase_day <= {AS_OF}
+            QUALIFY rank() OVER (PARTITION BY customer_id ORDER BY purchase_day = '1970-01-01') = 1
+        )
         GROUP BY customer_id"""
     rows = assert_columns_match(result, data_dir, exact)
     assert rows.active_probability.between(0, 1).all()

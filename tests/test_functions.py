@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from tests.support import frame, item, rows_of
 from tillrank.functions.dates import midnight_utc, parse_day, utc_day
 from tillrank.functions.json_text import is_json, json_kind, parse_basket
-from tillrank.functions.money import basket_total, sum_of_amounts, to_cents
+from tillrank.functions.money import as_double, basket_total, sum_of_amounts, to_cents
 from tillrank.functions.ranks import block_of, ceil_share
-from tillrank.schemas import BASKET
+from tillrank.operators.lines import line_items
+from tillrank.operators.totals import customer_totals
+from tillrank.schemas import BASKET, PURCHASES
 
 
 def apply(spark, function, values, data_type="string") -> list:
@@ -61,12 +63,32 @@ def test_the_quick_sum_equals_decimal_arithmetic_around_half_cents_of_every_size
 
     rows += [(-4, None), (-4, math.nan), (-4, -math.inf), (-1, math.nan)]
     sums = frame(spark, rows, "key int, gross double").groupBy("key")
-    assert dict(rows_of(sums.agg(sum_of_amounts(F.col("gross"))))) == {**expected, -4: None}
+    assert dict(rows_of(sums.agg(sum_of_amounts(F.col("gross"))["exact"]))) == {
+        **expected,
+        -4: None,
+    }
 
 
 def test_a_basket_total_rounds_each_item_and_skips_those_without_an_amount(spark):
     baskets = [[item(0.125), item(0.125), None, item(None)], [item(math.inf)], [], None]
-    assert apply(spark, basket_total, baskets, BASKET) == [Decimal("0.26"), None, None, None]
+    totals = [{"exact": Decimal("0.26"), "excess": None}, None, None, None]
+    assert apply(spark, basket_total, baskets, BASKET) == totals
+
+
+def test_no_finite_amount_is_too_large_to_count(spark):
+    prices = [[2e16], [1e26], [1e27, 0.5], [1e300, 0.25, -1e300], [9e25, 0.01, -8e25, -1e25]]
+    expected = [2e16, 1e26, 1e27, 0.25, 0.01]
+    baskets = [[*map(item, own), item(math.inf)] for own in prices]
+    assert apply(spark, lambda basket: as_double(basket_total(basket)), baskets, BASKET) == expected
+
+    purchases = frame(spark, [(n, str(n), None, own) for n, own in enumerate(baskets)], PURCHASES)
+    lines = line_items(purchases)
+    assert rows_of(lines.where("item_no = 1"), "transaction_id", as_double("amount")) == [
+        (number, own[0]) for number, own in enumerate(prices)
+    ]
+    for rounded, count in ((True, 5), (False, 4)):
+        spends = rows_of(customer_totals(lines, rounded=rounded), "customer_id", as_double("spend"))
+        assert [spend for _, spend in spends[:count]] == expected[:count]
 
 
 def test_a_mistyped_item_field_is_null_by_itself(spark):

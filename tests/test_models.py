@@ -128,3 +128,15 @@ def test_the_control_group_depends_on_the_seed_and_not_on_the_partitioning(spark
     control = chosen(scored, 1)
     assert len(control) == 7
     assert control == chosen(scored.repartition(3), 1) != chosen(scored, 2)
+
+
+def test_no_date_is_too_early_for_a_lifetime_value(spark):
+    days = {"old": ["06/01/1969"], "undated": ["01/01/1970"], "both": ["01/01/1970", "08/20/2024"]}
+    purchases = [(1, who, day, [item(5.0)]) for who, own in days.items() for day in own]
+    values = lifetime_values(line_items(frame(spark, purchases, PURCHASES)))
+    figures = "customer_id", "repeat_visits", "days_known", "paid_spend"
+    assert rows_of(values.where("lifetime_value >= 0"), *figures) == [
+        ("both", 0, 6, 10.0),
+        ("old", 0, 20_175, 5.0),
+        ("undated", 0, 19_961, 5.0),
+    ]

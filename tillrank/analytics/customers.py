@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillrank.functions.money import sum_of_amounts, total
-from tillrank.functions.ranks import whole_quotient
+from tillrank.functions.money import as_double, money, plus, sum_of_amounts, times, total
+from tillrank.functions.ranks import block_of, whole_quotient
 from tillrank.operators.joins import look_up
 from tillrank.operators.lines import dated
 from tillrank.operators.ordered import accumulate
@@ -49,19 +49,22 @@ def spend_concentration(totals: DataFrame) -> DataFrame:
     Customers with the same spend form a stretch of the ranking. Each stretch reports the
     percentages whose last customer lies within it.
     """
-    spend, tied = F.col("spend"), F.col("count")
+    spend, tied = as_double("spend"), F.col("count")
+    parts = {part: (F.sum, times("spend", tied)[part]) for part in ("exact", "excess")}
     stretches = accumulate(
-        known_customers(totals).where(spend > 0).groupBy(spend).count(),
+        known_customers(totals).where(spend > 0).groupBy("spend").count(),
         [],
-        -spend,
-        {"rank": (F.sum, tied), "running": (F.sum, spend * tied)},
+        F.struct(-spend, -F.col("spend.exact")),
+        {"rank": (F.sum, tied), **parts},
+        block=block_of(-spend),
         overall=True,
     )
     rank, everyone = F.col("rank"), F.col("rank_overall")
     first_percent = whole_quotient((rank - tied) * 100, everyone) + 1
     last_percent = whole_quotient(rank * 100, everyone)
     customers = whole_quotient(F.col("top_percent") * everyone + 99, 100)
-    their_spend = (F.col("running") - (rank - customers) * spend).cast("double")
+    their_spend = as_double(plus(money(*map(F.col, parts)), times("spend", customers - rank)))
+    all_spend = as_double(money(*(F.col(f"{part}_overall") for part in parts)))
     return (
         stretches.where(first_percent <= last_percent)
         .withColumn("top_percent", F.explode(F.sequence(first_percent, last_percent)))
@@ -69,8 +72,8 @@ def spend_concentration(totals: DataFrame) -> DataFrame:
             F.col("top_percent").cast("int"),
             customers.alias("customers"),
             their_spend.alias("spend"),
-            (their_spend / F.col("running_overall").cast("double")).alias("spend_share"),
-            spend.cast("double").alias("min_spend"),
+            (their_spend / all_spend).alias("spend_share"),
+            spend.alias("min_spend"),
         )
     )
 

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillrank.functions.money import sum_of_amounts, total, total_or_zero
+from tillrank.functions.money import plus, sum_of, sum_of_amounts, times, total_or_zero
 from tillrank.operators.lines import dated
 from tillrank.operators.scoring import (
     Cuts,
@@ -50,7 +50,7 @@ def score_snapshots(
         F.lead(since).over(history).alias("until"),
         F.max("last_day").over(history).alias("last_day"),
         F.sum("frequency").over(history).alias("frequency"),
-        F.sum("spend").over(history).alias("spend"),
+        sum_of("spend", history).alias("spend"),
     )
     valid = F.filter(
         F.array(*snapshots), lambda day: (since <= day) & (until.isNull() | (day < until))
@@ -74,7 +74,7 @@ def migration_matrix(
 
     after = score_totals(_in_period(totals, "after"), rules)
     earlier_cuts = find_cuts(with_metrics(_in_period(totals, "before"), start), rules.rank_error)
-    growth = F.zeroifnull("after.spend") - F.zeroifnull("before.spend")
+    growth = plus("after.spend", times("before.spend", -1))
     before = after.select(F.col("rfm_score").alias("to_score"), growth.alias("growth"), "before.*")
     both = apply_cuts(with_metrics(before, start), earlier_cuts, rules.null_score)
 
@@ -82,7 +82,7 @@ def migration_matrix(
     share = F.col("customers") / F.sum("customers").over(Window.partitionBy("from_score"))
     return (
         both.groupBy(from_score.alias("from_score"), "to_score")
-        .agg(F.count("*").alias("customers"), total("growth").alias("period_spend"))
+        .agg(F.count("*").alias("customers"), total_or_zero("growth").alias("period_spend"))
         .select("from_score", "to_score", "customers", share.alias("share"), "period_spend")
     )
 

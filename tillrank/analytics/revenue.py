@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillrank.functions.dates import month_name
-from tillrank.functions.money import sum_of_amounts, total
+from tillrank.functions.money import as_double, sum_of, sum_of_amounts, total
 from tillrank.operators.lines import with_basket_figures, with_purchase_day
 from tillrank.rules import DATE_FORMAT
 
@@ -47,7 +47,7 @@ def revenue_by_period(lines: DataFrame) -> DataFrame:
     per_day = (
         per_customer.withColumns(opens)
         .groupBy("purchase_day")
-        .agg(*counts, F.sum("spend").alias("spend"), *(F.count_if(c).alias(c) for c in opens))
+        .agg(*counts, sum_of("spend").alias("spend"), *(F.count_if(c).alias(c) for c in opens))
     )
 
     shares = (
@@ -71,7 +71,7 @@ def basket_quantiles(
 ) -> DataFrame:
     """Quantiles of basket value per month and over ``all``, with ranks off by 1/``accuracy``."""
     baskets = with_basket_figures(with_purchase_day(purchases, date_format)).select(
-        F.col("basket_total").cast("double").alias("value"),
+        as_double("basket_total").alias("value"),
         F.explode(
             F.when(
                 F.col("purchase_day").isNotNull(),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillrank.functions.money import sum_of_amounts, total
+from tillrank.functions.money import as_double, sum_of_amounts, total
 from tillrank.functions.ranks import ceil_share
 from tillrank.functions.scores import SCORE_DIGITS
 from tillrank.operators.joins import look_up
@@ -108,6 +108,7 @@ def lapsed_top_spenders(
     named = lines.select("customer_id", "name", "gross")
     their_lines = look_up(named, audience.select("customer_id"), "customer_id", "left_semi")
     priced = _spend_per_product(their_lines).dropna(subset="product_spend")
+    priced = priced.withColumn("product_spend", as_double("product_spend"))
     favourites = top_k(priced, ["customer_id"], [F.desc("product_spend"), "name"], 1, "rank")
     return audience.join(favourites, "customer_id", "left").select(
         "customer_id",
@@ -115,7 +116,7 @@ def lapsed_top_spenders(
         "days_diff",
         "total_price",
         F.col("name").alias("top_product"),
-        F.col("product_spend").cast("double").alias("top_product_spend"),
+        F.col("product_spend").alias("top_product_spend"),
     )
 
 

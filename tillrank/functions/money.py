@@ -3,77 +3,132 @@
 A line's *gross* is the double product of its quantity and price, and its *amount* is that rounded
 to cents. Sums of amounts are exact: a sum of doubles depends on the order of the rows, and would
 give customers with the same spend different scores.
+
+No decimal holds every double, so a value of :data:`tillrank.schemas.MONEY` has two parts. ``exact``
+sums the amounts below 10^26, which leaves room for ten billion of the largest. ``excess`` sums those
+beyond as doubles. The value is null if there is no amount.
 """
 
+import math
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from tillrank.schemas import AMOUNT, SPEND
+from tillrank.functions.ranks import whole_quotient
+from tillrank.schemas import AMOUNT, MONEY, SPEND
 
 # Below this size a half cent has at most 15 digits, which doubles always tell apart.
 _HALF_CENTS_EXACT_BELOW = 1e12
+_UNROUNDED_EXACT_BELOW = 1e22
 
-# Amounts are summed in lots of this many cents, plus a remainder.
-_LOT = 1_000_000
+# Cents are summed in four groups of seven digits. A usual amount has only the lower two.
+_GROUP = 10**7
 
 
 def to_cents(gross: Column) -> Column:
     """Round a double as it prints to a decimal of cents, halves away from zero: 1.005 gives 1.01.
 
-    The result is null for values that aren't finite or have more than 26 digits before the point.
+    This is the ``exact`` part of :func:`amount_of`, and null from 10^26 on.
     """
     return gross.try_cast(AMOUNT)
 
 
+def money(exact: Column, excess: Column) -> Column:
+    """The money with these two parts."""
+    parts = F.struct(exact.alias("exact"), excess.alias("excess"))
+    return F.when(exact.isNotNull() | excess.isNotNull(), parts)
+
+
+def amount_of(gross: Column) -> Column:
+    """A line's amount as money; null unless its gross is finite."""
+    parts = F.struct(to_cents(gross).cast(SPEND).alias("exact"), _excess(gross).alias("excess"))
+    return F.when(F.abs(gross) < math.inf, parts)
+
+
+def as_double(value: Column | str) -> Column:
+    """Money as a double."""
+    exact, excess = _parts(value)
+    return F.when(excess.isNull(), exact.cast("double")).otherwise(F.zeroifnull(exact) + excess)
+
+
+def times(value: Column | str, count: Column | int) -> Column:
+    """Money multiplied by a whole number."""
+    return money(*(part * count for part in _parts(value)))
+
+
+def plus(one: Column | str, other: Column | str) -> Column:
+    """The sum of two values of money, skipping nulls."""
+    return money(*(F.coalesce(a + b, a, b) for a, b in zip(_parts(one), _parts(other), strict=True)))
+
+
+def sum_of(value: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function: the sum of money."""
+    sums = (F.sum(part) for part in _parts(value))
+    return money(*(part if over is None else part.over(over) for part in sums))
+
+
 def sum_of_amounts(gross: Column) -> Column:
-    """Aggregate: ``sum(to_cents(gross))`` on primitive numbers, for sums over all line items.
+    """Aggregate: ``sum_of(amount_of(gross))`` on primitive numbers, for sums over all line items.
 
     Printing each double and adding decimals would take longer than reading the line does. But a
     double prints as at least some half cent exactly when it is at least the double nearest to that,
-    so a comparison rounds it. Lots and remainders are then summed apart, which is exact for totals
-    of up to 19 digits and for trillions of lines.
+    so a comparison rounds it. Groups of digits are then summed apart, as integers.
     """
     size = F.abs(gross)
     below = F.floor(size * 100)
     rounded = below + (size >= (below + 0.5) / 100).cast("bigint")
     quickly, slowly = rounded * F.signum(gross).cast("bigint"), to_cents(gross) * 100
     is_usual = size < _HALF_CENTS_EXACT_BELOW
-    remainder = F.when(is_usual, quickly % _LOT).otherwise((slowly % _LOT).cast("bigint"))
-    lots = F.when(is_usual, (quickly - quickly % _LOT) / _LOT).otherwise(
-        ((slowly - slowly % _LOT) / _LOT).cast("double")
-    )
-    cents = F.sum(lots).cast("decimal(30, 0)") * _LOT + F.sum(remainder)
-    return (cents * Decimal("0.01")).cast(SPEND)
+    upper = F.when(is_usual, 0).otherwise(whole_quotient(slowly, _GROUP**2))
+    lower = F.when(is_usual, quickly).otherwise((slowly % _GROUP**2).cast("bigint"))
+    cents = F.lit(0).cast("decimal(38, 0)")
+    for half in (upper, lower):
+        for group in (whole_quotient(half, _GROUP), half % _GROUP):
+            cents = cents * _GROUP + F.sum(group)
+    return money((cents * Decimal("0.01")).cast(SPEND), F.sum(_excess(gross)))
 
 
 def unrounded_sum(quantity: Column, price: Column) -> Column:
-    """Aggregate: the exact sum of quantity times price, with prices taken to six decimals."""
-    return F.sum(quantity * price.try_cast("decimal(22, 6)"))
+    """Aggregate: the sum of quantity times price as money, with prices taken to six decimals.
+
+    The further decimals leave ``exact`` room for products below 10^22.
+    """
+    gross = quantity * price
+    fits = F.greatest(F.abs(gross), F.abs(price)) < _UNROUNDED_EXACT_BELOW
+    return money(
+        F.sum(F.when(fits, quantity * price.try_cast("decimal(28, 6)"))),
+        F.sum(F.when(~fits & (F.abs(gross) < math.inf), gross)),
+    )
 
 
 def item_amounts(basket: Column) -> Column:
     """The amount of every element of a basket. The items' names aren't read."""
     return F.zip_with(
-        basket["quantity"], basket["price"], lambda quantity, price: to_cents(quantity * price)
+        basket["quantity"], basket["price"], lambda quantity, price: amount_of(quantity * price)
     )
 
 
 def basket_total(basket: Column) -> Column:
-    """The exact sum of a basket's amounts; null if it has none."""
-    return F.aggregate(
-        item_amounts(basket),
-        F.lit(None).cast(SPEND),
-        lambda so_far, amount: F.coalesce(so_far + amount, so_far, amount),
-    )
+    """The sum of a basket's amounts as money."""
+    return F.aggregate(item_amounts(basket), F.lit(None).cast(MONEY), plus)
 
 
-def total(amount: Column | str) -> Column:
-    """Aggregate: the exact sum of decimal amounts, shown as a double; null if there is none."""
-    return F.sum(amount).cast("double")
+def total(value: Column | str) -> Column:
+    """Aggregate: the sum of money, shown as a double; null if there is none."""
+    return as_double(sum_of(value))
 
 
-def total_or_zero(amount: Column | str) -> Column:
+def total_or_zero(value: Column | str) -> Column:
     """Aggregate: like :func:`total`, but 0 if there is no amount."""
-    return F.coalesce(total(amount), F.lit(0.0))
+    return F.coalesce(total(value), F.lit(0.0))
+
+
+def _excess(gross: Column) -> Column:
+    """A finite gross that is too large for :func:`to_cents`. It has no fraction to round."""
+    return F.when((F.abs(gross) >= 1e26) & (F.abs(gross) < math.inf), gross)
+
+
+def _parts(value: Column | str) -> tuple[Column, Column]:
+    value = F.col(value) if isinstance(value, str) else value
+    return value["exact"], value["excess"]

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillrank.functions.money import sum_of_amounts
+from tillrank.functions.money import sum_of_amounts, total
 from tillrank.operators.lines import dated
 from tillrank.operators.totals import known_customers
 
@@ -41,11 +41,11 @@ def histories(lines: DataFrame, cutoffs: Sequence[date], horizon: int) -> DataFr
             F.min(F.when(past, age)).alias("days_diff"),
             F.max(F.when(past, age)).alias("tenure"),
             F.sum(F.when(past, F.col("lines"))).alias("frequency"),
-            F.sum(F.when(past, F.col("spend"))).cast("double").alias("total_price"),
+            total(F.when(past, F.col("spend"))).alias("total_price"),
             F.count_if(past).alias("visits"),
             *recent,
             F.bool_or(following).alias("bought_again"),
-            F.sum(F.when(following, F.col("spend"))).cast("double").alias("later_spend"),
+            total(F.when(following, F.col("spend"))).alias("later_spend"),
         )
         .where(F.col("visits") > 0)
     )

@@ -14,17 +14,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillrank.functions.money import as_double, total_or_zero
 from tillrank.models.history import purchase_days
 from tillrank.models.likelihood import log_gamma, maximize_likelihood
 from tillrank.rules import AS_OF
 from tillrank.storage import materialize
 
-# What some tills write for an unknown date. As a first visit it would make a regular look idle.
+# What some tills write for an unknown date.
 PLACEHOLDER_DAY = date(1970, 1, 1)
 
 
 def lifetime_values(
-    lines: DataFrame, as_of: date = AS_OF, annual_discount: float = 0.1
+    lines: DataFrame,
+    as_of: date = AS_OF,
+    annual_discount: float = 0.1,
+    placeholder: date | None = PLACEHOLDER_DAY,
 ) -> DataFrame:
     """Fit both models and value every customer who had bought by ``as_of``.
 
@@ -33,7 +37,7 @@ def lifetime_values(
         ``discounted_visits`` still to come, the expected ``visit_value``, and the product of the
         last two, ``lifetime_value``.
     """
-    summaries = materialize(visit_summaries(lines, as_of), "summaries")
+    summaries = materialize(visit_summaries(lines, as_of, placeholder), "summaries")
     fitted = {**fit_visits(summaries), **fit_spend(summaries)}
     visits_if_active = _visits_if_active(daily_discount=math.log1p(annual_discount) / 365)
     return (
@@ -46,24 +50,28 @@ def lifetime_values(
     )
 
 
-def visit_summaries(lines: DataFrame, as_of: date) -> DataFrame:
+def visit_summaries(lines: DataFrame, as_of: date, placeholder: date | None) -> DataFrame:
     """All that the models need to know of a customer. A visit is a day with a purchase.
 
     ``days_known`` and ``days_diff`` run from the first and the last visit to ``as_of``.
     ``paid_visits`` counts the visits with a positive spend, and ``paid_spend`` sums them.
+
+    As a first visit, the ``placeholder`` day would make a regular look idle. So its spend counts,
+    but it times only the customers who have no other day.
     """
-    paid = F.when(F.col("spend") > 0, F.col("spend"))
+    paid = F.when(as_double("spend") > 0, F.col("spend"))
     day = F.col("purchase_day")
+    timed = F.nullif(day, F.lit(placeholder).cast("date"))
     return (
         purchase_days(lines)
-        .where((day > PLACEHOLDER_DAY) & (day <= as_of))
+        .where(day <= as_of)
         .groupBy("customer_id")
         .agg(
-            (F.count("*") - 1).alias("repeat_visits"),
-            F.datediff(F.lit(as_of), F.min("purchase_day")).alias("days_known"),
-            F.datediff(F.lit(as_of), F.max("purchase_day")).alias("days_diff"),
+            F.greatest(F.count(timed) - 1, F.lit(0)).alias("repeat_visits"),
+            F.datediff(F.lit(as_of), F.coalesce(F.min(timed), F.min(day))).alias("days_known"),
+            F.datediff(F.lit(as_of), F.coalesce(F.max(timed), F.min(day))).alias("days_diff"),
             F.count(paid).alias("paid_visits"),
-            F.zeroifnull(F.sum(paid)).cast("double").alias("paid_spend"),
+            total_or_zero(paid).alias("paid_spend"),
         )
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillrank.functions.money import sum_of, times
 from tillrank.operators.lines import with_basket_figures, with_purchase_day
 from tillrank.rules import DEFAULT_RULES, ScoringRules
 
@@ -34,6 +35,6 @@ def purchase_totals(screened: DataFrame) -> DataFrame:
         .agg(
             F.max("purchase_day").alias("last_day"),
             F.sum("copies").alias("frequency"),
-            F.sum(F.col("basket_total") * F.col("copies")).alias("spend"),
+            sum_of(times("basket_total", F.col("copies"))).alias("spend"),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillrank.functions.dates import parse_day
 from tillrank.functions.json_text import evaluated_once, parse_basket
-from tillrank.functions.money import basket_total, to_cents
+from tillrank.functions.money import amount_of, basket_total
 from tillrank.rules import DATE_FORMAT
 
 
@@ -62,7 +62,7 @@ def line_items(
         (F.col("position") + 1).alias("item_no"),
         "item.*",
         gross.alias("gross"),
-        to_cents(gross).alias("amount"),
+        amount_of(gross).alias("amount"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillrank.functions.dates import midnight_utc
 from tillrank.functions.json_text import compact_json, evaluated_once, parse_purchase, utf8_text
-from tillrank.functions.money import item_amounts
+from tillrank.functions.money import as_double, item_amounts
 from tillrank.operators.lines import line_items, with_purchase_day
 from tillrank.rules import DATE_FORMAT
 
@@ -73,7 +73,7 @@ def message_line_table(
         "quantity",
         "customer_id",
         midnight_utc("purchase_day").alias("purchase_date"),
-        F.col("amount").cast("double"),
+        as_double("amount").alias("amount"),
         *(column.alias(name) for name, column in extra.items()),
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.functions.dates import midnight_utc, utc_day
-from tillrank.functions.money import sum_of_amounts, unrounded_sum
+from tillrank.functions.money import as_double, sum_of, sum_of_amounts, unrounded_sum
 from tillrank.operators.joins import look_up
 from tillrank.rules import AS_OF
 
@@ -63,7 +63,7 @@ def merge_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return totals.groupBy(*by, "customer_id").agg(
         F.max("last_day").alias("last_day"),
         F.sum("frequency").alias("frequency"),
-        F.sum("spend").alias("spend"),
+        sum_of("spend").alias("spend"),
     )
 
 
@@ -73,7 +73,7 @@ def with_metrics(totals: DataFrame, as_of: date | Column = AS_OF) -> DataFrame:
         {
             "purchase_date": midnight_utc("last_day"),
             "days_diff": F.datediff(F.lit(as_of), "last_day"),
-            "total_price": F.col("spend").cast("double"),
+            "total_price": as_double("spend"),
         }
     )
 

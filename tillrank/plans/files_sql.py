@@ -3,6 +3,7 @@
 from tillrank.plans.inputs_sql import (
     INTEGER_TYPES,
     NUMBER_TYPES,
+    UNROUNDED_AMOUNT,
     lines_of,
     record_fields,
     record_id,
@@ -25,7 +26,7 @@ JSON_FILES_TO_LINE_ITEMS = f"""
 """
 
 _UNROUNDED_LINES = f"""(
-    SELECT * REPLACE (quantity * TRY_CAST(price::VARCHAR AS DECIMAL(22, 6)) AS amount) FROM {_LINES}
+    SELECT * REPLACE ({UNROUNDED_AMOUNT} AS amount) FROM {_LINES}
 )"""
 RFM_FROM_JSON_FILES = f"""
     SELECT customer_id, purchase_date, total_price,

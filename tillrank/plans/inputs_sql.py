@@ -22,12 +22,34 @@ def valid_day(text: str) -> str:
 
 
 def amount(quantity: str, price: str) -> str:
-    """Quantity times price, printed and rounded to cents."""
-    return f"TRY_CAST(({quantity} * {price})::DOUBLE::VARCHAR AS DECIMAL(28, 2))"
+    """Quantity times price, printed and rounded to cents. From 10^16 on, doubles are whole."""
+    gross = f"({quantity} * {price})::DOUBLE"
+    return f"""
+        CASE WHEN abs({gross}) < 1e16 THEN TRY_CAST({gross}::VARCHAR AS DECIMAL(20, 2))::VARCHAR::DOUBLE
+             WHEN isfinite({gross}) THEN {gross} END"""
+
+
+UNROUNDED_AMOUNT = """
+    CASE WHEN abs(price) < 1e16
+         THEN (quantity * TRY_CAST(price::VARCHAR AS DECIMAL(22, 6)))::VARCHAR::DOUBLE
+         WHEN isfinite(quantity * price) THEN quantity * price END"""
+
+
+def exact_total(values: str) -> str:
+    """The sum of a list of doubles as they print, but of those from 10^26 on as doubles."""
+    return f"""list_sum([
+        list_sum([TRY_CAST(x::VARCHAR AS DECIMAL(32, 6)) FOR x IN {values}])::VARCHAR::DOUBLE,
+        list_sum([x FOR x IN {values} IF abs(x) >= 1e26])
+    ])"""
+
+
+def exact_sum(value: str, window: str = "") -> str:
+    """:func:`exact_total` as an aggregate, or over a window."""
+    return exact_total(f"(list({value}) {window and 'OVER'} {window})")
 
 
 def basket_total(basket: str) -> str:
-    return f"list_sum([{amount('item.quantity', 'item.price')} FOR item IN {basket}])"
+    return exact_total(f"[{amount('item.quantity', 'item.price')} FOR item IN {basket}]")
 
 
 def typed_basket(text: str) -> str:
@@ -82,8 +104,8 @@ def metrics_of(lines: str, population: str = "0", counted: str = "customer_id")
                max(purchase_day)::TIMESTAMP AS purchase_date,
                ({AS_OF} - max(purchase_day))::INTEGER AS days_diff,
                count({counted}) AS frequency,
-               sum(amount) AS spend,
-               sum(amount)::DOUBLE AS total_price
+               {exact_sum("amount")} AS spend,
+               {exact_sum("amount")} AS total_price
         FROM {lines} GROUP BY ALL
     )"""
 

@@ -7,6 +7,7 @@ from tillrank.plans.inputs_sql import (
     PURCHASE_METRICS,
     PURCHASE_SCORES,
     basket_total,
+    exact_sum,
     valid_day,
 )
 
@@ -16,7 +17,7 @@ RFM_SEGMENT_CUBE = f"""
            coalesce(frequency_score, 0) AS frequency_score,
            coalesce(monetary_score, 0) AS monetary_score,
            count(*) AS customers, count(*) / (SELECT count(*) FROM scores) AS customer_share,
-           sum(frequency)::BIGINT AS line_count, sum(spend)::DOUBLE AS total_price,
+           sum(frequency)::BIGINT AS line_count, {exact_sum("spend")} AS total_price,
            avg(days_diff) AS mean_days, quantile_disc(spend, 0.5)::DOUBLE AS median_spend
     FROM scores GROUP BY CUBE ({DIGITS}) HAVING count(*) > 0
 """
@@ -37,7 +38,7 @@ SEGMENT_TOP_PRODUCTS = f"""
     ),
     products AS (
         SELECT rfm_score, in_segment, everyone, name, count(DISTINCT customer_id) AS buyers,
-               sum(amount)::DOUBLE AS revenue
+               {exact_sum("amount")} AS revenue
         FROM {PURCHASE_LINES} JOIN scores USING (customer_id) WHERE name IS NOT NULL GROUP BY ALL
     )
     SELECT rfm_score,
@@ -52,10 +53,10 @@ WINBACK_AUDIENCE = f"""
     SELECT customer_id, rfm_score, days_diff, total_price, top_product, top_product_spend
     FROM {PURCHASE_SCORES}
     LEFT JOIN (
-        SELECT customer_id, name AS top_product, sum(amount)::DOUBLE AS top_product_spend
+        SELECT customer_id, name AS top_product, {exact_sum("amount")} AS top_product_spend
         FROM {PURCHASE_LINES} WHERE name IS NOT NULL AND amount IS NOT NULL
         GROUP BY customer_id, name
-        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY sum(amount) DESC, name) = 1
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {exact_sum("amount")} DESC, name) = 1
     ) USING (customer_id)
     WHERE monetary_score = 4 AND recency_score <= 2 AND spend IS NOT NULL AND days_diff IS NOT NULL
 """
@@ -76,7 +77,7 @@ SPEND_CONCENTRATION = f"""
            running / everything AS spend_share, total_price AS min_spend
     FROM (
         SELECT total_price, row_number() OVER best_first AS place, count(*) OVER () AS n,
-               sum(spend) OVER best_first AS running, sum(spend) OVER () AS everything
+               {exact_sum("spend", "best_first")} AS running, {exact_sum("spend", "()")} AS everything
         FROM {PURCHASE_METRICS} WHERE customer_id IS NOT NULL AND spend > 0
         WINDOW best_first AS (ORDER BY spend DESC, customer_id)
     )
@@ -86,7 +87,7 @@ SPEND_CONCENTRATION = f"""
 COHORT_RETENTION = f"""
     SELECT cohort_month, date_diff('month', cohort_month, purchase_day)::INTEGER AS months_since,
            count(DISTINCT customer_id) AS active_customers, cohort_size,
-           active_customers / cohort_size AS retention, sum(amount)::DOUBLE AS revenue
+           active_customers / cohort_size AS retention, {exact_sum("amount")} AS revenue
     FROM (
         SELECT *, count(DISTINCT customer_id) OVER (PARTITION BY cohort_month) AS cohort_size
         FROM (
@@ -119,7 +120,7 @@ PURCHASE_GAPS = f"""
 REVENUE_ROLLUP = f"""
     SELECT period[1] AS grain, period[2] AS period_name,
            count(*) FILTER (item_no = 1) AS purchase_count, count(*) AS line_count,
-           sum(quantity)::BIGINT AS units, sum(amount)::DOUBLE AS revenue,
+           sum(quantity)::BIGINT AS units, {exact_sum("amount")} AS revenue,
            count(DISTINCT customer_id) AS customers
     FROM (
         SELECT *, unnest([

@@ -12,6 +12,7 @@ from tillrank.plans.inputs_sql import (
     basket_total,
     bucket,
     cuts_of,
+    exact_sum,
     lines_of,
     metrics_of,
     scores_of,
@@ -112,7 +113,7 @@ SCORE_MIGRATION_MATRIX = f"""
     SELECT coalesce(earlier.rfm_score, 'new') AS from_score, later.rfm_score AS to_score,
            count(*) AS customers,
            count(*) / sum(count(*)) OVER (PARTITION BY from_score) AS share,
-           coalesce(sum(since.spend), 0)::DOUBLE AS period_spend
+           coalesce({exact_sum("since.spend")}, 0)::DOUBLE AS period_spend
     FROM later LEFT JOIN earlier USING (customer_id) LEFT JOIN since USING (customer_id)
     GROUP BY from_score, to_score
 """
@@ -124,7 +125,7 @@ RFM_BACKTEST = f"""
            later_spend
     FROM (
         SELECT rfm_score, count(*) AS customers, count(since.frequency) AS buyers,
-               coalesce(sum(since.spend), 0)::DOUBLE AS later_spend
+               coalesce({exact_sum("since.spend")}, 0)::DOUBLE AS later_spend
         FROM earlier LEFT JOIN since USING (customer_id) GROUP BY rfm_score
     )
 """

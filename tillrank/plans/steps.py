@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillrank.functions.dates import midnight_utc
+from tillrank.functions.money import as_double
 from tillrank.functions.scores import SCORE_DIGITS, rfm_code
 from tillrank.operators.joins import join_per_customer
 from tillrank.operators.lines import with_row_ids
@@ -35,7 +36,7 @@ def line_items(spark: SparkSession, data_dir: str) -> DataFrame:
         "quantity",
         "customer_id",
         midnight_utc("purchase_day").alias("purchase_date"),
-        F.col("amount").cast("double"),
+        as_double("amount").alias("amount"),
     )
 
 

@@ -1,6 +1,12 @@
 """The results of :mod:`tillrank.plans.steps` in DuckDB SQL."""
 
-from tillrank.plans.inputs_sql import DIGITS, PURCHASE_LINES, PURCHASE_SCORES
+from tillrank.plans.inputs_sql import (
+    DIGITS,
+    PURCHASE_LINES,
+    PURCHASE_SCORES,
+    UNROUNDED_AMOUNT,
+    exact_sum,
+)
 
 PURCHASES_WITHOUT_ROW_IDS = """
     SELECT transaction_id, customer_id, purchase_date, len(product)::INTEGER AS item_count
@@ -15,7 +21,7 @@ LINE_ITEMS = f"""
 
 CUSTOMER_MONETARY_UNROUNDED = f"""
     SELECT customer_id,
-           sum(quantity * TRY_CAST(price::VARCHAR AS DECIMAL(22, 6)))::DOUBLE AS total_price
+           {exact_sum(UNROUNDED_AMOUNT)} AS total_price
     FROM {PURCHASE_LINES} WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 

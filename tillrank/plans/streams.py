@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillrank.functions.money import to_cents, total
+from tillrank.functions.money import amount_of, as_double, total
 from tillrank.operators.lines import with_basket_figures
 from tillrank.operators.messages import parse_messages
 from tillrank.operators.scoring import find_cuts
@@ -84,7 +84,7 @@ def retry_failed_run(spark: SparkSession, data_dir: str, failing_batch: int = 2)
     return stored.groupBy("batch_day", "rfm_score").agg(
         F.count("*").alias("stored_rows"),
         F.count_distinct("customer_id").alias("customers"),
-        total(to_cents(F.col("total_price"))).alias("total_price"),
+        total(amount_of(F.col("total_price"))).alias("total_price"),
     )
 
 
@@ -139,7 +139,7 @@ def upsert_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id",
         "purchase_date",
         "item_count",
-        F.col("basket_total").cast("double"),
+        as_double("basket_total").alias("basket_total"),
         "origin",
     )
 
@@ -168,7 +168,7 @@ def stream_line_items_to_folder(spark: SparkSession, data_dir: str) -> DataFrame
         F.count("*").alias("line_count"),
         F.count_distinct("msg_offset").alias("messages"),
         F.count_distinct("customer_id").alias("customers"),
-        total(to_cents(F.col("amount"))).alias("revenue"),
+        total(amount_of(F.col("amount"))).alias("revenue"),
     )
 
 

@@ -3,13 +3,14 @@
 from tillrank.plans.inputs_sql import (
     CURRENT_STORED,
     DIGITS,
-    MESSAGE_LINES,
     MESSAGES,
+    MESSAGE_LINES,
     PURCHASE_LINES,
     PURCHASE_METRICS,
     SCORE_COLUMNS,
     amount,
     basket_total,
+    exact_sum,
     scores_of,
     valid_day,
 )
@@ -42,7 +43,7 @@ REPLAY_FULL_HISTORY = f"SELECT population AS run_day, {SCORE_COLUMNS} FROM {_SCO
 
 RETRY_FAILED_RUN = f"""
     SELECT population AS batch_day, rfm_score, count(*) AS stored_rows, count(*) AS customers,
-           sum(spend)::DOUBLE AS total_price
+           {exact_sum("spend")} AS total_price
     FROM {_DAILY_SCORES} GROUP BY ALL
 """
 
@@ -121,13 +122,13 @@ STREAM_DEDUPE_MESSAGES = f"""
 STREAM_LINE_ITEMS_TO_FOLDER = f"""
     SELECT coalesce(strftime(purchase_day, '%Y-%m'), 'undated') AS purchase_month,
            count(*) AS line_count, count(DISTINCT msg_offset) AS messages,
-           count(DISTINCT customer_id) AS customers, sum(amount)::DOUBLE AS revenue
+           count(DISTINCT customer_id) AS customers, {exact_sum("amount")} AS revenue
     FROM {MESSAGE_LINES} GROUP BY ALL
 """
 
 STREAM_DAILY_REVENUE = f"""
     SELECT purchase_day, count(DISTINCT msg_offset) AS purchase_count, count(*) AS line_count,
-           sum(amount)::DOUBLE AS revenue,
+           {exact_sum("amount")} AS revenue,
            count(DISTINCT msg_offset) FILTER (publish_day - purchase_day > 1) AS late_purchases,
            max(publish_day - purchase_day)::INTEGER AS max_delay_days
     FROM {MESSAGE_LINES} WHERE purchase_day IS NOT NULL GROUP BY purchase_day
@@ -138,7 +139,7 @@ STREAM_INGEST_WINDOWS = f"""
            count(*) AS messages, count(*) FILTER (NOT readable) AS unreadable,
            coalesce(sum(value_bytes), 0)::BIGINT AS value_bytes,
            coalesce(sum(item_count), 0)::BIGINT AS line_count,
-           coalesce(sum(basket_total), 0)::DOUBLE AS revenue
+           coalesce({exact_sum("basket_total")}, 0)::DOUBLE AS revenue
     FROM (SELECT *, unnest([0, 15, 30, 45]) AS earlier FROM {_BASKETS}) GROUP BY window_start
 """
 
@@ -158,7 +159,7 @@ STREAM_ENRICH_WITH_SCORES = f"""
 STREAM_TOP_SPENDER_ALERTS = f"""
     SELECT customer_id, msg_offset, published_at, so_far::DOUBLE AS running_spend, purchase_count
     FROM (
-        SELECT *, sum(basket_total) OVER in_order AS so_far,
+        SELECT *, {exact_sum("basket_total", "in_order")} AS so_far,
                count(*) OVER in_order AS purchase_count
         FROM {_BASKETS} WHERE customer_id IS NOT NULL AND basket_total IS NOT NULL
         WINDOW in_order AS (PARTITION BY customer_id ORDER BY msg_offset)

@@ -24,8 +24,10 @@ RAW_ARCHIVE = "product string, customer_id string, purchase_date string"
 # The amount of one line, and a sum of any number of amounts.
 AMOUNT = "decimal(28, 2)"
 SPEND = "decimal(38, 2)"
+# Such a sum, beside one of the amounts that are too large for it.
+MONEY = f"struct<exact: {SPEND}, excess: double>"
 
-CUSTOMER_TOTALS = f"customer_id string, last_day date, frequency bigint, spend {SPEND}"
+CUSTOMER_TOTALS = f"customer_id string, last_day date, frequency bigint, spend {MONEY}"
 
 SCORE_TYPES = {
     "customer_id": "string",

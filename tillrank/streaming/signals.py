@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.functions.dates import utc_day
+from tillrank.functions.money import as_double, money
 from tillrank.operators.joins import look_up
 from tillrank.operators.lines import with_basket_figures, with_purchase_day
 from tillrank.operators.messages import parse_messages
 from tillrank.operators.ordered import accumulate
 from tillrank.operators.stored_scores import current_scores
 from tillrank.rules import DEFAULT_RULES, ScoringRules
-from tillrank.schemas import SPEND
+from tillrank.schemas import MONEY
 from tillrank.sinks.tables import AppendTable, SnapshotTable
 from tillrank.sources.topics import Topic
 from tillrank.storage import Folder, materialize
@@ -24,7 +25,7 @@ ALERTS = (
     "customer_id string, msg_offset bigint, published_at timestamp, running_spend double, "
     "purchase_count bigint"
 )
-BALANCES = f"customer_id string, spend {SPEND}, purchases bigint"
+BALANCES = f"customer_id string, spend {MONEY}, purchases bigint"
 
 _BEFORE_ANY_OFFSET = -(2**63)
 
@@ -109,10 +110,11 @@ class SpendAlerts(TopicJob):
             ["customer_id"],
             F.col("msg_offset"),
             {
-                "running_spend": (F.sum, F.col("spend")),
+                "exact": (F.sum, F.col("spend.exact")),
+                "excess": (F.sum, F.col("spend.excess")),
                 "purchase_count": (F.sum, F.col("purchases")),
             },
-        ).withColumn("running_spend", F.col("running_spend").cast("double"))
+        ).withColumn("running_spend", as_double(money(F.col("exact"), F.col("excess"))))
         crossing = F.struct("msg_offset", "published_at", "running_spend", "purchase_count")
         return (
             running.where(F.col("published_at").isNotNull())
