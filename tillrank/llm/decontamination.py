@@ -224,12 +224,12 @@ def _check(
     end = min(passages.ends[passage] + PASSAGE_WORDS, passages.bounds[owner + 1])
     nearby = passages.words[start:end]
 
-    # The item must lie within half as many words again; take the stretch with most of its weight.
+    # Align the two where most weight coincides, and allow half the item's length on either side.
     weights = index.space.idf[terms_of(wanted)]
     same = nearby[:, None] == wanted
-    reach = min(len(nearby), len(wanted) * 3 // 2)
-    best = np.convolve((same * weights).max(1), np.ones(reach), "valid").argmax()
-    stretch = slice(best, best + reach)
+    here, there = np.nonzero(same)
+    shift = np.bincount(here - there + len(wanted), weights[there], 1).argmax() - len(wanted)
+    stretch = slice(max(0, shift - len(wanted) // 2), shift + len(wanted) * 3 // 2)
 
     overlap = common_subsequence(wanted.tolist(), nearby[stretch].tolist()) / len(wanted)
     answered = index.answers[index.items.owners[target]] in nearby.tobytes()
