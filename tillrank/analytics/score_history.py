@@ -7,7 +7,7 @@ here spans all of a customer's rows.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillrank.operators.ordered import accumulate, top_k, with_previous
+from tillrank.operators.ordered import accumulate, top_k, wide_block, with_previous
 from tillrank.operators.stored_scores import valid_scores
 from tillrank.storage import materialize
 
@@ -41,7 +41,8 @@ def score_intervals(stored: DataFrame) -> DataFrame:
     row_number = F.col("transaction_id")
     moves = materialize(_moves(stored), "moves")
     changed = ~F.col("rfm_score").eqNullSafe(F.col("previous_score"))
-    versions = accumulate(moves, CUSTOMER, row_number, {"version": (F.sum, changed.cast("int"))})
+    counted = {"version": (F.sum, changed.cast("int"))}
+    versions = accumulate(moves, CUSTOMER, row_number, counted, block=wide_block(row_number))
 
     # A row counts in its own stretch, and one that starts a stretch also ends the one before.
     version = F.col("version").cast("int")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillrank.functions.ranks import block_of
 from tillrank.operators.joins import look_up
-from tillrank.operators.ordered import accumulate
+from tillrank.operators.ordered import accumulate, wide_block
 from tillrank.storage import materialize
 
 
@@ -47,6 +47,7 @@ def _link_repeats(stored: DataFrame) -> DataFrame:
         ["customer_id"],
         row_number,
         {"previous": (F.max, row_number)},
+        block=wide_block(row_number),
         include_current=False,
     )
     known = F.col("customer_id").isNotNull()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillrank.functions.ranks import block_of
+from tillrank.storage import materialize
 
 # ``F.sum``, ``F.min`` or ``F.max``, and the column to apply it to.
 Measure = tuple[Callable[[str], Column], Column]
@@ -86,10 +87,34 @@ def accumulate(
     )
 
 
+def running_totals(
+    rows: DataFrame, order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """:func:`accumulate` over a whole table, along a unique ``order`` of columns of any type.
+
+    The blocks are ranges of about equal size, whose borders Spark finds by sampling the sort key.
+    Each measure is also added over all rows, as ``<name>_overall``.
+    """
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranges, "ranges")
+    totals = accumulate(ranged, [], F.struct(*order), measures, block=F.col("_range"), overall=True)
+    return totals.drop("_range")
+
+
+def wide_block(row_number: Column) -> Column:
+    """A block for row numbers or offsets when most groups are small: they then have just one."""
+    return F.shiftright(row_number, 18)
+
+
 def with_previous(
     rows: DataFrame, by: Sequence[str], order: Column, value: str, name: str
 ) -> DataFrame:
-    """Add the ``value`` of each group's preceding row as ``name``: a ``lag`` for hot groups."""
+    """Add the ``value`` of each group's preceding row as ``name``: a ``lag`` for hot groups.
+
+    ``order`` is a row number.
+    """
     latest = (F.max, F.struct(order.alias("position"), F.col(value).alias("value")))
-    carried = accumulate(rows, by, order, {name: latest}, include_current=False)
+    carried = accumulate(
+        rows, by, order, {name: latest}, block=wide_block(order), include_current=False
+    )
     return carried.withColumn(name, F.col(name)["value"])

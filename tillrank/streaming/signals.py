@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.functions.dates import utc_day
-from tillrank.functions.money import as_double, money
+from tillrank.functions.money import as_double, money, sum_of
 from tillrank.operators.joins import look_up
 from tillrank.operators.lines import with_basket_figures, with_purchase_day
 from tillrank.operators.messages import parse_messages
-from tillrank.operators.ordered import accumulate
+from tillrank.operators.ordered import accumulate, wide_block
 from tillrank.operators.stored_scores import current_scores
 from tillrank.rules import DEFAULT_RULES, ScoringRules
 from tillrank.schemas import MONEY
@@ -67,6 +67,10 @@ class SpendAlerts(TopicJob):
     """Alerts once per customer, at the message that takes their streamed spend over a threshold.
 
     Later refunds neither withdraw an alert nor allow a second. With no threshold nobody alerts.
+
+    Messages count in the order of ``msg_offset``, so a Kafka topic must hold all of a customer's
+    messages in one partition. Kafka keeps no order across partitions; there the balances are still
+    right, but a batch is read partition by partition, and an alert may name another of its messages.
     """
 
     def __init__(self, topic: Topic, folder: Folder, threshold: float | None) -> None:
@@ -95,7 +99,7 @@ class SpendAlerts(TopicJob):
         self.alerts.append(first_time, batch.write_id)
 
         entries = balances.unionByName(purchases.select(*balances.columns))
-        sums = (F.sum(name).alias(name) for name in ("spend", "purchases"))
+        sums = sum_of("spend").alias("spend"), F.sum("purchases").alias("purchases")
         self.balances.replace(entries.groupBy("customer_id").agg(*sums), batch.write_id)
 
     def _first_crossings(self, balances: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -114,6 +118,7 @@ class SpendAlerts(TopicJob):
                 "excess": (F.sum, F.col("spend.excess")),
                 "purchase_count": (F.sum, F.col("purchases")),
             },
+            block=wide_block(F.col("msg_offset")),
         ).withColumn("running_spend", as_double(money(F.col("exact"), F.col("excess"))))
         crossing = F.struct("msg_offset", "published_at", "running_spend", "purchase_count")
         return (
