@@ -1,99 +1,99 @@
 """Product suggestions by item-to-item collaborative filtering.
 
-A customer's candidates are the companions of the products they buy most. No customer is ever scored
-against the whole catalogue, so the work grows only with the purchases.
+Every product that a customer has bought votes for its neighbours. No customer is scored against the
+whole catalogue and no basket is expanded into all its pairs, so the work follows the purchases.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillrank.operators.baskets import name_sets
-from tillrank.operators.cooccurrence import top_companions
 from tillrank.operators.joins import look_up
-from tillrank.operators.ordered import accumulate
+from tillrank.operators.ordered import running_totals, top_k
 from tillrank.operators.totals import known_customers
 from tillrank.storage import materialize
 
-# Added to a product's sales when its companions are weighed, so that rare products have less say.
+# Added to a product's sales when its neighbours are weighed, so that rare products have less say.
 _DOUBT = 10
 
 
 def recommend(
-    purchases: DataFrame, suggestions: int = 10, favourites: int = 5, companions: int = 20
+    purchases: DataFrame, suggestions: int = 10, window: int = 8, min_weight: float = 0.02
 ) -> DataFrame:
     """For each customer, the ``suggestions`` best products that they haven't bought.
 
-    A customer's ``favourites`` each put forward their most frequent ``companions``, weighed by how
-    often the customer bought the favourite and how often it comes with the companion. The products
-    with the most buyers fill any places left, so only a customer who has bought nearly everything
-    gets fewer suggestions.
+    Two products go together when they are rung up within ``window`` items of each other. A
+    neighbour's weight is the share of a product's sales in which that happens; it is noise if it
+    happened once, or weighs less than ``min_weight``. A candidate's score sums these weights over
+    the customer's whole history. Owned products are removed before any are ranked. Those with the
+    most buyers settle ties and fill any places left, so only a customer who has bought nearly
+    everything gets fewer suggestions.
     """
-    purchases = known_customers(purchases)
-    names = purchases.select("customer_id", F.explode("product.name").alias("name")).dropna()
-    bought = materialize(names.groupBy("customer_id", "name").count(), "bought")
+    names = F.array_compact(F.array_distinct("product.name")).alias("names")
+    baskets = known_customers(purchases).select("customer_id", names)
+    bought = baskets.select("customer_id", F.explode("names").alias("name"))
+    bought = materialize(bought.groupBy("customer_id", "name").count(), "bought")
     catalogue = _catalogue(bought)
     numbers = catalogue.select("name", "product_no")
 
-    # A customer's list has a product's number at most once, so the catalogue bounds its length.
-    entry = F.struct((-F.col("count")).alias("order"), "product_no", "count")
-    customers = materialize(
-        look_up(bought, numbers, "name")
-        .groupBy("customer_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("owned")),
-        "customers",
+    neighbours = _neighbours(baskets, catalogue, window, min_weight)
+    itself = F.struct("product_no", F.lit(None).cast("double").alias("weight"))
+    ballot = F.array_append(F.coalesce("neighbours", F.array()), itself)
+    votes = (
+        look_up(bought, neighbours, "name")
+        .select("customer_id", "count", F.inline(ballot))
+        .select("customer_id", "product_no", (F.col("count") * F.col("weight")).alias("score"))
     )
-
-    related = _companion_lists(top_companions(name_sets(purchases), companions), catalogue)
-    owned = F.col("owned.product_no")
-    popular = F.sequence(F.lit(1), F.array_size(owned) + suggestions)
-    ranking = F.concat(F.coalesce("proposed", F.array()), popular)
-    best = F.posexplode(F.slice(F.array_except(ranking, owned), 1, suggestions))
-    proposals = _proposals(customers, related, favourites)
-    chosen = customers.join(proposals, "customer_id", "left").select(
-        "customer_id", best.alias("position", "product_no")
-    )
-    return look_up(chosen, numbers, "product_no", costly_rows=True).select(
-        "customer_id", (F.col("position") + 1).alias("suggestion_rank"), "name"
+    # However many bestsellers a customer owns, this many include enough others.
+    popular = bought.groupBy("customer_id").agg((F.count("*") + suggestions).alias("enough"))
+    popular = popular.select("customer_id", F.explode(F.sequence(F.lit(1), "enough")), F.lit(0.0))
+
+    # An owned product is one that has its own vote, which has no score.
+    unowned = (
+        votes.union(popular)
+        .groupBy("customer_id", "product_no")
+        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("owned"))
+        .where("NOT owned")
     )
+    order = [F.desc("score"), "product_no"]
+    chosen = top_k(unowned, ["customer_id"], order, suggestions, "suggestion_rank")
+    named = look_up(chosen, numbers, "product_no", costly_rows=True)
+    return named.select("customer_id", "suggestion_rank", "name")
 
 
 def _catalogue(bought: DataFrame) -> DataFrame:
     """Every product with its ``sales`` and its ``product_no``, from 1 for the most buyers."""
     products = bought.groupBy("name").agg(
-        F.count("*").alias("buyers"), F.sum("count").alias("sales")
+        (-F.count("*")).alias("obscurity"), F.sum("count").alias("sales")
     )
-    numbered = accumulate(
-        products,
-        [],
-        F.struct(-F.col("buyers"), "name"),
-        {"product_no": (F.sum, F.lit(1))},
-        block=F.struct(-F.col("buyers"), F.substring("name", 1, 1)),
-    )
-    return materialize(numbered, "catalogue")
-
+    numbered = running_totals(products, ["obscurity", "name"], {"product_no": (F.sum, F.lit(1))})
+    return materialize(numbered.select("name", "sales", "product_no"), "catalogue")
 
-def _companion_lists(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Per ``product_no``, its ``sales`` and its few ``companions`` with their shared baskets."""
-    numbers = catalogue.select(F.col("name").alias("companion"), "product_no")
-    lists = (
-        look_up(pairs, numbers, "companion", costly_rows=True)
-        .groupBy("name")
-        .agg(F.collect_list(F.struct("product_no", "baskets")).alias("companions"))
-    )
-    return materialize(lists.join(catalogue, "name").drop("name", "buyers"), "companions")
 
+def _neighbours(
+    baskets: DataFrame, catalogue: DataFrame, window: int, min_weight: float
+) -> DataFrame:
+    """The catalogue with each product's ``neighbours``, 2 * window / min_weight at the very most."""
 
-def _proposals(customers: DataFrame, related: DataFrame, favourites: int) -> DataFrame:
-    """Per customer, the product numbers that their favourites have ``proposed``, best first."""
-
-    def weighed(companion: Column) -> Column:
-        weight = F.col("count") * companion["baskets"] / (F.col("sales") + _DOUBT)
-        return F.struct((-weight).alias("order"), companion["product_no"].alias("product_no"))
+    def following(name: Column, position: Column) -> Column:
+        return F.struct(name.alias("name"), F.slice("names", position + 2, window).alias("others"))
 
-    liked = customers.select("customer_id", F.inline(F.slice("owned", 1, favourites)))
-    best_first = F.sort_array(F.flatten(F.collect_list(F.transform("companions", weighed))))
-    return (
-        look_up(liked, related, "product_no")
-        .groupBy("customer_id")
-        .agg(best_first["product_no"].alias("proposed"))
+    pairs = (
+        baskets.select(F.inline(F.transform("names", following)))
+        .withColumn("other", F.explode("others"))
+        .groupBy(F.least("name", "other").alias("name"), F.greatest("name", "other").alias("other"))
+        .count()
+        .where("count > 1")
+    )
+    pairs = materialize(pairs, "pairs")
+    weight = (F.col("count") / (F.col("sales") + _DOUBT)).alias("weight")
+    strong = (
+        look_up(pairs.union(pairs.select("other", "name", "count")), catalogue, "name")
+        .select("name", "other", weight)
+        .where(F.col("weight") >= min_weight)
+    )
+    lists = (
+        look_up(strong, catalogue.select(F.col("name").alias("other"), "product_no"), "other")
+        .groupBy("name")
+        .agg(F.collect_list(F.struct("product_no", "weight")).alias("neighbours"))
     )
+    return materialize(catalogue.join(lists, "name", "left").drop("sales"), "neighbours")
