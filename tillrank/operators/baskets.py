@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tillrank.operators.joins import look_up
 from tillrank.operators.lines import with_row_ids
+from tillrank.session import shuffle_partitions
 from tillrank.storage import materialize
 
+_SLICE = 128
+
 
 def name_sets(purchases: DataFrame) -> DataFrame:
     """A stored table with a ``basket_id`` and the sorted, distinct ``names`` of each basket.
@@ -37,34 +40,52 @@ def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
     levels = [frequent(members.withColumns({"items": F.array("name"), "copies": F.lit(1)}))]
     names = levels[0].select(F.col("items")[0].alias("name"))
 
-    # A holder is a frequent set in some equal baskets, with the rest of their frequent names.
-    trimmed = (
+    # A holder is a frequent set in some equal baskets. Its rest are their later names with which it
+    # is still frequent, and any two of those make a candidate.
+    holders = _collapse(
         look_up(members, names, "name", "left_semi")
         .groupBy("basket_id")
         .agg(F.sort_array(F.collect_list("name")).alias("rest"))
-        .where(F.array_size("rest") >= 2)
         .withColumns({"items": F.array().cast("array<string>"), "copies": F.lit(1)})
     )
-    holders = _grow(_collapse(trimmed))
     while not holders.isEmpty():
-        candidates = _grow(holders)
+        candidates = _candidates(holders)
         levels.append(frequent(candidates))
-        extendable = candidates.where(F.col("left_over") > 0)
-        holders = _collapse(look_up(extendable, levels[-1], "items", "left_semi"))
+        but_last = F.slice("items", 1, F.array_size("items") - 1).alias("items")
+        holders = _collapse(
+            look_up(candidates, levels[-1], "items", "left_semi")
+            .select("holder", "copies", but_last, F.element_at("items", -1).alias("name"))
+            .groupBy("holder", "copies", "items")
+            .agg(F.sort_array(F.collect_list("name")).alias("rest"))
+        )
     return reduce(DataFrame.union, levels)
 
 
-def _grow(holders: DataFrame) -> DataFrame:
-    """Add each name of ``rest`` to ``items`` in turn, leaving the names after it as the rest."""
-    left_over = F.array_size("rest") - F.col("position") - 1
-    return holders.select("*", F.posexplode("rest").alias("position", "name")).select(
-        F.concat("items", F.array("name")).alias("items"),
-        F.slice("rest", F.col("position") + 2, left_over).alias("rest"),
-        left_over.alias("left_over"),
-        "copies",
+def _candidates(holders: DataFrame) -> DataFrame:
+    """A holder's id and ``items`` with each two names of its rest, which itself stays behind.
+
+    A long rest is cut into slices, and the pairs of slices are dealt out over all tasks.
+    """
+    size, keep = F.array_size("rest"), ["holder", "copies", "items"]
+    short = holders.where(size <= _SLICE).withColumn("seconds", F.col("rest"))
+    long = (
+        holders.where(size > _SLICE)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), size, F.lit(_SLICE))))
+        .withColumn("second", F.explode(F.sequence("first", size, F.lit(_SLICE))))
+        .select(*keep, *(F.slice("rest", F.col(start), _SLICE) for start in ("first", "second")))
+        .toDF(*keep, "rest", "seconds")
+        .repartition(shuffle_partitions(holders.sparkSession), "holder", "rest", "seconds")
+    )
+    return (
+        short.unionByName(long)
+        .withColumn("first", F.explode("rest"))
+        .withColumn("second", F.explode("seconds"))
+        .where("first < second")
+        .select(*keep[:2], F.concat("items", F.array("first", "second")).alias("items"))
     )
 
 
 def _collapse(holders: DataFrame) -> DataFrame:
-    equal = holders.groupBy("items", "rest").agg(F.sum("copies").alias("copies"))
-    return materialize(equal, "holders")
+    useful = holders.where(F.array_size("rest") >= 2)
+    equal = useful.groupBy("items", "rest").agg(F.sum("copies").alias("copies"))
+    return materialize(with_row_ids(equal, "holder"), "holders")

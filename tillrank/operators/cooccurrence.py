@@ -1,23 +1,32 @@
 """Each product's most frequent companions in a basket, exactly, however long baskets get.
 
-A basket of n products holds about n * n pairs, so only short baskets are counted pair by pair.
-Their counts give each product a *bar* that a companion must reach. Long baskets are then asked only
-about the pairs that could still reach it.
+A basket of n products holds about n * n / 2 pairs, so only short baskets give a row per pair. For
+long ones the matrix of pair counts is cut into tiles above its diagonal. A basket sends each tile
+the two lists of product numbers that it has there. The tile's task counts their pairs in an array
+of fixed size, and passes on only the best few of each row and column.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillrank.operators.joins import fits_broadcast, look_up
-from tillrank.operators.ordered import top_k
+from tillrank.functions.ranks import whole_quotient
+from tillrank.operators.joins import look_up
+from tillrank.operators.ordered import running_totals, top_k
 from tillrank.session import shuffle_partitions
 from tillrank.storage import materialize
 
 PAIR = ["name", "companion"]
 
+_TILE_BITS = 10
+_TILE = 1 << _TILE_BITS
+
 
 def top_companions(
-    baskets: DataFrame, k: int, min_baskets: int = 2, short_basket: int = 256
+    baskets: DataFrame, k: int, min_baskets: int = 2, short_basket: int = 64
 ) -> DataFrame:
     """Each ``name``'s first ``k`` companions by shared ``baskets``, ties by ``companion``.
 
@@ -28,96 +37,127 @@ def top_companions(
     """
     size = F.array_size("names")
     pairs = materialize(_count_pairs(baskets.where(size.between(2, short_basket))), "pairs")
-    counts = pairs.union(pairs.select("companion", "name", "baskets"))
+    enough = pairs.where(F.col("baskets") >= min_baskets)
+    counts = enough.union(enough.select("companion", "name", "baskets"))
 
-    long_baskets = baskets.where(size > short_basket)
-    slices = F.ceil(size / short_basket).cast("int").alias("slices")
-    members = long_baskets.select("basket_id", slices, F.explode("names").alias("name"))
-    members = materialize(members, "members")
+    members = baskets.where(size > short_basket).select("basket_id", F.explode("names").alias("name"))
     if not members.isEmpty():
-        # Few rows that give much work: naming the number keeps Spark from merging the partitions.
-        members = members.repartition(shuffle_partitions(members.sparkSession), "name")
-        products = materialize(_long_basket_products(members, counts, k, min_baskets), "products")
-        known = _count_known_pairs(members, products, counts)
-        new = _count_new_pairs(members, products, k, min_baskets)
-        # Only a product's best new pairs can win, unless they are known, and so counted anyway.
-        in_long_baskets = known.union(_best(new, k).drop("companion_rank")).distinct()
-        counts = counts.union(in_long_baskets).groupBy(*PAIR).agg(F.sum("baskets").alias("baskets"))
-    return _best(counts.where(F.col("baskets") >= min_baskets), k)
+        # A pair that lost in its tile may still stand here with its lower count, and loses again.
+        whole = _with_long_baskets(members, pairs, k, min_baskets)
+        counts = _best(counts, k).drop("companion_rank").union(whole)
+        counts = counts.groupBy(*PAIR).agg(F.max("baskets").alias("baskets"))
+    return _best(counts, k)
 
 
 def _best(counts: DataFrame, k: int) -> DataFrame:
     return top_k(counts, ["name"], [F.desc("baskets"), "companion"], k, "companion_rank")
 
 
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*PAIR).agg(F.count("*").alias("baskets"))
-
-
 def _count_pairs(short_baskets: DataFrame) -> DataFrame:
     """Each pair once, with the smaller name first."""
     firsts = short_baskets.select("names", F.posexplode("names").alias("position", "name"))
     later_names = F.slice("names", F.col("position") + 2, F.array_size("names"))
-    return _count(firsts.withColumn("companion", F.explode(later_names)))
+    pairs = firsts.withColumn("companion", F.explode(later_names))
+    return pairs.groupBy(*PAIR).agg(F.count("*").alias("baskets"))
 
 
-def _long_basket_products(
-    members: DataFrame, short_counts: DataFrame, k: int, min_baskets: int
-) -> DataFrame:
-    """Per product: its number of ``long_baskets``, a 128-bit ``signature`` of them, and its bar."""
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "basket_id")) for seed in (1, 2))
-    kth = _best(short_counts, k).where(F.col("companion_rank") == k).select("name", "baskets")
-    return (
-        members.groupBy("name")
-        .agg(F.count("*").alias("long_baskets"), F.array(*halves).alias("signature"))
-        .join(kth, "name", "left")
-        .withColumn("bar", F.greatest("baskets", F.lit(min_baskets)))
-        .drop("baskets")
+def _with_long_baskets(members: DataFrame, pairs: DataFrame, k: int, min_baskets: int) -> DataFrame:
+    """Among the products of long baskets, each one's best companions over all baskets."""
+    names = members.select("name").distinct()
+    products = running_totals(names, ["name"], {"number": (F.sum, F.lit(1))})
+    products = materialize(products.select("name", "number"), "products")
+    tasks = shuffle_partitions(members.sparkSession)
+    bands = max(products.count() // _TILE + 1, math.isqrt(4 * tasks))
+
+    def translated(rows: DataFrame, *direction: str) -> DataFrame:
+        for side in PAIR:
+            rows = look_up(rows, products.select(*direction).toDF(side, "new"), side)
+            rows = rows.withColumn(side, F.col("new")).drop("new")
+        return rows.select(*PAIR, "baskets")
+
+    # Products are dealt to the bands in turn, so a band keeps them in the order of their names.
+    place = whole_quotient(F.col("number"), bands).cast("short")
+    parts = (
+        look_up(members, products, "name")
+        .groupBy("basket_id", (F.col("number") % bands).alias("band"))
+        .agg(F.collect_list(place).alias("places"))
+        .groupBy("basket_id")
+        .agg(F.sort_array(F.collect_list(F.struct("band", "places"))).alias("parts"))
+        .select("parts", F.posexplode("parts").alias("position", "rows"))
     )
-
-
-def _count_known_pairs(
-    members: DataFrame, products: DataFrame, short_counts: DataFrame
-) -> DataFrame:
-    """Long baskets per pair, for those pairs from short baskets that they could lift to the bar."""
-    companions = products.select("name", "long_baskets").toDF("companion", "companion_baskets")
-    at_most = F.col("baskets") + F.least("long_baskets", "companion_baskets")
-    contenders = (
-        short_counts.join(products, "name")
-        .join(companions, "companion")
-        .where(at_most >= F.col("bar"))
-        .select(*PAIR)
+    from_long = parts.select(
+        "rows",
+        F.explode(F.slice("parts", F.col("position") + 1, bands)).alias("columns"),
+        F.lit(1).alias("baskets"),
     )
-    holds_companion = members.select("basket_id", F.col("name").alias("companion"))
-    questions = look_up(members, materialize(contenders, "contenders"), "name")
-    return _count(questions.join(holds_companion, ["basket_id", "companion"]))
-
-
-def _count_new_pairs(
-    members: DataFrame, products: DataFrame, k: int, min_baskets: int
-) -> DataFrame:
-    """Long baskets per pair, for the pairs that could make the top on long baskets alone.
-
-    That takes a product with at least as many long baskets as its bar. And companions that lie in
-    the very same long baskets tie, so only the first ``k`` of them can win, and one more in case
-    the product itself is among them.
-    """
-    long_baskets = F.col("long_baskets")
-    seekers = products.where(long_baskets >= F.col("bar"))
-    recurring = products.where(long_baskets >= min_baskets)
-    eligible = top_k(recurring, ["signature"], ["name"], k + 1, "place")
-    left = members.join(seekers, "name", "left_semi")
-    right = members.join(eligible, "name", "left_semi").withColumnRenamed("name", "companion")
-    pairs = _join_on_basket(left, materialize(right, "eligible"))
-    return _count(pairs.where(F.col("name") != F.col("companion")))
-
-
-def _join_on_basket(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join members of the same basket, without bringing all of a basket's work to one task."""
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), "basket_id")
-    own_slice = F.pmod(F.hash("name"), "slices")
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    return left.withColumn("slice", own_slice).join(
-        right.withColumn("slice", every_slice), ["basket_id", "slice"]
+    sides = [
+        F.struct(
+            (F.col(side) % bands).alias("band"),
+            F.array(whole_quotient(F.col(side), bands).cast("short")).alias("places"),
+        )
+        for side in PAIR
+    ]
+    from_short = translated(pairs, "name", "number").select(
+        F.least(*sides), F.greatest(*sides), "baskets"
+    )
+    tile = (F.col("rows.band") * bands + F.col("columns.band")).alias("tile")
+    winners = (
+        from_long.union(from_short)
+        .select(tile, *(F.col(f"{side}.places").alias(side) for side in ("rows", "columns")), "baskets")
+        # Few rows give much work: naming the number keeps Spark from merging the partitions.
+        .repartition(tasks, "tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(_tile_counter(bands, k, min_baskets), "name long, companion long, baskets long")
     )
+    return translated(materialize(_best(winners, k), "winners"), "number", "name")
+
+
+def _tile_counter(bands: int, k: int, min_baskets: int):
+    """The task function. It is a closure so that executors needn't have this package."""
+
+    def cells_of(entries: pa.RecordBatch, on_diagonal: bool):
+        """The cells that some entries add to, and what they add, a million or so at a time."""
+        rows, columns = entries["rows"], entries["columns"]
+        owners = np.repeat(np.arange(len(rows)), rows.value_lengths())
+        widths, firsts = columns.value_lengths().to_numpy()[owners], columns.offsets.to_numpy()[owners]
+        starts = rows.flatten().to_numpy().astype(np.int64) << _TILE_BITS
+        borders = np.flatnonzero(np.diff(widths.cumsum() // _TILE**2)) + 1
+        for some in np.split(np.arange(len(owners)), borders):
+            each = np.repeat(some, widths[some])
+            shift = firsts[some] - widths[some].cumsum() + widths[some]
+            places = columns.values.to_numpy()[np.arange(len(each)) + np.repeat(shift, widths[some])]
+            above = starts[each] >> _TILE_BITS < places if on_diagonal else slice(None)
+            yield (starts[each] + places)[above], entries["baskets"].to_numpy()[owners[each[above]]]
+
+    def winners(tile: int, cells: np.ndarray, counts: np.ndarray):
+        cells, counts = cells[counts >= min_baskets], counts[counts >= min_baskets]
+        sides = list(zip(np.divmod(cells, _TILE), divmod(tile, bands), strict=True))
+        for (own, own_band), (other, other_band) in (sides, sides[::-1]):
+            order = np.argsort((own << 52) - (counts << _TILE_BITS) + other)
+            best = order[own[order] != np.append(np.full(k, -1), own[order])[: len(order)]]
+            columns = own[best] * bands + own_band, other[best] * bands + other_band, counts[best]
+            yield pa.record_batch(list(columns), [*PAIR, "baskets"])
+
+    def count(batches):
+        counts, touched, current = np.zeros(_TILE**2, np.int64), [], None
+
+        def finish():
+            cells = np.concatenate(touched)
+            yield from winners(current, cells, counts[cells])
+            counts[cells] = 0
+            touched.clear()
+
+        for batch in batches:
+            tiles, starts = np.unique(batch["tile"].to_numpy(), return_index=True)
+            for tile, start, stop in zip(tiles, starts, [*starts[1:], len(batch)], strict=True):
+                if touched and tile != current:
+                    yield from finish()
+                current = tile
+                for cells, added in cells_of(batch[start:stop], tile // bands == tile % bands):
+                    new = np.sort(cells[counts[cells] == 0])
+                    touched.append(new[np.diff(new, prepend=-1) > 0])
+                    np.add.at(counts, cells, added)
+        if touched:
+            yield from finish()
+
+    return count
