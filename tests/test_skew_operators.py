@@ -5,14 +5,17 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations, zip_longest
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, item, rows_of
+from tillrank.operators import baskets as basket_operators
+from tillrank.operators import joins
 from tillrank.operators.baskets import frequent_sets, name_sets
 from tillrank.operators.cooccurrence import top_companions
 from tillrank.operators.joins import fits_broadcast, look_up, unseen
-from tillrank.operators.ordered import accumulate, with_previous
+from tillrank.operators.ordered import accumulate, running_totals, with_previous
 from tillrank.operators.quantiles import column_quantiles, group_quantiles
 from tillrank.schemas import BASKET
 from tillrank.session import session_settings
@@ -132,6 +135,34 @@ def test_unseen_rows_include_those_without_a_key(spark, either_join):
     assert rows_of(unseen(rows, history, "key")) == [(None,), ("new",), ("new",)]
 
 
+def shuffled_bytes(spark) -> int:
+    """What the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def test_a_batch_too_large_to_broadcast_leaves_the_history_where_it_is(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 400)
+    history = materialize(spark.range(2_000_000).select(F.xxhash64("id").alias("key")), "history")
+    rows = spark.range(1_999_000, 2_001_000).select("id", F.xxhash64("id").alias("key"))
+    before = shuffled_bytes(spark)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        new = rows_of(unseen(rows, history, "key"), "id")
+    assert new == [(number,) for number in range(2_000_000, 2_001_000)]
+    assert 0 < shuffled_bytes(spark) - before < 8 * 2_000_000 / 50
+
+
+def test_names_with_one_prefix_are_numbered_in_many_tasks(spark):
+    names = spark.range(200_000).select("id", F.format_string("SKU-%06d", "id").alias("name"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = running_totals(names, ["name"], {"number": (F.sum, F.lit(1))})
+        per_task = numbered.where("number = id + 1").groupBy(F.spark_partition_id().alias("task"))
+        counts = dict(rows_of(per_task.count())).values()
+    assert sum(counts) == 200_000
+    assert max(counts) < 100_000
+
+
 def random_baskets(seed: int) -> list[list[str]]:
     """Many short baskets, a few long ones, and a long one that comes three times."""
     draw = random.Random(seed)
@@ -173,7 +204,25 @@ def test_a_huge_basket_is_not_expanded_into_its_pairs(spark):
     ]
 
 
-def test_frequent_sets_equal_those_from_all_subsets(spark, either_join):
+def test_varied_long_baskets_are_counted_exactly_without_shuffling_their_pairs(spark):
+    draw, holds = random.Random(3), np.zeros((20, 3000), np.float32)
+    for basket in holds:
+        basket[draw.sample(range(3000), 1000)] = 1
+    shared = holds.T @ holds * (1 - np.eye(3000))
+    best = np.argsort(-shared, kind="stable")[:, :2]
+    baskets = as_name_sets(spark, [[f"p{n:04d}" for n in np.flatnonzero(own)] for own in holds])
+
+    before = shuffled_bytes(spark)
+    assert rows_of(top_companions(baskets, 2), "name", "companion_rank", "companion", "baskets") == [
+        (f"p{name:04d}", rank + 1, f"p{other:04d}", shared[name, other])
+        for (name, rank), other in np.ndenumerate(best)
+        if shared[name, other] >= 2
+    ]
+    assert shuffled_bytes(spark) - before < 20 * 1000 * 999 / 2 / 4
+
+
+def test_frequent_sets_equal_those_from_all_subsets(spark, either_join, monkeypatch):
+    monkeypatch.setattr(basket_operators, "_SLICE", 3)
     baskets = random_baskets(2)[:-3] + [["a", "b", "c", "d"]] * 3
     subsets = Counter(
         subset

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.session import shuffle_partitions
@@ -13,6 +13,9 @@ from tillrank.storage import materialize
 # adaptive execution.
 HOT_SHARE = 0.005
 
+# The most words of a Bloom filter that are broadcast at once: 32 MB, for four million keys.
+FILTER_WORDS = 1 << 21
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, costly_rows: bool = False
@@ -54,15 +57,38 @@ def fits_broadcast(table: DataFrame) -> bool:
 def unseen(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """The stored ``rows`` whose ``key`` isn't in a much larger ``history`` with one row per key.
 
-    An anti join would shuffle the whole history for every batch. Asking the history for the keys
-    of the batch instead lets Spark merely scan it whenever the batch is small enough to broadcast.
+    An anti join would shuffle the whole history for every batch. Here it is only scanned: against
+    the batch's keys if those can be broadcast, and otherwise against a Bloom filter of them. The
+    exact join then meets just the keys that passed.
     """
-    seen = history.select(key)
+    seen, keys = history.select(key), rows.select(key)
     if not fits_broadcast(seen):
-        seen = materialize(seen.join(rows.select(key).distinct(), key, "left_semi"), "seen")
+        if fits_broadcast(keys):
+            seen = materialize(seen.join(F.broadcast(keys), key, "left_semi"), "seen")
+        else:
+            seen = _possibly_among(seen, keys, key)
     return look_up(rows, seen, key, "left_anti")
 
 
+def _possibly_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows that have one of the ``keys``, and about one in ten thousand of the others.
+
+    Each key sets six bits in one 64-bit word, which it shares with about one other. The words are a
+    table. More of them than one broadcast may hold are tried in parts, with a scan for each.
+    """
+    words = keys.count() // 2 + 1
+    picks = (F.shiftright(F.xxhash64(F.lit(1), key), 6 * pick) for pick in range(6))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), pick.bitwiseAND(63)) for pick in picks)
+    word, mask = F.pmod(F.xxhash64(key), F.lit(words)), reduce(Column.bitwiseOR, bits)
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    parts = []
+    for first in range(0, words, FILTER_WORDS):
+        own = keys.where(word.between(first, first + FILTER_WORDS - 1))
+        table = own.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        parts.append(materialize(rows.join(F.broadcast(table), passes, "left_semi"), "seen"))
+    return reduce(DataFrame.union, parts)
+
+
 def join_per_customer(tables: Sequence[DataFrame]) -> DataFrame:
     """Put tables with one row per customer side by side, keeping the customers found in all."""
     return reduce(lambda left, right: left.join(right, "customer_id"), tables)
