@@ -43,6 +43,17 @@ def test_keys_are_the_ids_as_text(spark, topic, folder):
     assert rows_of(topic.read(), "msg_key", "msg_value") == expected
 
 
+def test_numbers_keep_their_text_in_values_and_fractional_ids_their_shortest(spark, topic, folder):
+    numbers = "1.50 1e3 1e7 12345678.0 12345678901234567.89 1e400 -0.0 0.000015 0.0001 2e23 1E+16"
+    numbers = [*numbers.split(), "-123456789012345678901234567890123456789012"]
+    values = [f'{{"n":{n},"deep":[{{"n":{n}}},"{n}","\\" {n},"]}}' for n in numbers]
+    records = [f'{{"transaction_id": {n} ,{value[1:]}' for n, value in zip(numbers, values)]
+    publish_feed(responses(spark, f"[{','.join(records)}]"), topic, folder / "bad")
+    assert rows_of(topic.read(), "msg_key", "msg_value") == sorted(
+        (str(json.loads(n)).encode(), value.encode()) for n, value in zip(numbers, values)
+    )
+
+
 def test_a_repeated_field_name_does_not_disturb_the_other_fields(spark, topic, folder):
     body = '[{"transaction_id": 1, "customer_id": "7", "extra": {"a": 1, "a": 2}}]'
     publish_feed(responses(spark, body), topic, folder / "bad")
@@ -53,6 +64,8 @@ def test_a_response_with_one_bad_record_publishes_nothing_and_is_kept(spark, top
     bad = {
         None: "no_body",
         '[{"transaction_id": 1}, {"transac': "not_json",
+        '[{"transaction_id": 01}]': "not_json",
+        '[{"transaction_id": 1, 2: 3}]': "not_json",
         '{"transaction_id": 1}': "not_array",
         '[{"transaction_id": 1}, "end of page"]': "not_records",
         '[{"transaction_id": 1}, {"id": 2}]': "missing_id",

@@ -11,6 +11,9 @@ from tillrank.schemas import BASKET, MESSAGE, MESSAGE_TEXT
 # By default Spark also takes single quotes, and reads a price of "NaN" as a number.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A JSON string, as a pattern that needs no stack however long it is.
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 # JSON lets an object repeat a field name. Spark's variant type refuses that unless told otherwise.
 ALLOW_REPEATED_FIELDS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 

@@ -3,16 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillrank.functions.json_text import ALLOW_REPEATED_FIELDS
-from tillrank.operators.feed import feed_messages, split_responses
+from tillrank.operators.feed import ACCEPTED, with_messages
 from tillrank.operators.messages import encode_messages
 from tillrank.schemas import FEED_RESPONSES
 from tillrank.session import session_settings
 from tillrank.sinks.tables import AppendTable
 from tillrank.sources.feed import fetch_responses
 from tillrank.sources.topics import Topic
-from tillrank.storage import Folder
+from tillrank.storage import Folder, materialize, temporary_scratch
 
 REJECTED_RESPONSES = f"{FEED_RESPONSES}, verdict string"
 
@@ -35,13 +36,16 @@ def publish_feed(feed: Feed, topic: Topic, rejected: Folder, write_id: str | Non
     """
     recorded = isinstance(feed, DataFrame)
     responses = feed if recorded else fetch_responses(topic.spark, feed)
-    good, bad = split_responses(responses)
-    # Fetching again brings new responses, which are kept too.
-    AppendTable(rejected, REJECTED_RESPONSES).append(bad, write_id if recorded else None)
-    if not recorded and good.isEmpty():
-        raise FeedUnavailable(f"no usable response; see {rejected.path}")
-    with session_settings(responses.sparkSession, ALLOW_REPEATED_FIELDS):
-        topic.publish(feed_messages(good), write_id)
+    with temporary_scratch(topic.spark):
+        with session_settings(responses.sparkSession, ALLOW_REPEATED_FIELDS):
+            checked = materialize(with_messages(responses), "checked-responses")
+        accepted = F.col("verdict").isin(*ACCEPTED)
+        good, bad = checked.where(accepted), checked.where(~accepted)
+        # Fetching again brings new responses, which are kept too.
+        AppendTable(rejected, REJECTED_RESPONSES).append(bad, write_id if recorded else None)
+        if not recorded and good.isEmpty():
+            raise FeedUnavailable(f"no usable response; see {rejected.path}")
+        topic.publish(good.select(F.inline("messages")), write_id)
 
 
 def publish_records(
