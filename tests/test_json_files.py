@@ -3,7 +3,9 @@
 import gzip
 import json
 
-from tests.support import item, rows_of
+from tests.support import frame, item, rows_of
+from tillrank.plans.files import json_files_to_line_items, rfm_from_json_files
+from tillrank.schemas import EXPORT_LINES
 from tillrank.session import session_settings
 from tillrank.sources.json_files import (
     field_paths,
@@ -46,6 +48,28 @@ def test_json_lines_that_only_look_like_an_array_keep_their_good_lines(spark, tm
     assert ids_in(spark, tmp_path) == [1]
 
 
+def test_no_file_is_read_as_one_text(spark, tmp_path):
+    tricky = [record(number) | {"note": '}], {"'} for number in range(50)]
+    damaged = ['[{"a": [', *map(json.dumps, tricky), "]}]"]
+    (tmp_path / "lines.json").write_text("\n".join(damaged))
+    joined = ", ".join(json.dumps(one, indent=1) for one in tricky)
+    (tmp_path / "array.json").write_text(f"[ {joined} ]")
+    assert max(len(text) for (text,) in rows_of(json_texts(spark, str(tmp_path)))) < 200
+    assert ids_in(spark, tmp_path) == sorted([*range(50)] * 2)
+
+
+def test_both_file_queries_see_an_array_whose_lines_are_stored_in_any_order(spark, tmp_path):
+    pretty = json.dumps([record(1), record(2)], indent=2).split("\n")
+    lines = [(number, "pretty.json", text) for number, text in enumerate(pretty)]
+    lines.append((100, "lines.json", json.dumps(record(3) | {"customer_id": "b"})))
+    table = frame(spark, lines[::-1], EXPORT_LINES).repartition(3)
+    table.write.parquet(str(tmp_path / "export_lines.parquet"))
+    items = json_files_to_line_items(spark, tmp_path)
+    assert rows_of(items, "transaction_id", "customer_id") == [(1, "7"), (2, "7"), (3, "b")]
+    scores = rfm_from_json_files(spark, tmp_path)
+    assert rows_of(scores, "customer_id", "total_price") == [("7", 3.0), ("b", 1.5)]
+
+
 def test_a_declared_layout_is_taken_at_its_word(spark, tmp_path):
     (tmp_path / "pretty.json").write_text(json.dumps([record(1)], indent=2))
     assert ids_in(spark, tmp_path, layout="arrays") == [1]

@@ -8,12 +8,15 @@ from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillrank.operators.joins import look_up
 from tillrank.operators.lines import line_items
 from tillrank.operators.scoring import score_lines
 from tillrank.operators.totals import customer_totals, with_metrics
 from tillrank.sinks.jdbc import connect
 from tillrank.sinks.score_table import FolderScoreTable, JdbcScoreTable, ScoreTable
+from tillrank.sources.json_arrays import array_files
 from tillrank.sources.replay import Replay
 from tillrank.sources.tables import read_table, table_folder
 from tillrank.sources.topics import FolderTopic
@@ -63,11 +66,21 @@ def ordered_replay(spark: SparkSession, data_dir: str, deliveries: int = 3) -> R
 
 
 def export_folder(spark: SparkSession, data_dir: str) -> str:
-    """``export_lines`` unpacked into JSON Lines files, a large one in several parts."""
-    path = scratch_folder(spark, "export").path
-    lines = read_table(spark, data_dir, "export_lines").select("file_name", "line_text")
-    lines.write.partitionBy("file_name").text(path)
-    return path
+    """``export_lines`` unpacked into files: arrays whole and in order, JSON Lines in any parts."""
+    folder = scratch_folder(spark, "export")
+    lines = read_table(spark, data_dir, "export_lines").select(
+        F.xxhash64("file_name").alias("file"),
+        F.lit(0).alias("split"),
+        F.col("line_id").alias("line"),
+        F.col("line_text").alias("value"),
+    )
+    if (arrays := array_files(lines)) is not None:
+        whole = look_up(lines, arrays, "file", "left_semi").repartition("file")
+        in_order = whole.sortWithinPartitions("file", "line").select("file", "value")
+        in_order.write.partitionBy("file").text((folder / "arrays").path)
+        lines = look_up(lines, arrays, "file", "left_anti")
+    lines.select("file", "value").write.partitionBy("file").text((folder / "lines").path)
+    return folder.path
 
 
 @contextmanager

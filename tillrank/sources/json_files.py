@@ -8,14 +8,16 @@ import re
 from collections.abc import Iterator
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 from tillrank.functions.json_text import ALLOW_REPEATED_FIELDS, evaluated_once, is_json, parse_json
+from tillrank.operators.joins import look_up
 from tillrank.operators.lines import typed_purchases
 from tillrank.schemas import RECORD_TEXT
 from tillrank.session import session_settings
+from tillrank.sources.json_arrays import array_elements, array_files
 
 Layout = Literal["lines", "arrays", "mixed"]
 
@@ -48,20 +50,26 @@ def read_records(
 
 
 def json_texts(spark: SparkSession, folder: str, layout: Layout = "mixed") -> DataFrame:
-    """The JSON texts in a folder, as ``value``: every line, or a whole file that is one array."""
-    lines = spark.read.text(folder, recursiveFileLookup=True, wholetext=layout == "arrays")
-    suspects = _files_that_look_like_arrays(lines) if layout == "mixed" else []
-    if not suspects:
-        return lines
+    """The JSON texts in a folder, as ``value``: every line, or every element of a file's one array.
 
-    path, text = F.col("_metadata.file_path"), F.col("value")
-    whole = spark.read.text(folder, recursiveFileLookup=True, wholetext=True)
-    pieces = F.when(is_json(text), F.array(text)).otherwise(F.split(text, r"\r\n|\r|\n"))
-    return (
-        lines.where(~path.isin(suspects))
-        .select(text)
-        .union(whole.where(path.isin(suspects)).select(F.explode(pieces)))
+    All files are read line by line and may be split among tasks; none is ever held whole.
+    """
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    if layout == "lines":
+        return lines
+    placed = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
     )
+    if layout == "arrays":
+        return array_elements(placed)
+    arrays = array_files(placed)
+    if arrays is None:
+        return lines
+    elements = array_elements(look_up(placed, arrays, "file", "left_semi"))
+    return look_up(placed, arrays, "file", "left_anti").select("value").union(elements)
 
 
 def infer_schema(texts: DataFrame) -> StructType:
@@ -108,25 +116,3 @@ def _records(texts: DataFrame, record_type: DataType) -> DataFrame:
         .where(F.forall("records", F.isnotnull))
         .select(F.explode("records").alias("record"))
     )
-
-
-def _files_that_look_like_arrays(lines: DataFrame) -> list[str]:
-    """The files whose first line opens an array that only their last line can close.
-
-    The list is a part of the folder's listing, which Spark holds in memory anyway.
-    """
-    line = F.btrim("value", F.lit(" \t"))
-    marks = lines.where(line != "").select(
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        (line.startswith("[") & ~is_json(line)).alias("opens"),
-        (line.endswith("]") & ~is_json(line)).alias("closes"),
-    )
-
-    def at_the_ends(order: str) -> list[Column]:
-        return [F.min_by("opens", order).alias("opens"), F.max_by("closes", order).alias("closes")]
-
-    splits = marks.groupBy("file_path", "split").agg(*at_the_ends("line"))
-    files = splits.groupBy("file_path").agg(*at_the_ends("split"))
-    return [row.file_path for row in files.where("opens AND closes").collect()]
