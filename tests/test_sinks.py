@@ -163,6 +163,34 @@ def test_a_failed_append_leaves_the_database_as_it_was(spark, database, monkeypa
         assert sql.number("SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'") == 2
 
 
+def test_a_retry_moves_only_the_buckets_that_a_failed_append_left(spark, database, monkeypatch):
+    table = JdbcScoreTable(spark, database, connections=3, transaction_rows=50)
+    scores = [(f"c{number:03d}", *SCORE_ROWS[0][1:]) for number in range(300)]
+    rows, run = as_stored_text(frame(spark, scores, SCORES)), Transaction.run
+
+    def fail_at_the_third_bucket(self, sql):
+        if "('monday', 2, 7)" in sql:
+            raise ConnectionError
+        run(self, sql)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Transaction, "run", fail_at_the_third_bucket)
+        table.append(rows, "monday")
+    assert 0 < table.read().count() < len(scores)
+
+    table.append(rows.union(rows), "monday")
+    assert rows_of(table.read(), "customer_id") == [row[:1] for row in scores]
+
+
+def test_the_mysql_copy_casts_and_quotes_in_its_dialect(spark):
+    table = JdbcScoreTable(spark, "jdbc:mysql://db.example/shop")
+    assert table.copy_statement("stage", ["rfm_score"], 1, 2) == (
+        "INSERT INTO rfm_scores (rfm_score) SELECT rfm_score FROM (SELECT DISTINCT "
+        "CAST(`rfm_score` AS CHAR(255)) AS rfm_score, `row_hash` AS row_hash FROM stage "
+        f"WHERE `row_hash` BETWEEN 0 AND {2**63 - 1}) AS staged"
+    )
+
+
 def test_the_mysql_table_has_an_automatic_key_and_seven_text_columns(spark):
     table = JdbcScoreTable(spark, "jdbc:mysql://db.example/shop")
     key, *texts = table.definitions()["rfm_scores"].split(", ")

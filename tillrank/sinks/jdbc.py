@@ -18,10 +18,13 @@ class Transaction:
 
     def number(self, sql: str) -> int:
         """The integer that a query returns; 0 for null."""
+        return self.numbers(sql)[0]
+
+    def numbers(self, sql: str) -> list[int]:
+        """The few integers that a query returns."""
         with closing(self._connection.createStatement()) as statement:
             result = statement.executeQuery(sql)
-            result.next()
-            return result.getLong(1)
+            return [result.getLong(1) for _ in iter(result.next, False)]
 
     def has_table(self, name: str) -> bool:
         """Whether the connection's schema has a table of this unquoted name."""

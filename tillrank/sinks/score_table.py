@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -78,12 +79,15 @@ class JdbcScoreTable:
     """The score table in MySQL, or in a database with standard SQL identity columns.
 
     Spark's JDBC writer commits each task separately, so a lost executor or a retried job would
-    leave rows twice. Here the tasks write to a staging table, and one transaction then moves its
-    distinct rows to the score table and notes the write's id in ``<name>_writes``.
+    leave rows twice. Here the tasks write to a staging table, whose rows fall into buckets by their
+    hash. Several transactions at a time each move one bucket's distinct rows to the score table and
+    note that in ``<name>_writes``. A retry with the same id and rows moves only the missing buckets.
+    Until then, readers can see part of a write that has more than one.
 
     Attributes:
         properties: Connection properties, such as ``user`` and ``password``.
         connections: The most connections that read or write at once.
+        transaction_rows: About the most rows that one transaction moves.
     """
 
     spark: SparkSession
@@ -92,6 +96,7 @@ class JdbcScoreTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_rows: int = 10_000
+    transaction_rows: int = 50_000
 
     def __post_init__(self) -> None:
         if not (self.name.isascii() and self.name.isidentifier()):
@@ -124,9 +129,29 @@ class JdbcScoreTable:
         texts = ", ".join(f"{column} VARCHAR({self._dialect.width})" for column in SCORE_COLUMNS)
         return {
             self.name: f"{ROW_NUMBER} BIGINT {self._dialect.identity} PRIMARY KEY, {texts}",
-            self._writes: "write_id VARCHAR(128) PRIMARY KEY",
+            self._writes: (
+                "write_id VARCHAR(128), bucket INT, buckets INT, PRIMARY KEY (write_id, bucket)"
+            ),
         }
 
+    def copy_statement(self, staging: str, columns: list[str], bucket: int, buckets: int) -> str:
+        """The SQL that moves the distinct staged rows in one of some equal ranges of hashes."""
+
+        def staged(column: str) -> str:
+            value = self._quoted(column)
+            if column in SCORE_COLUMNS:
+                value = f"CAST({value} AS {self._dialect.text_cast}({self._dialect.width}))"
+            return f"{value} AS {column}"
+
+        names = ", ".join(columns)
+        values = ", ".join(staged(column) for column in [*columns, "row_hash"])
+        start, end = (2**64 * border // buckets - 2**63 for border in (bucket, bucket + 1))
+        return (
+            f"INSERT INTO {self.name} ({names}) SELECT {names} "
+            f"FROM (SELECT DISTINCT {values} FROM {staging} "
+            f"WHERE {self._quoted('row_hash')} BETWEEN {start} AND {end - 1}) AS staged"
+        )
+
     @property
     def _dialect(self) -> _Dialect:
         return _DIALECTS.get(self.url.removeprefix("jdbc:").partition(":")[0], _Dialect())
@@ -147,40 +172,41 @@ class JdbcScoreTable:
 
     def _insert(self, rows: DataFrame, write_id: str) -> None:
         self.create()
+        records = f"FROM {self._writes} WHERE write_id = '{write_id}'"
         with self._database() as database:
-            finished = f"SELECT COUNT(*) FROM {self._writes} WHERE write_id = '{write_id}'"
-            if database.number(finished):
-                logger.info("table %s already holds write %s", self.name, write_id)
-                return
+            buckets = database.number(f"SELECT MAX(buckets) {records}")
+            finished = set(database.numbers(f"SELECT bucket {records}"))
+        if buckets and len(finished) == buckets:
+            logger.info("table %s already holds write %s", self.name, write_id)
+            return
 
         staging = f"{self.name}_staging_{uuid.uuid4().hex[:12]}"
+
+        def move(bucket: int) -> None:
+            with self._database() as database:
+                database.run(f"INSERT INTO {self._writes} VALUES ('{write_id}', {bucket}, {buckets})")
+                database.run(self.copy_statement(staging, rows.columns, bucket, buckets))
+
         try:
             # Databases may ignore padding or case in text; the hash keeps such ids apart.
             rows.withColumn("row_hash", F.xxhash64(*rows.columns)).write.jdbc(
                 self.url, staging, properties=self._spark_options
             )
             with self._database() as database:
-                database.run(f"INSERT INTO {self._writes} VALUES ('{write_id}')")
-                database.run(self._copy_statement(staging, rows.columns))
-            logger.info("table %s took write %s", self.name, write_id)
+                staged = database.number(f"SELECT COUNT(*) FROM {staging}")
+                buckets = buckets or staged // self.transaction_rows + 1
+                if buckets > 1:
+                    database.run(f"CREATE INDEX {staging}_i ON {staging} ({self._quoted('row_hash')})")
+            with ThreadPoolExecutor(self.connections) as movers:
+                list(movers.map(move, sorted(set(range(buckets)) - finished)))
+            logger.info("table %s took write %s in %d parts", self.name, write_id, buckets)
         finally:
             with self._database() as database:
                 if database.has_table(staging):
                     database.run(f"DROP TABLE {staging}")
 
-    def _copy_statement(self, staging: str, columns: list[str]) -> str:
-        def staged(column: str) -> str:
-            value = f"{self._dialect.quote}{column}{self._dialect.quote}"
-            if column in SCORE_COLUMNS:
-                value = f"CAST({value} AS {self._dialect.text_cast}({self._dialect.width}))"
-            return f"{value} AS {column}"
-
-        names = ", ".join(columns)
-        values = ", ".join(staged(column) for column in [*columns, "row_hash"])
-        return (
-            f"INSERT INTO {self.name} ({names}) "
-            f"SELECT {names} FROM (SELECT DISTINCT {values} FROM {staging}) AS staged"
-        )
+    def _quoted(self, column: str) -> str:
+        return f"{self._dialect.quote}{column}{self._dialect.quote}"
 
     def _even_ranges(self) -> list[str]:
         """Conditions that share the present rows evenly among the connections.
