@@ -1,13 +1,17 @@
 """Customer segments learned by k-means, as an alternative to quartile codes."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.operators.scoring import METRICS
 
-_SPEND_AXIS = list(METRICS).index("total_price")
+logger = logging.getLogger(__name__)
+
+_MAX_ITERATIONS = 50
 
 # Sampling passes with which k-means looks for its first centres, tried until no cluster is empty.
 _SEEDING_PASSES = (2, 8, 32)
@@ -23,15 +27,19 @@ def cluster_customers(metrics: DataFrame, clusters: int = 4, seed: int = 0) -> D
     if clusters == 1 or points.isEmpty():
         return points.select(*metrics.columns, F.lit(1).alias("cluster_no"))
 
-    model = _fit(points, clusters, seed)
-    centres = model.clusterCenters()
-    by_spend = sorted(_used_clusters(model), key=lambda cluster: centres[cluster][_SPEND_AXIS])
+    assigned = _fit(points, clusters, seed).transform(points)
+    means = assigned.groupBy("prediction").agg(F.avg(_logarithm("total_price"))).collect()
+    by_spend = [cluster for cluster, _ in sorted(means, key=lambda row: row[::-1])]
     cluster_no = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")
-    return model.transform(points).select(*metrics.columns, cluster_no.alias("cluster_no"))
+    return assigned.select(*metrics.columns, cluster_no.alias("cluster_no"))
+
+
+def _logarithm(metric: str) -> Column:
+    return F.log1p(F.greatest(F.col(metric), F.lit(0)))
 
 
 def _with_points(metrics: DataFrame) -> DataFrame:
-    logs = [F.log1p(F.greatest(F.col(metric), F.lit(0))) for metric in METRICS]
+    logs = [_logarithm(metric) for metric in METRICS]
     moments = metrics.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     axes = (
         (log - mean) / deviation if deviation else F.lit(0.0)
@@ -42,12 +50,11 @@ def _with_points(metrics: DataFrame) -> DataFrame:
 
 def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
     for passes in _SEEDING_PASSES:
-        model = KMeans(k=clusters, seed=seed, initSteps=passes, maxIter=50, tol=0.01).fit(points)
-        used = len(_used_clusters(model))
+        kmeans = KMeans(k=clusters, seed=seed, initSteps=passes, maxIter=_MAX_ITERATIONS, tol=0.01)
+        model = kmeans.fit(points)
+        used = sum(map(bool, model.summary.clusterSizes))
         if used == clusters or used == points.select("features").distinct().count():
             break
+    if model.summary.numIter == _MAX_ITERATIONS:
+        logger.warning("k-means has not converged in %d iterations", _MAX_ITERATIONS)
     return model
-
-
-def _used_clusters(model: KMeansModel) -> list[int]:
-    return [cluster for cluster, size in enumerate(model.summary.clusterSizes) if size]

@@ -1,5 +1,6 @@
 """Maximum-likelihood fits in which Spark sums the likelihood."""
 
+import logging
 import math
 from collections.abc import Mapping
 from itertools import combinations
@@ -8,6 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 # On the logarithmic scale of the parameters: the distance at which slopes are measured, the
 # longest step taken at once, and the step below which the fit has converged.
 _PROBE = 1e-3
@@ -50,6 +53,8 @@ def maximize_likelihood(
         if np.abs(step).max() < _CONVERGED:
             best = best + step
             break
+    else:
+        logger.warning("the fit of %s has not converged in %d passes", names, max_passes)
     return dict(zip(names, np.exp(best).tolist(), strict=True))
 
 
