@@ -16,14 +16,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dirs(spark, tmp_path_factory) -> dict[str, Path]:
-    """The folders of tables on which plans are tested."""
-    given = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-        "small": given / "sf0.001",
-        "medium": given / "sf0.01",
-    }
+    """The folders of tables on which plans are tested. Only the given ones need TEST_DATA_DIR."""
+
+    class Folders(dict):
+        def __missing__(self, size: str) -> Path:
+            scale = {"small": "sf0.001", "medium": "sf0.01"}[size]
+            return Path(os.environ["TEST_DATA_DIR"]) / scale
+
+    return Folders(
+        awkward=write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture
