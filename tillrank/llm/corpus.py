@@ -1,13 +1,13 @@
 """Document identity and the DataFrame steps that the operators share."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillrank.operators.ordered import Measure, accumulate
 from tillrank.session import session_settings
-from tillrank.storage import materialize
+from tillrank.storage import materialize, scratch_folder, temporary_scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -73,12 +73,15 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
-def running_totals(
-    rows: DataFrame, order: Sequence[str], measures: Mapping[str, Measure]
-) -> DataFrame:
-    """Add totals up to each row along a unique ``order``, and over all rows as ``*_overall``."""
-    ranged = stage(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges"
-    )
-    totals = accumulate(ranged, [], F.struct(*order), measures, block=F.col("_range"), overall=True)
-    return totals.drop("_range")
+@contextmanager
+def only_result(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables staged in the block at its end, but for one stored by the given function."""
+    path = scratch_folder(spark, purpose).path
+
+    def keep(rows: DataFrame) -> DataFrame:
+        with session_settings(spark, _STAGE_SETTINGS):
+            rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    with temporary_scratch(spark):
+        yield keep

@@ -8,15 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillrank.llm.corpus import (
-    KEY,
-    keyed,
-    row_bytes,
-    running_totals,
-    stage,
-    with_findings,
-    with_results,
-)
+from tillrank.llm.corpus import KEY, keyed, row_bytes, stage, with_findings, with_results
 from tillrank.llm.latent import (
     PASSAGE_WORDS,
     Passages,
@@ -27,6 +19,7 @@ from tillrank.llm.latent import (
 )
 from tillrank.llm.tasks import broadcast, map_texts
 from tillrank.llm.text import Texts
+from tillrank.operators.ordered import running_totals
 
 _HITS = "rank long, tag long, item_id long, overlap double, answer_found boolean"
 

@@ -6,7 +6,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillrank.llm.corpus import WORD, let, running_totals, stage, with_results
+from tillrank.llm.corpus import WORD, let, stage, with_results
+from tillrank.operators.ordered import running_totals
 from tillrank.session import shuffle_partitions
 
 # From a source's name and its number in code point order (from 0, null last) to its weights at two
