@@ -15,6 +15,7 @@ text's first word. They are told apart by 64-bit hashes.
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillrank.llm.corpus import KEY, keyed, row_bytes, stage, with_findings, with_results
+from tillrank.llm.corpus import (
+    KEY,
+    keyed,
+    only_result,
+    row_bytes,
+    stage,
+    with_findings,
+    with_results,
+)
 from tillrank.llm.packing import pack, shard_of, shard_slices, unpack, unpack_all
 from tillrank.llm.seating import draw_tables
 from tillrank.llm.tasks import arrow_schema, map_texts
@@ -109,7 +118,12 @@ def fit_language_model(docs: DataFrame, sampling: Sampling = Sampling()) -> Lang
 
     The same input, seed and number of shuffle partitions give the same model.
     """
-    texts = docs.select(F.col("text").cast("binary"))
+    with only_result(docs.sparkSession, "language-model") as keep:
+        totals, blocks = _sample(docs.select(F.col("text").cast("binary")), sampling)
+        return LanguageModel(totals, keep(blocks))
+
+
+def _sample(texts: DataFrame, sampling: Sampling) -> tuple[Totals, DataFrame]:
     shards = _parts(texts, _TEXT_PER_SHARD)
     counts = map_texts(texts, lambda part, _: [_count(part, shards)], _BLOCKS, _CHUNK_BYTES)
     counted = stage(_each_target(counts, lambda *own: _merge(*own, shards)), "pair-counts")
@@ -131,16 +145,20 @@ def fit_language_model(docs: DataFrame, sampling: Sampling = Sampling()) -> Lang
     kept = zip(*history[-sampling.samples :])
     totals = Totals(sampling, shards, int(tokens), int(vocabulary), *kept)
     blocks = _only(words, "words").union(_only(counted, "pairs")).union(_only(seated, "sums"))
-    return LanguageModel(totals, blocks)
+    return totals, blocks
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, *, keep_text: bool = True) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: LanguageModel, *, waves: int = 2, keep_text: bool = True
+) -> DataFrame:
     """Score whole texts. A null or empty text is just the end token.
 
     The documents are dealt into chunks. Each asks the shards once for every distinct word and pair
     that it has, and is scored when the answers are back.
 
     Args:
+        waves: The chunks are scored in this many turns. Each reads the documents and the model, and
+            needs only its share of the disk space for shuffles.
         keep_text: False leaves ``text`` out of the result, which spares shuffling it once more.
 
     Adds:
@@ -149,11 +167,24 @@ def score_documents(docs: DataFrame, model: LanguageModel, *, keep_text: bool =
         score: The log10 probability under the model, averaging each token's over the samples.
         perplexity: 10 to the power of minus ``score`` per token.
     """
-    totals, documents = model.totals, keyed(docs)
+    documents = keyed(docs)
     texts = documents.select(*KEY, row_bytes())
-    chunk = F.pmod(F.xxhash64(*KEY), F.lit(_parts(texts, _CHUNK_BYTES))).cast("int")
-    chunks = texts.withColumn("target", chunk).groupBy("target")
-    fields = arrow_schema(_BLOCKS)
+    count = _parts(texts, _CHUNK_BYTES)
+    texts = texts.withColumn("target", F.pmod(F.xxhash64(*KEY), F.lit(count)).cast("int"))
+    scores = []
+    for wave in range(min(waves, count)):
+        with only_result(docs.sparkSession, "scores") as keep:
+            scores.append(keep(_score_chunks(texts.where(F.col("target") % waves == wave), model)))
+
+    if not keep_text:
+        documents = documents.withColumn("row", F.col("row").dropFields("text"))
+    perplexity = F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity")
+    results = F.struct("n_tokens", "n_known", "base_score", "score", perplexity)
+    return with_results(with_findings(documents, reduce(DataFrame.union, scores)), results)
+
+
+def _score_chunks(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    totals, chunks, fields = model.totals, texts.groupBy("target"), arrow_schema(_BLOCKS)
 
     def ask(rows: pa.Table) -> pa.Table:
         found = _Bigrams.of(Texts(rows["text"].to_pylist()))
@@ -170,12 +201,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, *, keep_text: bool =
         lambda rows, inbox: _score(rows, _Inbox(inbox), totals),
         "rank long, tag long, n_tokens long, n_known long, base_score double, score double",
     )
-    scores = stage(scores.dropDuplicates(KEY), "scores")
-    if not keep_text:
-        documents = documents.withColumn("row", F.col("row").dropFields("text"))
-    perplexity = F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity")
-    results = F.struct("n_tokens", "n_known", "base_score", "score", perplexity)
-    return with_results(with_findings(documents, scores), results)
+    return scores.dropDuplicates(KEY)
 
 
 def _parts(texts: DataFrame, most_bytes: int) -> int:
