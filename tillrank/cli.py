@@ -94,6 +94,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job(open_topic(spark, args.topic), Folder(spark, args.folder) / args.job, _rules(args)).run()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the changes that "stream upserts" has stored into its purchase history."""
+    PurchaseUpserts(open_topic(spark, args.topic), Folder(spark, args.folder) / "upserts").compact()
+
+
 def _score_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the purchases in a folder of JSON files."""
     _deliver(score_json_files(spark, args.json_folder, _rules(args), args.layout), args.output)
@@ -171,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = add("stream", _stream, topic, rules)
     stream.add_argument("job", choices=STREAM_JOBS)
+    add("compact-upserts", _compact, topic)
 
     score_files = add("score-files", _score_files, rules, output)
     score_files.add_argument("json_folder")

@@ -1,8 +1,11 @@
 """Scoring a stream: each batch by itself, or all history so far."""
 
+from collections.abc import Callable
+from contextlib import suppress
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillrank.functions.dates import utc_day
@@ -52,8 +55,9 @@ class BatchScores(TopicJob):
     def store(self, batch: Batch) -> None:
         if self.scores.holds(batch.write_id):
             return
+        batch, batch_day = _watch_day(batch)
         scores = score_lines(message_lines(batch.rows, self.rules.date_format), self.rules)
-        marks = {"run_no": F.lit(self.run_no).cast("int"), "batch_day": _batch_day(batch)}
+        marks = {"run_no": F.lit(self.run_no).cast("int"), "batch_day": batch_day(True)}
         self.scores.append(scores.withColumns(marks), batch.write_id)
 
 
@@ -101,6 +105,8 @@ class ScoreChanges(CumulativeScores):
         return AppendTable(self.folder / "changes", SCORE_CHANGES)
 
     def store(self, batch: Batch) -> None:
+        batch, batch_day = _watch_day(batch)
+        is_new = not self.totals.holds(batch.write_id)
         super().store(batch)
         before = self.snapshot.read_previous().select(
             "customer_id",
@@ -113,7 +119,7 @@ class ScoreChanges(CumulativeScores):
             .join(before, "customer_id", "left")
             .where(~F.col("new_score").eqNullSafe(F.col("old_score")))
             .withColumn("had_lines", ~F.col("frequency").eqNullSafe(F.col("old_lines")))
-            .withColumn("batch_day", _batch_day(batch))
+            .withColumn("batch_day", batch_day(is_new))
         )
         self.changes.append(changes, batch.write_id)
 
@@ -138,5 +144,18 @@ class BackfilledTotals(RunningTotals):
         return new.drop("transaction_key")
 
 
-def _batch_day(batch: Batch) -> Column:
-    return F.lit(batch.rows.agg(utc_day(F.max("published_at"))).first()[0]).cast("date")
+def _watch_day(batch: Batch) -> tuple[Batch, Callable[[bool], Column]]:
+    """The batch, set to note its newest message's day while it is read, and a way to get that day.
+
+    The latter is told whether the batch has been read; a retry may have had no need to.
+    """
+    newest, observation = utc_day(F.max("published_at")).cast("string").alias("day"), Observation()
+
+    def day(was_read: bool) -> Column:
+        if was_read:
+            # Spark discards the observation with the rest of a plan that turns out to have no rows.
+            with suppress(Py4JJavaError, KeyError):
+                return F.lit(observation.get["day"]).cast("date")
+        return F.lit(batch.rows.agg(newest).first()["day"]).cast("date")
+
+    return batch._replace(rows=batch.rows.observe(observation, newest)), day
