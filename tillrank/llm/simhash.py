@@ -110,7 +110,8 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile: int = 512) ->
         .withColumn("other", F.explode(others))
         .select(F.xxhash64("bucket", place).alias("tile"), "probes", "fingerprint")
         .repartition("tile")
-        .sortWithinPartitions("tile")
+        # A full order makes a task that is run again choose the same forest.
+        .sortWithinPartitions("tile", "probes", "fingerprint")
     )
 
     def verify(batches):

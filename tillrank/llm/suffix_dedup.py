@@ -20,7 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillrank.llm.corpus import KEY, keyed, row_bytes, stage, with_findings, with_results
+from tillrank.llm.corpus import (
+    KEY,
+    keyed,
+    only_result,
+    row_bytes,
+    stage,
+    with_findings,
+    with_results,
+)
 from tillrank.llm.packing import pack, shard_of, shard_slices, unpack_all
 from tillrank.llm.tasks import (
     CHUNK_BYTES,
@@ -92,8 +100,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, crowd: int = 204
 
     # Later copies of a whole text have no original window, so only the first takes part.
     originals = census.groupBy("digest").agg(F.min(F.struct(*KEY)).alias("first")).select("first.*")
-    anchors = _shared_anchors(documents.select("tag", row_bytes()), length, shards)
-    suspects = stage(originals.join(anchors, "tag", "left"), "suspects")
+    with only_result(docs.sparkSession, "suspects") as keep:
+        anchors = _shared_anchors(documents.select("tag", row_bytes()), length, shards)
+        suspects = keep(originals.join(anchors, "tag", "left"))
 
     stretches = map_texts(
         with_findings(documents, suspects)
@@ -213,8 +222,9 @@ def _shared_anchors(rows: DataFrame, length: int, shards: int) -> DataFrame:
         (_, tags, places, shared), _ = tally(*unpack_all(blocks["block"]))
         return pa.table({"tag": tags[shared].view(np.int64), "anchor": places[shared]})
 
+    # Which witness goes where depends on the order of the rows, so the blocks are fixed in a table.
     return (
-        map_texts(rows, send, "shard int, block binary", CHUNK_BYTES)
+        stage(map_texts(rows, send, "shard int, block binary", CHUNK_BYTES), "anchors")
         .groupBy("shard")
         .applyInArrow(receive, "tag long, anchor int")
         .groupBy("tag")
