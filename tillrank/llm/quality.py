@@ -49,15 +49,16 @@ class QualityRules:
         max_repeat_percent: The share of words that may lie in repeated three-word windows.
         max_char_distance: The Jensen-Shannon distance (0 to 1) that the character classes of a very
             long document may have from a language's. Shorter ones get more room for chance.
-        max_word_distance: The same for the common words.
+        max_word_distance: The same for the common words. The two share one allowance: a document
+            that uses half of one squared limit has half of the other left.
         common_words: How many of a language's most frequent words have a bin of their own.
         min_reference_documents: The documents of ``min_words`` that make a language a reference.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.2
-    max_word_distance: float = 0.3
+    max_char_distance: float = 0.23
+    max_word_distance: float = 0.33
     common_words: int = 24
     min_reference_documents: int = 5
 
@@ -132,7 +133,7 @@ def assess_quality(
         n_dup_lines: Lines with a word that equal an earlier line.
         n_repeat_words: Words in three-word windows that the text has more than once.
         base_failed: Too few words, or too many repeated ones.
-        kept: Not ``base_failed``, and both distances are within their limits.
+        kept: Not ``base_failed``, and the distances are within their limits.
         nearest_lang, char_distance, word_distance: The best reference and the distances from it.
     """
     if references is None:
@@ -218,7 +219,7 @@ def _nearest_reference(
 
     char_distance, char_load = np.moveaxis(by_chars, 1, 0)
     word_distance, word_load = np.moveaxis(by_words, 1, 0)
-    load = np.maximum(char_load, word_load)
+    load = char_load + word_load
     best = load.argmin(0), np.arange(len(texts))
     langs = [references[number].lang for number in best[0]]
     return load[best] <= 1, [langs, char_distance[best], word_distance[best]]
