@@ -21,7 +21,8 @@ _LANGUAGES = {
 def _vocabulary(lang: str) -> tuple[list[str], list[float]]:
     common, syllables = _LANGUAGES[lang]
     chance = random.Random(lang)
-    words = common + ["".join(chance.choices(syllables, k=chance.randint(2, 5))) for _ in range(6000)]
+    rare = ["".join(chance.choices(syllables, k=chance.randint(2, 5))) for _ in range(6000)]
+    words = common + rare
     return words, list(accumulate(1 / (rank + 2) for rank in range(len(words))))
 
 

@@ -14,12 +14,16 @@ def reshared_targets(sizes: dict) -> dict:
     names = sorted(sizes, key=lambda name: (name is None, name))
     weights = {name: (3, 1, 2)[number % 3] for number, name in enumerate(names)}
     targets, left = {}, 1.5 * sum(sizes.values())
-    while over := [n for n, w in weights.items() if left * w / sum(weights.values()) > 2 * sizes[n]]:
+
+    def share(weight: int) -> float:
+        return left * weight / sum(weights.values())
+
+    while over := [n for n, w in weights.items() if share(w) > 2 * sizes[n]]:
         for name in over:
             targets[name] = 2 * sizes[name]
             left -= targets[name]
             del weights[name]
-    return targets | {name: left * w / sum(weights.values()) for name, w in weights.items()}
+    return targets | {name: share(w) for name, w in weights.items()}
 
 
 def test_targets_are_reshared_and_met_by_whole_documents(spark):

@@ -17,7 +17,8 @@ def base_figures(text: str | None) -> list:
     repeats = len({at + n for at, own in enumerate(windows) if counts[own] > 1 for n in range(3)})
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
-    return [len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed]
+    copies = len(lines) - len(set(lines))
+    return [len(words), sum(map(len, words)), symbols, copies, repeats, failed]
 
 
 def clean_rows() -> list[tuple]:

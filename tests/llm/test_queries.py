@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import DOCUMENTS, by_id, documents, odd_rows, prose, records
@@ -22,9 +21,10 @@ from tillrank.llm.suffix_dedup import remove_repeated_strings
 from tillrank.llm.unit_dedup import remove_repeated_units
 
 ITEM = prose("benchmark item", 30)
+ITEMS = "item_id long, text string"
 TABLES = {
     "documents": DOCUMENTS,
-    "benchmark": "item_id long, text string",
+    "benchmark": ITEMS,
     "pages": "page_id long, url string, html string",
 }
 QUERIES = {
@@ -42,7 +42,7 @@ QUERIES = {
 }
 OPERATORS = {
     "mix": lambda docs: queries.training_mix(docs).where("epoch IS NULL OR epoch = 0"),
-    "leaks": lambda docs: find_leaks(docs, frame(docs.sparkSession, [(1, ITEM)], TABLES["benchmark"])),
+    "leaks": lambda docs: find_leaks(docs, frame(docs.sparkSession, [(1, ITEM)], ITEMS)),
     "quality": assess_quality,
     "units": remove_repeated_units,
     "strings": remove_repeated_strings,
@@ -83,7 +83,7 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_rows_and_clashing_columns_pass_through(spark, name):
     rows = [*odd_rows(), (1, "x" * 300_000, None, None), (2, "a b\n" * 8 + "c " * 200_000)]
-    docs = with_clashes(documents(spark, rows)).withColumn("extra", F.create_map(F.lit(1), "doc_id"))
+    docs = with_clashes(documents(spark, rows)).selectExpr("*", "map(1, doc_id) AS extra")
     result = OPERATORS[name](docs)
     assert result.columns[: len(docs.columns)] == docs.columns
     assert len(set(result.columns)) == len(result.columns)

@@ -12,9 +12,11 @@ from tests.support import frame
 from tillrank.llm.randomness import infer_encoding, randomness
 from tillrank.llm.secret_scan import scan_secrets
 
-ASSIGN = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = (
+    r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 SHAPES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
-NAME_PARTS = "get user account table index value buffer stream reader config item cache node".split()
+NAME_PARTS = "get user account table index value buffer stream reader config item cache id".split()
 
 
 def pattern_matches(text: str | None) -> list[dict]:
@@ -29,8 +31,8 @@ def pattern_matches(text: str | None) -> list[dict]:
 
 def test_pattern_matches_equal_brute_force(spark):
     chance = random.Random(0)
-    pieces = ["Token", "api_KEY", "apikey", "secret", "ſecret", "=", " : ", '"', "'", " ", "🙂", "\n"]
-    pieces += ["AKIA", "EXAMPLE0", "abcdef012345", "x.y", "password=", "12345"]
+    pieces = ["Token", "api_KEY", "apikey", "secret", "ſecret", "=", " : ", '"', "'", " "]
+    pieces += ["🙂", "\n", "AKIA", "EXAMPLE0", "abcdef012345", "x.y", "password=", "12345"]
     texts = ["".join(chance.choices(pieces, k=80)) for _ in range(300)]
     texts += ["AKIA" + "A" * 15, "AKIA" + "A" * 16, "f" * 23, "f" * 24, "secret: token: abcdefg"]
     texts += ["é passwd=made-up " * 20_000]
@@ -44,8 +46,8 @@ def test_pattern_matches_equal_brute_force(spark):
 
 def test_random_keys_are_found_and_names_are_not(spark):
     chance = random.Random(0)
-    shapes = [(ascii_letters + digits, 24), (ascii_letters + digits + "+/", 40), ("0123456789ABCDEF", 40)]
-    shapes += [(ascii_uppercase + "234567", 52)]
+    shapes = [(ascii_letters + digits, 24), (ascii_letters + digits + "+/", 40)]
+    shapes += [("0123456789ABCDEF", 40), (ascii_uppercase + "234567", 52)]
     keys = ["".join(chance.choices(letters, k=length)) for letters, length in shapes * 50]
     parts = [chance.sample(NAME_PARTS, chance.randint(4, 7)) for _ in range(150)]
     names = [join(own) for own in parts for join in ("".join, "_".join, "/".join)]

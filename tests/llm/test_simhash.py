@@ -106,4 +106,5 @@ def test_a_long_chain_and_a_hub_become_stars(spark):
     pairs = [*zip(chain, chain[1:]), *((1500, node) for node in range(1000, 2000, 3))]
     links = frame(spark, [(max(pair), min(pair)) for pair in pairs], "high long, low long")
     expected = least_reachable({node for pair in pairs for node in pair}, pairs)
-    assert dict(rows_of(connected_components(links))) == {n: r for n, r in expected.items() if n != r}
+    found = dict(rows_of(connected_components(links)))
+    assert found == {node: root for node, root in expected.items() if node != root}

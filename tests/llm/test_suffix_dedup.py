@@ -39,7 +39,8 @@ def test_pointers_sort_suffixes_to_the_depth(period, tail, depth):
     data = (period * 40 + tail + period * 5).encode()
     room = len(data) - np.arange(len(data))
     pointers = bucket_pointers(np.frombuffer(data + bytes(7), np.uint8), room, depth)
-    windows = sorted({(data[at : at + depth], pointers[at]) for at in np.flatnonzero(room >= depth)})
+    starts = np.flatnonzero(room >= depth)
+    windows = sorted({(data[at : at + depth], pointers[at]) for at in starts})
     assert all(a[0] < b[0] and a[1] < b[1] for a, b in zip(windows, windows[1:]))
 
 
@@ -58,7 +59,9 @@ def test_copies_edits_and_borders_match_brute_force(spark):
 def test_splitting_crowded_anchors_changes_nothing(spark):
     banner = prose("banner", 14)
     passage = prose("passage", 50)
-    texts = [f"{prose(n, 9)} {banner} {prose(-n, 5)} {passage} {n % 7}{prose(n, 4)}" for n in range(90)]
+    texts = [
+        f"{prose(n, 9)} {banner} {prose(-n, 5)} {passage} {n % 7}{prose(n, 4)}" for n in range(90)
+    ]
     assert_exact(spark, [*enumerate(texts), *odd_rows()], 100, crowd=1)
 
 

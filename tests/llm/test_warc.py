@@ -39,11 +39,13 @@ def test_captures_come_back_with_their_payloads(spark, tmp_path):
 
     found = records(read_archives(spark, path))
     names = "page_id payload_bytes payload_digest record_type refers_to payload".split()
-    assert Counter(tuple(map(row.get, names)) for row in found) == Counter(expected(*r) for r in rows)
+    wanted = Counter(expected(*row) for row in rows)
+    assert Counter(tuple(map(row.get, names)) for row in found) == wanted
     pages = {row["record_id"]: row["page_id"] for row in found}
     assert all(pages.get(row["refers_to_record"]) == row["refers_to"] for row in found)
 
-    stored = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*/[!.]*.warc.gz"))
+    files = tmp_path.glob("*/[!.]*.warc.gz")
+    stored = b"".join(gzip.decompress(file.read_bytes()) for file in files)
     assert stored.count(TRICKY) == 2
 
 

@@ -7,10 +7,10 @@ from tillrank.llm.corpus import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links from ``high`` to a smaller ``low``, each ``node`` with the least ``root`` it reaches.
+    """For links from ``high`` to a smaller ``low``, each ``node`` and its component's ``root``.
 
-    Roots have no row. A node's neighbours are only ever reduced to their minimum, never gathered,
-    and the joins that hand it back are plain ones, whose hot keys adaptive execution splits.
+    A root is its component's least node, and has no row. Neighbours are only reduced to their
+    minimum, never gathered, and adaptive execution splits hot keys in the joins that hand it back.
     """
     while True:
         links = stage(links.distinct(), "links")

@@ -46,8 +46,10 @@ def row_bytes() -> Column:
     return row_text().cast("binary").alias("text")
 
 
-def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
+def with_findings(documents: DataFrame, findings: DataFrame, keep_text: bool = True) -> DataFrame:
     """Add at most one row of findings to each :func:`keyed` document, without sorting the texts."""
+    if not keep_text:
+        documents = documents.withColumn("row", F.col("row").dropFields("text"))
     return documents.join(findings.hint("shuffle_hash"), KEY, "left")
 
 
@@ -75,7 +77,7 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def only_result(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove the tables staged in the block at its end, but for one stored by the given function."""
+    """Remove the block's tables at its end, except one that is stored by the given function."""
     path = scratch_folder(spark, purpose).path
 
     def keep(rows: DataFrame) -> DataFrame:

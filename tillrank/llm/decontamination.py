@@ -36,7 +36,7 @@ class LeakSearch:
             ``min_overlap`` of the passage's TF-IDF weight is there in any order.
         answer_words: How many closing words stand for the answer of an item that has none.
         min_words: Shorter items would be found everywhere by chance, and aren't looked for.
-        sample_passages: The expected number of corpus passages that join the benchmark's in the SVD.
+        sample_passages: About how many corpus passages join the benchmark's in the SVD.
         block_bytes: The benchmark text in one index. It bounds what is broadcast, together with the
             longest item; each further block costs another pass over the corpus.
     """
@@ -89,15 +89,13 @@ def find_leaks(
     """
     documents = keyed(docs)
     found = _leaks(documents, benchmark, search)
-    if not keep_text:
-        documents = documents.withColumn("row", F.col("row").dropFields("text"))
     leaks = F.coalesce("leaks", F.array().cast(found.schema["leaks"].dataType))
     results = F.struct(
         F.isnotnull("leaks").alias("contaminated"),
         F.size(leaks).cast("long").alias("n_items"),
         leaks.alias("leaks"),
     )
-    return with_results(with_findings(documents, found), results)
+    return with_results(with_findings(documents, found, keep_text), results)
 
 
 def drop_leaks(

@@ -47,6 +47,13 @@ _TEXT_PER_SHARD = 12 << 20
 _LEAST_PART_BYTES = 128 << 10
 
 # Everything stored or exchanged is a block of packed arrays, bound for a shard or a chunk of text.
+# Seatings are kept as *shared seats*, customers less tables, which is zero for most keys. The kinds:
+#   counts, pairs    a chunk's pair counts for one shard, and that shard's totals
+#   tally, words     the same for words, with each sample's shared seats added to the totals
+#   dishes, sums     a shard's repeated pairs, and their shared seats summed over the samples
+#   report, reply    shared seats by word, and the variables drawn for those words
+#   figures          a word shard's part of the global totals
+#   query, answer    the words or pairs of a chunk that is being scored, and their counts
 _BLOCKS = "kind string, target int, sender int, block binary"
 
 
@@ -83,7 +90,7 @@ class Totals:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model: a block of ``words`` and of ``pairs`` for each shard, in the shared folder."""
+    """A fitted model: each shard's blocks of words and pairs, stored in the shared folder."""
 
     totals: Totals
     blocks: DataFrame
@@ -138,7 +145,8 @@ def _sample(texts: DataFrame, sampling: Sampling) -> tuple[Totals, DataFrame]:
         _, _, root_customers, root_tables, mass = _sum_figures(words)
         history.append((int(root_customers), int(root_tables)))
         if not step.is_last:
-            inbox = _only(counted, "dishes").union(_only(seated, "sums")).union(_only(words, "reply"))
+            dishes = _only(counted, "dishes").union(_only(seated, "sums"))
+            inbox = dishes.union(_only(words, "reply"))
             reseated = _each_target(inbox, lambda *own: step.seat_contexts(*own, mass))
             seated = stage(reseated, "context-seating")
 
@@ -176,11 +184,10 @@ def score_documents(
         with only_result(docs.sparkSession, "scores") as keep:
             scores.append(keep(_score_chunks(texts.where(F.col("target") % waves == wave), model)))
 
-    if not keep_text:
-        documents = documents.withColumn("row", F.col("row").dropFields("text"))
+    scored = with_findings(documents, reduce(DataFrame.union, scores), keep_text)
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity")
     results = F.struct("n_tokens", "n_known", "base_score", "score", perplexity)
-    return with_results(with_findings(documents, reduce(DataFrame.union, scores)), results)
+    return with_results(scored, results)
 
 
 def _score_chunks(texts: DataFrame, model: LanguageModel) -> DataFrame:

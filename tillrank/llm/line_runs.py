@@ -144,7 +144,7 @@ def _rank_suffixes(segments: DataFrame, depth: int) -> list[DataFrame]:
 
 
 def _with_common_prefixes(levels: list[DataFrame], seed_lines: int) -> DataFrame:
-    """The suffix array with the number of lines that each row has in ``common`` with the one before.
+    """The suffix array with how many lines each row has in ``common`` with the one before.
 
     Two different names either differ in their first halves, or agree there and differ in the
     second. Following that half down the levels ends at two short lists of line ids.
@@ -152,7 +152,7 @@ def _with_common_prefixes(levels: list[DataFrame], seed_lines: int) -> DataFrame
 
     def with_prefixes(pairs: DataFrame, names: DataFrame) -> DataFrame:
         for side in ("own", "other"):
-            halves = names.select(F.col("name").alias(side), F.col("prefix").alias(f"{side}_prefix"))
+            halves = names.select("name", "prefix").toDF(side, f"{side}_prefix")
             pairs = pairs.join(halves, side, "left")
         return pairs
 

@@ -113,7 +113,7 @@ def _size_before(group: list[str], order: list[str]) -> Column:
 
 
 def _targets(blocks: DataFrame, schedule: Schedule, budget: float, max_epochs: int) -> DataFrame:
-    """Each source's size and target, with its schedule's ``knots`` and the ``demand`` up to each."""
+    """Each source's size and target, its schedule's ``knots`` and the ``demand`` up to each."""
     sizes = blocks.groupBy("stream").agg(F.sum("size").alias("source_size"))
     numbered = running_totals(
         sizes, ["stream"], {"number": (F.sum, F.lit(1)), "size": (F.sum, F.col("source_size"))}
@@ -161,4 +161,5 @@ def _moment(area: Column) -> Column:
         root = F.sqrt(F.greatest(height * height + 2 * slope * rest, F.lit(0.0)))
         return (piece + 2 * rest / (height + root)) / pieces
 
-    return let(F.least(F.size(F.filter(demand, lambda reached: reached < area)), pieces) - 1, within)
+    knots_passed = F.size(F.filter(demand, lambda reached: reached < area))
+    return let(F.least(knots_passed, pieces) - 1, within)

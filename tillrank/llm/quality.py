@@ -29,7 +29,7 @@ _CLASSES = {
     "symbol": [*(set(punctuation.encode()) - set(f"{_PROSE_MARKS}!?".encode())), *range(0xEE, 256)],
     "control": [*range(0x09), *range(0x0E, 0x20), 0x7F],
 }
-_MEMBERSHIP = np.array([[code in codes for codes in _CLASSES.values()] for code in range(256)], float)
+_MEMBERSHIP = np.float64([[code in codes for codes in _CLASSES.values()] for code in range(256)])
 _BLANK = list(_CLASSES).index("blank")
 _SYMBOLS = list(b"#*$%&|<>")
 
@@ -92,8 +92,9 @@ def language_references(
         shares = _shares(_byte_counts(texts)[enough] @ _MEMBERSHIP).round(4)
         yield {"lang": part["lang"].filter(enough), **dict(zip(_CLASSES, shares.T))}
 
+    schema = ", ".join(["lang string", *(f"{name} double" for name in _CLASSES)])
     medians = (
-        map_texts(rows, class_shares, ", ".join(["lang string", *(f"{c} double" for c in _CLASSES)]))
+        map_texts(rows, class_shares, schema)
         .groupBy("lang")
         .agg(F.count("*").alias("documents"), F.array(*map(F.median, _CLASSES)).alias("shares"))
         .where(F.col("documents") >= rules.min_reference_documents)
@@ -110,8 +111,9 @@ def language_references(
         .groupBy("lang", "word")
         .agg(F.sum("n").alias("n"))
     )
+    frequent = top_k(counts, ["lang"], [F.desc("n"), "word"], rules.common_words + 1, "place")
     common = {}
-    for row in top_k(counts, ["lang"], [F.desc("n"), "word"], rules.common_words + 1, "k").collect():
+    for row in frequent.collect():
         common.setdefault(row.lang, {})[row.word] = row.n
     return [_reference(row.lang, row.shares, common[row.lang]) for row in medians]
 

@@ -1,7 +1,8 @@
 """Drawing how many tables serve a dish in a Pitman-Yor Chinese restaurant.
 
-With discount d, the seatings of c customers at t tables weigh S(c, t), a generalised Stirling number
-(Teh, 2006). Given the weight x of a new table, t has probabilities in proportion to S(c, t) xᵗ.
+With discount d, the seatings of c customers at t tables weigh S(c, t), a generalised Stirling
+number (Teh, 2006). Given the weight x of a new table, the chance of t is in proportion to
+S(c, t) x^t.
 """
 
 import numpy as np

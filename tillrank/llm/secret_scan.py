@@ -49,10 +49,10 @@ def scan_secrets(
 
     Matches are leftmost and don't overlap within a kind; an assignment counts if its value has six
     characters, and its span starts at the keyword. A token is ``random`` if no test of the battery
-    rejects it and it is significantly less regular than text. Significance is decided over the whole
-    corpus by the Benjamini-Hochberg rule, apart for each encoding and doubling of length, so that the
-    many short words don't drown long keys, nor long keys excuse short words. A token that lies inside
-    a match isn't reported again. Null and empty texts have no secrets.
+    rejects it and it is significantly less regular than text. Significance is decided over the
+    whole corpus by the Benjamini-Hochberg rule, apart for each encoding and doubling of length, so
+    that the many short words don't drown long keys, nor long keys excuse short words. A token that
+    lies inside a match isn't reported again. Null and empty texts have no secrets.
 
     Args:
         keep_text: False leaves ``text`` out of the result, which spares shuffling it.
@@ -80,10 +80,8 @@ def scan_secrets(
         kind = F.lit(KINDS)[span["kind"]].alias("kind")
         return F.struct(kind, span["start"].alias("start"), span["end"].alias("end"))
 
-    if not keep_text:
-        documents = documents.withColumn("row", F.col("row").dropFields("text"))
-    secrets = F.transform(F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)), named)
-    return with_results(with_findings(documents, spans), F.struct(secrets.alias("secrets")))
+    secrets = F.coalesce(F.transform("spans", named), F.array()).alias("secrets")
+    return with_results(with_findings(documents, spans, keep_text), F.struct(secrets))
 
 
 def _matches(documents: DataFrame, rules: RandomnessRules) -> DataFrame:

@@ -40,14 +40,12 @@ def group_near_copies(
     """
     documents = keyed(docs)
     members = _members(documents, shingle_words, max_distance)
-    if not keep_text:
-        documents = documents.withColumn("row", F.col("row").dropFields("text"))
     results = F.struct(
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.nullif(F.col("first.rank"), F.lit(NULL_RANK)).alias("component_id"),
         (F.struct(*KEY) == F.col("first")).alias("is_first"),
     )
-    return with_results(with_findings(documents, members), results)
+    return with_results(with_findings(documents, members, keep_text), results)
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -85,8 +83,8 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile: int = 512) ->
             bits = bits_of(values)
             for home in plan.value.homes(bits):
                 yield {"bucket": home, "probes": np.zeros(len(home), bool), "fingerprint": values}
-            for rows, away in plan.value.probes(bits):
-                yield {"bucket": away, "probes": np.ones(len(rows), bool), "fingerprint": values[rows]}
+            for at, away in plan.value.probes(bits):
+                yield {"bucket": away, "probes": np.ones(len(at), bool), "fingerprint": values[at]}
 
     visits = stage(
         map_batches(fingerprints, visit, "bucket long, probes boolean, fingerprint long"), "visits"

@@ -194,7 +194,7 @@ def _shared_anchors(rows: DataFrame, length: int, shards: int) -> DataFrame:
     """For each distinct text, the places of its ``anchors`` that occur at another place too."""
 
     def tally(grams, tags, places, shared):
-        """Drop repeats of one place, flag the grams that have several, and tell each one's first."""
+        """Drop repeats of one place, flag the grams with several, and mark each gram's first."""
         order = np.argsort(chain(tags, places))
         distinct = order[heads(grams[order]) | heads(tags[order]) | heads(places[order])]
         order = distinct[np.argsort(grams[distinct])]

@@ -32,7 +32,7 @@ def write_archives(
     Of the captures with one payload of at least ``min_payload_bytes``, that with the least
     ``page_id`` (null last) is the response, and the others are revisits that refer to it. Rows that
     tie for the least id are all responses. Only headers are shuffled by digest. A null payload is
-    empty, a null URL becomes ``about:blank``, and rows equal in all three columns share a record id.
+    empty, a null URL becomes ``about:blank``, and repeated rows share a record id.
 
     Each partition becomes one file. Spark commits them, so a failed task leaves nothing behind.
 
@@ -89,7 +89,7 @@ def read_archives(spark: SparkSession, path: str, *, payloads: bool = True) -> D
     holds one compressed file at a time. A damaged record fails the job.
 
     Args:
-        payloads: False leaves the ``payload`` column out, so that only headers are stored and joined.
+        payloads: False leaves ``payload`` out, so that only headers are stored and joined.
 
     Returns:
         ``page_id``, ``url``, ``record_id``, ``record_type``, ``payload_digest``, ``payload_bytes``,
