@@ -145,7 +145,8 @@ def test_no_date_is_too_early_for_a_lifetime_value(spark):
 def test_a_whole_history_votes_and_its_votes_add_up(spark):
     baskets = [("other", pair) for pair in ["sixth lid", "seventh lid"] * 2 + ["p0 mat"] * 2]
     baskets += [(who, f"p{n}") for who in ("short", "long") for n in (1, 2, 3, 4, 5) * 2 + (0,)]
-    baskets += [("long", "sixth"), ("long", "seventh"), *[("other", "sixth"), ("other", "seventh")] * 3]
+    baskets += [("long", "sixth"), ("long", "seventh")]
+    baskets += [("other", "sixth"), ("other", "seventh")] * 3
     purchases = [
         (1, who, None, [item(1.0, name=name) for name in names.split()]) for who, names in baskets
     ]

@@ -213,7 +213,8 @@ def test_varied_long_baskets_are_counted_exactly_without_shuffling_their_pairs(s
     baskets = as_name_sets(spark, [[f"p{n:04d}" for n in np.flatnonzero(own)] for own in holds])
 
     before = shuffled_bytes(spark)
-    assert rows_of(top_companions(baskets, 2), "name", "companion_rank", "companion", "baskets") == [
+    result = top_companions(baskets, 2)
+    assert rows_of(result, "name", "companion_rank", "companion", "baskets") == [
         (f"p{name:04d}", rank + 1, f"p{other:04d}", shared[name, other])
         for (name, rank), other in np.ndenumerate(best)
         if shared[name, other] >= 2

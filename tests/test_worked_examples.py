@@ -1,4 +1,4 @@
-"""Queries on tiny tables, with results worked out by hand. Broken inputs are made up for the tests."""
+"""Queries with results worked out by hand. The broken inputs are made up for the tests."""
 
 from datetime import date, datetime
 
@@ -28,7 +28,8 @@ def shop(spark, tmp_path_factory):
         (None, "08/25/2024", [item(1.0, name="tea")]),
         ("a", "08/27/2024", []),
     ]
-    return write_tables(tmp_path_factory.mktemp("shop"), {"purchases": [(1, *p) for p in purchases]})
+    tables = {"purchases": [(1, *purchase) for purchase in purchases]}
+    return write_tables(tmp_path_factory.mktemp("shop"), tables)
 
 
 def test_joined_metrics_explain_each_code(spark, shop):
@@ -64,7 +65,8 @@ def test_frozen_cuts_come_from_the_earlier_window_alone(spark, shop):
 
 
 def test_the_cube_skips_nulls_and_takes_the_lower_median(spark, shop):
-    assert rows_of(reports.rfm_segment_cube(spark, shop).where("recency_score + frequency_score = 0")) == [
+    cube = reports.rfm_segment_cube(spark, shop)
+    assert rows_of(cube.where("recency_score + frequency_score = 0")) == [
         (0, 0, 0, 5, 1.0, 8, 114.0, 64.75, 4.0),
         (0, 0, 1, 2, 0.4, 2, 8.0, 10.0, 4.0),
         (0, 0, 3, 1, 0.2, 2, 6.0, 0.0, 6.0),
@@ -156,7 +158,8 @@ def test_the_latest_valid_row_is_current_and_keeps_its_nulls(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def feed(spark, tmp_path_factory):
-    twice = '[{"transaction_id": 7, "product": {"price": 0.125, "quantity": 1}}, {"transaction_id": null}]'
+    twice = '[{"transaction_id": 7, "product": {"price": 0.125, "quantity": 1}},'
+    twice += '{"transaction_id": null}]'
     others = '[{"transaction_id": "8", "customer_id": 5}, {"transaction_id": "x"}]'
     bodies = [twice, twice, others, None, "[{", "{}", " [ ] ", "[1]", '[{"Transaction_id": 9}]']
     tables = {
@@ -231,6 +234,7 @@ def test_a_redelivery_can_change_the_code_of_another_customer(spark, tmp_path):
 
 
 def test_a_day_without_lines_still_dates_its_run(spark, tmp_path):
-    topic = [raw_message(1, b"cut", day=19), message(2, "a", item(2.0)), raw_message(3, None, day=21)]
+    topic = [raw_message(1, b"cut", day=19), message(2, "a", item(2.0))]
+    topic.append(raw_message(3, None, day=21))
     runs = streams.replay_full_history(spark, write_tables(tmp_path, {"topic_messages": topic}))
     assert rows_of(runs, "run_day") == [(date(2024, 8, 20),), (date(2024, 8, 21),)]

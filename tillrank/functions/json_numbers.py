@@ -1,4 +1,4 @@
-"""Carrying JSON numbers through Spark's parser, which would respell them or round them to doubles."""
+"""Carrying JSON numbers through Spark's parser, which would respell or round them."""
 
 import uuid
 
@@ -32,7 +32,8 @@ def shortest_decimal(value: Column) -> Column:
     """The shortest text that reads back as a double: 1.5, 10000000.0, 1e+16 or 1.5e-05."""
 
     def spelt(scientific: Column) -> Column:
-        plain = F.regexp_replace(scientific.try_cast("decimal(38, 21)").cast("string"), r"(?<!\.)0+$", "")
+        padded = scientific.try_cast("decimal(38, 21)").cast("string")
+        plain = F.regexp_replace(padded, r"(?<!\.)0+$", "")
         return (
             F.when(value == 0, value.cast("string"))
             .when((F.abs(value) >= 1e-4) & (F.abs(value) < 1e16), plain)

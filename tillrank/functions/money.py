@@ -5,8 +5,8 @@ to cents. Sums of amounts are exact: a sum of doubles depends on the order of th
 give customers with the same spend different scores.
 
 No decimal holds every double, so a value of :data:`tillrank.schemas.MONEY` has two parts. ``exact``
-sums the amounts below 10^26, which leaves room for ten billion of the largest. ``excess`` sums those
-beyond as doubles. The value is null if there is no amount.
+sums the amounts below 10^26, which leaves room for ten billion of the largest. ``excess`` sums
+those beyond as doubles. The value is null if there is no amount.
 """
 
 import math
@@ -59,7 +59,8 @@ def times(value: Column | str, count: Column | int) -> Column:
 
 def plus(one: Column | str, other: Column | str) -> Column:
     """The sum of two values of money, skipping nulls."""
-    return money(*(F.coalesce(a + b, a, b) for a, b in zip(_parts(one), _parts(other), strict=True)))
+    pairs = zip(_parts(one), _parts(other), strict=True)
+    return money(*(F.coalesce(a + b, a, b) for a, b in pairs))
 
 
 def sum_of(value: Column | str, over: WindowSpec | None = None) -> Column:

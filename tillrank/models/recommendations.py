@@ -72,7 +72,7 @@ def _catalogue(bought: DataFrame) -> DataFrame:
 def _neighbours(
     baskets: DataFrame, catalogue: DataFrame, window: int, min_weight: float
 ) -> DataFrame:
-    """The catalogue with each product's ``neighbours``, 2 * window / min_weight at the very most."""
+    """The catalogue with each product's ``neighbours``, 2 * window / min_weight at most."""
 
     def following(name: Column, position: Column) -> Column:
         return F.struct(name.alias("name"), F.slice("names", position + 2, window).alias("others"))

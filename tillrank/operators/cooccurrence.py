@@ -40,7 +40,8 @@ def top_companions(
     enough = pairs.where(F.col("baskets") >= min_baskets)
     counts = enough.union(enough.select("companion", "name", "baskets"))
 
-    members = baskets.where(size > short_basket).select("basket_id", F.explode("names").alias("name"))
+    long_baskets = baskets.where(size > short_basket)
+    members = long_baskets.select("basket_id", F.explode("names").alias("name"))
     if not members.isEmpty():
         # A pair that lost in its tile may still stand here with its lower count, and loses again.
         whole = _with_long_baskets(members, pairs, k, min_baskets)
@@ -100,10 +101,11 @@ def _with_long_baskets(members: DataFrame, pairs: DataFrame, k: int, min_baskets
     from_short = translated(pairs, "name", "number").select(
         F.least(*sides), F.greatest(*sides), "baskets"
     )
-    tile = (F.col("rows.band") * bands + F.col("columns.band")).alias("tile")
+    tile = F.col("rows.band") * bands + F.col("columns.band")
     winners = (
         from_long.union(from_short)
-        .select(tile, *(F.col(f"{side}.places").alias(side) for side in ("rows", "columns")), "baskets")
+        .select(tile, "rows.places", "columns.places", "baskets")
+        .toDF("tile", "rows", "columns", "baskets")
         # Few rows give much work: naming the number keeps Spark from merging the partitions.
         .repartition(tasks, "tile")
         .sortWithinPartitions("tile")
@@ -119,13 +121,14 @@ def _tile_counter(bands: int, k: int, min_baskets: int):
         """The cells that some entries add to, and what they add, a million or so at a time."""
         rows, columns = entries["rows"], entries["columns"]
         owners = np.repeat(np.arange(len(rows)), rows.value_lengths())
-        widths, firsts = columns.value_lengths().to_numpy()[owners], columns.offsets.to_numpy()[owners]
+        widths = columns.value_lengths().to_numpy()[owners]
+        firsts, values = columns.offsets.to_numpy()[owners], columns.values.to_numpy()
         starts = rows.flatten().to_numpy().astype(np.int64) << _TILE_BITS
         borders = np.flatnonzero(np.diff(widths.cumsum() // _TILE**2)) + 1
         for some in np.split(np.arange(len(owners)), borders):
             each = np.repeat(some, widths[some])
             shift = firsts[some] - widths[some].cumsum() + widths[some]
-            places = columns.values.to_numpy()[np.arange(len(each)) + np.repeat(shift, widths[some])]
+            places = values[np.arange(len(each)) + np.repeat(shift, widths[some])]
             above = starts[each] >> _TILE_BITS < places if on_diagonal else slice(None)
             yield (starts[each] + places)[above], entries["baskets"].to_numpy()[owners[each[above]]]
 

@@ -77,8 +77,8 @@ def _possibly_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     table. More of them than one broadcast may hold are tried in parts, with a scan for each.
     """
     words = keys.count() // 2 + 1
-    picks = (F.shiftright(F.xxhash64(F.lit(1), key), 6 * pick) for pick in range(6))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), pick.bitwiseAND(63)) for pick in picks)
+    picks = (F.shiftright(F.xxhash64(F.lit(1), key), 6 * pick).bitwiseAND(63) for pick in range(6))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), pick) for pick in picks)
     word, mask = F.pmod(F.xxhash64(key), F.lit(words)), reduce(Column.bitwiseOR, bits)
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
     parts = []

@@ -25,7 +25,8 @@ def amount(quantity: str, price: str) -> str:
     """Quantity times price, printed and rounded to cents. From 10^16 on, doubles are whole."""
     gross = f"({quantity} * {price})::DOUBLE"
     return f"""
-        CASE WHEN abs({gross}) < 1e16 THEN TRY_CAST({gross}::VARCHAR AS DECIMAL(20, 2))::VARCHAR::DOUBLE
+        CASE WHEN abs({gross}) < 1e16
+             THEN TRY_CAST({gross}::VARCHAR AS DECIMAL(20, 2))::VARCHAR::DOUBLE
              WHEN isfinite({gross}) THEN {gross} END"""
 
 

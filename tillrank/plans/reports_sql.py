@@ -56,7 +56,8 @@ WINBACK_AUDIENCE = f"""
         SELECT customer_id, name AS top_product, {exact_sum("amount")} AS top_product_spend
         FROM {PURCHASE_LINES} WHERE name IS NOT NULL AND amount IS NOT NULL
         GROUP BY customer_id, name
-        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {exact_sum("amount")} DESC, name) = 1
+        QUALIFY row_number()
+            OVER (PARTITION BY customer_id ORDER BY {exact_sum("amount")} DESC, name) = 1
     ) USING (customer_id)
     WHERE monetary_score = 4 AND recency_score <= 2 AND spend IS NOT NULL AND days_diff IS NOT NULL
 """
@@ -77,7 +78,8 @@ SPEND_CONCENTRATION = f"""
            running / everything AS spend_share, total_price AS min_spend
     FROM (
         SELECT total_price, row_number() OVER best_first AS place, count(*) OVER () AS n,
-               {exact_sum("spend", "best_first")} AS running, {exact_sum("spend", "()")} AS everything
+               {exact_sum("spend", "best_first")} AS running,
+               {exact_sum("spend", "()")} AS everything
         FROM {PURCHASE_METRICS} WHERE customer_id IS NOT NULL AND spend > 0
         WINDOW best_first AS (ORDER BY spend DESC, customer_id)
     )

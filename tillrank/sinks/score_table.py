@@ -81,8 +81,8 @@ class JdbcScoreTable:
     Spark's JDBC writer commits each task separately, so a lost executor or a retried job would
     leave rows twice. Here the tasks write to a staging table, whose rows fall into buckets by their
     hash. Several transactions at a time each move one bucket's distinct rows to the score table and
-    note that in ``<name>_writes``. A retry with the same id and rows moves only the missing buckets.
-    Until then, readers can see part of a write that has more than one.
+    note that in ``<name>_writes``. A retry with the same id and rows moves only the missing
+    buckets. Until then, readers can see part of a write that has more than one.
 
     Attributes:
         properties: Connection properties, such as ``user`` and ``password``.
@@ -183,8 +183,9 @@ class JdbcScoreTable:
         staging = f"{self.name}_staging_{uuid.uuid4().hex[:12]}"
 
         def move(bucket: int) -> None:
+            record = f"'{write_id}', {bucket}, {buckets}"
             with self._database() as database:
-                database.run(f"INSERT INTO {self._writes} VALUES ('{write_id}', {bucket}, {buckets})")
+                database.run(f"INSERT INTO {self._writes} VALUES ({record})")
                 database.run(self.copy_statement(staging, rows.columns, bucket, buckets))
 
         try:
@@ -196,7 +197,8 @@ class JdbcScoreTable:
                 staged = database.number(f"SELECT COUNT(*) FROM {staging}")
                 buckets = buckets or staged // self.transaction_rows + 1
                 if buckets > 1:
-                    database.run(f"CREATE INDEX {staging}_i ON {staging} ({self._quoted('row_hash')})")
+                    row_hash = self._quoted("row_hash")
+                    database.run(f"CREATE INDEX {staging}_hash ON {staging} ({row_hash})")
             with ThreadPoolExecutor(self.connections) as movers:
                 list(movers.map(move, sorted(set(range(buckets)) - finished)))
             logger.info("table %s took write %s in %d parts", self.name, write_id, buckets)

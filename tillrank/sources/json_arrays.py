@@ -37,8 +37,10 @@ def array_files(lines: DataFrame) -> DataFrame | None:
             F.sum("unexpected").alias("unexpected"),
         ]
 
-    files = marks.groupBy("file", "split").agg(*summary("line")).groupBy("file").agg(*summary("split"))
-    likely = materialize(files.where("opens AND closes AND unexpected <= 1").select("file"), "files")
+    splits = marks.groupBy("file", "split").agg(*summary("line"))
+    files = splits.groupBy("file").agg(*summary("split"))
+    likely = files.where("opens AND closes AND unexpected <= 1").select("file")
+    likely = materialize(likely, "likely-arrays")
     if likely.isEmpty():
         return None
     depths = look_up(lines, likely, "file", "left_semi").groupBy("file")

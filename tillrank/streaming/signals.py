@@ -70,7 +70,7 @@ class SpendAlerts(TopicJob):
 
     Messages count in the order of ``msg_offset``, so a Kafka topic must hold all of a customer's
     messages in one partition. Kafka keeps no order across partitions; there the balances are still
-    right, but a batch is read partition by partition, and an alert may name another of its messages.
+    right, but a batch is read partition by partition, so an alert may name another message.
     """
 
     def __init__(self, topic: Topic, folder: Folder, threshold: float | None) -> None:
