@@ -47,7 +47,7 @@ _TEXT_PER_SHARD = 12 << 20
 _LEAST_PART_BYTES = 128 << 10
 
 # Everything stored or exchanged is a block of packed arrays, bound for a shard or a chunk of text.
-# Seatings are kept as *shared seats*, customers less tables, which is zero for most keys. The kinds:
+# Seatings are kept as *shared seats*, customers less tables, which are mostly zero. The kinds:
 #   counts, pairs    a chunk's pair counts for one shard, and that shard's totals
 #   tally, words     the same for words, with each sample's shared seats added to the totals
 #   dishes, sums     a shard's repeated pairs, and their shared seats summed over the samples

@@ -1,4 +1,10 @@
-"""Deleting later copies of runs of lines, with a suffix array over line ids."""
+"""Deleting later copies of runs of lines, with a suffix array over line ids.
+
+A repeated run is covered by its *cores*: the runs in it that are long enough to count, but wouldn't
+be without their first or without their last line. In the suffix array, all copies of a core form
+one interval whose longest common prefixes reach the core's depth. Deleting all but the earliest copy
+of each interval therefore deletes the later copies of every maximal repeated run.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +16,7 @@ from tillrank.operators.ordered import accumulate
 _BLANKS = " \t\x0b\x0c\r"
 # The name of the empty suffix, which sorts before all others.
 _ENDED = -1
+_GROWING_RUN = "struct<depth: int, chars: long, cores: array<struct<depth: int, last_line: int>>>"
 
 
 def remove_repeated_line_runs(
@@ -43,8 +50,8 @@ def remove_repeated_line_runs(
 
     copies = (
         segments.select(*KEY, F.inline("runs"))
-        .where(F.isnotnull("need"))
-        .join(originals, [*KEY, "line"], "left_anti")
+        .select(*KEY, "line", F.inline("cores"))
+        .join(originals, [*KEY, "line", "depth"], "left_anti")
         .select(*KEY, F.explode(F.sequence("line", "last_line")).alias("line"))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set("line")).alias("deleted"))
@@ -56,8 +63,7 @@ def remove_repeated_line_runs(
 def _segments(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """The unbroken sequences of lines that occur more than once; no repeat reaches beyond one.
 
-    Beside the line ``ids``, ``runs`` has for each line its number, and the lines (``need``) and
-    last line number of the shortest run from it that counts, if there is one.
+    Beside the line ``ids``, ``runs`` has each line's number and the ``cores`` that start there.
     """
     lines = (
         documents.select(*KEY, F.posexplode(F.split(row_text(), "\n")).alias("line", "text"))
@@ -79,29 +85,25 @@ def _segments(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame
         .where(F.size("lines") >= min_lines)
     )
 
-    def run_from(line: Column, place: Column) -> Column:
-        def grow(run: Column, following: Column) -> Column:
-            longer = _run(run.need + 1, run.chars + following.chars, following.line)
-            return F.when(counts(run), run).otherwise(longer)
-
-        def counts(run: Column) -> Column:
-            return (run.need >= min_lines) & (run.chars >= min_chars)
+    def counts(depth: Column, chars: Column) -> Column:
+        return (depth >= min_lines) & (chars >= min_chars)
 
-        def finish(run: Column) -> Column:
-            need = F.when(counts(run), run.need).alias("need")
-            return F.struct(line.line.alias("line"), need, run.last_line.alias("last_line"))
+    def cores_from(first: Column, place: Column) -> Column:
+        def grow(run: Column, last: Column) -> Column:
+            depth, chars = run.depth + 1, run.chars + last.chars
+            has_slack = counts(run.depth, F.least(run.chars, chars - first.chars))
+            core = F.struct(depth.alias("depth"), last.line.alias("last_line"))
+            cores = F.when(counts(depth, chars) & ~has_slack, F.array_append(run.cores, core))
+            return F.struct(depth, chars, cores.otherwise(run.cores)).cast(_GROWING_RUN)
 
         ahead = F.slice("lines", place + 1, max(min_lines, min_chars))
-        return F.aggregate(ahead, _run(F.lit(0), F.lit(0), F.lit(0)), grow, finish)
+        run = F.aggregate(ahead, F.struct(F.lit(0), F.lit(0), F.array()).cast(_GROWING_RUN), grow)
+        return F.struct(first.line.alias("line"), run.cores.alias("cores"))
 
-    runs = F.transform("lines", run_from).alias("runs")
+    runs = F.transform("lines", cores_from).alias("runs")
     return stage(segments.select(*KEY, F.col("lines.id").alias("ids"), runs), "segments")
 
 
-def _run(need: Column, chars: Column, last_line: Column) -> Column:
-    return F.struct(need.alias("need"), chars.alias("chars"), last_line.alias("last_line"))
-
-
 def _rank_suffixes(segments: DataFrame, depth: int) -> list[DataFrame]:
     """Sort the suffixes of the segments by prefix doubling.
 
@@ -114,7 +116,7 @@ def _rank_suffixes(segments: DataFrame, depth: int) -> list[DataFrame]:
     def suffix(run: Column, place: Column) -> Column:
         return F.struct(
             run.line.alias("line"),
-            run.need.alias("need"),
+            run.cores.depth.alias("depths"),
             (F.size("ids") - place).alias("length"),
             F.slice("ids", place + 1, depth).alias("prefix"),
         )
@@ -126,7 +128,7 @@ def _rank_suffixes(segments: DataFrame, depth: int) -> list[DataFrame]:
             suffixes.groupBy("prefix")
             .agg(
                 F.min(F.struct(*KEY, "line")).alias("first"),
-                F.min("need").alias("need"),
+                F.min("depths").alias("depths"),
                 ((F.count("*") > 1) & (F.max("length") > depth)).alias("tied"),
             )
             .repartitionByRange("prefix")
@@ -158,16 +160,15 @@ def _with_common_prefixes(levels: list[DataFrame], seed_lines: int) -> DataFrame
 
     own, other = F.col("own_prefix"), F.col("other_prefix")
     before = {"before": (F.max, F.struct("name", "prefix"))}
-    pairs = _along_names(levels[-1], before, include_current=False).select(
+    pairs = _along_names(levels[-1], [], before, include_current=False).select(
         "name",
         "first",
-        "need",
+        "depths",
         F.lit(0).alias("common"),
         F.col("prefix").alias("own_prefix"),
         F.col("before.prefix").alias("other_prefix"),
     )
-    # A run's copies all need the same number of lines, so those too short never lie between them.
-    pairs = pairs.where(F.isnotnull("need"))
+    pairs = pairs.where(F.size("depths") > 0)
     for level in reversed(range(len(levels) - 1)):
         half = F.when(own[0] == other[0], 1).otherwise(0)
         # Pairs that are settled get a key of their own, which finds nothing and crowds no task.
@@ -180,23 +181,24 @@ def _with_common_prefixes(levels: list[DataFrame], seed_lines: int) -> DataFrame
         pairs = with_prefixes(pairs.drop("own_prefix", "other_prefix"), levels[level])
     mismatch = F.array_position(F.zip_with(own, other, lambda a, b: a.eqNullSafe(b)), False)
     common = F.col("common") + F.coalesce(mismatch - 1, F.lit(0))
-    return stage(pairs.select("name", "first", "need", common.alias("common")), "common-prefixes")
+    return stage(pairs.select("name", "first", "depths", common.alias("common")), "suffix-array")
 
 
 def _interval_firsts(suffix_array: DataFrame) -> DataFrame:
-    """The earliest place in each interval of suffixes that share a run which counts."""
-    opens = F.when(F.col("common") < F.col("need"), F.col("name"))
+    """The earliest place and the ``depth`` of each interval of suffixes that share a core."""
+    cores = suffix_array.withColumn("depth", F.explode("depths")).drop("depths")
+    opens = F.when(F.col("common") < F.col("depth"), F.col("name"))
     return (
-        _along_names(suffix_array, {"interval": (F.max, opens)})
-        .groupBy("interval")
+        _along_names(cores, ["depth"], {"interval": (F.max, opens)})
+        .groupBy("depth", "interval")
         .agg(F.min("first").alias("first"))
-        .select("first.*")
+        .select("first.*", "depth")
     )
 
 
-def _along_names(rows: DataFrame, measures: dict, **options) -> DataFrame:
+def _along_names(rows: DataFrame, by: list[str], measures: dict, **options) -> DataFrame:
     # The upper bits of a name are the number of the sorted partition that it was given in.
-    return accumulate(rows, [], F.col("name"), measures, block=F.shiftright("name", 33), **options)
+    return accumulate(rows, by, F.col("name"), measures, block=F.shiftright("name", 33), **options)
 
 
 def _without(deleted: Column) -> Column:
