@@ -44,7 +44,8 @@ ROOT_DISCOUNT = 0.5
 _END = np.uint64(0x454E44)
 _CHUNK_BYTES = 6 << 20
 _TEXT_PER_SHARD = 12 << 20
-_LEAST_PART_BYTES = 128 << 10
+# Every two parts exchange blocks, so smaller ones would cost more in messages than they save.
+_LEAST_PART_BYTES = 2 << 20
 
 # Everything stored or exchanged is a block of packed arrays, bound for a shard or a chunk of text.
 # Seatings are kept as *shared seats*, customers less tables, which are mostly zero. The kinds:
