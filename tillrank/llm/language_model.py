@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillrank.llm.corpus import (
@@ -35,7 +35,7 @@ from tillrank.llm.corpus import (
 from tillrank.llm.packing import pack, shard_of, shard_slices, unpack, unpack_all
 from tillrank.llm.seating import draw_tables
 from tillrank.llm.tasks import arrow_schema, map_texts
-from tillrank.llm.text import Texts, chain, locate
+from tillrank.llm.text import Texts, chain, heads, locate
 from tillrank.session import shuffle_partitions
 
 # With this discount, the parent's mass away from its tables has an inverse Gaussian law.
@@ -112,8 +112,11 @@ class _Bigrams(NamedTuple):
         texts = texts.lowered()
         found = texts.words()
         bounds = found.bounds + np.arange(len(texts) + 1)
-        words, numbers = _distinct(np.insert(texts.word_hashes(found), found.bounds[1:], _END))
-        del found
+        hashes = np.insert(texts.word_hashes(found), found.bounds[1:], _END)
+        encoded = pa.array(hashes).dictionary_encode()
+        words, ranks = _distinct(encoded.dictionary.to_numpy())
+        numbers = ranks[encoded.indices.to_numpy()]
+        del found, hashes, encoded
         before = np.roll(numbers, 1)
         pairs, tokens = _distinct(chain(words[before], words[numbers]))
         contexts, dishes = np.empty((2, len(pairs)), np.int32)
@@ -134,21 +137,21 @@ def fit_language_model(docs: DataFrame, sampling: Sampling = Sampling()) -> Lang
 def _sample(texts: DataFrame, sampling: Sampling) -> tuple[Totals, DataFrame]:
     shards = _parts(texts, _TEXT_PER_SHARD)
     counts = map_texts(texts, lambda part, _: [_count(part, shards)], _BLOCKS, _CHUNK_BYTES)
-    counted = stage(_each_target(counts, lambda *own: _merge(*own, shards)), "pair-counts")
-    words = stage(_each_target(_only(counted, "tally"), _open_vocabulary), "vocabulary")
+    counted = stage(_each_shard(counts, shards, lambda *own: _merge(*own, shards)), "pair-counts")
+    words = stage(_each_shard(_only(counted, "tally"), shards, _open_vocabulary), "vocabulary")
     tokens, vocabulary, _, root_tables, _ = _sum_figures(words)
 
     seated, history = counted, []
     for sweep in range(sampling.burn_in + sampling.samples + 1):
         step = _Sweep(sampling, sweep, shards, vocabulary, root_tables)
         inbox = _only(words, "words").union(_only(seated, "report"))
-        words = stage(_each_target(inbox, step.seat_parent), "parent-seating")
+        words = stage(_each_shard(inbox, shards, step.seat_parent), "parent-seating")
         _, _, root_customers, root_tables, mass = _sum_figures(words)
         history.append((int(root_customers), int(root_tables)))
         if not step.is_last:
             dishes = _only(counted, "dishes").union(_only(seated, "sums"))
             inbox = dishes.union(_only(words, "reply"))
-            reseated = _each_target(inbox, lambda *own: step.seat_contexts(*own, mass))
+            reseated = _each_shard(inbox, shards, lambda *own: step.seat_contexts(*own, mass))
             seated = stage(reseated, "context-seating")
 
     kept = zip(*history[-sampling.samples :])
@@ -178,12 +181,14 @@ def score_documents(
     """
     documents = keyed(docs)
     texts = documents.select(*KEY, row_bytes())
-    count = _parts(texts, _CHUNK_BYTES)
+    parts = _parts(texts, _CHUNK_BYTES)
+    waves, count = min(waves, parts), math.ceil(parts / waves)
     texts = texts.withColumn("target", F.pmod(F.xxhash64(*KEY), F.lit(count)).cast("int"))
     scores = []
-    for wave in range(min(waves, count)):
+    for wave in range(waves):
         with only_result(docs.sparkSession, "scores") as keep:
-            scores.append(keep(_score_chunks(texts.where(F.col("target") % waves == wave), model)))
+            own = texts.where(F.pmod(F.hash(*KEY), F.lit(waves)) == wave)
+            scores.append(keep(_score_chunks(own, count, model)))
 
     scored = with_findings(documents, reduce(DataFrame.union, scores), keep_text)
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity")
@@ -191,8 +196,8 @@ def score_documents(
     return with_results(scored, results)
 
 
-def _score_chunks(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    totals, chunks, fields = model.totals, texts.groupBy("target"), arrow_schema(_BLOCKS)
+def _score_chunks(texts: DataFrame, count: int, model: LanguageModel) -> DataFrame:
+    totals, chunks, fields = model.totals, _by_target(texts, count), arrow_schema(_BLOCKS)
 
     def ask(rows: pa.Table) -> pa.Table:
         found = _Bigrams.of(Texts(rows["text"].to_pylist()))
@@ -204,8 +209,8 @@ def _score_chunks(texts: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.table(_columns(blocks), fields)
 
     questions = chunks.applyInArrow(ask, _BLOCKS)
-    answers = stage(_each_target(questions.union(model.blocks), _answer), "model-answers")
-    scores = chunks.cogroup(answers.groupBy("target")).applyInArrow(
+    answers = stage(_each_shard(questions.union(model.blocks), totals.shards, _answer), "answers")
+    scores = chunks.cogroup(_by_target(answers, count)).applyInArrow(
         lambda rows, inbox: _score(rows, _Inbox(inbox), totals),
         "rank long, tag long, n_tokens long, n_known long, base_score double, score double",
     )
@@ -240,14 +245,19 @@ def _only(blocks: DataFrame, kind: str) -> DataFrame:
     return blocks.where(F.col("kind") == kind)
 
 
-def _each_target(blocks: DataFrame, step) -> DataFrame:
-    """The blocks that ``step(target, inbox)`` yields for each target."""
+def _by_target(rows: DataFrame, targets: int) -> GroupedData:
+    """Group rows so that each target has a task to itself."""
+    return rows.repartitionById(targets, "target").groupBy("target")
+
+
+def _each_shard(blocks: DataFrame, shards: int, step) -> DataFrame:
+    """The blocks that ``step(shard, inbox)`` yields for each shard."""
     fields = arrow_schema(_BLOCKS)
 
     def apply(own: pa.Table) -> pa.Table:
         return pa.table(_columns(list(step(own["target"][0].as_py(), _Inbox(own)))), fields)
 
-    return blocks.groupBy("target").applyInArrow(apply, _BLOCKS)
+    return _by_target(blocks, shards).applyInArrow(apply, _BLOCKS)
 
 
 def _columns(blocks: list[tuple]) -> dict:
@@ -262,8 +272,12 @@ def _deal(kind: str, sender: int, shards: int, keys: np.ndarray, *values: np.nda
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, numbers = np.unique(values, return_inverse=True)
-    return distinct, numbers.astype(np.int32)
+    """The sorted distinct values, and each value's place among them."""
+    order = np.argsort(values)
+    values, numbers = values[order], np.empty(len(values), np.int32)
+    new = heads(values)
+    numbers[order] = np.cumsum(new, dtype=np.int32) - 1
+    return values[new], numbers
 
 
 def _sums(numbers: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -272,8 +286,10 @@ def _sums(numbers: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 def _pack_pairs(words: np.ndarray, contexts: np.ndarray, dishes: np.ndarray, counts) -> bytes:
     """Pairs as numbers into a list of just the words that they use."""
-    used, (contexts, dishes) = _distinct(np.stack([contexts, dishes]))
-    return pack(words[used], contexts, dishes, counts)
+    used = np.sort(np.append(contexts, dishes))
+    used, numbers = used[heads(used)], np.empty(len(words), np.int32)
+    numbers[used] = np.arange(len(used))
+    return pack(words[used], numbers[contexts], numbers[dishes], counts)
 
 
 def _count(texts: Texts, shards: int) -> dict:

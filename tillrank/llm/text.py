@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import xxhash
 
+_WORDS_IN_CACHE = 1 << 13
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _FOLDING = bytes(
     code if code > 127 or chr(code).isalnum() or chr(code) == "\n" else ord(" ")
@@ -63,7 +64,11 @@ class Texts:
         return Words(starts, ends, np.searchsorted(starts, self.starts))
 
     def word_hashes(self, words: Words) -> np.ndarray:
-        return hash_ranges(self.data, words.starts, words.ends)
+        hashes = np.empty(len(words.starts), np.uint64)
+        for base in range(0, len(hashes), _WORDS_IN_CACHE):
+            some = slice(base, base + _WORDS_IN_CACHE)
+            hashes[some] = hash_ranges(self.data, words.starts[some], words.ends[some])
+        return hashes
 
 
 def offsets(counts: np.ndarray) -> np.ndarray:
