@@ -18,7 +18,12 @@ from tillrank.rules import AS_OF
 
 
 def customer_totals(
-    lines: DataFrame, by: Sequence[str] = (), *, counted: str = "customer_id", rounded: bool = True
+    lines: DataFrame,
+    by: Sequence[str] = (),
+    *,
+    counted: str = "customer_id",
+    rounded: bool = True,
+    more: Sequence[Column] = (),
 ) -> DataFrame:
     """Sum up line items per customer, within each population ``by``.
 
@@ -26,6 +31,7 @@ def customer_totals(
         counted: ``frequency`` counts the lines in which this column isn't null. Lines without a
             customer form one group, whose frequency is therefore 0 by default.
         rounded: Whether each line is rounded to cents before it is added to ``spend``.
+        more: Further aggregates to compute in the same pass.
     """
     if rounded:
         spend = sum_of_amounts(F.col("gross"))
@@ -35,6 +41,7 @@ def customer_totals(
         F.max("purchase_day").alias("last_day"),
         F.count(counted).alias("frequency"),
         spend.alias("spend"),
+        *more,
     )
 
 

@@ -1,21 +1,18 @@
 """Scoring a stream: each batch by itself, or all history so far."""
 
-from collections.abc import Callable
-from contextlib import suppress
 from functools import cached_property
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.functions.dates import utc_day
 from tillrank.operators.joins import unseen
 from tillrank.operators.lines import line_items
-from tillrank.operators.messages import message_lines
-from tillrank.operators.scoring import score_lines, score_totals
+from tillrank.operators.messages import message_lines, parse_messages
+from tillrank.operators.scoring import score_totals
 from tillrank.operators.totals import customer_totals, merge_totals
 from tillrank.rules import DEFAULT_RULES, ScoringRules
-from tillrank.schemas import CUSTOMER_TOTALS, SCORES
+from tillrank.schemas import BASKET, CUSTOMER_TOTALS, SCORES
 from tillrank.sinks.tables import AppendTable, SnapshotTable
 from tillrank.sources.topics import Topic
 from tillrank.storage import Folder, materialize, scratch_folder
@@ -55,9 +52,9 @@ class BatchScores(TopicJob):
     def store(self, batch: Batch) -> None:
         if self.scores.holds(batch.write_id):
             return
-        batch, batch_day = _watch_day(batch)
-        scores = score_lines(message_lines(batch.rows, self.rules.date_format), self.rules)
-        marks = {"run_no": F.lit(self.run_no).cast("int"), "batch_day": batch_day(True)}
+        totals, batch_day = _totals_and_day(batch.rows, self.rules.date_format)
+        scores = score_totals(totals, self.rules)
+        marks = {"run_no": F.lit(self.run_no).cast("int"), "batch_day": batch_day}
         self.scores.append(scores.withColumns(marks), batch.write_id)
 
 
@@ -73,8 +70,11 @@ class RunningTotals(TopicJob):
 
     def store(self, batch: Batch) -> None:
         if not self.totals.holds(batch.write_id):
-            both = self.totals.read().unionByName(self.batch_totals(batch.rows))
-            self.totals.replace(merge_totals(both), batch.write_id)
+            self.add_totals(self.batch_totals(batch.rows), batch.write_id)
+
+    def add_totals(self, totals: DataFrame, write_id: str) -> None:
+        """Merge a batch's totals into the stored ones, unless that has been done."""
+        self.totals.replace(merge_totals(self.totals.read().unionByName(totals)), write_id)
 
     def batch_totals(self, messages: DataFrame) -> DataFrame:
         """What a batch adds to the totals."""
@@ -105,8 +105,8 @@ class ScoreChanges(CumulativeScores):
         return AppendTable(self.folder / "changes", SCORE_CHANGES)
 
     def store(self, batch: Batch) -> None:
-        batch, batch_day = _watch_day(batch)
-        is_new = not self.totals.holds(batch.write_id)
+        totals, batch_day = _totals_and_day(batch.rows, self.rules.date_format)
+        self.add_totals(totals, batch.write_id)
         super().store(batch)
         before = self.snapshot.read_previous().select(
             "customer_id",
@@ -119,7 +119,7 @@ class ScoreChanges(CumulativeScores):
             .join(before, "customer_id", "left")
             .where(~F.col("new_score").eqNullSafe(F.col("old_score")))
             .withColumn("had_lines", ~F.col("frequency").eqNullSafe(F.col("old_lines")))
-            .withColumn("batch_day", batch_day(is_new))
+            .withColumn("batch_day", batch_day)
         )
         self.changes.append(changes, batch.write_id)
 
@@ -144,18 +144,16 @@ class BackfilledTotals(RunningTotals):
         return new.drop("transaction_key")
 
 
-def _watch_day(batch: Batch) -> tuple[Batch, Callable[[bool], Column]]:
-    """The batch, set to note its newest message's day while it is read, and a way to get that day.
+def _totals_and_day(messages: DataFrame, date_format: str) -> tuple[DataFrame, Column]:
+    """From one pass over some messages, their stored customer totals and the newest one's day.
 
-    The latter is told whether the batch has been read; a retry may have had no need to.
+    A message without lines counts for the day, so it goes through the pass with a stand-in line.
     """
-    newest, observation = utc_day(F.max("published_at")).cast("string").alias("day"), Observation()
-
-    def day(was_read: bool) -> Column:
-        if was_read:
-            # Spark discards the observation with the rest of a plan that turns out to have no rows.
-            with suppress(Py4JJavaError, KeyError):
-                return F.lit(observation.get["day"]).cast("date")
-        return F.lit(batch.rows.agg(newest).first()["day"]).cast("date")
-
-    return batch._replace(rows=batch.rows.observe(observation, newest)), day
+    has_lines = F.array_size("product") > 0
+    product = F.when(has_lines, F.col("product")).otherwise(F.array(F.lit(None)).cast(BASKET))
+    purchases = parse_messages(messages).withColumns({"has_lines": has_lines, "product": product})
+    newest = F.max("published_at").alias("published_at")
+    totals = customer_totals(line_items(purchases, date_format), ["has_lines"], more=[newest])
+    totals = materialize(totals, "totals")
+    day = totals.agg(utc_day(F.max("published_at"))).scalar()
+    return totals.where("has_lines").drop("has_lines", "published_at"), day

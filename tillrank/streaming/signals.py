@@ -52,6 +52,7 @@ class ScoreTagger(TopicJob):
         return (
             with_basket_figures(purchases)
             .where(F.col("item_count") > 0)
+            .withColumn("basket_total", as_double("basket_total"))
             .select("msg_offset", "customer_id", "purchase_day", "basket_total")
         )
 
