@@ -66,13 +66,16 @@ class Folder:
 
 
 _temporary_root: ContextVar[Folder | None] = ContextVar("temporary_root", default=None)
+# This process's own folder in each shared one.
+_process_roots: dict[str, str] = {}
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new, unused path in the shared folder that ``spark.checkpoint.dir`` names."""
-    root = _temporary_root.get()
-    if root is None:
-        root = Folder(spark, _shared_root(spark)) / f"tillrank-{spark.sparkContext.applicationId}"
+    """A new, unused path in the shared folder that ``spark.checkpoint.dir`` names.
+
+    It lasts until the enclosing :func:`temporary_scratch` block ends, or else the process.
+    """
+    root = _temporary_root.get() or _process_root(spark)
     return root / f"{purpose}-{uuid.uuid4().hex}"
 
 
@@ -103,6 +106,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _process_root(spark: SparkSession) -> Folder:
+    shared = _shared_root(spark)
+    if shared not in _process_roots:
+        own = Folder(spark, shared) / f"tillrank-{uuid.uuid4().hex}"
+        own.create()
+        own._file_system.deleteOnExit(own._location)
+        _process_roots[shared] = own.path
+    return Folder(spark, _process_roots[shared])
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
