@@ -2,8 +2,8 @@
 
 A repeated run is covered by its *cores*: the runs in it that are long enough to count, but wouldn't
 be without their first or without their last line. In the suffix array, all copies of a core form
-one interval whose longest common prefixes reach the core's depth. Deleting all but the earliest copy
-of each interval therefore deletes the later copies of every maximal repeated run.
+one interval whose longest common prefixes reach the core's depth. Deleting all but the earliest
+copy of each interval therefore deletes the later copies of every maximal repeated run.
 """
 
 from pyspark.sql import Column, DataFrame, Window

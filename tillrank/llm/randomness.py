@@ -42,7 +42,7 @@ def randomness(token: Column, encoding: Column) -> Column:
         A struct of scores, each about standard normal for a random token: ``symbols`` and
         ``classes`` (chi-squared uniformity over characters and over their classes; high is
         uneven), ``runs`` (of one class; low is few) and ``serial`` (correlation of neighbours).
-        The field ``evidence`` turns the question round: it is at most about standard normal for
+        The field ``evidence`` asks the opposite: it is at most about standard normal for
         ordinary text, and grows with the length of a random token.
     """
     class_sizes = F.create_map(
