@@ -77,11 +77,11 @@ def test_the_forecast_hands_customers_on_and_a_code_without_moves_keeps_them(spa
 @pytest.fixture
 def totals(spark):
     rows = [
-        ("a", date(2024, 8, 1), 1, Decimal(10)),
-        ("b", date(2024, 8, 1), 1, Decimal(10)),
-        ("c", date(2024, 7, 1), 5, Decimal(80)),
+        ("a", date(2024, 8, 1), 1, {"exact": Decimal(10)}),
+        ("b", date(2024, 8, 1), 1, {"exact": Decimal(10)}),
+        ("c", date(2024, 7, 1), 5, {"exact": Decimal(80)}),
         ("d", None, 2, None),
-        (None, date(2024, 8, 26), 0, Decimal(999)),
+        (None, date(2024, 8, 26), 0, {"exact": Decimal(999)}),
     ]
     return frame(spark, rows, CUSTOMER_TOTALS)
 
