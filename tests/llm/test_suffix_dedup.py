@@ -56,6 +56,12 @@ def test_copies_edits_and_borders_match_brute_force(spark):
     assert_exact(spark, [*enumerate(texts), *odd_rows()], 100)
 
 
+def test_an_exact_copy_in_another_task_does_not_hide_an_edited_one(spark):
+    originals = [prose(n, 100) for n in range(24)]
+    beside_edits = [text for original in originals for text in (original, f"{original} Edited.")]
+    assert_exact(spark, list(enumerate(originals + beside_edits + originals)), 100)
+
+
 def test_splitting_crowded_anchors_changes_nothing(spark):
     banner = prose("banner", 14)
     passage = prose("passage", 50)

@@ -196,7 +196,9 @@ def _shared_anchors(rows: DataFrame, length: int, shards: int) -> DataFrame:
     def tally(grams, tags, places, shared):
         """Drop repeats of one place, flag the grams with several, and mark each gram's first."""
         order = np.argsort(chain(tags, places))
-        distinct = order[heads(grams[order]) | heads(tags[order]) | heads(places[order])]
+        # A place that one chunk has flagged and another hasn't must keep its flag.
+        changes = [heads(column[order]) for column in (grams, tags, places, shared)]
+        distinct = order[np.any(changes, axis=0)]
         order = distinct[np.argsort(grams[distinct])]
         first = heads(grams[order])
         shared = shared[order] | ~(first & np.roll(first, -1))
