@@ -197,7 +197,10 @@ def score_documents(
 
 
 def _score_chunks(texts: DataFrame, count: int, model: LanguageModel) -> DataFrame:
-    totals, chunks, fields = model.totals, _by_target(texts, count), arrow_schema(_BLOCKS)
+    totals, fields = model.totals, arrow_schema(_BLOCKS)
+    # Repeated rows meet in one chunk, and stream past before it is gathered.
+    dealt = texts.repartitionById(count, "target").dropDuplicates(["target", *KEY])
+    chunks = dealt.groupBy("target")
 
     def ask(rows: pa.Table) -> pa.Table:
         found = _Bigrams.of(Texts(rows["text"].to_pylist()))
@@ -210,11 +213,10 @@ def _score_chunks(texts: DataFrame, count: int, model: LanguageModel) -> DataFra
 
     questions = chunks.applyInArrow(ask, _BLOCKS)
     answers = stage(_each_shard(questions.union(model.blocks), totals.shards, _answer), "answers")
-    scores = chunks.cogroup(_by_target(answers, count)).applyInArrow(
+    return chunks.cogroup(_by_target(answers, count)).applyInArrow(
         lambda rows, inbox: _score(rows, _Inbox(inbox), totals),
         "rank long, tag long, n_tokens long, n_known long, base_score double, score double",
     )
-    return scores.dropDuplicates(KEY)
 
 
 def _parts(texts: DataFrame, most_bytes: int) -> int:
