@@ -20,7 +20,7 @@ _GROWING_RUN = "struct<depth: int, chars: long, cores: array<struct<depth: int,
 
 
 def remove_repeated_line_runs(
-    docs: DataFrame, min_lines: int = 2, min_chars: int = 50, seed_lines: int = 8
+    docs: DataFrame, min_lines: int = 2, min_chars: int = 50, seed_lines: int = 1
 ) -> DataFrame:
     """Delete each line in a run that also starts earlier, in the corpus or in its own document.
 
@@ -105,12 +105,14 @@ def _segments(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame
 
 
 def _rank_suffixes(segments: DataFrame, depth: int) -> list[DataFrame]:
-    """Sort the suffixes of the segments by prefix doubling.
+    """Sort the suffixes of the segments by prefix doubling, until no tie hides a core's end.
+
+    Sorting deeper would change no interval of a core, so the length of a repeat doesn't matter.
 
     Returns:
         A table for each depth, which gives every distinct ``prefix`` a ``name`` that rises with it.
         At first a prefix is ``depth`` line ids, and later the two names of its halves. The last
-        table is the suffix array, with equal suffixes in one row under their ``first`` place.
+        table is the suffix array, with tied suffixes in one row under their ``first`` place.
     """
 
     def suffix(run: Column, place: Column) -> Column:
@@ -129,7 +131,7 @@ def _rank_suffixes(segments: DataFrame, depth: int) -> list[DataFrame]:
             .agg(
                 F.min(F.struct(*KEY, "line")).alias("first"),
                 F.min("depths").alias("depths"),
-                ((F.count("*") > 1) & (F.max("length") > depth)).alias("tied"),
+                ((F.count("*") > 1) & (F.max(F.array_max("depths")) > depth)).alias("tied"),
             )
             .repartitionByRange("prefix")
             .sortWithinPartitions("prefix")
