@@ -13,11 +13,24 @@ from tillrank.jobs.batch_scoring import score_json_files
 from tillrank.jobs.consumer import score_topic
 from tillrank.jobs.daily_run import RETRY_DELAY_SECONDS, daily_run
 from tillrank.jobs.producer import Feed, publish_feed
-from tillrank.plans import files, messages, models, reports, score_table, scoring, steps, streams
+from tillrank.jobs.retention import RETENTION_DAYS, TABLES, CustomerRecords
+from tillrank.jobs.sales_mart import SalesMart
+from tillrank.plans import (
+    files,
+    messages,
+    models,
+    reports,
+    score_table,
+    scoring,
+    steps,
+    streams,
+    warehouse,
+)
 from tillrank.rules import AS_OF, DATE_FORMAT, ScoringRules
-from tillrank.schemas import FEED_RESPONSES
+from tillrank.schemas import FEED_RESPONSES, PURCHASES, TOPIC_MESSAGES
 from tillrank.session import build_session
 from tillrank.sinks.score_table import FolderScoreTable, JdbcScoreTable, ScoreTable
+from tillrank.sources.tables import read_table
 from tillrank.sources.topics import open_topic
 from tillrank.storage import Folder, temporary_scratch
 from tillrank.streaming.ingest import Archiver, PurchaseUpserts, Quarantine
@@ -52,7 +65,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def named_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the modules in :mod:`tillrank.plans`, by name."""
-    modules = (scoring, steps, messages, files, score_table, streams, reports, models)
+    modules = (scoring, steps, messages, files, score_table, streams, reports, models, warehouse)
     return {
         name: function
         for module in modules
@@ -104,6 +117,24 @@ def _score_files(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(score_json_files(spark, args.json_folder, _rules(args), args.layout), args.output)
 
 
+def _load_mart(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a Parquet table of purchases to the sales mart."""
+    purchases = spark.read.schema(PURCHASES).parquet(args.purchases)
+    SalesMart(Folder(spark, args.folder), args.date_format).load(purchases, args.load_no)
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase lapsed customers from the stored history, archive and scores."""
+    records = CustomerRecords(Folder(spark, args.folder), _rules(args))
+    if args.start_from:
+        records.start_from({name: read_table(spark, args.start_from, name) for name in TABLES})
+    sent = spark.read.schema(TOPIC_MESSAGES).parquet(args.messages)
+    report, left_to_delete = records.purge(sent, args.retention_days)
+    _deliver(report, args.output)
+    if left_to_delete:
+        raise SystemExit(f"to complete the erasure, delete {', '.join(left_to_delete)}")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
     _deliver(named_plans()[args.name](spark, args.data_dir), args.output)
@@ -182,6 +213,18 @@ def _parser() -> argparse.ArgumentParser:
     score_files.add_argument("json_folder")
     score_files.add_argument("--layout", choices=["lines", "arrays", "mixed"], default="mixed")
 
+    load_mart = add("load-mart", _load_mart)
+    load_mart.add_argument("purchases")
+    load_mart.add_argument("--folder", required=True, help="keeps the facts and dimensions")
+    load_mart.add_argument("--load-no", type=int, required=True, help="each number loads only once")
+    load_mart.add_argument("--date-format", default=DATE_FORMAT, help="default: %(default)s")
+
+    purge = add("purge", _purge, rules, output)
+    purge.add_argument("--folder", required=True, help="keeps the three tables")
+    purge.add_argument("--messages", required=True, help="a Parquet table of the topic's messages")
+    purge.add_argument("--start-from", help="a data folder whose tables fill a new --folder")
+    purge.add_argument("--retention-days", type=int, default=RETENTION_DAYS)
+
     query = add("query", _query, output)
     query.add_argument("name", choices=sorted(named_plans()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir")

@@ -6,13 +6,13 @@ renamed to ``<number>-<write id>``. Readers never see half a write, and a write
 there is skipped.
 
 A table takes one writer at a time and needs a file system that renames folders atomically. Nothing
-is ever deleted: expiring old versions is left to the retention rules of the storage.
+from an earlier run is deleted: expiring old versions is left to the retention rules of the storage.
 """
 
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -48,10 +48,9 @@ class Part(NamedTuple):
         return f"{self.number:08d}-{self.write_id}"
 
 
-class _Table:
-    def __init__(self, folder: Folder, schema: str) -> None:
+class _Writes:
+    def __init__(self, folder: Folder) -> None:
         self.folder = folder
-        self.schema = StructType.fromDDL(schema)
 
     def parts(self) -> list[Part]:
         """The finished writes, oldest first."""
@@ -62,6 +61,19 @@ class _Table:
         """Whether the write with this id has finished."""
         return any(part.write_id == write_id for part in self.parts())
 
+    def adopt(self, files: Folder, write_id: str | None = None) -> Part:
+        """Move a folder of finished Parquet files into the table as its next write."""
+        number = max((part.number for part in self.parts()), default=0) + 1
+        part = Part(number, checked_write_id(write_id))
+        files.move_to(self.folder / part.name)
+        return part
+
+
+class _Table(_Writes):
+    def __init__(self, folder: Folder, schema: str) -> None:
+        super().__init__(folder)
+        self.schema = StructType.fromDDL(schema)
+
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:
         """The rows of some writes; no writes give an empty table."""
         paths = [(self.folder / part.name).path for part in parts]
@@ -73,11 +85,6 @@ class _Table:
             raise RuntimeError(f"{self.folder.path} has been written to already")
         self._add(rows, FIRST_WRITE)
 
-    def adopt(self, files: Folder, write_id: str | None = None) -> None:
-        """Move a folder of finished Parquet files into the table as its next write."""
-        number = max((part.number for part in self.parts()), default=0) + 1
-        files.move_to(self.folder / Part(number, checked_write_id(write_id)).name)
-
     def _add(self, rows: DataFrame, write_id: str | None) -> None:
         write_id = checked_write_id(write_id)
         if self.holds(write_id):
@@ -120,3 +127,39 @@ class SnapshotTable(_Table):
     def read_previous(self) -> DataFrame:
         """The content before the last write."""
         return self.read_parts(self.parts()[-2:-1])
+
+
+class SnapshotSet(_Writes):
+    """Tables that are superseded together: a version is a folder with one subfolder for each."""
+
+    def __init__(self, folder: Folder) -> None:
+        super().__init__(folder)
+        self._own: set[Part] = set()
+
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Make ``tables`` the content. A write that fails leaves no files behind."""
+        staging = self.folder.staging()
+        try:
+            for name, rows in tables.items():
+                rows.write.parquet((staging / name).path)
+            self._own.add(self.adopt(staging, None if self.parts() else FIRST_WRITE))
+        finally:
+            staging.delete()
+
+    def read(self, name: str) -> DataFrame:
+        """The current content of one table."""
+        parts = self.parts()
+        if not parts:
+            raise FileNotFoundError(f"{self.folder.path} holds no tables yet")
+        return self.folder.spark.read.parquet((self.folder / parts[-1].name / name).path)
+
+    def delete_own_superseded(self) -> list[str]:
+        """Delete the old versions that this object wrote, and give the paths of all that remain.
+
+        Unfinished writes of a process that was killed count among those.
+        """
+        superseded = self.parts()[:-1]
+        for part in self._own.intersection(superseded):
+            (self.folder / part.name).delete()
+        old = [*(self.folder / part.name for part in superseded), *self.folder.staged()]
+        return [version.path for version in old if version.exists()]

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STAGING = "_staging"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -60,9 +62,17 @@ class Folder:
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def delete(self) -> None:
+        """Remove the folder with all that is in it. Only for folders that this run has made."""
+        self._file_system.delete(self._location, True)
+
     def staging(self) -> "Folder":
         """A new place inside the folder that its readers skip, for a write in progress."""
-        return self / "_staging" / uuid.uuid4().hex
+        return self / _STAGING / uuid.uuid4().hex
+
+    def staged(self) -> list["Folder"]:
+        """The places of writes that are in progress, or that never finished."""
+        return [self / _STAGING / name for name in (self / _STAGING).names()]
 
 
 _temporary_root: ContextVar[Folder | None] = ContextVar("temporary_root", default=None)
@@ -91,7 +101,7 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _temporary_root.reset(token)
-        own._file_system.delete(own._location, True)
+        own.delete()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
