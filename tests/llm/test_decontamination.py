@@ -63,6 +63,27 @@ def test_copies_and_edited_copies_are_found_and_clean_texts_are_not(spark):
     assert len(leaks) - 400 >= 0.97 * 400
 
 
+def test_the_cosine_search_recalls_what_checking_every_pair_finds(spark):
+    chance = random.Random(1)
+    items = [prose(("item", n), 20 + n % 25) for n in range(300)]
+    texts = []
+    for number, item in enumerate(items):
+        words = item.split()
+        for at in chance.sample(range(len(words)), len(words) * (number % 6) // 20):
+            words[at] = f"other{chance.randrange(50)}"
+        texts.append(hosted(number, " ".join(words)))
+    docs, benchmark = documents(spark, texts), frame(spark, enumerate(items), ITEMS)
+
+    def links(search: LeakSearch) -> set[tuple]:
+        found = find_leaks(docs, benchmark, search)
+        return set(rows_of(found.selectExpr("doc_id", "explode(leaks.item_id)")))
+
+    searched, exhaustive = links(LeakSearch()), links(LeakSearch(min_cosine=-np.inf))
+    assert len(exhaustive) >= len(items)
+    assert searched <= exhaustive
+    assert len(searched) >= 0.9 * len(exhaustive)
+
+
 def test_a_reworded_question_counts_only_with_its_answer(spark):
     first, second = prose("clause", 12), prose("other clause", 12)
     benchmark = frame(spark, [(None, f"{first} {second}", "Forty-two")], f"{ITEMS}, answer string")
