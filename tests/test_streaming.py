@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import frame, item, message, raw_message, rows_of
 from tillrank.schemas import PURCHASES, STORED_SCORES, TOPIC_MESSAGES
+from tillrank.session import session_settings
 from tillrank.sources.topics import FolderTopic
 from tillrank.storage import Folder
 from tillrank.streaming.drill import run_until_crash
@@ -218,6 +219,18 @@ def test_landed_lines_are_not_repeated_when_progress_was_not_recorded(topic, fol
     assert landed == [(1, 1), (2, 1), (2, 2), (4, 1), (5, 1), (7, 1)]
 
 
+def test_a_small_month_lands_in_one_file_and_a_large_one_is_split(spark, topic, folder):
+    for first in range(0, 4000, 1000):
+        recent = [message(first + n, f"c{n}", item(n / 7)) for n in range(1, 1000)]
+        send(topic, [message(first, "late", item(1.0), bought="01/01/2024"), *recent])
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        land_line_items(topic, folder / "checkpoint", folder / "lines")
+
+    assert len((folder / "lines" / "purchase_month=2024-01").names()) == 1
+    assert len((folder / "lines" / "purchase_month=2024-08").names()) > 1
+    assert landed_line_items(folder / "lines").count() == 4000
+
+
 def test_the_drill_stores_a_batch_without_recording_it(topic, folder):
     job = BatchScores(topic, folder)
     send(topic, MONDAY)

@@ -56,12 +56,14 @@ def land_line_items(
     """Append the new messages' line items to a table with one folder per purchase month, and stop.
 
     Spark's file sink logs the files of each finished batch and its readers go by that log, so a
-    line is read once however often its batch was attempted.
+    line is read once however often its batch was attempted. Lines are gathered by month first, so
+    that not every task writes a file for every month; adaptive execution splits the large months.
     """
     month = F.coalesce(month_name(F.col("purchase_day")), F.lit("undated"))
     lines = message_line_table(topic.stream(), date_format, purchase_month=month)
     query = (
-        lines.writeStream.partitionBy("purchase_month")
+        lines.hint("rebalance", "purchase_month")
+        .writeStream.partitionBy("purchase_month")
         .option("checkpointLocation", checkpoint.path)
         .trigger(availableNow=True)
         .start(table.path, format="parquet")
