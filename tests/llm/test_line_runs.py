@@ -32,12 +32,23 @@ def test_only_later_copies_of_long_enough_runs_go(spark):
         None,
     ]
     found = by_id(remove_repeated_line_runs(documents(spark, texts)))
-    assert [found[n]["text"] for n in range(5)] == [texts[0], f"intro\n{d}", texts[2], "", None]
+    kept = [texts[0], f"intro\n{d}", "own\nown again\nYes.\nNo.", "", None]
+    assert [found[n]["text"] for n in range(5)] == kept
     assert found[1]["removed_runs"] == [{"start": 1, "end": 4}, {"start": 5, "end": 7}]
     assert (found[1]["n_removed_lines"], found[1]["n_runs"]) == (5, 2)
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars", "seed_lines"), [(2, 14, 2), (11, 0, 3)])
+def test_a_single_long_line_is_a_run(spark):
+    whole, paragraph = prose("whole", 70), prose("paragraph", 60)
+    texts = [whole, whole, f"first\n{paragraph}\nlast", f"before\n{paragraph}\nafter"]
+    found = by_id(remove_repeated_line_runs(documents(spark, texts)))
+    assert [found[n]["text"] for n in range(4)] == [whole, "", texts[2], "before\nafter"]
+    assert [found[n]["n_runs"] for n in range(4)] == [0, 1, 0, 1]
+
+
+@pytest.mark.parametrize(
+    ("min_lines", "min_chars", "seed_lines"), [(2, 14, 2), (11, 0, 3), (1, 6, 1)]
+)
 def test_overlapping_runs_match_brute_force(spark, min_lines, min_chars, seed_lines):
     chance = random.Random(min_lines)
     lines = ["a", "bb", "a ", "", "cccccc"]

@@ -1,7 +1,8 @@
 """Deleting later copies of runs of lines, with a suffix array over line ids.
 
 A repeated run is covered by its *cores*: the runs in it that are long enough to count, but wouldn't
-be without their first or without their last line. In the suffix array, all copies of a core form
+be without their first or without their last line. Two lines that count are always a core, so that
+the blank lines between them are covered too. In the suffix array, all copies of a core form
 one interval whose longest common prefixes reach the core's depth. Deleting all but the earliest
 copy of each interval therefore deletes the later copies of every maximal repeated run.
 """
@@ -20,7 +21,7 @@ _GROWING_RUN = "struct<depth: int, chars: long, cores: array<struct<depth: int,
 
 
 def remove_repeated_line_runs(
-    docs: DataFrame, min_lines: int = 2, min_chars: int = 50, seed_lines: int = 1
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 50, seed_lines: int = 1
 ) -> DataFrame:
     """Delete each line in a run that also starts earlier, in the corpus or in its own document.
 
@@ -29,7 +30,8 @@ def remove_repeated_line_runs(
     stays. A null text stays null, and a text that loses all its lines becomes empty.
 
     Args:
-        min_lines, min_chars: The least that a run must have to count.
+        min_lines, min_chars: The least that a run must have to count. A line may be a whole
+            paragraph, so one is enough; ``min_chars`` spares those that recur by chance.
         seed_lines: How many lines the first sort compares. It doesn't change the result.
 
     Replaces ``text`` and adds:
@@ -91,12 +93,12 @@ def _segments(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame
     def cores_from(first: Column, place: Column) -> Column:
         def grow(run: Column, last: Column) -> Column:
             depth, chars = run.depth + 1, run.chars + last.chars
-            has_slack = counts(run.depth, F.least(run.chars, chars - first.chars))
+            has_slack = (depth > 2) & counts(run.depth, F.least(run.chars, chars - first.chars))
             core = F.struct(depth.alias("depth"), last.line.alias("last_line"))
             cores = F.when(counts(depth, chars) & ~has_slack, F.array_append(run.cores, core))
             return F.struct(depth, chars, cores.otherwise(run.cores)).cast(_GROWING_RUN)
 
-        ahead = F.slice("lines", place + 1, max(min_lines, min_chars))
+        ahead = F.slice("lines", place + 1, max(2, min_lines, min_chars))
         run = F.aggregate(ahead, F.struct(F.lit(0), F.lit(0), F.array()).cast(_GROWING_RUN), grow)
         return F.struct(first.line.alias("line"), run.cores.alias("cores"))
 
