@@ -103,3 +103,18 @@ def test_a_benchmark_in_several_blocks_is_searched_whole(spark):
     search = LeakSearch(block_bytes=1500)
     kept = drop_leaks(documents(spark, texts), frame(spark, enumerate(items), ITEMS), search)
     assert rows_of(kept, "doc_id", "text") == [(11, texts[11])]
+
+
+def test_items_of_common_words_and_excerpts_of_long_items_are_found(spark):
+    plain = ["the " * 20, "of the " * 10, "it is that a was to"]
+    long = prose("long item", 200).split()
+    excerpts = [" ".join(long[60 : 60 + size]) for size in (30, 13)]
+    edited = "of the of the of the changed " * 3
+    texts = [hosted(60 + n, part) for n, part in enumerate([*plain, *excerpts, edited])]
+    # Too short an excerpt stays clean, even if the next text goes on with it.
+    texts += [" ".join(long[at : at + 12]) for at in range(0, 120, 12)]
+    texts += [prose(("clean", n), 300) for n in range(30)]
+    benchmark = frame(spark, enumerate([*plain, " ".join(long)]), ITEMS)
+    found = find_leaks(documents(spark, texts), benchmark)
+    links = rows_of(found.selectExpr("doc_id", "explode(leaks.item_id)"))
+    assert links == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3), (5, 1)]

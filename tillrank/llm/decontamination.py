@@ -18,7 +18,7 @@ from tillrank.llm.latent import (
     terms_of,
 )
 from tillrank.llm.tasks import broadcast, map_texts
-from tillrank.llm.text import Texts
+from tillrank.llm.text import Texts, locate, ranges, window_hashes
 from tillrank.operators.ordered import running_totals
 
 _HITS = "rank long, tag long, item_id long, overlap double, answer_found boolean"
@@ -39,6 +39,7 @@ class LeakSearch:
         sample_passages: About how many corpus passages join the benchmark's in the SVD.
         block_bytes: The benchmark text in one index. It bounds what is broadcast, together with the
             longest item; each further block costs another pass over the corpus.
+        run_words: So many of an item's words in an unbroken run prove a leak, whatever the cosine.
     """
 
     rank: int = 128
@@ -49,11 +50,17 @@ class LeakSearch:
     min_words: int = 5
     sample_passages: int = 4096
     block_bytes: int = 256 << 10
+    run_words: int = 13
 
 
 @dataclass(frozen=True)
 class _Index:
-    """A block of the benchmark. A latent vector times ``targets`` gives its relative cosines."""
+    """A block of the benchmark.
+
+    Attributes:
+        targets: A passage's latent vector times these and its norm gives its relative cosines.
+        runs: By their number of words, the sorted hashes of runs above the passages that have them.
+    """
 
     item_ids: list[int | None]
     answers: list[bytes]
@@ -61,6 +68,7 @@ class _Index:
     space: TermSpace
     basis: np.ndarray
     targets: np.ndarray
+    runs: dict[int, np.ndarray]
 
 
 def find_leaks(
@@ -70,11 +78,12 @@ def find_leaks(
     *,
     keep_text: bool = True,
 ) -> DataFrame:
-    """Mark the documents that hold a benchmark item, or a whole passage of a long one.
+    """Mark the documents that hold a benchmark item, or a long excerpt of one.
 
     All texts are cut into overlapping passages, ignoring case and punctuation. Every passage of the
     corpus is projected into a latent space and compared with the benchmark's by cosine. Candidates
     are then checked by their longest common subsequence of words, and for the item's answer.
+    Verbatim items and excerpts are also looked up by hashes, so the latent space can't lose them.
 
     Null and empty texts match nothing, on either side. Repeated items count once.
 
@@ -167,10 +176,11 @@ def _build_index(
     matrix = block.select("text", F.lit(1.0).alias("weight")).unionByName(corpus)
     basis = randomised_svd(matrix, space, search.rank)
 
-    # A verbatim copy keeps the part of the item that the latent space does, and fills only so much
-    # of a passage.
+    # A verbatim copy keeps the part of the item that the latent space does, and fills a passage in
+    # the ratio of their norms.
     latent = np.concatenate([space.project(rows, basis) for _, rows in items.term_rows()])
-    verbatim = np.maximum((latent**2).sum(1), 1e-9) * np.sqrt(lengths / PASSAGE_WORDS)
+    norms = np.concatenate([space.norms(rows) for _, rows in items.term_rows()])
+    verbatim = np.maximum((latent**2).sum(1) * norms, 1e-9)
     targets = (latent.T * (lengths >= search.min_words) / verbatim).astype(np.float32)
 
     given = Passages.of(Texts(table["answer"].to_pylist()))
@@ -178,7 +188,21 @@ def _build_index(
         (answer if len(answer) else text[-search.answer_words :]).tobytes()
         for answer, text in zip(*(np.split(own.words, own.bounds[1:-1]) for own in (given, items)))
     ]
-    return _Index(table["item_id"].to_pylist(), answers, items, space, basis, targets)
+    runs = _index_runs(items, search)
+    return _Index(table["item_id"].to_pylist(), answers, items, space, basis, targets, runs)
+
+
+def _index_runs(items: Passages, search: LeakSearch) -> dict[int, np.ndarray]:
+    """Every run of ``run_words`` words in an item. A shorter item is one run."""
+    counts = np.diff(items.bounds)
+    sought = np.flatnonzero(counts >= max(1, search.min_words))
+    starts, counts = items.bounds[sought], counts[sought]
+    widths, runs = np.minimum(counts, search.run_words), {}
+    for width in np.unique(widths).tolist():
+        places = ranges(starts[widths == width], counts[widths == width] - width + 1)
+        hashes = window_hashes(items.words, width)[places].view(np.int64)
+        runs[width] = np.ascontiguousarray(np.unique([hashes, items.holding(places)], axis=1))
+    return runs
 
 
 def _search(texts: DataFrame, index: _Index, search: LeakSearch) -> DataFrame:
@@ -191,10 +215,9 @@ def _search(texts: DataFrame, index: _Index, search: LeakSearch) -> DataFrame:
 
 def _scan(texts: Texts, rows: pa.RecordBatch, index: _Index, search: LeakSearch):
     passages, hits = Passages.of(texts), set()
-    for some, terms in passages.term_rows():
-        cosines = index.space.project(terms, index.basis) @ index.targets
-        for passage, target in np.argwhere(cosines >= search.min_cosine) + [some.start, 0]:
-            if evidence := _check(passages, passage, index, target, search):
+    for quoted, pairs in (True, _quotes(passages, index)), (False, _alike(passages, index, search)):
+        for passage, target in pairs:
+            if evidence := _check(passages, passage, index, target, search, quoted):
                 item_id = index.item_ids[index.items.owners[target]]
                 hits.add((passages.owners[passage], item_id, *evidence))
     if hits:
@@ -205,8 +228,27 @@ def _scan(texts: Texts, rows: pa.RecordBatch, index: _Index, search: LeakSearch)
         }
 
 
+def _alike(passages: Passages, index: _Index, search: LeakSearch):
+    """The pairs of a corpus passage and an item passage whose cosine is high enough."""
+    for some, terms in passages.term_rows():
+        latent = index.space.project(terms, index.basis) * index.space.norms(terms)[:, None]
+        yield from np.argwhere(latent @ index.targets >= search.min_cosine) + [some.start, 0]
+
+
+def _quotes(passages: Passages, index: _Index):
+    """The pairs of a corpus passage and an item passage that share one of the indexed runs."""
+    for width, (table, targets) in index.runs.items():
+        hashes = window_hashes(passages.words, width).view(np.int64)
+        places = np.flatnonzero(locate(table, hashes) < len(table))
+        holders = passages.holding(places)
+        in_one_text = places + width <= passages.bounds[passages.owners[holders] + 1]
+        for passage, run in set(zip(holders[in_one_text], hashes[places[in_one_text]])):
+            for target in targets[table.searchsorted(run) : table.searchsorted(run, "right")]:
+                yield passage, target
+
+
 def _check(
-    passages: Passages, passage: int, index: _Index, target: int, search: LeakSearch
+    passages: Passages, passage: int, index: _Index, target: int, search: LeakSearch, quoted: bool
 ) -> tuple[float, bool] | None:
     """A candidate's share of words in order and whether the answer is there, if it is a leak."""
     wanted = index.items.words[index.items.starts[target] : index.items.ends[target]]
@@ -226,4 +268,4 @@ def _check(
     answered = index.answers[index.items.owners[target]] in nearby.tobytes()
     covered = weights @ same[stretch].any(0) >= search.min_overlap * weights.sum()
     reworded = answered and covered and overlap >= search.paraphrase_overlap
-    return (overlap, answered) if overlap >= search.min_overlap or reworded else None
+    return (overlap, answered) if quoted or overlap >= search.min_overlap or reworded else None

@@ -41,6 +41,10 @@ class Passages(NamedTuple):
         starts = np.maximum(ends - PASSAGE_WORDS, first)
         return cls(folded.word_hashes(words), words.bounds, owners, starts, ends)
 
+    def holding(self, places: np.ndarray) -> np.ndarray:
+        """For each place in ``words``, the last passage that has it."""
+        return np.searchsorted(self.starts, places, "right") - 1
+
     def term_rows(self) -> Iterator[tuple[slice, np.ndarray]]:
         """Slices of the passages, with a row of distinct terms for each, padded by ``TERMS``."""
         terms = np.append(terms_of(self.words), np.int32(TERMS))
@@ -72,6 +76,10 @@ class TermSpace:
         columns[vocabulary] = np.arange(len(vocabulary))
         return cls(idf, columns, len(vocabulary))
 
+    def norms(self, rows: np.ndarray) -> np.ndarray:
+        """The lengths of the passages' vectors before they are scaled to one."""
+        return np.linalg.norm(self.idf[rows], axis=1)
+
     def vectors(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The columns and values of the passages' sparse vectors."""
         weights = self.idf[rows]
