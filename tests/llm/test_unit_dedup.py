@@ -42,3 +42,11 @@ def test_passages_inside_lines_are_cut_and_clean_texts_are_not(spark):
             assert row["n_removed"] == 0
         elif number is None:
             assert not row["text"]
+
+
+def test_short_lines_go_once_they_are_too_frequent_for_chance(spark):
+    rows = [(n, f"{prose(n, 20)}\nRead more\n" + "Yes." * (n > 0)) for n in range(10)]
+    # A repeated row is no further place, so "Yes." has only nine.
+    found = by_id(remove_repeated_units(documents(spark, [*rows, rows[1]])))
+    kept = [rows[0][1], *(f"{prose(n, 20)}\nYes." for n in range(1, 10))]
+    assert [found[n]["text"] for n in range(10)] == kept

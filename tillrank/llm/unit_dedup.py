@@ -21,7 +21,7 @@ from tillrank.llm.text import (
 )
 from tillrank.operators.joins import look_up
 
-_UNITS = "digest long, rank long, tag long, start int, end int"
+_UNITS = "digest long, rank long, tag long, start int, end int, short boolean"
 _RESULTS = (
     "text string, n_removed long, n_spans long, removed_spans array<struct<start: int, end: int>>"
 )
@@ -33,16 +33,18 @@ class Units:
 
     Attributes:
         block: Lines, or paragraphs, between which lies a line without words.
-        min_words: Shorter blocks recur by chance, and are left alone.
+        min_words: Shorter blocks can recur by chance, so a second copy isn't enough to cut them.
         passage_words: A passage that is pasted into the middle of a line equals no block. So runs
             of this many words are units too. Their starts are chosen by content, at most that many
             words apart, so copies of a passage at least twice as long always share one, and less
             than one such run remains at either end. None compares blocks only.
+        short_copies: A shorter block is boilerplate if it stands in this many places in the corpus.
     """
 
     block: Literal["line", "paragraph"] = "line"
     min_words: int = 5
     passage_words: int | None = 16
+    short_copies: int = 10
 
 
 def remove_repeated_units(docs: DataFrame, units: Units = Units()) -> DataFrame:
@@ -61,7 +63,9 @@ def remove_repeated_units(docs: DataFrame, units: Units = Units()) -> DataFrame:
     found = stage(map_texts(texts, lambda *part: _find_units(*part, units), _UNITS), "units")
 
     # Counting bare digests first keeps the places of the many unique units out of a second shuffle.
-    repeated = found.groupBy("digest").count().where("count > 1").select("digest")
+    long = found.where("NOT short").groupBy("digest").count().where("count > 1")
+    short = found.where("short").distinct().groupBy("digest").count()
+    repeated = long.union(short.where(F.col("count") >= units.short_copies)).select("digest")
     occurrences = stage(
         look_up(found, stage(repeated, "repeated-digests"), "digest", "left_semi"), "occurrences"
     )
@@ -85,26 +89,27 @@ def _find_units(texts: Texts, rows: pa.RecordBatch, units: Units):
     kinds = [_blocks(texts, words, hashes, units)]
     if units.passage_words:
         kinds.append(_passages(texts, words, hashes, units.passage_words))
-    for digests, starts, ends in kinds:
+    for digests, starts, ends, short in kinds:
         owners = np.searchsorted(texts.starts, starts, "right") - 1
         yield {
             "digest": digests.view(np.int64),
             **{name: rows[name].take(owners) for name in KEY},
             "start": starts - texts.starts[owners],
             "end": np.minimum(ends - texts.starts[owners], texts.sizes[owners]),
+            "short": short,
         }
 
 
 def _blocks(texts: Texts, words: Words, hashes: np.ndarray, units: Units):
-    """The digests and byte ranges of lines or paragraphs, with their closing line feed."""
+    """The digests and byte ranges of blocks with their closing line feed, and which are short."""
     line_starts = np.append(0, np.flatnonzero(texts.data == 0x0A) + 1)
     lines = np.searchsorted(line_starts, words.starts, "right") - 1
     gap = {"line": 1, "paragraph": 2}[units.block]
     opens = heads(words.owners) | (np.diff(lines, prepend=0) >= gap)
     first, last = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
-    first, last = (side[last - first + 1 >= units.min_words] for side in (first, last))
+    short = last - first + 1 < units.min_words
     digests = hash_ranges(np.append(hashes, np.uint64(0)).view(np.uint8), 8 * first, 8 * last + 8)
-    return digests, line_starts[lines[first]], line_starts[lines[last] + 1]
+    return digests, line_starts[lines[first]], line_starts[lines[last] + 1], short
 
 
 def _passages(texts: Texts, words: Words, hashes: np.ndarray, width: int):
@@ -114,7 +119,7 @@ def _passages(texts: Texts, words: Words, hashes: np.ndarray, width: int):
     picked = least[owners[: len(least)] == owners[2 * width - 2 :]]
     picked = picked[heads(picked)]
     borders = np.append(words.starts, len(texts.data))
-    return digests[picked], borders[picked], borders[picked + width]
+    return digests[picked], borders[picked], borders[picked + width], np.zeros(len(picked), bool)
 
 
 def _cut(texts: Texts, cuts: pa.ListArray, is_null: pa.BooleanArray) -> dict:
