@@ -156,3 +156,13 @@ def test_a_whole_history_votes_and_its_votes_add_up(spark):
         ("long", 1, "lid"),
         ("short", 1, "mat"),
     ]
+
+
+def test_products_go_together_however_far_apart_they_stand_in_a_basket(spark):
+    long, short = ([f"{kind}{n:02}" for n in range(size)] for kind, size in (("p", 70), ("q", 12)))
+    baskets = [("other", names) for names in (long, long, short, short, ["p00", "p69"])]
+    baskets += [("one", ["p00"]), ("two", ["q00"]), *((who, ["soap"]) for who in "abc")]
+    purchases = [(1, who, None, [item(1.0, name=name) for name in names]) for who, names in baskets]
+    found = rows_of(recommend(frame(spark, purchases, PURCHASES), suggestions=70))
+    assert [name for who, _, name in found if who == "one"] == ["p69", *long[1:-1], "soap"]
+    assert [name for who, _, name in found if who == "two"][:12] == [*short[1:], "soap"]

@@ -1,12 +1,14 @@
 """Product suggestions by item-to-item collaborative filtering.
 
 Every product that a customer has bought votes for its neighbours. No customer is scored against the
-whole catalogue and no basket is expanded into all its pairs, so the work follows the purchases.
+whole catalogue. Neighbours come from exact pair counts, for which long baskets are cut into tiles.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillrank.operators.baskets import name_sets
+from tillrank.operators.cooccurrence import top_companions
 from tillrank.operators.joins import look_up
 from tillrank.operators.ordered import running_totals, top_k
 from tillrank.operators.totals import known_customers
@@ -16,12 +18,10 @@ from tillrank.storage import materialize
 _DOUBT = 10
 
 
-def recommend(
-    purchases: DataFrame, suggestions: int = 10, window: int = 8, min_weight: float = 0.02
-) -> DataFrame:
+def recommend(purchases: DataFrame, suggestions: int = 10, min_weight: float = 0.02) -> DataFrame:
     """For each customer, the ``suggestions`` best products that they haven't bought.
 
-    Two products go together when they are rung up within ``window`` items of each other. A
+    Two products go together when they are in the same basket, however far apart they stand. A
     neighbour's weight is the share of a product's sales in which that happens; it is noise if it
     happened once, or weighs less than ``min_weight``. A candidate's score sums these weights over
     the customer's whole history. Owned products are removed before any are ranked. Those with the
@@ -35,7 +35,7 @@ def recommend(
     catalogue = _catalogue(bought)
     numbers = catalogue.select("name", "product_no")
 
-    neighbours = _neighbours(baskets, catalogue, window, min_weight)
+    neighbours = _neighbours(name_sets(known_customers(purchases)), catalogue, min_weight)
     itself = F.struct("product_no", F.lit(None).cast("double").alias("weight"))
     ballot = F.array_append(F.coalesce("neighbours", F.array()), itself)
     votes = (
@@ -69,25 +69,13 @@ def _catalogue(bought: DataFrame) -> DataFrame:
     return materialize(numbered.select("name", "sales", "product_no"), "catalogue")
 
 
-def _neighbours(
-    baskets: DataFrame, catalogue: DataFrame, window: int, min_weight: float
-) -> DataFrame:
-    """The catalogue with each product's ``neighbours``, 2 * window / min_weight at most."""
-
-    def following(name: Column, position: Column) -> Column:
-        return F.struct(name.alias("name"), F.slice("names", position + 2, window).alias("others"))
-
-    pairs = (
-        baskets.select(F.inline(F.transform("names", following)))
-        .withColumn("other", F.explode("others"))
-        .groupBy(F.least("name", "other").alias("name"), F.greatest("name", "other").alias("other"))
-        .count()
-        .where("count > 1")
-    )
+def _neighbours(baskets: DataFrame, catalogue: DataFrame, min_weight: float) -> DataFrame:
+    """The catalogue with each product's ``neighbours``."""
+    pairs = top_companions(baskets, k=None, min_baskets=2).withColumnRenamed("companion", "other")
     pairs = materialize(pairs, "pairs")
-    weight = (F.col("count") / (F.col("sales") + _DOUBT)).alias("weight")
+    weight = (F.col("baskets") / (F.col("sales") + _DOUBT)).alias("weight")
     strong = (
-        look_up(pairs.union(pairs.select("other", "name", "count")), catalogue, "name")
+        look_up(pairs, catalogue, "name")
         .select("name", "other", weight)
         .where(F.col("weight") >= min_weight)
     )

@@ -3,7 +3,7 @@
 A basket of n products holds about n * n / 2 pairs, so only short baskets give a row per pair. For
 long ones the matrix of pair counts is cut into tiles above its diagonal. A basket sends each tile
 the two lists of product numbers that it has there. The tile's task counts their pairs in an array
-of fixed size, and passes on only the best few of each row and column.
+of fixed size, and passes on only as many of each row and column as are asked for.
 """
 
 import math
@@ -26,12 +26,13 @@ _TILE = 1 << _TILE_BITS
 
 
 def top_companions(
-    baskets: DataFrame, k: int, min_baskets: int = 2, short_basket: int = 64
+    baskets: DataFrame, k: int | None, min_baskets: int = 2, short_basket: int = 64
 ) -> DataFrame:
     """Each ``name``'s first ``k`` companions by shared ``baskets``, ties by ``companion``.
 
     Args:
         baskets: The result of :func:`tillrank.operators.baskets.name_sets`.
+        k: None gives all companions, without a ``companion_rank``.
         min_baskets: The fewest baskets that a pair must share.
         short_basket: The longest basket that is counted pair by pair. It affects speed only.
     """
@@ -50,7 +51,9 @@ def top_companions(
     return _best(counts, k)
 
 
-def _best(counts: DataFrame, k: int) -> DataFrame:
+def _best(counts: DataFrame, k: int | None) -> DataFrame:
+    if k is None:
+        return counts
     return top_k(counts, ["name"], [F.desc("baskets"), "companion"], k, "companion_rank")
 
 
@@ -62,7 +65,9 @@ def _count_pairs(short_baskets: DataFrame) -> DataFrame:
     return pairs.groupBy(*PAIR).agg(F.count("*").alias("baskets"))
 
 
-def _with_long_baskets(members: DataFrame, pairs: DataFrame, k: int, min_baskets: int) -> DataFrame:
+def _with_long_baskets(
+    members: DataFrame, pairs: DataFrame, k: int | None, min_baskets: int
+) -> DataFrame:
     """Among the products of long baskets, each one's best companions over all baskets."""
     names = members.select("name").distinct()
     products = running_totals(names, ["name"], {"number": (F.sum, F.lit(1))})
@@ -102,6 +107,7 @@ def _with_long_baskets(members: DataFrame, pairs: DataFrame, k: int, min_baskets
         F.least(*sides), F.greatest(*sides), "baskets"
     )
     tile = F.col("rows.band") * bands + F.col("columns.band")
+    counter = _tile_counter(bands, _TILE if k is None else k, min_baskets)
     winners = (
         from_long.union(from_short)
         .select(tile, "rows.places", "columns.places", "baskets")
@@ -109,7 +115,7 @@ def _with_long_baskets(members: DataFrame, pairs: DataFrame, k: int, min_baskets
         # Few rows give much work: naming the number keeps Spark from merging the partitions.
         .repartition(tasks, "tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(_tile_counter(bands, k, min_baskets), "name long, companion long, baskets long")
+        .mapInArrow(counter, "name long, companion long, baskets long")
     )
     return translated(materialize(_best(winners, k), "winners"), "number", "name")
 
