@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import by_id, documents, odd_rows, prose, records
 from tests.support import frame, rows_of
+from tillrank.llm import decontamination
 from tillrank.llm.decontamination import LeakSearch, common_subsequence, drop_leaks, find_leaks
 from tillrank.llm.latent import Passages, TermSpace, inverse_frequencies, randomised_svd
 from tillrank.llm.text import Texts
@@ -40,6 +41,35 @@ def test_the_randomised_basis_holds_as_much_as_the_exact_one(spark):
     assert np.allclose(found, exact[:10], rtol=0.01)
 
 
+def test_the_basis_follows_the_weights_of_many_passages_over_a_part_of_their_words(spark):
+    texts = [f"{prose(n % 6, 30)} {prose(n % 500 + 100, 10)}".encode() for n in range(20_000)]
+    weights = np.array([1.0 + n % 6 for n in range(len(texts))])
+    rows = [*zip(texts, weights), (None, 1.0), (b"unknown", 1.0)]
+    table = frame(spark, rows, "text binary, weight double").coalesce(1)
+    passages = Passages.of(Texts(texts))
+    space = TermSpace.over(passages.words[:2000], inverse_frequencies(table)[0])
+    matrix = np.zeros((len(texts), space.size + 1))
+    for some, terms in passages.term_rows():
+        np.put_along_axis(matrix[some], *space.vectors(terms), axis=1)
+    matrix *= np.sqrt(weights)[:, None]
+    exact = np.sqrt(np.linalg.eigvalsh(matrix[:, :-1].T @ matrix[:, :-1])[::-1][:6])
+    found = np.linalg.norm(matrix @ randomised_svd(table, space, 6, power_steps=6), axis=0)
+    assert np.allclose(found, exact, rtol=1e-4)
+
+
+def test_the_latent_space_is_fitted_on_every_document(spark, monkeypatch):
+    texts, item, fitted = [prose(n, 1200) for n in range(200)], prose("item", 30), []
+
+    def recording(matrix, *settings):
+        fitted.extend(text.decode() for (text,) in rows_of(matrix, "text"))
+        return randomised_svd(matrix, *settings)
+
+    monkeypatch.setattr(decontamination, "randomised_svd", recording)
+    drop_leaks(documents(spark, texts), frame(spark, [(0, item)], ITEMS))
+    assert len(fitted) == len(texts) + 1
+    assert set(fitted) == {*texts, item}
+
+
 def test_copies_and_edited_copies_are_found_and_clean_texts_are_not(spark):
     chance = random.Random(0)
     items = [prose(("item", n), 12 + n % 60) for n in range(400)]

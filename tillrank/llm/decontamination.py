@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillrank.llm.corpus import KEY, keyed, row_bytes, stage, with_findings, with_results
 from tillrank.llm.latent import (
     PASSAGE_WORDS,
+    TERMS,
     Passages,
     TermSpace,
     inverse_frequencies,
@@ -22,6 +23,8 @@ from tillrank.llm.text import Texts, locate, ranges, window_hashes
 from tillrank.operators.ordered import running_totals
 
 _HITS = "rank long, tag long, item_id long, overlap double, answer_found boolean"
+_PROJECTED_AT_ONCE = 2048
+_COMPARED_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -36,9 +39,8 @@ class LeakSearch:
             ``min_overlap`` of the passage's TF-IDF weight is there in any order.
         answer_words: How many closing words stand for the answer of an item that has none.
         min_words: Shorter items would be found everywhere by chance, and aren't looked for.
-        sample_passages: About how many corpus passages join the benchmark's in the SVD.
         block_bytes: The benchmark text in one index. It bounds what is broadcast, together with the
-            longest item; each further block costs another pass over the corpus.
+            longest item; each further block costs another fit and search of the corpus.
         run_words: So many of an item's words in an unbroken run prove a leak, whatever the cosine.
     """
 
@@ -48,7 +50,6 @@ class LeakSearch:
     paraphrase_overlap: float = 0.35
     answer_words: int = 3
     min_words: int = 5
-    sample_passages: int = 4096
     block_bytes: int = 256 << 10
     run_words: int = 13
 
@@ -58,7 +59,8 @@ class _Index:
     """A block of the benchmark.
 
     Attributes:
-        targets: A passage's latent vector times these and its norm gives its relative cosines.
+        loadings: Each term's latent vector times its IDF.
+        targets: The sum of a passage's loadings times these gives its relative cosines.
         runs: By their number of words, the sorted hashes of runs above the passages that have them.
     """
 
@@ -66,7 +68,7 @@ class _Index:
     answers: list[bytes]
     items: Passages
     space: TermSpace
-    basis: np.ndarray
+    loadings: np.ndarray
     targets: np.ndarray
     runs: dict[int, np.ndarray]
 
@@ -80,9 +82,10 @@ def find_leaks(
 ) -> DataFrame:
     """Mark the documents that hold a benchmark item, or a long excerpt of one.
 
-    All texts are cut into overlapping passages, ignoring case and punctuation. Every passage of the
-    corpus is projected into a latent space and compared with the benchmark's by cosine. Candidates
-    are then checked by their longest common subsequence of words, and for the item's answer.
+    All texts are cut into overlapping passages, ignoring case and punctuation, and a latent space
+    is fitted on all of them. Every passage of the corpus is projected into it and compared with the
+    benchmark's by cosine. Candidates are then checked by their longest common subsequence of words,
+    and for the item's answer.
     Verbatim items and excerpts are also looked up by hashes, so the latent space can't lose them.
 
     Null and empty texts match nothing, on either side. Repeated items count once.
@@ -132,9 +135,6 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
     spark = documents.sparkSession
     texts = documents.select(*KEY, row_bytes())
     idf, passages = inverse_frequencies(texts.select("text"))
-    share = search.sample_passages / max(passages, search.sample_passages, 1)
-    drawn = F.pmod(F.xxhash64(*KEY), F.lit(1 << 48)) < share * (1 << 48)
-    sample = stage(texts.where(drawn).select("text").hint("rebalance"), "svd-sample")
 
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.where(F.length("text") > 0).select(
@@ -148,7 +148,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
     hits = [spark.createDataFrame([], _HITS).limit(0)]
     for (block,) in items.select("block").distinct().collect():
         own = items.where(F.col("block") == block)
-        index = _build_index(own, sample, share * passages, idf, search)
+        index = _build_index(own, texts, passages, idf, search)
         if index:
             hits.append(_search(texts, index, search))
 
@@ -162,7 +162,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
 
 
 def _build_index(
-    block: DataFrame, sample: DataFrame, sampled: float, idf: np.ndarray, search: LeakSearch
+    block: DataFrame, texts: DataFrame, passages: int, idf: np.ndarray, search: LeakSearch
 ) -> _Index | None:
     table = block.select("item_id", "text", "answer").toArrow()
     items = Passages.of(Texts(table["text"].to_pylist()))
@@ -172,7 +172,7 @@ def _build_index(
 
     # The corpus shows which words go together; in all it weighs half as much as the benchmark.
     space = TermSpace.over(items.words, idf)
-    corpus = sample.withColumn("weight", F.lit(len(lengths) / 2 / max(sampled, 1)))
+    corpus = texts.select("text", F.lit(len(lengths) / 2 / max(passages, 1)).alias("weight"))
     matrix = block.select("text", F.lit(1.0).alias("weight")).unionByName(corpus)
     basis = randomised_svd(matrix, space, search.rank)
 
@@ -189,7 +189,8 @@ def _build_index(
         for answer, text in zip(*(np.split(own.words, own.bounds[1:-1]) for own in (given, items)))
     ]
     runs = _index_runs(items, search)
-    return _Index(table["item_id"].to_pylist(), answers, items, space, basis, targets, runs)
+    loadings = space.column_idf()[:, None] * basis[:-1]
+    return _Index(table["item_id"].to_pylist(), answers, items, space, loadings, targets, runs)
 
 
 def _index_runs(items: Passages, search: LeakSearch) -> dict[int, np.ndarray]:
@@ -230,16 +231,23 @@ def _scan(texts: Texts, rows: pa.RecordBatch, index: _Index, search: LeakSearch)
 
 def _alike(passages: Passages, index: _Index, search: LeakSearch):
     """The pairs of a corpus passage and an item passage whose cosine is high enough."""
-    for some, terms in passages.term_rows():
-        latent = index.space.project(terms, index.basis) * index.space.norms(terms)[:, None]
-        yield from np.argwhere(latent @ index.targets >= search.min_cosine) + [some.start, 0]
+    for some, terms in passages.term_rows(_PROJECTED_AT_ONCE):
+        latent = index.space.totals(terms, index.loadings)
+        for at in range(0, len(latent), _COMPARED_AT_ONCE):
+            alike = latent[at : at + _COMPARED_AT_ONCE] @ index.targets >= search.min_cosine
+            rows, targets = np.unravel_index(np.flatnonzero(alike), alike.shape)
+            yield from zip(some.start + at + rows, targets)
 
 
 def _quotes(passages: Passages, index: _Index):
     """The pairs of a corpus passage and an item passage that share one of the indexed runs."""
     for width, (table, targets) in index.runs.items():
         hashes = window_hashes(passages.words, width).view(np.int64)
-        places = np.flatnonzero(locate(table, hashes) < len(table))
+        # The low bits of a hash rule out most runs, at a fraction of the cost of a binary search.
+        possible = np.zeros(TERMS, bool)
+        possible[table & (TERMS - 1)] = True
+        places = np.flatnonzero(possible.take(hashes & (TERMS - 1)))
+        places = places[locate(table, hashes[places]) < len(table)]
         holders = passages.holding(places)
         in_one_text = places + width <= passages.bounds[passages.owners[holders] + 1]
         for passage, run in set(zip(holders[in_one_text], hashes[places[in_one_text]])):

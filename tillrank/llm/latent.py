@@ -1,14 +1,16 @@
 """Latent semantic analysis of passages: TF-IDF weights and a distributed randomised SVD."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tillrank.llm.tasks import broadcast, sum_arrays, text_slices
-from tillrank.llm.text import Texts, heads, ranges
+from tillrank.llm.corpus import stage
+from tillrank.llm.tasks import broadcast, map_texts, sum_arrays, text_slices
+from tillrank.llm.text import Texts, offsets, ranges
+from tillrank.storage import temporary_scratch
 
 # A passage has this many words, and the next one starts half-way through it.
 PASSAGE_WORDS = 48
@@ -17,6 +19,9 @@ TERMS = 1 << 20
 
 _STRIDE = PASSAGE_WORDS // 2
 _PASSAGES_AT_ONCE = 512
+_STRIPS_AT_ONCE = 32
+_ROWS_IN_CACHE = 512
+_COMMON_TERMS = 64
 _OVERSAMPLING = 16
 
 
@@ -45,13 +50,13 @@ class Passages(NamedTuple):
         """For each place in ``words``, the last passage that has it."""
         return np.searchsorted(self.starts, places, "right") - 1
 
-    def term_rows(self) -> Iterator[tuple[slice, np.ndarray]]:
+    def term_rows(self, size: int = _PASSAGES_AT_ONCE) -> Iterator[tuple[slice, np.ndarray]]:
         """Slices of the passages, with a row of distinct terms for each, padded by ``TERMS``."""
         terms = np.append(terms_of(self.words), np.int32(TERMS))
-        for base in range(0, len(self.starts), _PASSAGES_AT_ONCE):
-            some = slice(base, base + _PASSAGES_AT_ONCE)
+        for base in range(0, len(self.starts), size):
+            some = slice(base, base + size)
             places = self.starts[some, None] + np.arange(PASSAGE_WORDS)
-            rows = np.sort(terms[np.where(places < self.ends[some, None], places, -1)])
+            rows = np.sort(terms.take(np.where(places < self.ends[some, None], places, -1)))
             rows[:, 1:][rows[:, 1:] == rows[:, :-1]] = TERMS
             yield some, rows
 
@@ -76,9 +81,24 @@ class TermSpace:
         columns[vocabulary] = np.arange(len(vocabulary))
         return cls(idf, columns, len(vocabulary))
 
+    def column_idf(self) -> np.ndarray:
+        """The weight of each term of the vocabulary."""
+        return self.idf[self.columns < self.size]
+
+    def cells(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The passage and the column of every term that is in the vocabulary."""
+        columns = self.columns.take(rows)
+        known = np.flatnonzero(columns < self.size)
+        return known // PASSAGE_WORDS, columns.take(known)
+
+    def totals(self, rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        """For each passage, the sum of its terms' rows in a matrix with a row per column."""
+        holders, columns = self.cells(rows)
+        return _sum_rows(matrix, columns, np.bincount(holders, minlength=len(rows)))
+
     def norms(self, rows: np.ndarray) -> np.ndarray:
         """The lengths of the passages' vectors before they are scaled to one."""
-        return np.linalg.norm(self.idf[rows], axis=1)
+        return np.linalg.norm(self.idf.take(rows), axis=1)
 
     def vectors(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The columns and values of the passages' sparse vectors."""
@@ -95,6 +115,45 @@ class TermSpace:
         return np.concatenate(parts)[:, 0]
 
 
+class _Strip(NamedTuple):
+    """Some rows of the passage matrix. A cell is its term's IDF times its passage's scale.
+
+    Attributes:
+        common: The columns of the terms that so many passages have that a dense product is faster.
+        flags: For each passage, ones for those of them that it has.
+        counts: How many other terms each passage has.
+        columns: Those other terms, passage after passage.
+    """
+
+    common: np.ndarray
+    flags: np.ndarray
+    counts: np.ndarray
+    columns: np.ndarray
+    scales: np.ndarray
+
+    def gram(self, matrix: np.ndarray) -> np.ndarray:
+        """SᵀS times a matrix, where S is the strip without its IDF."""
+        images = self._images(matrix, self.scales**2)
+        order = self.columns.argsort(kind="stable")
+        holders = np.repeat(np.arange(len(images)), self.counts).take(order)
+        product = _sum_rows(images, holders, np.bincount(self.columns, minlength=len(matrix)))
+        product[self.common] = self.flags.T @ images
+        return product
+
+    def reduced_gram(self, matrix: np.ndarray) -> np.ndarray:
+        """``matrix.T @ gram(matrix)``, without the way back to the terms."""
+        images = self._images(matrix, self.scales)
+        return images.T @ images
+
+    def _images(self, matrix: np.ndarray, scales: np.ndarray) -> np.ndarray:
+        images = _sum_rows(matrix, self.columns, self.counts)
+        for at in range(0, len(images), _ROWS_IN_CACHE):
+            some = slice(at, at + _ROWS_IN_CACHE)
+            images[some] += self.flags[some] @ matrix[self.common]
+            images[some] *= scales[some, None]
+        return images
+
+
 def terms_of(words: np.ndarray) -> np.ndarray:
     return (words & np.uint64(TERMS - 1)).astype(np.int32)
 
@@ -123,42 +182,92 @@ def randomised_svd(
 ) -> np.ndarray:
     """The leading right singular vectors of the passage matrix A, as a basis for ``project``.
 
-    This is subspace iteration (Halko et al., 2011). In each pass the tasks multiply their own rows
-    of A into AᵀAQ, so only matrices with a row per term of the vocabulary are ever gathered.
+    This is subspace iteration (Halko et al., 2011) over every passage. The texts are read once, to
+    store A as a sparse table. In each pass the tasks multiply their own rows of A into AᵀAQ, so
+    only matrices with a row per term of the vocabulary are ever gathered.
 
     Args:
-        texts: A stored table of binary ``text``, and the ``weight`` of each text's passages.
+        texts: A binary ``text``, and the ``weight`` of each text's passages.
     """
     width = min(rank + _OVERSAMPLING, space.size)
+    idf = space.column_idf()[:, None]
+    common = np.argsort(idf[:, 0], kind="stable")[:_COMMON_TERMS]
+    subspace, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((space.size, width)))
+    with temporary_scratch(texts.sparkSession):
+        strips = _store_strips(texts, space, common)
+        for _ in range(power_steps):
+            product = _sum_strips(strips, common, _Strip.gram, idf * subspace, subspace.shape)
+            subspace, _ = np.linalg.qr(idf * product)
+        reduced = _sum_strips(strips, common, _Strip.reduced_gram, idf * subspace, (width, width))
+    _, rotation = np.linalg.eigh(reduced)
+    basis = subspace @ rotation[:, ::-1][:, :rank]
+    return np.pad(basis.astype(np.float32, order="C"), ((0, 1), (0, 0)))
+
+
+def _store_strips(texts: DataFrame, space: TermSpace, common: np.ndarray) -> DataFrame:
+    """The passage matrix as a table, with a packed :class:`_Strip` in each row."""
+    shared = broadcast(texts.sparkSession, space)
+
+    def cut(part, table):
+        terms, passages = shared.value, Passages.of(part)
+        roots = np.sqrt(table["weight"].to_numpy())[passages.owners]
+        slots = np.full(terms.size, _COMMON_TERMS)
+        slots[common] = np.arange(len(common))
+        for some, rows in passages.term_rows():
+            holders, columns = terms.cells(rows)
+            places = slots.take(columns)
+            flags = np.zeros((len(rows), _COMMON_TERMS + 1), bool)
+            flags[holders, places] = True
+            rare = np.flatnonzero(places == _COMMON_TERMS)
+            fields = {
+                "flags": np.packbits(flags[:, :-1], axis=1),
+                "counts": np.bincount(holders[rare], minlength=len(rows)).astype(np.uint8),
+                "columns": columns[rare].astype(np.min_scalar_type(terms.size)),
+                "scales": (roots[some] / terms.norms(rows)).astype(np.float32),
+            }
+            yield {name: [values.tobytes()] for name, values in fields.items()}
+
+    schema = "flags binary, counts binary, columns binary, scales binary"
+    strips = stage(map_texts(texts, cut, schema), "strips")
+    shared.destroy()
+    return strips
+
+
+def _sum_strips(
+    strips: DataFrame,
+    common: np.ndarray,
+    product: Callable[[_Strip, np.ndarray], np.ndarray],
+    matrix: np.ndarray,
+    shape: tuple[int, int],
+) -> np.ndarray:
+    """The sum of the stored strips' products with a matrix."""
+    shared = broadcast(strips.sparkSession, matrix.astype(np.float32, order="C"))
+    kinds = np.uint8, np.uint8, np.min_scalar_type(len(matrix)), np.float32
 
-    def padded(matrix: np.ndarray) -> np.ndarray:
-        return np.pad(matrix.astype(np.float32, order="C"), ((0, 1), (0, 0)))
-
-    def times_gram(matrix: np.ndarray) -> np.ndarray:
-        shared = broadcast(texts.sparkSession, (space, padded(matrix)))
-
-        def multiply(batches):
-            terms, basis = shared.value
-            product = np.zeros(basis.shape)
-            for part, table in text_slices(batches):
-                passages = Passages.of(part)
-                weights = table["weight"].to_numpy().astype(np.float32)[passages.owners, None]
-                for some, rows in passages.term_rows():
-                    images = terms.project(rows, basis) * weights[some]
-                    columns, values = (side.ravel() for side in terms.vectors(rows))
-                    order = np.argsort(columns)[: np.count_nonzero(columns < terms.size)]
-                    firsts = np.flatnonzero(heads(columns[order]))
-                    parts = values[order, None] * images[order // PASSAGE_WORDS]
-                    product[columns[order[firsts]]] += np.add.reduceat(parts, firsts)
-            yield product[:-1]
-
-        product = sum_arrays(texts, multiply, matrix.shape)
-        shared.destroy()
-        return product
+    def multiply(batches):
+        for batch in batches:
+            for start in range(0, len(batch), _STRIPS_AT_ONCE):
+                bits, *others = (
+                    np.frombuffer(b"".join(column.to_pylist()), kind)
+                    for column, kind in zip(batch.slice(start, _STRIPS_AT_ONCE).columns, kinds)
+                )
+                flags = np.unpackbits(bits).reshape(-1, _COMMON_TERMS)[:, : len(common)]
+                yield product(_Strip(common, flags.astype(np.float32), *others), shared.value)
 
-    product = np.random.default_rng(seed).standard_normal((space.size, width))
-    for _ in range(power_steps + 1):
-        subspace, _ = np.linalg.qr(product)
-        product = times_gram(subspace)
-    _, rotation = np.linalg.eigh(subspace.T @ product)
-    return padded(subspace @ rotation[:, ::-1][:, :rank])
+    total = sum_arrays(strips, multiply, shape)
+    shared.destroy()
+    return total
+
+
+def _sum_rows(matrix: np.ndarray, picks: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sums of the picked rows, in consecutive groups of ``counts`` picks.
+
+    Groups of one size are added together, which is several times faster than ``reduceat``.
+    """
+    sums, starts = np.zeros((len(counts), matrix.shape[1]), matrix.dtype), offsets(counts)
+    for count in np.unique(counts[counts > 0]).tolist():
+        groups, step = np.flatnonzero(counts == count), max(1, _ROWS_IN_CACHE // count)
+        own = picks[starts[groups] + np.arange(count)[:, None]]
+        for at in range(0, len(groups), step):
+            sums[groups[at : at + step]] = matrix.take(own[:, at : at + step], axis=0).sum(0)
+    return sums
