@@ -2,13 +2,16 @@
 
 All three tables only grow. A load stores its new members before its facts, so readers never meet a
 key without a member, and a load that failed at any point can simply be run again.
+
+Customers outgrow a broadcast, and facts are then shuffled to meet them: once in their load, and
+once in a read. Whatever can be added after that shuffle is kept out of it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillrank.functions.money import as_double
-from tillrank.operators.joins import look_up, unseen
+from tillrank.functions.money import amount_of, as_double
+from tillrank.operators.joins import hashed, look_up, unseen
 from tillrank.operators.lines import line_items
 from tillrank.operators.ordered import running_totals
 from tillrank.rules import DATE_FORMAT
@@ -49,11 +52,11 @@ class Dimension:
         """Put the member's key in place of the text, which must have been added."""
         keys = self._members().select("_member", self.key)
         named = rows.withColumn("_member", self._identity()).drop(self.column)
-        return look_up(named, keys, "_member").drop("_member")
+        return look_up(named, hashed(keys), "_member").drop("_member")
 
     def with_members(self, facts: DataFrame) -> DataFrame:
         """Add the text and the first load of each fact's member."""
-        return look_up(facts, self.table.read(), self.key)
+        return look_up(facts, hashed(self.table.read()), self.key)
 
     def _members(self) -> DataFrame:
         return self.table.read().withColumn("_member", self._identity())
@@ -87,21 +90,26 @@ class SalesMart:
             self.products.add_members(names, load_no)
 
             lines = line_items(purchases, self.date_format, names=True).select(
-                F.lit(load_no).alias("load_no"),
                 "transaction_id",
-                "item_no",
                 "purchase_day",
                 "customer_id",
-                "name",
+                "item_no",
                 "quantity",
                 "price",
-                as_double("amount").alias("amount"),
+                "name",
             )
-            self.facts.append(self.customers.to_keys(self.products.to_keys(lines)), write_id)
+            keyed = self.customers.to_keys(self.products.to_keys(lines))
+            amount = as_double(amount_of(F.col("quantity") * F.col("price")))
+            facts = keyed.withColumns({"load_no": F.lit(load_no), "amount": amount})
+            self.facts.append(facts, write_id)
 
     def read(self) -> DataFrame:
         """Every fact with its customer and product, and the loads that first brought those."""
-        return self.customers.with_members(self.products.with_members(self.facts.read())).select(
+        # A shuffle compresses better if the columns that repeat together stand side by side.
+        of_purchase = ["load_no", "customer_key", "purchase_day", "transaction_id"]
+        of_item = ["item_no", "product_key", "price", "quantity", "amount"]
+        facts = self.facts.read().select(*of_purchase, *of_item)
+        return self.products.with_members(self.customers.with_members(facts)).select(
             "load_no",
             "transaction_id",
             "item_no",

@@ -4,19 +4,23 @@ Every product that a customer has bought votes for its neighbours. No customer i
 whole catalogue. Neighbours come from exact pair counts, for which long baskets are cut into tiles.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillrank.operators.baskets import name_sets
 from tillrank.operators.cooccurrence import top_companions
-from tillrank.operators.joins import look_up
+from tillrank.operators.joins import fits_broadcast, look_up
 from tillrank.operators.ordered import running_totals, top_k
 from tillrank.operators.totals import known_customers
+from tillrank.session import shuffle_partitions
 from tillrank.storage import materialize
 
 # Added to a product's sales when its neighbours are weighed, so that rare products have less say.
 _DOUBT = 10
 
+# About how many votes one task adds up and ranks. It bounds memory and doesn't affect the result.
+VOTES_PER_TASK = 1 << 19
+
 
 def recommend(purchases: DataFrame, suggestions: int = 10, min_weight: float = 0.02) -> DataFrame:
     """For each customer, the ``suggestions`` best products that they haven't bought.
@@ -37,20 +41,23 @@ def recommend(purchases: DataFrame, suggestions: int = 10, min_weight: float = 0
 
     neighbours = _neighbours(name_sets(known_customers(purchases)), catalogue, min_weight)
     itself = F.struct("product_no", F.lit(None).cast("double").alias("weight"))
-    ballot = F.array_append(F.coalesce("neighbours", F.array()), itself)
+    # A customer's first product brings ``suggestions`` bestsellers, and every product one more.
+    # However many of them the customer owns, that leaves enough others.
+    last = F.col("place") + suggestions
+    popular = F.transform(
+        F.sequence(F.when(F.col("place") == 1, 1).otherwise(last), last),
+        lambda number: F.struct(number.alias("product_no"), F.lit(0.0).alias("weight")),
+    )
+    ballot = F.concat(F.coalesce("neighbours", F.array()), F.array(itself), popular)
     votes = (
-        look_up(bought, neighbours, "name")
+        _voters(bought, neighbours, suggestions)
         .select("customer_id", "count", F.inline(ballot))
         .select("customer_id", "product_no", (F.col("count") * F.col("weight")).alias("score"))
     )
-    # However many bestsellers a customer owns, this many include enough others.
-    popular = bought.groupBy("customer_id").agg((F.count("*") + suggestions).alias("enough"))
-    popular = popular.select("customer_id", F.explode(F.sequence(F.lit(1), "enough")), F.lit(0.0))
 
     # An owned product is one that has its own vote, which has no score.
     unowned = (
-        votes.union(popular)
-        .groupBy("customer_id", "product_no")
+        votes.groupBy("customer_id", "product_no")
         .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("owned"))
         .where("NOT owned")
     )
@@ -60,13 +67,32 @@ def recommend(purchases: DataFrame, suggestions: int = 10, min_weight: float = 0
     return named.select("customer_id", "suggestion_rank", "name")
 
 
+def _voters(bought: DataFrame, neighbours: DataFrame, suggestions: int) -> DataFrame:
+    """Each customer's products with their ``neighbours``, and a ``place`` that counts from 1.
+
+    A product casts many votes, so tasks that are sized by their input would get too many. Customers
+    are dealt to as many tasks as the votes call for, and no vote has to be shuffled after that.
+    """
+    votes = F.col("buyers") * (F.zeroifnull(F.array_size("neighbours")) + 2)
+    total = neighbours.agg(F.sum(votes)).first()[0] or 0
+    total += suggestions * bought.agg(F.approx_count_distinct("customer_id")).first()[0]
+    tasks = max(shuffle_partitions(bought.sparkSession), total // VOTES_PER_TASK + 1)
+    if fits_broadcast(neighbours):
+        voters = look_up(bought.repartition(tasks, "customer_id"), neighbours, "name")
+    else:
+        voters = look_up(bought, neighbours, "name").repartition(tasks, "customer_id")
+    history = Window.partitionBy("customer_id").orderBy("product_no")
+    return voters.withColumn("place", F.row_number().over(history))
+
+
 def _catalogue(bought: DataFrame) -> DataFrame:
-    """Every product with its ``sales`` and its ``product_no``, from 1 for the most buyers."""
+    """Every product's ``buyers``, ``sales`` and ``product_no``, from 1 for the most buyers."""
     products = bought.groupBy("name").agg(
         (-F.count("*")).alias("obscurity"), F.sum("count").alias("sales")
     )
     numbered = running_totals(products, ["obscurity", "name"], {"product_no": (F.sum, F.lit(1))})
-    return materialize(numbered.select("name", "sales", "product_no"), "catalogue")
+    buyers = (-F.col("obscurity")).alias("buyers")
+    return materialize(numbered.select("name", buyers, "sales", "product_no"), "catalogue")
 
 
 def _neighbours(baskets: DataFrame, catalogue: DataFrame, min_weight: float) -> DataFrame:

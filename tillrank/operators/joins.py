@@ -48,10 +48,20 @@ def look_up(
     )
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size for a stored table is within the session's broadcast limit."""
+def fits_broadcast(table: DataFrame, parts: int = 1) -> bool:
+    """Whether the planner's size for a stored table is within ``parts`` broadcast limits."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size <= parts * table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def hashed(table: DataFrame) -> DataFrame:
+    """Mark a stored table so that :func:`look_up` needn't sort the rows, which would spill them.
+
+    A hash table can't spill, so this holds only while a task's share is as small as a broadcast.
+    """
+    if fits_broadcast(table) or not fits_broadcast(table, shuffle_partitions(table.sparkSession)):
+        return table
+    return table.hint("shuffle_hash")
 
 
 def unseen(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
