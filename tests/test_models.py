@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.estimates import area_under_roc
-from tests.support import frame, item, rows_of
+from tests.support import frame, item, most_in_a_task, rows_of, shuffled_bytes
 from tillrank.analytics.segments import with_control_group
 from tillrank.models.clusters import cluster_customers
 from tillrank.models.lifetime_value import fit_spend, fit_visits, lifetime_values
@@ -166,3 +166,17 @@ def test_products_go_together_however_far_apart_they_stand_in_a_basket(spark):
     found = rows_of(recommend(frame(spark, purchases, PURCHASES), suggestions=70))
     assert [name for who, _, name in found if who == "one"] == ["p69", *long[1:-1], "soap"]
     assert [name for who, _, name in found if who == "two"][:12] == [*short[1:], "soap"]
+
+
+def test_votes_are_spread_over_tasks_by_their_number_and_never_shuffled(spark):
+    customers, names = 20_000, [f"p{n:03}" for n in range(301)]
+    purchases = [(1, "all", None, [item(1.0, name=name) for name in names])] * 2
+    purchases += [(1, f"c{n}", None, [item(1.0, name=names[n % 250])]) for n in range(customers)]
+    before = shuffled_bytes(spark)
+    suggestions = recommend(frame(spark, purchases, PURCHASES), suggestions=1)
+    assert rows_of(suggestions) == sorted(
+        (f"c{n}", 1, "p000" if n % 250 else "p001") for n in range(customers)
+    )
+    # A customer's one product votes for the 300 others.
+    assert most_in_a_task(suggestions) * 300 < 600_000
+    assert shuffled_bytes(spark) - before < 2 * customers * 300

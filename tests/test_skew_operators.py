@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, item, rows_of
+from tests.support import frame, item, most_in_a_task, rows_of, shuffled_bytes
 from tillrank.operators import baskets as basket_operators
 from tillrank.operators import joins
 from tillrank.operators.baskets import frequent_sets, name_sets
@@ -135,13 +135,6 @@ def test_unseen_rows_include_those_without_a_key(spark, either_join):
     assert rows_of(unseen(rows, history, "key")) == [(None,), ("new",), ("new",)]
 
 
-def shuffled_bytes(spark) -> int:
-    """What the session has written to shuffles so far."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorList(True).head().totalShuffleWrite()
-
-
 def test_a_batch_too_large_to_broadcast_leaves_the_history_where_it_is(spark, monkeypatch):
     monkeypatch.setattr(joins, "FILTER_WORDS", 400)
     history = materialize(spark.range(2_000_000).select(F.xxhash64("id").alias("key")), "history")
@@ -194,6 +187,15 @@ def test_companions_equal_those_from_all_pairs(spark, either_join, seed, short_b
     )
 
 
+def test_pairs_are_counted_in_as_many_tasks_as_their_number_calls_for(spark, monkeypatch):
+    monkeypatch.setattr("tillrank.session.ROWS_PER_TASK", 100, raising=False)
+    baskets = random_baskets(0)
+    pairs = Counter(pair for names in baskets for pair in permutations(set(names), 2))
+    result = top_companions(as_name_sets(spark, baskets), None, 1, short_basket=20)
+    assert rows_of(result) == sorted((*pair, count) for pair, count in pairs.items())
+    assert most_in_a_task(result) < 150
+
+
 def test_a_huge_basket_is_not_expanded_into_its_pairs(spark):
     """These two baskets hold 1.8 billion pairs, far too many for a test to get through."""
     names = [f"p{n:05d}" for n in range(30_000)]

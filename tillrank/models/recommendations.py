@@ -12,15 +12,12 @@ from tillrank.operators.cooccurrence import top_companions
 from tillrank.operators.joins import fits_broadcast, look_up
 from tillrank.operators.ordered import running_totals, top_k
 from tillrank.operators.totals import known_customers
-from tillrank.session import shuffle_partitions
+from tillrank.session import tasks_for
 from tillrank.storage import materialize
 
 # Added to a product's sales when its neighbours are weighed, so that rare products have less say.
 _DOUBT = 10
 
-# About how many votes one task adds up and ranks. It bounds memory and doesn't affect the result.
-VOTES_PER_TASK = 1 << 19
-
 
 def recommend(purchases: DataFrame, suggestions: int = 10, min_weight: float = 0.02) -> DataFrame:
     """For each customer, the ``suggestions`` best products that they haven't bought.
@@ -32,14 +29,13 @@ def recommend(purchases: DataFrame, suggestions: int = 10, min_weight: float = 0
     most buyers settle ties and fill any places left, so only a customer who has bought nearly
     everything gets fewer suggestions.
     """
-    names = F.array_compact(F.array_distinct("product.name")).alias("names")
-    baskets = known_customers(purchases).select("customer_id", names)
-    bought = baskets.select("customer_id", F.explode("names").alias("name"))
-    bought = materialize(bought.groupBy("customer_id", "name").count(), "bought")
+    known = known_customers(purchases)
+    baskets = name_sets(known)
+    bought = _bought(known, baskets.agg(F.sum(F.array_size("names"))).first()[0] or 0)
     catalogue = _catalogue(bought)
     numbers = catalogue.select("name", "product_no")
 
-    neighbours = _neighbours(name_sets(known_customers(purchases)), catalogue, min_weight)
+    neighbours = _neighbours(baskets, catalogue, min_weight)
     itself = F.struct("product_no", F.lit(None).cast("double").alias("weight"))
     # A customer's first product brings ``suggestions`` bestsellers, and every product one more.
     # However many of them the customer owns, that leaves enough others.
@@ -67,6 +63,17 @@ def recommend(purchases: DataFrame, suggestions: int = 10, min_weight: float = 0
     return named.select("customer_id", "suggestion_rank", "name")
 
 
+def _bought(purchases: DataFrame, lines: int) -> DataFrame:
+    """The ``count`` of baskets in which each customer had each product; ``lines`` is their sum.
+
+    Few lines of a scan repeat, so a task that combined them there would hold nearly all it reads.
+    """
+    name = F.explode(F.array_distinct("product.name")).alias("name")
+    owned = purchases.select("customer_id", name).where(F.isnotnull("name"))
+    dealt = owned.repartition(tasks_for(purchases.sparkSession, lines), *owned.columns)
+    return materialize(dealt.groupBy(*owned.columns).count(), "bought")
+
+
 def _voters(bought: DataFrame, neighbours: DataFrame, suggestions: int) -> DataFrame:
     """Each customer's products with their ``neighbours``, and a ``place`` that counts from 1.
 
@@ -76,7 +83,7 @@ def _voters(bought: DataFrame, neighbours: DataFrame, suggestions: int) -> DataF
     votes = F.col("buyers") * (F.zeroifnull(F.array_size("neighbours")) + 2)
     total = neighbours.agg(F.sum(votes)).first()[0] or 0
     total += suggestions * bought.agg(F.approx_count_distinct("customer_id")).first()[0]
-    tasks = max(shuffle_partitions(bought.sparkSession), total // VOTES_PER_TASK + 1)
+    tasks = tasks_for(bought.sparkSession, total)
     if fits_broadcast(neighbours):
         voters = look_up(bought.repartition(tasks, "customer_id"), neighbours, "name")
     else:

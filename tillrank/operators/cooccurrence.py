@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillrank.functions.ranks import whole_quotient
 from tillrank.operators.joins import look_up
 from tillrank.operators.ordered import running_totals, top_k
-from tillrank.session import shuffle_partitions
+from tillrank.session import tasks_for
 from tillrank.storage import materialize
 
 PAIR = ["name", "companion"]
@@ -45,8 +45,9 @@ def top_companions(
     members = long_baskets.select("basket_id", F.explode("names").alias("name"))
     if not members.isEmpty():
         # A pair that lost in its tile may still stand here with its lower count, and loses again.
-        whole = _with_long_baskets(members, pairs, k, min_baskets)
-        counts = _best(counts, k).drop("companion_rank").union(whole)
+        whole, winners = _with_long_baskets(members, pairs, k, min_baskets)
+        tasks = tasks_for(baskets.sparkSession, 2 * enough.count() + winners)
+        counts = _best(counts, k).drop("companion_rank").union(whole).repartition(tasks, *PAIR)
         counts = counts.groupBy(*PAIR).agg(F.max("baskets").alias("baskets"))
     return _best(counts, k)
 
@@ -59,7 +60,11 @@ def _best(counts: DataFrame, k: int | None) -> DataFrame:
 
 def _count_pairs(short_baskets: DataFrame) -> DataFrame:
     """Each pair once, with the smaller name first."""
-    firsts = short_baskets.select("names", F.posexplode("names").alias("position", "name"))
+    size = F.array_size("names").cast("long")
+    total = short_baskets.agg(F.sum(size * (size - 1))).first()[0] or 0
+    tasks = tasks_for(short_baskets.sparkSession, total // 2)
+    dealt = short_baskets.repartition(tasks, "basket_id")
+    firsts = dealt.select("names", F.posexplode("names").alias("position", "name"))
     later_names = F.slice("names", F.col("position") + 2, F.array_size("names"))
     pairs = firsts.withColumn("companion", F.explode(later_names))
     return pairs.groupBy(*PAIR).agg(F.count("*").alias("baskets"))
@@ -67,12 +72,12 @@ def _count_pairs(short_baskets: DataFrame) -> DataFrame:
 
 def _with_long_baskets(
     members: DataFrame, pairs: DataFrame, k: int | None, min_baskets: int
-) -> DataFrame:
-    """Among the products of long baskets, each one's best companions over all baskets."""
+) -> tuple[DataFrame, int]:
+    """Among the products of long baskets, the best companions over all baskets, and how many."""
     names = members.select("name").distinct()
     products = running_totals(names, ["name"], {"number": (F.sum, F.lit(1))})
     products = materialize(products.select("name", "number"), "products")
-    tasks = shuffle_partitions(members.sparkSession)
+    tasks = tasks_for(members.sparkSession, pairs.count())
     bands = max(products.count() // _TILE + 1, math.isqrt(4 * tasks))
 
     def translated(rows: DataFrame, *direction: str) -> DataFrame:
@@ -117,7 +122,8 @@ def _with_long_baskets(
         .sortWithinPartitions("tile")
         .mapInArrow(counter, "name long, companion long, baskets long")
     )
-    return translated(materialize(_best(winners, k), "winners"), "number", "name")
+    best = materialize(_best(winners, k), "winners")
+    return translated(best, "number", "name"), best.count()
 
 
 def _tile_counter(bands: int, k: int, min_baskets: int):
