@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import frame, item, message, rows_of
+from tests.support import frame, item, message, rows_of, shuffled_bytes
 from tillrank.cli import main
 from tillrank.jobs.retention import CustomerRecords
 from tillrank.jobs.sales_mart import SalesMart
 from tillrank.schemas import PURCHASES, RAW_ARCHIVE, TOPIC_MESSAGES
+from tillrank.session import session_settings
 
 FIRST_LOAD = [
     (1, "bo", "01/02/2024", [item(1.005, 1, "pen"), None]),
@@ -68,6 +70,30 @@ def test_a_mart_only_grows_through_failed_and_repeated_loads(spark, folder, tmp_
     assert files_in(tmp_path) == after_second
 
 
+def test_facts_meet_many_customers_without_their_product_names_or_a_sort(spark, folder, capsys):
+    facts, number = 40_000, F.col("id")
+    name = F.sha2((number % 499).cast("string"), 512).alias("name")
+    line = F.struct(name, F.lit(1.005).alias("price"), F.lit(1).alias("quantity"))
+    purchases = spark.range(facts).select(
+        number.alias("transaction_id"),
+        F.sha2((number % 10_000).cast("string"), 256).alias("customer_id"),
+        F.lit("01/02/2024").alias("purchase_date"),
+        F.array(line).alias("product"),
+    )
+    broadcast, shuffled = SalesMart(folder / "broadcast"), SalesMart(folder / "shuffled")
+    broadcast.load(purchases, 1)
+    # The products fit this limit, and the customers don't.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        shuffled.load(purchases, 1)
+        before, result = shuffled_bytes(spark), shuffled.read()
+        rows = rows_of(result)
+        result.explain()
+    assert shuffled_bytes(spark) - before < 64 * facts
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert len(rows) == facts
+    assert rows == rows_of(broadcast.read())
+
+
 def test_a_load_is_a_command(spark, folder):
     frame(spark, FIRST_LOAD, PURCHASES).write.parquet((folder / "new").path)
     main(["load-mart", (folder / "new").path, "--folder", (folder / "mart").path, "--load-no", "1"])
