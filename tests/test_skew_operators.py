@@ -14,7 +14,7 @@ from tillrank.operators import baskets as basket_operators
 from tillrank.operators import joins
 from tillrank.operators.baskets import frequent_sets, name_sets
 from tillrank.operators.cooccurrence import top_companions
-from tillrank.operators.joins import fits_broadcast, look_up, unseen
+from tillrank.operators.joins import fits_broadcast, look_up, look_up_busiest_first, unseen
 from tillrank.operators.ordered import accumulate, running_totals, with_previous
 from tillrank.operators.quantiles import column_quantiles, group_quantiles
 from tillrank.schemas import BASKET
@@ -129,6 +129,22 @@ def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark):
     assert max(per_task.values()) < 20_000
 
 
+def test_a_look_up_of_the_busiest_first_equals_a_plain_join_and_keeps_the_limit(spark, monkeypatch):
+    keys = [*range(5_000), *[*range(1_000), None] * 3]
+    rows = frame(spark, enumerate(keys), "position bigint, key bigint")
+    # Keys are missing, repeated or null, and the busiest have the longest labels.
+    labels = spark.range(5_000, numPartitions=1).selectExpr(
+        "nullif(id % 4500, 7) AS key", "if(id < 1000, sha2(string(id), 512), '') AS label"
+    )
+    table, counts = materialize(labels, "labels"), rows.groupBy("key").count()
+    broadcast, sent = F.broadcast, []
+    monkeypatch.setattr(F, "broadcast", lambda part: sent.append(part) or broadcast(part))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        found = rows_of(look_up_busiest_first(rows, table, "key", counts, costly_counts=True))
+        assert {fits_broadcast(part) for part in sent if "label" in part.columns} == {True}
+    assert found == rows_of(rows.join(table, "key"))
+
+
 def test_unseen_rows_include_those_without_a_key(spark, either_join):
     rows = frame(spark, [("old",), ("new",), ("new",), (None,)], "key string")
     history = frame(spark, [("old",), ("older",)], "key string")

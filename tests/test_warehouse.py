@@ -11,6 +11,7 @@ from tests.support import frame, item, message, rows_of, shuffled_bytes
 from tillrank.cli import main
 from tillrank.jobs.retention import CustomerRecords
 from tillrank.jobs.sales_mart import SalesMart
+from tillrank.operators.joins import fits_broadcast
 from tillrank.schemas import PURCHASES, RAW_ARCHIVE, TOPIC_MESSAGES
 from tillrank.session import session_settings
 
@@ -94,6 +95,29 @@ def test_facts_meet_many_customers_without_their_product_names_or_a_sort(spark,
     assert rows == rows_of(broadcast.read())
 
 
+def test_facts_of_regulars_are_not_shuffled_when_customers_outgrow_a_broadcast(spark, folder):
+    facts, guests, number = 200_000, 4_000, F.col("id")
+    regular = (number % 1_000).cast("string")
+    line = F.expr("named_struct('name', 'pen', 'price', 1.5d, 'quantity', 2)")
+    purchases = spark.range(facts, numPartitions=4).select(
+        F.xxhash64(number).alias("transaction_id"),
+        F.when(number < guests, F.sha2(number.cast("string"), 256))
+        .otherwise(F.nullif(regular, F.lit("0")))
+        .alias("customer_id"),
+        F.lit("01/02/2024").alias("purchase_date"),
+        F.array(line).alias("product"),
+    )
+    mart, before = SalesMart(folder), shuffled_bytes(spark)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "128k"}):
+        mart.load(purchases, 1)
+        assert not fits_broadcast(mart.customers.table.read())
+        found = mart.read().select("transaction_id", "customer_id").toArrow()
+    # One shuffle of the transaction ids alone would take eight bytes a fact.
+    assert shuffled_bytes(spark) - before < 8 * facts
+    sent = purchases.select(*found.column_names).toArrow()
+    assert found.sort_by("transaction_id").columns == sent.sort_by("transaction_id").columns
+
+
 def test_a_load_is_a_command(spark, folder):
     frame(spark, FIRST_LOAD, PURCHASES).write.parquet((folder / "new").path)
     main(["load-mart", (folder / "new").path, "--folder", (folder / "mart").path, "--load-no", "1"])

@@ -3,15 +3,16 @@
 All three tables only grow. A load stores its new members before its facts, so readers never meet a
 key without a member, and a load that failed at any point can simply be run again.
 
-Customers outgrow a broadcast, and facts are then shuffled to meet them: once in their load, and
-once in a read. Whatever can be added after that shuffle is kept out of it.
+When a dimension outgrows a broadcast, the members with the most facts are still broadcast. Only the
+other members' facts are shuffled to meet them: once in their load, and once in a read. Whatever can
+be added after the customers' shuffle is kept out of it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.functions.money import amount_of, as_double
-from tillrank.operators.joins import hashed, look_up, unseen
+from tillrank.operators.joins import look_up_busiest_first, unseen
 from tillrank.operators.lines import line_items
 from tillrank.operators.ordered import running_totals
 from tillrank.rules import DATE_FORMAT
@@ -35,11 +36,15 @@ class Dimension:
         self.key, self.column, self.load = f"{subject}_key", column, f"{subject}_load"
         self.table = AppendTable(folder, f"{self.key} bigint, {column} string, {self.load} int")
 
-    def add_members(self, rows: DataFrame, load_no: int) -> None:
-        """Give the next keys to those texts in ``rows`` that aren't members yet."""
+    def tally(self, rows: DataFrame, facts_per_row: Column) -> DataFrame:
+        """Store the distinct texts in ``rows``, each with its ``count`` of facts."""
+        texts = rows.groupBy(self.column).agg(F.sum(facts_per_row).alias("count"))
+        return materialize(texts.withColumn("_member", self._identity()), "texts")
+
+    def add_members(self, tally: DataFrame, load_no: int) -> None:
+        """Give the next keys to those texts in a :meth:`tally` that aren't members yet."""
         members = self._members()
-        texts = rows.select(self.column).distinct().withColumn("_member", self._identity())
-        new = materialize(unseen(materialize(texts, "texts"), members, "_member"), "new-members")
+        new = materialize(unseen(tally.drop("count"), members, "_member"), "new-members")
         if new.isEmpty():
             return
         last_key = members.agg(F.max(self.key)).first()[0] or 0
@@ -48,15 +53,19 @@ class Dimension:
             numbered.withColumns({self.key: F.col("place") + last_key, self.load: F.lit(load_no)})
         )
 
-    def to_keys(self, rows: DataFrame) -> DataFrame:
-        """Put the member's key in place of the text, which must have been added."""
+    def to_keys(self, rows: DataFrame, tally: DataFrame) -> DataFrame:
+        """Put the member's key in place of the text. The rows' ``tally`` must have been added."""
         keys = self._members().select("_member", self.key)
         named = rows.withColumn("_member", self._identity()).drop(self.column)
-        return look_up(named, hashed(keys), "_member").drop("_member")
+        return look_up_busiest_first(named, keys, "_member", tally).drop("_member")
+
+    def with_members(self, facts: DataFrame, stored: DataFrame) -> DataFrame:
+        """Add the text and the first load of each fact's member.
 
-    def with_members(self, facts: DataFrame) -> DataFrame:
-        """Add the text and the first load of each fact's member."""
-        return look_up(facts, hashed(self.table.read()), self.key)
+        Keys are counted in ``stored``, the same facts before any join.
+        """
+        counts = stored.groupBy(self.key).count()
+        return look_up_busiest_first(facts, self.table.read(), self.key, counts, costly_counts=True)
 
     def _members(self) -> DataFrame:
         return self.table.read().withColumn("_member", self._identity())
@@ -78,16 +87,19 @@ class SalesMart:
     def load(self, purchases: DataFrame, load_no: int) -> None:
         """Add a fact for every basket element, even a null or repeated one, and any new members.
 
-        A load whose number has finished before adds nothing. ``purchases`` is scanned once for each
-        table, for just the columns that it needs, and must not change meanwhile.
+        A load whose number has finished before adds nothing. ``purchases`` is scanned several
+        times, each for just the columns that a table needs, and must not change meanwhile.
         """
         write_id = f"load{load_no}"
         if self.facts.holds(write_id):
             return
         with temporary_scratch(purchases.sparkSession):
-            self.customers.add_members(purchases.where(F.array_size("product.price") > 0), load_no)
+            items = F.array_size("product.price")
+            buyers = self.customers.tally(purchases.where(items > 0), items)
+            self.customers.add_members(buyers, load_no)
             names = purchases.select(F.explode("product.name").alias("name"))
-            self.products.add_members(names, load_no)
+            sold = self.products.tally(names, F.lit(1))
+            self.products.add_members(sold, load_no)
 
             lines = line_items(purchases, self.date_format, names=True).select(
                 "transaction_id",
@@ -98,7 +110,7 @@ class SalesMart:
                 "price",
                 "name",
             )
-            keyed = self.customers.to_keys(self.products.to_keys(lines))
+            keyed = self.customers.to_keys(self.products.to_keys(lines, sold), buyers)
             amount = as_double(amount_of(F.col("quantity") * F.col("price")))
             facts = keyed.withColumns({"load_no": F.lit(load_no), "amount": amount})
             self.facts.append(facts, write_id)
@@ -109,7 +121,8 @@ class SalesMart:
         of_purchase = ["load_no", "customer_key", "purchase_day", "transaction_id"]
         of_item = ["item_no", "product_key", "price", "quantity", "amount"]
         facts = self.facts.read().select(*of_purchase, *of_item)
-        return self.products.with_members(self.customers.with_members(facts)).select(
+        with_customers = self.customers.with_members(facts, facts)
+        return self.products.with_members(with_customers, facts).select(
             "load_no",
             "transaction_id",
             "item_no",

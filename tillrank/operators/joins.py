@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,12 @@ HOT_SHARE = 0.005
 # The most words of a Bloom filter that are broadcast at once: 32 MB, for four million keys.
 FILTER_WORDS = 1 << 21
 
+# Part of a table compresses worse than all of it, so it is cut to this share of a broadcast.
+_BROADCAST_FILL = 0.9
+
+# Counts are ranked on a log scale with so many steps to a doubling, and thus under 4,096 in all.
+_LEVELS_PER_DOUBLING = 64
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, costly_rows: bool = False
@@ -48,10 +55,61 @@ def look_up(
     )
 
 
+def look_up_busiest_first(
+    rows: DataFrame, table: DataFrame, key: str, counts: DataFrame, *, costly_counts: bool = False
+) -> DataFrame:
+    """An inner :func:`look_up` for ``rows`` that far outnumber their keys.
+
+    If the table is too large to broadcast, its rows for the busiest keys still are, as many as the
+    limit allows. Only the ``rows`` with other keys are shuffled, and none of those keys is hot.
+
+    Args:
+        rows: They may be read twice, and must be the same each time.
+        counts: Each ``key`` of ``rows`` with its ``count``. It doesn't affect the result.
+        costly_counts: Whether it is cheaper to store ``counts`` than to compute them again.
+    """
+    if fits_broadcast(table):
+        return look_up(rows, table, key)
+
+    busiest = _busiest_part(table, key, materialize(counts, "counts") if costly_counts else counts)
+    if busiest is None:
+        return look_up(rows, hashed(table), key)
+    other_rows, rest = (look_up(side, busiest, key, "left_anti") for side in (rows, table))
+    return look_up(rows, busiest, key).unionByName(other_rows.join(hashed(rest), key))
+
+
+def _busiest_part(table: DataFrame, key: str, counts: DataFrame) -> DataFrame | None:
+    """Store as much of ``table`` as fits a broadcast, from the highest of ``counts`` down.
+
+    Gives ``None`` if there may be more hot keys than fit.
+    """
+    tie_break = F.pmod(F.xxhash64(key), F.lit(1024)) / 1024
+    level = F.floor(F.log2(F.col("count") + tie_break) * _LEVELS_PER_DOUBLING)
+    sizes = dict(sorted(counts.groupBy(level).count().collect(), reverse=True))
+    keys_down_to = dict(zip(sizes, accumulate(sizes.values()), strict=True))
+    part, room = table, table.count()
+    while not fits_broadcast(part):
+        share = _BROADCAST_FILL * _broadcast_limit(part) / max(_size(part), 1)
+        room = share * min(room, part.count())
+        if room < 1 / HOT_SHARE:
+            return None
+        too_low = max((step for step, keys in keys_down_to.items() if keys > room), default=-1)
+        chosen = counts.where(level > too_low).select(key)
+        part = materialize(part.join(F.broadcast(chosen), key, "left_semi"), "busiest")
+    return part
+
+
 def fits_broadcast(table: DataFrame, parts: int = 1) -> bool:
     """Whether the planner's size for a stored table is within ``parts`` broadcast limits."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= parts * table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _size(table) <= parts * _broadcast_limit(table)
+
+
+def _size(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hashed(table: DataFrame) -> DataFrame:
